@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from pathlib import Path
@@ -26,7 +27,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """Columns must agree in name and type, doubles to nine digits and all other values exactly."""
+    """Columns must agree in name and type, doubles to nine digits, JSON by value and all else exactly."""
     found, expected = actual.toArrow(), run_sql(statement, data_dir)
     assert _types(found) == _types(expected)
     assert found.num_rows == expected.num_rows
@@ -47,4 +48,6 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 def _close(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(expected))
+    if isinstance(found, str) and isinstance(expected, str) and found.startswith("{"):
+        return json.loads(found) == json.loads(expected)
     return found == expected

@@ -12,8 +12,8 @@ _MEMBER_SEPARATOR = r',(?="\w++":)'
 
 
 def quoted(value: str) -> str:
-    """A Python string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A Python string as a SQL literal that Spark takes as it is, without substituting variables."""
+    return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
 
 
 def quoted_list(values: Iterable[str]) -> str:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 # Spark doesn't cut files into smaller splits than this by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_ALWAYS_SMALL_BYTES = 256 << 10
+# Rows this many times above the broadcast limit stay above it whichever columns are dropped.
+_MOST_PRUNING = 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -18,10 +21,28 @@ def reaches_size(rows: DataFrame, setting: str, default_bytes: int) -> bool:
     return estimated_bytes(rows) >= int(rows.sparkSession.conf.get(setting, str(default_bytes)))
 
 
-def is_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark finds the rows small enough to broadcast by itself."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's own limit for broadcasts."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def join_hint(lookup: DataFrame, other_bytes: int) -> str | None:
+    """How to join a lookup table to rows of a given size, by the session's own limits.
+
+    Left alone, Spark broadcasts whichever side has small compressed files, even a fact table, and
+    sorts both sides of every other join. Here a lookup is broadcast only if it is within the limit
+    and much the smaller side, and is hashed per partition if each share is within the limit.
+    """
+    size, limit = estimated_bytes(lookup), _broadcast_limit(lookup)
+    if size <= min(limit, max(other_bytes // 4, _ALWAYS_SMALL_BYTES)):
+        return "broadcast"
+    if size <= limit * shuffle_partitions(lookup):
+        return "shuffle_hash"
+    return "merge" if other_bytes <= limit * _MOST_PRUNING else None
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -33,3 +54,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES // 2:
         return rows
     return rows.repartition(cores, *columns)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.operators.sizing import estimated_bytes, is_broadcast, reaches_size
+from visitmart.operators.sizing import estimated_bytes, join_hint, reaches_size, shuffle_partitions
 
 MIN_BYTES_SETTING = "spark.visitmart.skew.minBytes"
 DEFAULT_MIN_BYTES = 32 << 20
@@ -20,16 +20,12 @@ _ASSUMED_ROW_BYTES = 100
 _MAX_SALTS = 4096
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """Find, from a sample, the values that would fill half a shuffle partition or more.
 
     Null can be one of them. Each holds at least 0.1% of the sample, so there are at most 1,000.
     """
-    share = max(0.5 / _shuffle_partitions(rows), _LEAST_HOT_SHARE)
+    share = max(0.5 / shuffle_partitions(rows), _LEAST_HOT_SHARE)
     wanted_bytes = _SAMPLED_ROWS_PER_HOT_KEY / share * _ASSUMED_ROW_BYTES
     fraction = min(1.0, wanted_bytes / max(estimated_bytes(rows), 1))
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
@@ -61,21 +57,23 @@ def lookup_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join type: {how}")
     source = rows if source is None else source
-    at_risk = reaches_size(source, MIN_BYTES_SETTING, DEFAULT_MIN_BYTES) and not is_broadcast(lookup)
+    hint = join_hint(lookup, estimated_bytes(source))
+    at_risk = hint != "broadcast" and reaches_size(source, MIN_BYTES_SETTING, DEFAULT_MIN_BYTES)
     hot = hot_keys(source, key) if at_risk else []
 
     matches = [f"{key} = _lookup_key", *([f"({condition})"] if condition else [])]
     if hot:
         rows, lookup = _salted(rows, lookup, key, hot, spread_by)
         matches.append("_salt = _lookup_salt")
-    joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), F.expr(" AND ".join(matches)), how)
+    lookup = lookup.withColumnRenamed(key, "_lookup_key")
+    joined = rows.join(lookup.hint(hint) if hint else lookup, F.expr(" AND ".join(matches)), how)
     return joined.drop("_lookup_key", "_salt", "_lookup_salt")
 
 
 def _salted(
     rows: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    salts = min(8 * _shuffle_partitions(rows), _MAX_SALTS)
+    salts = min(8 * shuffle_partitions(rows), _MAX_SALTS)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     # Unlike a random salt, this one is the same when a lost task is run again.
     salt = F.expr(f"pmod(hash(spark_partition_id(), {spread_by or 0}), {salts})")

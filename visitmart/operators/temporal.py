@@ -30,7 +30,8 @@ def point_in_time_join(
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Join each event to every version of its key that holds on the event's day."""
-    holds = f"effective_from <= {day} AND {day} < coalesce(effective_to, {open_end})"
+    # A bare comparison would make Spark add a not-null filter to each scan, and so parse the days twice.
+    holds = f"coalesce(effective_from <= {day} AND {day} < coalesce(effective_to, {open_end}), false)"
     return lookup_join(events, versions, key, how, condition=holds, spread_by=day, source=source)
 
 

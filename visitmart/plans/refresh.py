@@ -17,6 +17,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from functools import cached_property
 from typing import NamedTuple
@@ -31,7 +32,7 @@ from visitmart.quality import gates
 from visitmart.quality.report import GateFailed, Report, write_model_test_report, write_report
 from visitmart.sources.delivery import Source
 from visitmart.sources.lake import RawLake
-from visitmart.sources.landing import AUDIT_TABLE, Landing
+from visitmart.sources.landing import AUDIT_TABLE, Landing, MalformedSnapshot
 from visitmart.storage.location import Location
 from visitmart.storage.tables import StoredTable, TableStore
 from visitmart.warehouse.build import stored_star, write_tables
@@ -129,9 +130,10 @@ class Refresh:
         return self.results
 
     def prepare_landing(self) -> None:
-        """Do the work of landing ahead of its stage, which then only has to publish the tables."""
+        """Do the work of landing ahead of its stage, which is left to publish the tables or report a failure."""
         if self._lake.has_snapshot(self.day):
-            self._landed_tables()
+            with suppress(MalformedSnapshot):
+                self._landed_tables()
 
     @cached_property
     def run_folder(self) -> Location:
@@ -158,7 +160,11 @@ class Refresh:
         return Outcome(True, sum(entry["row_count"] for entry in self._lake.manifest(self.day)))
 
     def _load(self) -> Outcome:
-        self._landing.publish(self._landed_tables(), self.day)
+        try:
+            self._landing.publish(self._landed_tables(), self.day)
+        except MalformedSnapshot as error:
+            logger.error("%s", error)
+            return Outcome(passed=False)
         return Outcome(True, sum(self._landed_counts().values()))
 
     def _check_staging(self) -> Outcome:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from visitmart.operators.frames import Tables, summarize, union_all, with_subtotals
-from visitmart.operators.sizing import is_broadcast
+from visitmart.operators.sizing import fits_broadcast
 from visitmart.reports.attributes import (
     DIMENSION_ATTRIBUTES,
     Filters,
@@ -80,7 +80,7 @@ def _contributions(models: Tables, fact: str, totals: Sequence[Total], by: Seque
     rows = rows.selectExpr(
         *(f"{value} AS {name}" for name, value in own.items()), *(f"{total.per_row} AS {total.name}" for total in totals)
     )
-    if not all(map(is_broadcast, lookups.values())):
+    if not all(map(fits_broadcast, lookups.values())):
         # Totalling by key first leaves a hot patient or provider only a few rows to join.
         rows = summarize(rows, list(own), *_sums(totals))
     for key, lookup in lookups.items():

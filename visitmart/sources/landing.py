@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import ENTITIES
@@ -18,6 +20,10 @@ from visitmart.storage.tables import StoredTable, TableStore
 AUDIT_TABLE = "ingestion_manifest"
 
 
+class MalformedSnapshot(ValueError):
+    """A stored line is not JSON, or holds a value of another type than its field declares."""
+
+
 class Landing:
     """The landing tables under one root. A load replaces all of them at the same moment."""
 
@@ -42,7 +48,12 @@ class Landing:
                 return self._store.write(name, lake.manifest_history())
             return self._store.write(name, lake.read(inputs[name].source, inputs[name].name, day).drop("ingest_date"))
 
-        return run_together(self.spark, write_table, [*inputs, AUDIT_TABLE])
+        try:
+            return run_together(self.spark, write_table, [*inputs, AUDIT_TABLE])
+        except (Py4JJavaError, PySparkException) as error:
+            if "MALFORMED_RECORD_IN_PARSING" not in str(error):
+                raise
+            raise MalformedSnapshot(f"the snapshot of {day} in {lake.root} has a malformed record") from error
 
     def publish(self, written: Iterable[StoredTable], day: date) -> None:
         """The second half of a load."""

@@ -20,6 +20,7 @@ from visitmart.functions.text import STRICT_JSON, parse_json, pick, quoted, quot
 from visitmart.operators.chains import follow_chains
 from visitmart.operators.frames import summarize, union_all
 from visitmart.operators.sizing import spread
+from visitmart.operators.skew import lookup_join
 from visitmart.storage.scratch import materialize_measuring
 
 logger = logging.getLogger(__name__)
@@ -120,9 +121,8 @@ class PageLog:
         pages = chains.where(f"reaches_end AND entity IN ({quoted_list(entity.name for entity in entities)})")
         if dates is not None:
             responses, pages = (rows.where(F.col("ingest_date").isin(list(dates))) for rows in (responses, pages))
-        bodies = spread(responses.select(*PULL, "response_id", "body"), "response_id").join(
-            pages.select("response_id", "weight_before"), "response_id"
-        )
+        bodies = spread(responses.select(*PULL, "response_id", "body"), "response_id")
+        bodies = lookup_join(bodies, pages.select("response_id", "weight_before"), "response_id")
         record_id = pick("entity", {entity.name: f"get_json_object(record, '$.{entity.id}')" for entity in entities})
         return explode_records(bodies).selectExpr(
             *PULL, "weight_before + index AS position", f"{record_id} AS record_id", "record"

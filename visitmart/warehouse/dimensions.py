@@ -10,13 +10,14 @@ from visitmart.operators.frames import Tables
 from visitmart.operators.skew import lookup_join
 
 PROFILE_ATTRIBUTES = ("city", "state", "preferred_language", "payer_id")
+PATIENT_KEY = f"{version_key('patient_id', 'effective_from')} AS patient_key"
 
 
 def dim_patient(models: Tables) -> DataFrame:
     """One row per profile version of a known patient."""
     versions = lookup_join(models["stg_patient_profile_history"], models["stg_patients"], "patient_id")
     return versions.selectExpr(
-        f"{version_key('patient_id', 'effective_from')} AS patient_key",
+        PATIENT_KEY,
         "patient_id",
         "birth_date",
         "sex",

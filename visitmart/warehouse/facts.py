@@ -3,20 +3,27 @@
 A row takes the patient version that held on its date. A row whose patient version, provider,
 clinic or payer is unknown drops out, and a repeated dimension row repeats it.
 
-No join is hinted. Spark broadcasts a dimension while it measures small, and splits skewed
-partitions once it doesn't. The two joins for which it can't do that, to patient versions and to
-claim totals, go through ``lookup_join``.
+Spark broadcasts a dimension while it measures small, and splits skewed partitions once it doesn't.
+The two joins for which it can't do that, to patient versions and to claim totals, go through
+``lookup_join``.
 """
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 
 from visitmart.functions.dates import day_of, minutes_crossed
 from visitmart.functions.keys import surrogate_key
-from visitmart.operators.frames import Tables, summarize
+from visitmart.operators.frames import summarize
+from visitmart.operators.sizing import fits_broadcast
 from visitmart.operators.skew import lookup_join
 from visitmart.operators.temporal import point_in_time_join
+from visitmart.warehouse.dimensions import PATIENT_KEY
+
+if TYPE_CHECKING:
+    from visitmart.warehouse.star import Star
 
 FACT_DATES = {"fct_encounters": "encounter_date_key", "fct_referrals": "referral_date_key"}
 
@@ -69,17 +76,17 @@ def roll_up_claims(claims: DataFrame) -> DataFrame:
     )
 
 
-def int_claims_by_encounter(models: Tables) -> DataFrame:
+def int_claims_by_encounter(models: Star) -> DataFrame:
     """Claims at the grain of the encounter, so that joining them can't multiply visits."""
     return roll_up_claims(models["stg_claims"])
 
 
-def visits(models: Tables) -> DataFrame:
+def visits(models: Star) -> DataFrame:
     """The rows of the encounter fact without its claim columns, for jobs that need not read claims."""
     return _match_encounters(models["stg_encounters"], models).selectExpr(*_VISIT_COLUMNS)
 
 
-def fct_encounters(models: Tables) -> DataFrame:
+def fct_encounters(models: Star) -> DataFrame:
     """Each visit with its dimension keys, care minutes and claim amounts."""
     claims = models["int_claims_by_encounter"].drop("patient_id", "payer_id")
     # Claims come first, so that this shuffle carries short ids rather than four hashed keys.
@@ -87,7 +94,7 @@ def fct_encounters(models: Tables) -> DataFrame:
     return _match_encounters(billed, models).selectExpr(*_VISIT_COLUMNS, *_CLAIM_COLUMNS)
 
 
-def fct_referrals(models: Tables) -> DataFrame:
+def fct_referrals(models: Star) -> DataFrame:
     """Each referral with its dimension keys. The funnel flags follow the times, not the status."""
     referrals = models["stg_referrals"]
     matched = _with_keys(referrals, referrals, "referral_date", models, "clinic")
@@ -106,14 +113,25 @@ def fct_referrals(models: Tables) -> DataFrame:
     )
 
 
-def _match_encounters(encounters: DataFrame, models: Tables) -> DataFrame:
+def _match_encounters(encounters: DataFrame, models: Star) -> DataFrame:
     dated = encounters.selectExpr("*", f"{day_of('start_ts')} AS encounter_date_key")
     return _with_keys(dated, models["stg_encounters"], "encounter_date_key", models, "provider", "clinic", "payer")
 
 
-def _with_keys(events: DataFrame, source: DataFrame, day: str, models: Tables, *dimensions: str) -> DataFrame:
-    versions = models["dim_patient"].selectExpr("patient_id", "patient_key", "effective_from", "effective_to")
-    keyed = point_in_time_join(events, versions, "patient_id", day, source=source)
+def _with_keys(events: DataFrame, source: DataFrame, day: str, models: Star, *dimensions: str) -> DataFrame:
+    keyed = _with_patient_key(events, source, day, models)
     for name in dimensions:
         keyed = keyed.join(models[_DIMENSIONS[name]].selectExpr(f"{name}_id", f"{name}_key"), f"{name}_id")
     return keyed
+
+
+def _with_patient_key(events: DataFrame, source: DataFrame, day: str, models: Star) -> DataFrame:
+    span = ("patient_id", "effective_from", "effective_to")
+    if not models.is_given("dim_patient"):
+        # Until it is stored the dimension is a join of unknown size, but its two sides can be measured.
+        history = models["stg_patient_profile_history"].selectExpr(*span, PATIENT_KEY)
+        patients = models.landed["patients"].selectExpr("patient_id")
+        if fits_broadcast(history) and fits_broadcast(patients):
+            return point_in_time_join(events, history, "patient_id", day, source=source).join(patients, "patient_id")
+    versions = models["dim_patient"].selectExpr(*span, "patient_key")
+    return point_in_time_join(events, versions, "patient_id", day, source=source)

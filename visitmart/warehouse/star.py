@@ -62,7 +62,8 @@ class Star(Mapping[str, DataFrame]):
     def __init__(self, landed: Tables, given: Tables | None = None):
         self.landed = landed
         self._models = {name: in_cents(rows) for name, rows in (given or {}).items()}
-        if "fct_encounters" in self._models:
+        self._given = set(self._models)
+        if self.is_given("fct_encounters"):
             self._models["visits"] = self._models["fct_encounters"]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -77,5 +78,8 @@ class Star(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(_STAGED) + len(_DERIVED)
 
+    def is_given(self, name: str) -> bool:
+        return name in self._given
+
     def table(self, name: str) -> DataFrame:
         return in_currency(self[name])

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
 import os
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from visitmart.sources.folder import SCHEMAS
@@ -27,7 +27,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None:
-    """Columns must agree in name and type, doubles to nine digits, JSON by value and all else exactly."""
+    """Columns must agree in name and type, doubles to nine digits, records by value and all else exactly."""
     found, expected = actual.toArrow(), run_sql(statement, data_dir)
     assert _types(found) == _types(expected)
     assert found.num_rows == expected.num_rows
@@ -40,6 +40,9 @@ def _types(table: pa.Table) -> dict[str, str]:
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
+    if "record" in table.column_names:
+        spelled_alike = [json.dumps(json.loads(text), sort_keys=True) for text in table["record"].to_pylist()]
+        table = table.drop_columns("record").append_column("record", pa.array(spelled_alike, pa.string()))
     names = sorted(table.column_names, key=lambda name: (pa.types.is_floating(table[name].type), name))
     ordered = table.sort_by([(name, "ascending") for name in names])
     return list(zip(*(ordered[name].to_pylist() for name in names)))
@@ -47,7 +50,5 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
 
 def _close(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(expected))
-    if isinstance(found, str) and isinstance(expected, str) and found.startswith("{"):
-        return json.loads(found) == json.loads(expected)
+        return found == pytest.approx(expected, rel=1e-9, nan_ok=True)
     return found == expected

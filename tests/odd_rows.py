@@ -27,8 +27,8 @@ _WORDS = {
 _OTHER_WORDS = ["north", "North", "north ", "", "é", "é", "東", "\U0001f3e5", "～", 'a,"b":', "back\\slash"]
 _UNREADABLE = ["", "N/A", "nan", "0000-00-00", "13/31/2025", "2026-02-30T09:00:00", "2026", "2026-03"]
 # Around a leap-free February, a change of clocks, month ends and the cut-offs that the queries use.
-_DAYS = [date(2025, 7, 31), date(2025, 12, 31), date(2026, 2, 28), date(2026, 3, 8), date(2026, 3, 31)]
-_DAYS += [date(2026, 4, 30), date(2026, 5, 11), date(2026, 6, 29), date(2026, 7, 10), date(2026, 8, 2), date(2026, 8, 9)]
+_DAYS = "2025-07-31 2025-12-31 2026-02-28 2026-03-08 2026-03-31 2026-04-30".split()
+_DAYS += "2026-05-11 2026-06-29 2026-07-10 2026-08-02 2026-08-09".split()
 
 
 def odd_tables(seed: int) -> Records:
@@ -45,7 +45,7 @@ def odd_tables(seed: int) -> Records:
 
 
 def _some_day(random: Random) -> date:
-    return random.choice(_DAYS) + timedelta(days=random.randrange(3))
+    return date.fromisoformat(random.choice(_DAYS)) + timedelta(days=random.randrange(3))
 
 
 def _some_id(field: str, random: Random) -> str:
@@ -116,7 +116,9 @@ def _responses(tables: Records, random: Random) -> list[dict]:
     responses = [response(CLAIMS, days[0], 0, page([{"claim_id": "superseded"}]))]
     for day in days:
         for shard in range(2):
-            served = {name: [drifted(row) for row in rows[-30:] if random.random() < 0.6] for name, rows in tables.items()}
+            served = {
+                name: [drifted(row) for row in rows[-30:] if random.random() < 0.6] for name, rows in tables.items()
+            }
             responses += pulled(served, day, page_size=5 + shard, shard=shard)
         responses += [
             response(ENCOUNTERS, day, 1, page([{"encounter_id": "stray"}], 5)),

@@ -115,7 +115,8 @@ def sound_network() -> Records:
 
 
 def manifest_entry(entity: Entity, day: date, row_count: int, hour: int = 6) -> dict:
-    values = (entity.source, entity.name, day, "raw", row_count, 0, "0" * 64, datetime(*day.timetuple()[:3], hour), True)
+    ingested_at = datetime(day.year, day.month, day.day, hour)
+    values = (entity.source, entity.name, day, "raw", row_count, 0, "0" * 64, ingested_at, True)
     return named("ingestion_manifest", values)[0]
 
 

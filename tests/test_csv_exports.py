@@ -49,7 +49,8 @@ ODD_FILES = [
 
 
 def as_table(spark, files) -> ExportTable:
-    return ExportTable(frame(spark, "csv_exports", named("csv_exports", *((n, 0, *file) for n, file in enumerate(files)))))
+    rows = named("csv_exports", *((number, 0, *file) for number, file in enumerate(files)))
+    return ExportTable(frame(spark, "csv_exports", rows))
 
 
 def plain_cells(files, layout: Layout) -> list[tuple]:
@@ -78,7 +79,12 @@ def test_a_folder_and_a_table_give_the_same_records(spark, tmp_path, layout):
 
 def test_an_import_counts_what_it_wrote_and_replaces_the_last(spark, tmp_path):
     counts = import_exports(spark, as_table(spark, [*EXPORT.items(), *ODD_FILES]), str(tmp_path))
-    expected = [("clinics", 5, 2, 5, 4), ("encounters", 1, 0, 3, 2), ("patients", 1, 0, 2, 2), ("providers", 1, 0, 2, 1)]
+    expected = [
+        ("clinics", 5, 2, 5, 4),
+        ("encounters", 1, 0, 3, 2),
+        ("patients", 1, 0, 2, 2),
+        ("providers", 1, 0, 2, 1),
+    ]
     assert tuples(counts) == expected
     assert tuples(EntityFiles(spark, str(tmp_path)).read("clinical", "encounters")) == NORMALIZED["encounters"]
 

@@ -121,4 +121,5 @@ def test_a_long_pull_is_followed_across_blocks_and_a_broken_one_reported(spark,
     expected = [(0, position, str(offset)) for position, offset in enumerate(offsets)]
     assert tuples(log.records(), "shard_id", "position", "record_id") == in_order(expected)
     assert log.report_broken_pulls(str(tmp_path / "broken")) == 1
-    assert tuples(spark.read.json(str(tmp_path / "broken")), "shard_id", "pages", "resume_offset") == [(1, 70, offsets[70])]
+    reported = spark.read.json(str(tmp_path / "broken"))
+    assert tuples(reported, "shard_id", "pages", "resume_offset") == [(1, 70, offsets[70])]

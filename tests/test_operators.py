@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from random import Random
 
 import pytest
@@ -9,6 +10,7 @@ from visitmart.operators import probes
 from visitmart.operators.chains import follow_chains
 from visitmart.operators.components import connected_components
 from visitmart.operators.frames import repeat_rows, small_frame, summarize
+from visitmart.operators.json_text import with_sorted_keys
 from visitmart.operators.probes import Values
 from visitmart.operators.sizing import join_hint
 from visitmart.operators.skew import hot_keys, lookup_join
@@ -106,3 +108,21 @@ def test_probes_count_nulls_repeats_and_orphans(spark):
         probes.rows_where("child", "parent_id > 'b'"): 2,
     }
     assert probes.count_probes(tables, list(expected)).first().counts == list(expected.values())
+
+
+def test_keys_are_sorted_and_values_kept(spark):
+    random = Random(9)
+    words = ["a", "ab", "a b", "a!", "B", "_", "", ",", "x,", ',"a":', "{", "}", "]", '"', "\\", "東\n", "\x01"]
+    values = [*words, None, True, -2, 1.5, [], [{"d": None, "c": 2}], {"b": 1, "a": 2}]
+    records = [{key: random.choice(values) for key in random.sample(words, random.randrange(4))} for _ in range(3000)]
+    texts = [json.dumps(record, separators=separators) for record in records for separators in ((",", ":"), None)]
+    stored = with_sorted_keys(small_frame(spark, zip(texts, texts), "given string, text string"), "text")
+    for given, text in stored.collect():
+        assert json.dumps(json.loads(text)) == json.dumps(json.loads(given), sort_keys=True)
+        assert "\n" not in text
+
+
+def test_sorting_keys_does_not_mend_malformed_text(spark):
+    # Lines cut off on purpose, made up for the test.
+    lines = [("",), ("{",), ('{"b":1,"a":22',)]
+    assert tuples(with_sorted_keys(small_frame(spark, lines, "text string"), "text")) == in_order(lines)

@@ -30,7 +30,9 @@ def endpoint(records, largest_page=2000, tamper=lambda offset, page: page):
     return get
 
 
-@pytest.mark.parametrize(("rows", "page_size", "largest_page"), [(0, 5, 5), (8, 4, 4), (8, 3, 3), (8, 500, 500), (8, 500, 3)])
+@pytest.mark.parametrize(
+    ("rows", "page_size", "largest_page"), [(0, 5, 5), (8, 4, 4), (8, 3, 3), (8, 500, 500), (8, 500, 3)]
+)
 def test_every_record_comes_once(spark, rows, page_size, largest_page):
     visits = sound_network()["encounters"]
     visits = [*visits, visits[0], visits[0] | {"start_ts": "", "status": " É "}][:rows]

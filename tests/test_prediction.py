@@ -56,7 +56,8 @@ def test_conversion_scores_rank_later_referrals_and_are_calibrated(spark):
 def test_a_stored_model_scores_every_odd_row_without_seeing_its_outcome(spark, tmp_path, model, tables, outcome):
     records = odd_tables(seed=5)
     blinded = records | {tables[0]: [row | outcome for row in records[tables[0]]]}
-    inputs, blinded_inputs = ([Star(frames(spark, rows))[f"stg_{name}"] for name in tables] for rows in (records, blinded))
+    stars = (Star(frames(spark, rows)) for rows in (records, blinded))
+    inputs, blinded_inputs = ([star[f"stg_{name}"] for name in tables] for star in stars)
 
     fitted = model.fit(*inputs, str(tmp_path)).score(*inputs)
     loaded = model.load(spark, str(tmp_path)).score(*blinded_inputs)
@@ -80,20 +81,20 @@ def test_the_forecast_holds_its_own_against_the_recent_mean(spark):
     weeks = queries.clinic_visit_forecast(spark, folder).toPandas().merge(run_sql(recent, folder).to_pandas())
     assert (weeks.groupby("clinic_id").week_start.nunique() == 8).all()
     assert (weeks.groupby("clinic_id").actual_visits.transform("sum") == weeks.visits).all()
-    error, baseline_error = ((weeks[column] - weeks.actual_visits).abs().sum() for column in ("forecast_visits", "baseline"))
-    assert error <= 1.1 * baseline_error
+    errors = weeks[["forecast_visits", "baseline"]].sub(weeks.actual_visits, axis="index").abs().sum()
+    assert errors.forecast_visits <= 1.1 * errors.baseline
 
 
 def test_the_forecast_repeats_a_holiday_and_ignores_the_future(spark):
     weekly = {("old", week): 10 if week == -50 else 50 for week in range(-60, 0)}
     weekly |= {("old", 0): 500, ("young", -1): 4, ("unopened", 1): 9, ("unknown", -1): 1}
     visits = [
-        {"clinic_id": clinic, "status": "completed", "start_ts": f"{MONDAY + timedelta(weeks=week, days=n % 7)}T09:00:00"}
+        {"clinic_id": clinic, "status": "completed", "start_ts": f"{MONDAY + timedelta(weeks=week, days=n % 7)}T09:00"}
         for (clinic, week), count in weekly.items()
         for n in range(count)
     ]
     clinics = [{"clinic_id": name} for name in ("old", "old", "young", "unopened", None)]
-    star = Star(frames(spark, {"encounters": [*visits, {"clinic_id": "old", "status": "completed"}], "clinics": clinics}))
+    star = Star(frames(spark, {"encounters": [*visits, visits[0] | {"start_ts": None}], "clinics": clinics}))
     forecast = forecast_visits(star["stg_encounters"], star["stg_clinics"], MONDAY, horizon=3)
     assert tuples(forecast, "clinic_id", "day(week_start)", "actual_visits", "round(forecast_visits, 6)") == [
         ("old", 15, 500, 50),
@@ -108,11 +109,10 @@ def test_the_forecast_repeats_a_holiday_and_ignores_the_future(spark):
 def test_a_large_payer_matrix_is_projected_by_joins_to_the_same_figures(spark):
     rows = odd_tables(seed=5)["patient_profile_history"]
     rows.append({"patient_id": "newcomer", "payer_id": "never left", "effective_from": "2026-07-15"})
-    rows.append({"patient_id": "gone", "payer_id": "emptied", "effective_from": "2025-07-15", "effective_to": "2025-08-02"})
+    ended = {"effective_from": "2025-07-15", "effective_to": "2025-08-02"}
+    rows.append({"patient_id": "gone", "payer_id": "emptied", **ended})
     history = Star(frames(spark, {"patient_profile_history": rows}))["stg_patient_profile_history"]
-    in_memory, by_joins = (
-        {(month, payer): patients for month, payer, patients in project_payer_mix(history, date(2026, 8, 1), 3, limit).collect()}
-        for limit in (10_000, 0)
-    )
+    projections = (project_payer_mix(history, date(2026, 8, 1), 3, limit).collect() for limit in (10_000, 0))
+    in_memory, by_joins = ({(month, payer): patients for month, payer, patients in rows} for rows in projections)
     assert by_joins == pytest.approx(in_memory)
     assert (by_joins[3, "never left"], by_joins[3, "emptied"]) == (1, 0)

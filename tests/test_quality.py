@@ -67,7 +67,9 @@ def manifests_of(records) -> list[dict]:
             },
             id="overlapping versions",
         ),
-        pytest.param("claims", {"claim_id": "K9", "billed_amount": -240.01}, {"financials::non_negative"}, id="negative"),
+        pytest.param(
+            "claims", {"claim_id": "K9", "billed_amount": -240.01}, {"financials::non_negative"}, id="negative amount"
+        ),
     ],
 )
 def test_faults_trip_their_checks(spark, table, added, expected):
@@ -164,5 +166,6 @@ def test_every_removed_row_is_written_with_its_rule(spark, tmp_path):
 
     quarantine = Quarantine(spark, str(tmp_path))
     quarantine.screen(frames(spark, records))
-    removed = [(table, rule, json.loads(record)) for table, rule, record in quarantine.store.read(REMOVED_ROWS).collect()]
+    stored = quarantine.store.read(REMOVED_ROWS).collect()
+    removed = [(table, rule, json.loads(record)) for table, rule, record in stored]
     assert sorted(removed, key=repr) == sorted(faults, key=repr)

@@ -59,7 +59,8 @@ def test_each_kind_of_fault_stops_its_own_date_at_its_own_stage(spark, tmp_path)
 def test_a_stopped_run_resumes_while_readers_keep_the_last_warehouse(spark, tmp_path):
     root, (oldest, old, new) = str(tmp_path), DAYS[:3]
     responses = [*pulled(sound_network(), oldest), *pulled(sound_network(), old)]
-    source = from_page_log(frame(spark, "api_pages", responses + pulled(with_row("encounters", encounter_id="E9"), new)))
+    responses += pulled(with_row("encounters", encounter_id="E9"), new)
+    source = from_page_log(frame(spark, "api_pages", responses))
 
     def served() -> tuple[date, int]:
         day, star = published_warehouse(spark, root)

@@ -87,7 +87,8 @@ def test_a_rebuild_replaces_tables_and_a_month_filter_skips_files(large_scale, t
 
     assert dict(tuples(counts, "model", "row_count"))["fct_encounters"] == 5
     assert large_scale.table("stg_encounters").count() == large_scale.table("fct_encounters").count() == 5
-    march = evaluate(open_warehouse(large_scale, root), ["total_encounters", "billed_amount"], [], {"month_start": MARCH})
+    warehouse = open_warehouse(large_scale, root)
+    march = evaluate(warehouse, ["total_encounters", "billed_amount"], [], {"month_start": MARCH})
     assert "PartitionFilters: [isnotnull(month_start" in plan_of(march, capsys)
     assert tuples(march) == [(4, 805)]
 

@@ -15,8 +15,8 @@ MAX_PROVIDERS_PER_PATIENT = 10
 
 def care_team_groups(encounters: DataFrame, max_providers: int = MAX_PROVIDERS_PER_PATIENT) -> DataFrame:
     """Each provider of a completed visit with their group's least provider id and its size."""
-    completed = encounters.where("encounter_status = 'completed' AND patient_id IS NOT NULL AND provider_id IS NOT NULL")
-    seen = materialize(completed.select("patient_id", "provider_id").distinct())
+    completed = encounters.where("encounter_status = 'completed'")
+    seen = materialize(completed.select("patient_id", "provider_id").dropna().distinct())
 
     # Linking a patient's providers to the least of them connects them as all their pairs would.
     patients = summarize(seen, ["patient_id"], "min(provider_id) AS hub", "count(*) AS providers")

@@ -63,11 +63,11 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = HEAVY_S
     (Karp, Shenker and Papadimitriou, 2003). A second counts only those, so ids are never shuffled.
     """
     candidates = rows.stat.freqItems(list(columns), share / 2).first()
-    listed = (
-        f"{quoted(column)}, IF({column} IN ({quoted_list(v for v in values if v is not None) or 'NULL'}), {column}, NULL)"
-        for column, values in zip(columns, candidates)
-    )
-    stacked = rows.selectExpr(f"stack({len(columns)}, {', '.join(listed)}) AS (column_name, id_value)")
+    entries = []
+    for column, values in zip(columns, candidates):
+        listed = quoted_list(value for value in values if value is not None) or "NULL"
+        entries.append(f"{quoted(column)}, IF({column} IN ({listed}), {column}, NULL)")
+    stacked = rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS (column_name, id_value)")
     counts = summarize(stacked, ["column_name", "id_value"], "count(*) AS estimated_rows")
     with_total = counts.selectExpr("*", "sum(estimated_rows) OVER (PARTITION BY column_name) AS total_rows")
     return with_total.where(f"id_value IS NOT NULL AND estimated_rows >= total_rows * {share}")

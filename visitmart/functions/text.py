@@ -5,11 +5,6 @@ from collections.abc import Iterable, Mapping
 # Spark's JSON parser is lenient unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_PLAIN_MEMBER = rf'"\w++":(?:{_JSON_STRING}|[-+.\w]++)'
-_FLAT_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
-_MEMBER_SEPARATOR = r',(?="\w++":)'
-
 
 def quoted(value: str) -> str:
     """A Python string as a SQL literal that Spark takes as it is, without substituting variables."""
@@ -36,17 +31,3 @@ def parse_json(text: str, schema: str, options: Mapping[str, str] = STRICT_JSON)
     """``from_json`` with the schema and options given as Python values."""
     settings = quoted_list(part for option in options.items() for part in option)
     return f"from_json({text}, {quoted(schema)}, map({settings}))"
-
-
-def with_sorted_keys(record: str) -> str:
-    """One-line JSON text with its keys sorted at every depth, and nulls and values kept.
-
-    A compact, flat object only needs its members reordered. Anything else takes the much slower
-    way through a variant, and what a variant can't hold, such as a repeated key, stays as it is.
-    """
-    members = f"split(substr({record}, 2, length({record}) - 2), {quoted(_MEMBER_SEPARATOR)})"
-    return (
-        f"CASE WHEN {record} RLIKE {quoted(_FLAT_OBJECT)}"
-        f" THEN concat('{{', array_join(sort_array({members}), ','), '}}')"
-        f" ELSE coalesce(to_json(try_parse_json({record})), {record}) END"
-    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitmart.entities import CLAIMS
 from visitmart.functions.dates import day_literal, day_of, month_start
 from visitmart.functions.money import in_currency
-from visitmart.operators.frames import greatest_per_key, summarize
+from visitmart.operators.frames import greatest_per_key, summarize, sums
 from visitmart.sources.page_log import as_landed
 from visitmart.storage.scratch import materialize_measuring
 from visitmart.storage.tables import TableStore
@@ -52,7 +52,7 @@ def month_end_receivables(claims: DataFrame) -> DataFrame:
         " greatest(submitted, paid), 0L, still_pending - claims, reimbursed, owed_after - owed_before)"
         f" AS (month, {', '.join(figures)})",
     )
-    monthly = summarize(changes.where(f"month <= {last}"), ["payer_id", "month"], *(f"sum({f}) AS {f}" for f in figures))
+    monthly = summarize(changes.where(f"month <= {last}"), ["payer_id", "month"], *sums(figures))
     so_far = "OVER (PARTITION BY payer_id ORDER BY month)"
     balances = monthly.selectExpr(
         "payer_id",

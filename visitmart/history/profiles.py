@@ -54,7 +54,8 @@ def profile_at_encounter(encounters: DataFrame, history: DataFrame, strict: bool
     In strict mode any other outcome than 'ok' fails the job.
     """
     spans = coverage(history, "patient_id", ["payer_id"]).where("version_count > 0")
-    matched = point_in_time_join(_visit_days(encounters), spans, "patient_id", "encounter_date", "left", open_end=FOREVER)
+    visits = _visit_days(encounters)
+    matched = point_in_time_join(visits, spans, "patient_id", "encounter_date", "left", open_end=FOREVER)
     if strict:
         failure = "concat('encounter ', coalesce(encounter_id, 'without id'), ' has no single profile version')"
         matched = matched.where(f"assert_true(version_count <=> 1, {failure}) IS NULL")
@@ -75,9 +76,10 @@ def rekeyed_encounters(encounters: DataFrame, history: DataFrame, changes: DataF
     Where versions overlap, the one that starts last counts. The spans in which the key changes are
     worked out on the history alone, so encounters are joined once, and only to those spans.
     """
+    sides = {False: _history_of_changed_patients(history, changes), True: rebuilt_versions(history, changes)}
     versions = union_all(
         side.selectExpr("patient_id", f"{merged} AS merged", "effective_from AS first", "effective_to")
-        for merged, side in ((False, _history_of_changed_patients(history, changes)), (True, rebuilt_versions(history, changes)))
+        for merged, side in sides.items()
     )
     # Reduced to one version per side and start day, a patient's list is bounded by the calendar.
     distinct = summarize(

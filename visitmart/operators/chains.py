@@ -31,31 +31,27 @@ def follow_chains(
     at which a chain could enter it. Those walks are the links of a much shorter chain, which is
     followed in the same way. Each level divides the length by ``fan_in``.
     """
-    carried = [name for name in links.columns if name not in chain]
+    link = f"struct({', '.join(name for name in links.columns if name not in chain)}) AS link"
+    members = links.selectExpr(*chain, f"start DIV {width} AS block", link, "IF(start = 0, 0L, NULL) AS entry")
     if greatest_start < width:
-        walks = _walk_blocks(links, chain, carried, width).where("entry = 0")
-        taken = walks.selectExpr(*chain, "path", "0L AS weight_before", "next IS NULL AS reaches_end")
+        taken = _walk_blocks(members, chain).selectExpr("*", "0L AS weight_before", "next IS NULL AS reaches_end")
     else:
-        walks = materialize(_walk_blocks(links, chain, carried, width))
+        crossing = links.where(f"next DIV {width} > start DIV {width}")
+        entries = crossing.selectExpr(*chain, f"next DIV {width} AS block", "next AS entry")
+        walks = materialize(_walk_blocks(union_all([members, entries]), chain).where("size(path) > 0"))
         hops = walks.selectExpr(*chain, "entry AS start", "next", "weight")
         hops_taken = follow_chains(hops, chain, greatest_start, width * fan_in, fan_in)
         taken = walks.join(
             hops_taken.selectExpr(*chain, "start AS entry", "weight_before", "reaches_end"), [*chain, "entry"]
         )
-    steps = taken.selectExpr(*chain, "weight_before", "reaches_end", "inline(path)")
+    steps = taken.selectExpr("*", "inline(path)")
     return steps.selectExpr(*chain, "link.*", "weight_before + weight_ahead AS weight_before", "reaches_end")
 
 
-def _walk_blocks(links: DataFrame, chain: Sequence[str], carried: Sequence[str], width: int) -> DataFrame:
+def _walk_blocks(members: DataFrame, chain: Sequence[str]) -> DataFrame:
     """One row per block and ``entry``: the ``path`` taken, its ``weight`` and where it goes ``next``."""
-    members = links.selectExpr(
-        *chain, f"start DIV {width} AS block", f"struct({', '.join(carried)}) AS link", "IF(start = 0, 0L, NULL) AS entry"
-    )
-    entries = links.where(f"next DIV {width} > start DIV {width}").selectExpr(
-        *chain, f"next DIV {width} AS block", "next AS entry"
-    )
     blocks = summarize(
-        union_all([members, entries]),
+        members,
         [*chain, "block"],
         "sort_array(collect_list(struct(link.start, link)) FILTER (WHERE link IS NOT NULL)).link AS links",
         "collect_set(entry) AS entries",
@@ -71,7 +67,4 @@ def _walk_blocks(links: DataFrame, chain: Sequence[str], carried: Sequence[str],
                        array_append(walk.path, struct(link, walk.weight AS weight_ahead)) AS path),
                 walk))
     """
-    walks = blocks.selectExpr(*chain, "links", "explode(entries) AS entry").selectExpr(
-        *chain, "entry", f"inline(array({walk}))"
-    )
-    return walks.where("size(path) > 0")
+    return blocks.selectExpr("*", "explode(entries) AS entry").selectExpr(*chain, "entry", f"inline(array({walk}))")

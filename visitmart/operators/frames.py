@@ -23,6 +23,11 @@ def summarize(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame
     return rows.groupBy(*map(F.expr, by)).agg(*map(F.expr, aggregates))
 
 
+def sums(columns: Iterable[str]) -> list[str]:
+    """Aggregates that total columns under their own names."""
+    return [f"sum({name}) AS {name}" for name in columns]
+
+
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by the order columns, nulls lowest; other columns break ties.
 

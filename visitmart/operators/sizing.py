@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 # Spark doesn't cut files into smaller splits than this by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
-_ALWAYS_SMALL_BYTES = 256 << 10
+_TINY_BYTES = 256 << 10
 # Rows this many times above the broadcast limit stay above it whichever columns are dropped.
 _MOST_PRUNING = 10
 
@@ -38,7 +38,7 @@ def join_hint(lookup: DataFrame, other_bytes: int) -> str | None:
     and much the smaller side, and is hashed per partition if each share is within the limit.
     """
     size, limit = estimated_bytes(lookup), _broadcast_limit(lookup)
-    if size <= min(limit, max(other_bytes // 4, _ALWAYS_SMALL_BYTES)):
+    if size <= min(limit, max(other_bytes // 4, _TINY_BYTES)):
         return "broadcast"
     if size <= limit * shuffle_partitions(lookup):
         return "shuffle_hash"
@@ -46,14 +46,13 @@ def join_hint(lookup: DataFrame, other_bytes: int) -> str | None:
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Share an input that is too small to be split among all cores, ahead of costly parsing.
+    """Share an input that is too small to be split among the cores, ahead of costly parsing.
 
-    A larger input already has a task per core and is not shuffled.
+    A larger input already has enough tasks and a tiny one needs no more, so neither is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES // 2:
-        return rows
-    return rows.repartition(cores, *columns)
+    worthwhile = _TINY_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
+    return rows.repartition(cores, *columns) if worthwhile else rows
 
 
 def _broadcast_limit(rows: DataFrame) -> int:

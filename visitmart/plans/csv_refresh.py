@@ -42,4 +42,6 @@ def _implied_entities(spark: SparkSession, clinical: Tables) -> Tables:
         REFERRALS: [],
         CLAIMS: [],
     }
-    return {entity.name: union_all([small_frame(spark, [], entity.landed_schema), *rows]) for entity, rows in known.items()}
+    return {
+        entity.name: union_all([small_frame(spark, [], entity.landed_schema), *rows]) for entity, rows in known.items()
+    }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from collections.abc import Sequence
 from datetime import date
 
@@ -27,12 +26,12 @@ class IncrementalPayerMart:
 
     def __init__(self, spark: SparkSession, root: str, landed: Tables):
         self._store = TableStore(spark, root)
-        self._landed = landed
+        self._star = Star(landed)
 
     def build(self) -> None:
         """Store the mart of the snapshot alone, and forget any late claims."""
-        mart = Star(self._landed).table(_MART).selectExpr("*", f"{_CLAIM_FIGURES} AS as_first_built")
-        no_claims = StoredTable(_LATE_CLAIMS, self._landed["claims"].schema.toDDL(), {})
+        mart = self._star.table(_MART).selectExpr("*", f"{_CLAIM_FIGURES} AS as_first_built")
+        no_claims = StoredTable(_LATE_CLAIMS, self._star.landed["claims"].schema.toDDL(), {})
         self._store.publish([self._store.write_partitions(_MART, mart, "month_start"), no_claims], batches=[])
 
     def apply(self, batch_id: str, claims: DataFrame) -> list[date]:
@@ -54,21 +53,21 @@ class IncrementalPayerMart:
 
     def read(self) -> DataFrame:
         """The mart. ``restated`` marks the rows whose figures differ from the first build's."""
-        return self._store.read(_MART).selectExpr(
-            "month_start", "* EXCEPT (month_start, as_first_built)", f"NOT {_CLAIM_FIGURES} <=> as_first_built AS restated"
-        )
+        restated = f"NOT {_CLAIM_FIGURES} <=> as_first_built AS restated"
+        return self._store.read(_MART).selectExpr("month_start", "* EXCEPT (month_start, as_first_built)", restated)
 
     def _months_touched_by(self, claims: DataFrame) -> list[date]:
-        named = lookup_join(self._landed["encounters"], claims.select("encounter_id").distinct(), "encounter_id", "semi")
-        return sorted(row.month for row in named.selectExpr(f"{_MONTH_OF_VISIT} AS month").dropna().distinct().collect())
+        ids = claims.select("encounter_id").distinct()
+        named = lookup_join(self._star.landed["encounters"], ids, "encounter_id", "semi")
+        months = named.selectExpr(f"{_MONTH_OF_VISIT} AS month").distinct().collect()
+        return sorted(row.month for row in months if row.month)
 
     def _recomputed(self, months: Sequence[date], mart: StoredTable, late: StoredTable) -> DataFrame:
         listed = ", ".join(map(day_literal, months))
-        narrowed = {
-            "encounters": self._landed["encounters"].where(f"{_MONTH_OF_VISIT} IN ({listed})"),
-            "claims": union_all([self._landed["claims"], self._store.scan(late)]),
-        }
-        fresh = Star(ChainMap(narrowed, self._landed)).table(_MART)
+        fresh = self._star.with_landed(
+            encounters=self._star.landed["encounters"].where(f"{_MONTH_OF_VISIT} IN ({listed})"),
+            claims=union_all([self._star.landed["claims"], self._store.scan(late)]),
+        ).table(_MART)
         earlier = self._store.scan(mart).where(f"month_start IN ({listed})").select(*_GRAIN, "as_first_built")
         figures = [name for name in (*fresh.columns, "as_first_built") if name not in _GRAIN]
         return summarize(union_all([fresh, earlier]), _GRAIN, *(f"max({name}) AS {name}" for name in figures))

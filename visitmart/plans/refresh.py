@@ -24,8 +24,6 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from visitmart.entities import ENTITIES
-from visitmart.operators import probes
 from visitmart.operators.frames import Tables
 from visitmart.plans.journal import Journal
 from visitmart.quality import gates
@@ -36,7 +34,6 @@ from visitmart.sources.landing import AUDIT_TABLE, Landing, MalformedSnapshot
 from visitmart.storage.location import Location
 from visitmart.storage.tables import StoredTable, TableStore
 from visitmart.warehouse.build import stored_star, write_tables
-from visitmart.warehouse.staging import has_unreadable_value, unreadable_tests
 from visitmart.warehouse.star import TABLES, Star
 
 logger = logging.getLogger(__name__)
@@ -171,11 +168,9 @@ class Refresh:
         return self._gate("staging_checks", self._staging_report)
 
     def _build(self) -> Outcome:
-        if "readable_values" not in self._journal:
-            if faulty := _tables_with_unreadable_values(self._inputs):
-                logger.error("%s has unreadable values in %s", self.day, ", ".join(faulty))
-                return Outcome(passed=False)
-            self._journal.record("readable_values")
+        if unreadable := self._unreadable_rows():
+            logger.error("%s has rows with unreadable values: %s", self.day, unreadable)
+            return Outcome(passed=False)
         return Outcome(True, sum(table.rows_written for table in self._built.values()))
 
     def _test_models(self) -> Outcome:
@@ -221,6 +216,9 @@ class Refresh:
     def _landed_counts(self) -> dict[str, int]:
         return {table.name: table.rows_written for table in self._landed_tables() if table.name != AUDIT_TABLE}
 
+    def _unreadable_rows(self) -> dict[str, int]:
+        return {table.name: table.flagged for table in self._landed_tables() if table.flagged}
+
     @cached_property
     def _journal(self) -> Journal:
         return Journal(self.run_folder / "steps", self._on_step)
@@ -243,10 +241,3 @@ class Refresh:
     @cached_property
     def _star(self) -> Star:
         return stored_star(self._warehouse, self._built.values(), self._inputs)
-
-
-def _tables_with_unreadable_values(landed: Tables) -> list[str]:
-    typed = [entity for entity in ENTITIES if unreadable_tests(entity)]
-    suite = [probes.rows_where(entity.name, has_unreadable_value(entity)) for entity in typed]
-    counts = probes.count_probes(landed, suite).first().counts
-    return [entity.name for entity, count in zip(typed, counts) if count]

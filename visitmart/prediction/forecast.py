@@ -60,9 +60,13 @@ def _levels(past: DataFrame, seasons: DataFrame) -> DataFrame:
 def _seasonal_factors(past: DataFrame) -> DataFrame:
     """The weeks whose counterpart a year earlier was clearly unusual across all clinics, and by what factor."""
     network = summarize(past, ["week"], "sum(visits) AS visits")
-    around = network.selectExpr("*", f"explode(sequence(week - {_NEIGHBOUR_WEEKS}, week + {_NEIGHBOUR_WEEKS})) AS centre")
+    centres = f"explode(sequence(week - {_NEIGHBOUR_WEEKS}, week + {_NEIGHBOUR_WEEKS})) AS centre"
     weeks = summarize(
-        around, ["centre"], "max(visits) FILTER (WHERE week = centre) AS visits", "median(visits) AS usual", "count(*) AS seen"
+        network.selectExpr("*", centres),
+        ["centre"],
+        "max(visits) FILTER (WHERE week = centre) AS visits",
+        "median(visits) AS usual",
+        "count(*) AS seen",
     )
     threshold = f"greatest({_LEAST_SEASONAL_CHANGE}D * usual, {_LEAST_STANDARD_ERRORS} * sqrt(usual))"
     unusual = weeks.where(f"seen = {2 * _NEIGHBOUR_WEEKS + 1} AND abs(visits - usual) > {threshold}")

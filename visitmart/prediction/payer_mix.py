@@ -80,8 +80,7 @@ def _project_by_joins(flows: DataFrame, months: int) -> DataFrame:
 
     states = [payers.drop("moves_out")]
     for _ in range(months):
-        spread = lookup_join(matrix, states[-1], "payer_id")
-        states.append(
-            materialize(summarize(spread, ["next_payer_id AS payer_id"], "sum(expected_patients * share) AS expected_patients"))
-        )
+        moved = lookup_join(matrix, states[-1], "payer_id")
+        state = summarize(moved, ["next_payer_id AS payer_id"], "sum(expected_patients * share) AS expected_patients")
+        states.append(materialize(state))
     return union_all(state.selectExpr(f"{month} AS months_ahead", "*") for month, state in enumerate(states))

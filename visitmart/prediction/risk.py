@@ -147,7 +147,7 @@ def _described_claims(claims: DataFrame, encounters: DataFrame) -> DataFrame:
         "base_encounter_cost_cents",
     )
     one_per_id = greatest_per_key(visits, ["encounter_id"], ["visit_date"])
-    return lookup_join(claims, one_per_id, "encounter_id", "left").selectExpr(
+    return lookup_join(claims, one_per_id, "encounter_id", "left", spread_by="submitted_at").selectExpr(
         "*",
         f"datediff({day_of('submitted_at')}, visit_date) AS delay_days",
         "CASE WHEN claim_status = 'denied' THEN true WHEN claim_status IN ('paid', 'partial') THEN false END AS denied",

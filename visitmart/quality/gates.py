@@ -119,9 +119,9 @@ def mart_checks(star: Star) -> DataFrame:
         "'fact_grain::encounter_row_count', counts[0], counts[1], concat(counts[1], ' rows, one per landed encounter')",
         *(f"{quoted(name)}, counts[{n}], 0L, 'none'" for n, name in enumerate(violations, len(sizes))),
     ]
-    return counts.selectExpr(f"stack({len(checks)}, {', '.join(checks)}) AS (name, counted, target, expected)").selectExpr(
-        "name", f"{status_of('counted = target')} AS status", "double(counted) AS observed", "expected", "'error' AS severity"
-    )
+    listed = counts.selectExpr(f"stack({len(checks)}, {', '.join(checks)}) AS (name, counted, target, expected)")
+    status = f"{status_of('counted = target')} AS status"
+    return listed.selectExpr("name", status, "double(counted) AS observed", "expected", "'error' AS severity")
 
 
 def checks_of_phase(phase: str, star: Star, day: date | None = None) -> DataFrame:

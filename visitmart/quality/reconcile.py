@@ -14,6 +14,7 @@ def reconcile_totals(report: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     There is one row per clinic and month found on either side, and one for the total.
     """
+    sides = {"report": report, "warehouse": warehouse}
     cells = union_all(
         summarize(
             in_cents(fact),
@@ -21,11 +22,10 @@ def reconcile_totals(report: DataFrame, warehouse: DataFrame) -> DataFrame:
             f"count(*) AS {side}_encounters",
             f"sum(reimbursement_amount_cents) AS {side}_reimbursement_cents",
         )
-        for side, fact in (("report", report), ("warehouse", warehouse))
-    )
-    figures = ("report_encounters", "warehouse_encounters", "report_reimbursement_cents", "warehouse_reimbursement_cents")
-    totals = with_subtotals(
-        cells, {"clinic_month": ["month_start", "clinic_key"]}, *(f"coalesce(sum({name}), 0) AS {name}" for name in figures)
+        for side, fact in sides.items()
     )
+    figures = (f"{side}_{name}" for name in ("encounters", "reimbursement_cents") for side in sides)
+    zero_if_absent = (f"coalesce(sum({name}), 0) AS {name}" for name in figures)
+    totals = with_subtotals(cells, {"clinic_month": ["month_start", "clinic_key"]}, *zero_if_absent)
     agrees = "report_encounters = warehouse_encounters AND report_reimbursement = warehouse_reimbursement"
     return in_currency(totals).selectExpr("*", f"{agrees} AS agrees")

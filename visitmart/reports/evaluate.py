@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from visitmart.operators.frames import Tables, summarize, union_all, with_subtotals
+from visitmart.operators.frames import Tables, summarize, sums, union_all, with_subtotals
 from visitmart.operators.sizing import fits_broadcast
 from visitmart.reports.attributes import (
     DIMENSION_ATTRIBUTES,
@@ -34,8 +34,8 @@ def evaluate(
     that they keep, and adds a grand total.
     """
     filters = filters or {}
-    if unknown := [name for name in measures if name not in MEASURES] or not measures:
-        raise ValueError(f"choose measures from {', '.join(MEASURES)}; got {unknown if measures else 'none'}")
+    if not measures or not set(measures) <= set(MEASURES):
+        raise ValueError(f"{list(measures)} is not a choice from the measures {', '.join(MEASURES)}")
     totals = list(dict.fromkeys(total for name in measures for total in MEASURES[name].totals))
     facts = list(dict.fromkeys(total.fact for total in totals))
     reachable = [_attribute_names(fact) for fact in facts]
@@ -58,14 +58,16 @@ def _attribute_names(fact: str) -> set[str]:
 
 
 def _sums(totals: Sequence[Total]) -> list[str]:
-    return [f"sum({total.name}) AS {total.name}" for total in totals]
+    return sums(total.name for total in totals)
 
 
-def _contributions(models: Tables, fact: str, totals: Sequence[Total], by: Sequence[str], filters: Filters) -> DataFrame:
+def _contributions(
+    models: Tables, fact: str, totals: Sequence[Total], by: Sequence[str], filters: Filters
+) -> DataFrame:
     """What one fact adds to the totals, filtered and with the grouping attributes."""
     wanted = list(dict.fromkeys([*by, *filters]))
-    without_claims = fact == "fct_encounters" and "claim_status" not in wanted and not any(t.needs_claims for t in totals)
-    rows = models["visits" if without_claims else fact]
+    needs_claims = "claim_status" in wanted or any(total.needs_claims for total in totals)
+    rows = models["visits" if fact == "fct_encounters" and not needs_claims else fact]
 
     lookups = {}
     for column, (dimension, key) in RELATIONSHIPS[fact].items():
@@ -78,7 +80,8 @@ def _contributions(models: Tables, fact: str, totals: Sequence[Total], by: Seque
         if name in wanted or name in lookups
     }
     rows = rows.selectExpr(
-        *(f"{value} AS {name}" for name, value in own.items()), *(f"{total.per_row} AS {total.name}" for total in totals)
+        *(f"{value} AS {name}" for name, value in own.items()),
+        *(f"{total.per_row} AS {total.name}" for total in totals),
     )
     if not all(map(fits_broadcast, lookups.values())):
         # Totalling by key first leaves a hot patient or provider only a few rows to join.

@@ -40,9 +40,8 @@ def receivables_aging(models: Tables, as_of: date) -> DataFrame:
     """Outstanding amounts per payer, claim status and days since the visit, with their share of the payer's total."""
     age = f"datediff({day_literal(as_of)}, encounter_date_key)"
     band = first_that_applies({**{name: f"{age} <= {last}" for name, last in AGE_BANDS.items()}, "91+": "true"})
-    owed = models["fct_encounters"].where(f"outstanding_amount_cents > 0 AND encounter_date_key <= {day_literal(as_of)}")
     bands = summarize(
-        owed,
+        models["fct_encounters"].where(f"outstanding_amount_cents > 0 AND encounter_date_key <= {day_literal(as_of)}"),
         ["payer_key", "claim_status", f"{band} AS age_band"],
         "count(*) AS encounter_count",
         "sum(outstanding_amount_cents) AS outstanding_amount_cents",

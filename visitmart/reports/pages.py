@@ -75,10 +75,8 @@ def referral_cards(models: Tables, filters: Filters | None = None) -> DataFrame:
 
 def funnel_stages(models: Tables, filters: Filters | None = None) -> DataFrame:
     """The three stages of the funnel, each counted on its own."""
-    return referral_cards(models, filters).selectExpr(
-        "stack(3, 1, 'referral', referrals, 2, 'intake_scheduled', intake_scheduled, 3, 'converted', converted_referrals)"
-        " AS (stage_no, stage, referral_count)"
-    )
+    stages = "1, 'referral', referrals, 2, 'intake_scheduled', intake_scheduled, 3, 'converted', converted_referrals"
+    return referral_cards(models, filters).selectExpr(f"stack(3, {stages}) AS (stage_no, stage, referral_count)")
 
 
 def conversion_by_month(models: Tables, filters: Filters | None = None) -> DataFrame:

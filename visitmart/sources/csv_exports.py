@@ -200,8 +200,11 @@ def normalize(exports: Exports, layout: Layout) -> DataFrame:
 
 def write_entities(exports: Exports, output: EntityFiles) -> Tables:
     """Write the four clinical entities, replacing earlier ones, and return them as stored."""
-    written = run_together(output.spark, lambda layout: output.write(layout.entity, normalize(exports, layout)), LAYOUTS)
-    return {layout.entity.name: rows for layout, rows in zip(LAYOUTS, written)}
+
+    def write(layout: Layout) -> tuple[str, DataFrame]:
+        return layout.entity.name, output.write(layout.entity, normalize(exports, layout))
+
+    return dict(run_together(output.spark, write, LAYOUTS))
 
 
 def import_exports(spark: SparkSession, exports: Exports, output_root: str) -> DataFrame:

@@ -66,12 +66,12 @@ class EntityFiles:
     def _files_by_form(self, entity: Entity) -> tuple[list[str], list[str]]:
         """The entity's array files and its JSON Lines files, in which no line opens with a bracket."""
         location = self._find(entity)
-        if location is None:
+        text = self.spark.read.text([location.uri] if location else [])
+        if not (paths := text.inputFiles()):
             raise FileNotFoundError(f"no files for {entity.source}/{entity.name} in {self.root}")
-        text = self.spark.read.text(location.uri)
         bracketed = text.where(r"startswith(ltrim(' \t', value), '[')").select("_metadata.file_name").distinct()
         array_names = () if self._lines_only else {unquote(row.file_name) for row in bracketed.collect()}
         arrays, lines = [], []
-        for path in map(unquote, text.inputFiles()):
+        for path in map(unquote, paths):
             (arrays if path.rpartition("/")[2] in array_names else lines).append(path)
         return arrays, lines

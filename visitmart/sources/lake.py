@@ -8,6 +8,7 @@ The manifest is written after all data, so a date counts as ingested exactly whe
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
@@ -16,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import ENTITIES, Entity, find_entity
 from visitmart.functions.dates import day_literal
-from visitmart.functions.text import quoted, with_sorted_keys
-from visitmart.operators.frames import small_frame, summarize
+from visitmart.functions.text import quoted
+from visitmart.operators.frames import small_frame, summarize, union_all
+from visitmart.operators.json_text import with_sorted_keys
 from visitmart.sources.delivery import Source
 from visitmart.sources.entity_files import FAIL_ON_MALFORMED
 from visitmart.sources.folder import SCHEMAS
@@ -26,10 +28,8 @@ from visitmart.storage.location import Location, Replacement
 # A file is hashed in one piece, so files are kept small.
 RECORDS_PER_FILE = 200_000
 
-_DIGEST_OF_NOTHING = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
-_NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": _DIGEST_OF_NOTHING}
+_NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
 _OBJECT_KEY_IN_PATH = r"(raw/[^/]+/[^/]+/ingest_date=[^/]+)/[^/]+$"
-_START_OF_RECORD = r"\n[ \t\r]*+[^\n]"
 _VERIFICATION = (
     "source string, entity string, manifest_rows bigint, found_rows bigint,"
     " rows_match boolean, bytes_match boolean, digest_match boolean"
@@ -72,7 +72,7 @@ class RawLake:
             return []
 
         replacement = Replacement(self.root)
-        lines = records.selectExpr("source", "entity", "ingest_date", f"{with_sorted_keys('record')} AS line")
+        lines = with_sorted_keys(records.selectExpr("source", "entity", "ingest_date", "record"), "record")
         writer = lines.write.partitionBy("source", "entity", "ingest_date")
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(replacement.incoming.uri, compression="none")
         for day in delivered:
@@ -108,9 +108,7 @@ class RawLake:
             return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema.replace("timestamp_ntz", "string")).options(**FAIL_ON_MALFORMED)
         entries = reader.json(manifests.uri, recursiveFileLookup=True)
-        return entries.selectExpr(
-            *(f"CAST({name} AS timestamp_ntz) AS {name}" if name == "ingested_at_utc" else name for name in entries.columns)
-        )
+        return entries.withColumn("ingested_at_utc", entries["ingested_at_utc"].cast("timestamp_ntz"))
 
     def verify(self, day: date) -> DataFrame:
         """Recompute each manifest entry from the stored bytes and say which figures still match."""
@@ -145,18 +143,22 @@ class RawLake:
         measured = {key: {"object_key": key, **_NO_DATA} for key in keys}
         if not measured:
             return measured
-        files = self.spark.read.format("binaryFile").load([(self.root / key).uri for key in measured])
-        figures = files.where("length > 0").selectExpr(
-            f"regexp_extract(path, {quoted(_OBJECT_KEY_IN_PATH)}) AS object_key",
-            rf"regexp_count('\n' || CAST(content AS string), {quoted(_START_OF_RECORD)}) AS row_count",
-            "length AS byte_count",
-            "sha2(content, 256) AS sha256",
+        folders = [(self.root / key).uri for key in measured]
+        files = self.spark.read.format("binaryFile").load(folders).where("length > 0")
+        lines = self.spark.read.text(folders).where(r"ltrim(' \t', value) <> ''")
+        figures = union_all(
+            [
+                files.selectExpr("path", "length AS byte_count", "sha2(content, 256) AS sha256"),
+                summarize(lines, ["_metadata.file_path AS path"], "count(*) AS row_count"),
+            ]
         )
+        together = "sha2(array_join(sort_array(collect_list(sha256)), ''), 256)"
         combined = (
-            "sum(row_count) AS row_count",
+            "coalesce(sum(row_count), 0) AS row_count",
             "sum(byte_count) AS byte_count",
-            "IF(count(*) = 1, max(sha256), sha2(array_join(sort_array(collect_list(sha256)), ''), 256)) AS sha256",
+            f"IF(count(sha256) > 1, {together}, max(sha256)) AS sha256",
         )
-        buckets = summarize(figures, ["object_key", "left(sha256, 2) AS bucket"], *combined)
-        folders = summarize(buckets, ["object_key"], *combined)
-        return measured | {row.object_key: row.asDict() for row in folders.collect()}
+        key = f"regexp_extract(path, {quoted(_OBJECT_KEY_IN_PATH)}) AS object_key"
+        buckets = summarize(figures, [key, "left(sha256, 2) AS bucket"], *combined)
+        totals = summarize(buckets, ["object_key"], *combined)
+        return measured | {row.object_key: row.asDict() for row in totals.collect()}

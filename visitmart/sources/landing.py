@@ -16,9 +16,12 @@ from visitmart.operators.frames import Tables, small_frame, summarize, union_all
 from visitmart.session import run_together
 from visitmart.sources.lake import RawLake
 from visitmart.storage.tables import StoredTable, TableStore
+from visitmart.warehouse.staging import has_unreadable_value
 
 AUDIT_TABLE = "ingestion_manifest"
 
+_PROFILE = "table_name string, ingest_date date, row_count bigint, null_cells bigint"
+
 
 class MalformedSnapshot(ValueError):
     """A stored line is not JSON, or holds a value of another type than its field declares."""
@@ -38,7 +41,10 @@ class Landing:
         return {table.name: table.rows_written for table in written}
 
     def write(self, lake: RawLake, day: date) -> list[StoredTable]:
-        """The first half of a load: write the tables without showing them yet."""
+        """The first half of a load: write the tables without showing them yet.
+
+        Rows with a value that can't be typed are counted as ``flagged``, which spares a strict build its own pass.
+        """
         if not lake.has_snapshot(day):
             raise FileNotFoundError(f"{day} has not been ingested into {lake.root}")
         inputs = {entity.landing_table: entity for entity in ENTITIES}
@@ -46,7 +52,9 @@ class Landing:
         def write_table(name: str) -> StoredTable:
             if name == AUDIT_TABLE:
                 return self._store.write(name, lake.manifest_history())
-            return self._store.write(name, lake.read(inputs[name].source, inputs[name].name, day).drop("ingest_date"))
+            entity = inputs[name]
+            rows = lake.read(entity.source, entity.name, day).drop("ingest_date")
+            return self._store.write(name, rows, flag=has_unreadable_value(entity))
 
         try:
             return run_together(self.spark, write_table, [*inputs, AUDIT_TABLE])
@@ -78,7 +86,7 @@ class Landing:
         """Each landing table's date, rows and null cells; no rows before the first load."""
         landed_date = self._store.current().notes.get("ingest_date")
         if landed_date is None:
-            return small_frame(self.spark, [], "table_name string, ingest_date date, row_count bigint, null_cells bigint")
+            return small_frame(self.spark, [], _PROFILE)
         return table_sizes(self.tables()).selectExpr(
             "concat(source, '_', entity) AS table_name",
             f"{day_literal(date.fromisoformat(landed_date))} AS ingest_date",

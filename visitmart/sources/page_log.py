@@ -87,7 +87,7 @@ class PageLog:
         """Per pull: what was received, how far its pages can be followed and where to resume."""
         offsets, chains = self._index
         pulls = summarize(
-            union_all([offsets.select(*PULL, "responses", "unusable_responses"), chains]),
+            union_all([offsets.selectExpr(*PULL, "responses", "unusable_responses"), chains]),
             PULL,
             "sum(responses) AS responses",
             "sum(unusable_responses) AS unusable_responses",
@@ -109,9 +109,8 @@ class PageLog:
 
     def complete_dates(self) -> list[date]:
         """The dates on which every entity was pulled and no pull is broken, in order."""
-        dates = summarize(
-            self.audit(), ["ingest_date"], f"bool_and(complete) AND size(collect_set(entity)) = {len(ENTITIES)} AS sound"
-        )
+        sound = f"bool_and(complete) AND size(collect_set(entity)) = {len(ENTITIES)} AS sound"
+        dates = summarize(self.audit(), ["ingest_date"], sound)
         return sorted(row.ingest_date for row in dates.where("sound").collect())
 
     def records(self, dates: Sequence[date] | None = None, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
@@ -121,8 +120,8 @@ class PageLog:
         pages = chains.where(f"reaches_end AND entity IN ({quoted_list(entity.name for entity in entities)})")
         if dates is not None:
             responses, pages = (rows.where(F.col("ingest_date").isin(list(dates))) for rows in (responses, pages))
-        bodies = spread(responses.select(*PULL, "response_id", "body"), "response_id")
-        bodies = lookup_join(bodies, pages.select("response_id", "weight_before"), "response_id")
+        bodies = spread(responses, "ingest_date", "entity")
+        bodies = lookup_join(bodies, pages.selectExpr("response_id", "weight_before"), "response_id")
         record_id = pick("entity", {entity.name: f"get_json_object(record, '$.{entity.id}')" for entity in entities})
         return explode_records(bodies).selectExpr(
             *PULL, "weight_before + index AS position", f"{record_id} AS record_id", "record"

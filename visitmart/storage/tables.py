@@ -26,7 +26,8 @@ _LAYERS_BEFORE_MERGING = 4
 class StoredTable:
     """The folders that make up a table, oldest first, with the rows in each.
 
-    With a ``key``, a layer's rows replace all older rows of the same non-null key.
+    With a ``key``, a layer's rows replace all older rows of the same non-null key. ``flagged`` is
+    the number of rows in the last write that met the condition given to it.
     """
 
     name: str
@@ -34,6 +35,7 @@ class StoredTable:
     layers: Mapping[str, int]
     key: str | None = None
     partition_by: Sequence[str] = ()
+    flagged: int = 0
 
     @property
     def rows_written(self) -> int:
@@ -41,8 +43,9 @@ class StoredTable:
 
     def with_partitions(self, rewritten: StoredTable) -> StoredTable:
         """This table with some partitions replaced. Both must come from ``write_partitions``."""
-        by_partition = {folder.split("/")[1]: (folder, rows) for folder, rows in (*self.layers.items(), *rewritten.layers.items())}
-        return replace(self, layers=dict(by_partition.values()))
+        sizes = {**self.layers, **rewritten.layers}
+        newest = {folder.partition("/")[2]: folder for folder in sizes}
+        return replace(self, layers={folder: sizes[folder] for folder in newest.values()})
 
 
 @dataclass(frozen=True)
@@ -81,15 +84,17 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} is published in {self.root}")
         return self.scan(tables[name])
 
-    def write(self, name: str, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Write rows to a new folder. Readers don't see them until they are published."""
+    def write(
+        self, name: str, rows: DataFrame, key: str | None = None, partition_by: Sequence[str] = (), flag: str = "false"
+    ) -> StoredTable:
+        """Write rows to a new folder, counting them on the way. Readers don't see them until they are published."""
         folder = f"write={uuid4().hex}"
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS row_count"))
-        counted.write.partitionBy(*partition_by).parquet((self.root / name / folder).uri)
-        row_count = written.get["row_count"]
-        schema = rows.schema.toNullable().toDDL()
-        return StoredTable(name, schema, {folder: row_count} if row_count else {}, key, tuple(partition_by))
+        seen = Observation()
+        writer = rows.observe(seen, F.expr("count(*) AS written"), F.expr(f"count_if({flag}) AS flagged")).write
+        writer.parquet((self.root / name / folder).uri, partitionBy=list(partition_by) or None)
+        written, flagged = seen.get.values()
+        schema = ", ".join(f"{column} {data_type}" for column, data_type in rows.dtypes)
+        return StoredTable(name, schema, {folder: written} if written else {}, key, tuple(partition_by), flagged)
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> StoredTable:
         """Write a folder per value of a column with few values, such as a month, each replaceable by itself."""
@@ -148,7 +153,10 @@ class TableStore:
         paths = [(base / folder).uri for folder in folders]
         if not paths:
             return small_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).option("basePath", base.uri).parquet(*paths).drop("write")
+        reader = self.spark.read.schema(table.schema)
+        if table.partition_by:
+            return reader.option("basePath", base.uri).parquet(*paths).drop("write")
+        return reader.parquet(*paths)
 
     def _version_file(self, number: int) -> Location:
         return self.root / "_versions" / f"{number:010d}.json"

@@ -59,8 +59,8 @@ class UnbilledEncounters(StreamJob):
 
     def changes(self) -> DataFrame:
         completed = stage(ENCOUNTERS, self._encounters).where("encounter_status = 'completed'")
-        visits = completed.selectExpr("encounter_id", f"{period_number('start_ts', BILLING_WINDOW)} AS period", "start_ts")
-        filed = stage(CLAIMS, self._claims).selectExpr("*", f"{period_number('submitted_at', BILLING_WINDOW)} AS filed_in")
+        visits = completed.selectExpr("encounter_id", f"{_period('start_ts')} AS period", "start_ts")
+        filed = stage(CLAIMS, self._claims).selectExpr("*", f"{_period('submitted_at')} AS filed_in")
         claims = filed.selectExpr(
             "encounter_id",
             "stack(2, filed_in, submitted_at, NULL, filed_in - 1, NULL, submitted_at) AS (period, in_period, in_next)",
@@ -91,3 +91,7 @@ class UnbilledEncounters(StreamJob):
     def overdue(self, now: datetime) -> DataFrame:
         """The visits whose deadline is before a clock time."""
         return self.read().where(f"deadline < TIMESTAMP_NTZ'{now.isoformat()}'")
+
+
+def _period(time: str) -> str:
+    return period_number(time, BILLING_WINDOW)

@@ -1,39 +1,31 @@
-"""Keep the encounter fact and the utilization mart current. Dimensions stand still while they run."""
+"""Keep the encounter fact and the utilization mart current.
+
+Both run the batch models on the rows that arrive. Their dimensions, best those of a stored
+warehouse, stand still meanwhile.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.operators.frames import Tables, summarize, union_all
+from visitmart.operators.frames import summarize, sums, union_all
 from visitmart.operators.skew import lookup_join
 from visitmart.storage.tables import StoredTable
 from visitmart.streaming.runner import StreamJob
 from visitmart.warehouse.marts import utilization_from_totals, utilization_totals
 from visitmart.warehouse.star import Star
 
-_LOOKED_UP = ("dim_patient", "dim_provider", "dim_clinic_location", "dim_payer")
-
-
-class _AgainstDimensions(StreamJob):
-    """A job that runs the batch models on arrived rows, against a stored warehouse or any other star."""
-
-    def __init__(self, spark: SparkSession, root: str, dimensions: Tables):
-        super().__init__(spark, root)
-        self._dimensions = {name: dimensions[name] for name in _LOOKED_UP}
 
-    def _models(self, **landed: DataFrame) -> Star:
-        return Star(landed, self._dimensions)
-
-
-class EncounterFact(_AgainstDimensions):
+class EncounterFact(StreamJob):
     """The encounter fact, from separate streams of landed encounters and claims.
 
     Arrived rows are kept in a table rather than in Spark's state, because an id may have any
     number of them. A batch derives anew, and writes, only the encounters that it names.
     """
 
-    def __init__(self, spark: SparkSession, root: str, encounters: DataFrame, claims: DataFrame, dimensions: Tables):
-        super().__init__(spark, root, dimensions)
+    def __init__(self, spark: SparkSession, root: str, encounters: DataFrame, claims: DataFrame, dimensions: Star):
+        super().__init__(spark, root)
+        self._dimensions = dimensions
         self._streams = {"encounters": encounters, "claims": claims}
 
     def changes(self) -> DataFrame:
@@ -48,34 +40,35 @@ class EncounterFact(_AgainstDimensions):
         rows = self.store.scan(arrived)
         if earlier:
             # A null id matches nothing here or in the upsert, so such an encounter is added just once.
-            named = lookup_join(self.store.scan(earlier), rows.select("encounter_id").distinct(), "encounter_id", "semi")
-            rows = union_all([rows, named])
+            named = rows.select("encounter_id").distinct()
+            rows = union_all([rows, lookup_join(self.store.scan(earlier), named, "encounter_id", "semi")])
         landed = {name: rows.where(f"stream = '{name}'").select(f"{name}.*") for name in self._streams}
-        fact = self.store.write("fct_encounters", self._models(**landed).table("fct_encounters"), key="encounter_id")
+        changed = self._dimensions.with_landed(**landed).table("fct_encounters")
+        fact = self.store.write("fct_encounters", changed, key="encounter_id")
         return [self.store.on_top(arrived), self.store.on_top(fact)]
 
     def read(self) -> DataFrame:
         return self.store.read("fct_encounters")
 
 
-class ClinicUtilization(_AgainstDimensions):
+class ClinicUtilization(StreamJob):
     """The monthly utilization mart, from a stream of landed encounters. Each batch adds to stored totals."""
 
     _MART = "mart_clinic_utilization_monthly"
 
-    def __init__(self, spark: SparkSession, root: str, encounters: DataFrame, dimensions: Tables):
-        super().__init__(spark, root, dimensions)
+    def __init__(self, spark: SparkSession, root: str, encounters: DataFrame, dimensions: Star):
+        super().__init__(spark, root)
+        self._dimensions = dimensions
         self._encounters = encounters
 
     def changes(self) -> DataFrame:
         return self._encounters
 
     def apply(self, batch: DataFrame) -> list[StoredTable]:
-        totals = utilization_totals(self._models(encounters=batch)["visits"])
+        totals = utilization_totals(self._dimensions.with_landed(encounters=batch)["visits"])
         if earlier := self.store.current().tables.get("totals"):
             grain, figures = totals.columns[:2], totals.columns[2:]
-            both = union_all([totals, self.store.scan(earlier)])
-            totals = summarize(both, grain, *(f"sum({name}) AS {name}" for name in figures))
+            totals = summarize(union_all([totals, self.store.scan(earlier)]), grain, *sums(figures))
         stored = self.store.write("totals", totals)
         mart = utilization_from_totals(self.store.scan(stored), self._dimensions["dim_clinic_location"])
         return [stored, self.store.write(self._MART, mart)]

@@ -12,10 +12,10 @@ from visitmart.sources.folder import SCHEMAS
 from visitmart.storage.tables import StoredTable, TableStore
 
 # Bounds the work of one batch, and with it what any one key can bring to a task.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(16 << 30)}
+BATCH_LIMIT = {"maxBytesPerTrigger": str(16 << 30)}
 
 
-def read_stream(spark: SparkSession, path: str, table: str, limit: Mapping[str, str] = DEFAULT_BATCH_LIMIT) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, table: str, limit: Mapping[str, str] = BATCH_LIMIT) -> DataFrame:
     """The Parquet files that appear in a folder or under a glob, with an input table's declared schema."""
     # Spark would otherwise pass over files that are a week older than the newest one it has seen.
     return spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **limit).parquet(path)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from visitmart.functions.dates import day_of, minutes_crossed
 from visitmart.functions.keys import surrogate_key
-from visitmart.operators.frames import summarize
+from visitmart.operators.frames import summarize, sums
 from visitmart.operators.sizing import fits_broadcast
 from visitmart.operators.skew import lookup_join
 from visitmart.operators.temporal import point_in_time_join
@@ -51,8 +51,8 @@ _CLAIM_COLUMNS = (
     "coalesce(billed_amount_cents, base_encounter_cost_cents, 0) AS billed_amount_cents",
     "coalesce(allowed_amount_cents, 0) AS allowed_amount_cents",
     "coalesce(reimbursement_amount_cents, 0) AS reimbursement_amount_cents",
-    "greatest(coalesce(allowed_amount_cents, base_encounter_cost_cents, 0) - coalesce(reimbursement_amount_cents, 0), 0)"
-    " AS outstanding_amount_cents",
+    "greatest(coalesce(allowed_amount_cents, base_encounter_cost_cents, 0)"
+    " - coalesce(reimbursement_amount_cents, 0), 0) AS outstanding_amount_cents",
     "coalesce(claim_status, 'not_submitted') AS claim_status",
     "coalesce(source_claim_count, 0) AS source_claim_count",
 )
@@ -70,7 +70,7 @@ def roll_up_claims(claims: DataFrame) -> DataFrame:
         ["encounter_id"],
         "max(patient_id) AS patient_id",
         "max(payer_id) AS payer_id",
-        *(f"sum({amount}) AS {amount}" for amount in amounts),
+        *sums(amounts),
         "max(claim_status) AS claim_status",
         "count(*) AS source_claim_count",
     )
@@ -90,7 +90,7 @@ def fct_encounters(models: Star) -> DataFrame:
     """Each visit with its dimension keys, care minutes and claim amounts."""
     claims = models["int_claims_by_encounter"].drop("patient_id", "payer_id")
     # Claims come first, so that this shuffle carries short ids rather than four hashed keys.
-    billed = lookup_join(models["stg_encounters"], claims, "encounter_id", "left")
+    billed = lookup_join(models["stg_encounters"], claims, "encounter_id", "left", spread_by="start_ts")
     return _match_encounters(billed, models).selectExpr(*_VISIT_COLUMNS, *_CLAIM_COLUMNS)
 
 

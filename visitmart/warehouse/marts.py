@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from visitmart.functions.dates import month_start
 from visitmart.functions.rates import hours, ratio, rounded
-from visitmart.operators.frames import Tables, summarize
+from visitmart.operators.frames import Tables, summarize, sums
 
 AMOUNTS = ("billed_amount_cents", "allowed_amount_cents", "reimbursement_amount_cents", "outstanding_amount_cents")
 
@@ -32,7 +32,7 @@ def utilization_totals(visits: DataFrame) -> DataFrame:
 
 def utilization_from_totals(totals: DataFrame, clinics: DataFrame) -> DataFrame:
     """The utilization mart from its totals."""
-    named = _with_names(totals, clinics, ["month_start", "clinic_key"], "clinic_key", ["clinic_name", "state"])
+    named = _with_names(totals, clinics, "clinic_key", ["clinic_name", "state"])
     return named.selectExpr(
         "* EXCEPT (scheduled_minutes, care_minutes)",
         f"{rounded(hours('scheduled_minutes'), 2)} AS scheduled_hours",
@@ -52,12 +52,13 @@ def mart_payer_financials_monthly(models: Tables) -> DataFrame:
         models["fct_encounters"],
         [f"{month_start('encounter_date_key')} AS month_start", "payer_key"],
         "count(*) AS encounter_count",
-        *(f"sum({amount}) AS {amount}" for amount in AMOUNTS),
+        *sums(AMOUNTS),
         "count_if(claim_status = 'denied') AS denied",
         "count_if(claim_status <> 'not_submitted') AS submitted",
     )
-    named = _with_names(totals, models["dim_payer"], ["month_start", "payer_key"], "payer_key", ["payer_name", "payer_type"])
-    return named.selectExpr("* EXCEPT (denied, submitted)", f"{rounded(ratio('denied', 'submitted'), 4)} AS denial_rate")
+    return _with_names(totals, models["dim_payer"], "payer_key", ["payer_name", "payer_type"]).selectExpr(
+        "* EXCEPT (denied, submitted)", f"{rounded(ratio('denied', 'submitted'), 4)} AS denial_rate"
+    )
 
 
 def mart_referral_funnel_monthly(models: Tables) -> DataFrame:
@@ -69,21 +70,15 @@ def mart_referral_funnel_monthly(models: Tables) -> DataFrame:
         "sum(intake_scheduled_flag) AS intake_scheduled",
         "sum(converted_flag) AS converted",
     )
-    grain = ["month_start", "clinic_key", "source_channel"]
-    return _with_names(totals, models["dim_clinic_location"], grain, "clinic_key", ["clinic_name"]).selectExpr(
-        "month_start",
-        "clinic_key",
-        "clinic_name",
-        "source_channel",
-        "referrals",
-        "intake_scheduled",
-        "converted",
-        f"{rounded(ratio('converted', 'referrals'), 4)} AS conversion_rate",
-    )
+    named = _with_names(totals, models["dim_clinic_location"], "clinic_key", ["clinic_name"], ["source_channel"])
+    return named.selectExpr("*", f"{rounded(ratio('converted', 'referrals'), 4)} AS conversion_rate")
 
 
-def _with_names(totals: DataFrame, dimension: DataFrame, grain: Sequence[str], key: str, names: Sequence[str]) -> DataFrame:
-    """Attach a dimension's names, multiplying the totals by the number of rows that carry them."""
+def _with_names(
+    totals: DataFrame, dimension: DataFrame, key: str, names: Sequence[str], also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Attach a dimension's names to monthly totals, multiplying them by the number of rows that carry the names."""
     labels = summarize(dimension, [key, *names], "count(*) AS repeats")
+    grain = ["month_start", key, *names, *also_by]
     figures = (f"{name} * repeats AS {name}" for name in totals.columns if name not in grain)
-    return totals.join(labels, key).selectExpr(*grain, *names, *figures)
+    return totals.join(labels, key).selectExpr(*grain, *figures)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from visitmart.warehouse import dimensions, facts, marts
 from visitmart.warehouse.staging import stage
 
 _STAGED = {f"stg_{entity.name}": entity for entity in ENTITIES}
-_DERIVED: dict[str, Callable[[Tables], DataFrame]] = {
+_DERIVED: dict[str, Callable[[Star], DataFrame]] = {
     "int_claims_by_encounter": facts.int_claims_by_encounter,
     "dim_patient": dimensions.dim_patient,
     "dim_provider": dimensions.dim_provider,
@@ -61,15 +62,12 @@ class Star(Mapping[str, DataFrame]):
 
     def __init__(self, landed: Tables, given: Tables | None = None):
         self.landed = landed
-        self._models = {name: in_cents(rows) for name, rows in (given or {}).items()}
-        self._given = set(self._models)
-        if self.is_given("fct_encounters"):
-            self._models["visits"] = self._models["fct_encounters"]
+        self._given = given or {}
+        self._models: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._models:
-            entity = _STAGED.get(name)
-            self._models[name] = stage(entity, self.landed[entity.name]) if entity else _DERIVED[name](self)
+            self._models[name] = self._model(name)
         return self._models[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -83,3 +81,17 @@ class Star(Mapping[str, DataFrame]):
 
     def table(self, name: str) -> DataFrame:
         return in_currency(self[name])
+
+    def with_landed(self, **tables: DataFrame) -> Star:
+        """The same given dimensions over other landed tables. Facts and marts are derived anew."""
+        dimensions = {name: self._given[name] for name in DIMENSIONS if self.is_given(name)}
+        return Star(ChainMap(tables, self.landed), dimensions)
+
+    def _model(self, name: str) -> DataFrame:
+        if self.is_given(name):
+            return in_cents(self._given[name])
+        if name == "visits" and self.is_given("fct_encounters"):
+            return self["fct_encounters"]
+        if entity := _STAGED.get(name):
+            return stage(entity, self.landed[entity.name])
+        return _DERIVED[name](self)

@@ -69,17 +69,15 @@ def test_verification_finds_added_altered_and_missing_data(spark, lake, tmp_path
     lake.ingest(source_of(spark, pulled(sound_network(), FIRST)), [FIRST])
     assert len(stored_files(lake, ENCOUNTERS, FIRST)) >= 3
 
-    # A copy of the lake with damage that is made up for the test.
-    copy = RawLake(spark, str(tmp_path / "copy"))
-    damage = {REFERRALS: lambda text: text + "{}\n", PROVIDERS: lambda text: text.replace("Speech", "SPEECH")}
-    for entity in set(ENTITIES) - {PAYERS}:
-        for number, path in enumerate(reversed(stored_files(lake, entity, FIRST))):
-            text = damage.get(entity, str)(path.read_text(encoding="utf-8"))
-            (copy.root / object_key(entity, FIRST) / f"renamed-{number}").write_text(text)
-    manifest = f"_manifests/ingest_date={FIRST}/manifest.jsonl"
-    (copy.root / manifest).write_text((lake.root / manifest).read_text())
-
-    findings = {row.entity: tuple(row)[3:] for row in copy.verify(FIRST).collect()}
+    # Damage that is made up for the test, and a renaming that is none.
+    (lake.root / object_key(REFERRALS, FIRST) / "added").write_text("{}\n")
+    (providers,) = stored_files(lake, PROVIDERS, FIRST)
+    providers.write_bytes(providers.read_bytes().replace(b"Speech", b"SPEECH"))
+    Path(lake.root.uri, object_key(PAYERS, FIRST)).rename(tmp_path / "elsewhere")
+    first_file = stored_files(lake, ENCOUNTERS, FIRST)[0]
+    first_file.rename(first_file.with_name("renamed"))
+
+    findings = {row.entity: tuple(row)[3:] for row in lake.verify(FIRST).collect()}
     assert findings.pop("referrals") == (3, False, False, False)
     assert findings.pop("providers") == (1, True, True, False)
     assert findings.pop("payers") == (None, False, False, False)

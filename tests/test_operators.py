@@ -13,7 +13,7 @@ from visitmart.operators.frames import repeat_rows, small_frame, summarize
 from visitmart.operators.json_text import with_sorted_keys
 from visitmart.operators.probes import Values
 from visitmart.operators.sizing import join_hint
-from visitmart.operators.skew import hot_keys, lookup_join
+from visitmart.operators.skew import Scatter, hot_keys, lookup_join
 
 
 @pytest.mark.parametrize("width", [1000, 8])
@@ -64,13 +64,13 @@ def test_hot_keys_are_found(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_one(large_scale, skewed, how):
     lookup = small_frame(large_scale, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key bigint, label string")
-    salted = lookup_join(skewed, lookup, "key", how, spread_by="id")
+    salted = lookup_join(skewed, lookup, "key", how, scatter=Scatter.by("id"))
     assert tuples(salted) == tuples(skewed.join(lookup, "key", how), *salted.columns)
 
 
 def test_salting_evens_out_the_tasks(large_scale, skewed):
     lookup = large_scale.range(6000).selectExpr("id AS key").distinct()
-    joined = lookup_join(skewed, lookup, "key", "left", spread_by="id").selectExpr("spark_partition_id() AS task")
+    joined = lookup_join(skewed, lookup, "key", "left", scatter=Scatter.by("id")).selectExpr("spark_partition_id() AS task")
     sizes = [row.n for row in summarize(joined, ["task"], "count(*) AS n").collect()]
     assert max(sizes) < 1.4 * 6000 / len(sizes)
 

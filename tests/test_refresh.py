@@ -13,6 +13,7 @@ from visitmart.expected import expected_sql
 from visitmart.plans import queries
 from visitmart.plans.backfill import backfill
 from visitmart.plans.refresh import Refresh, RefreshFailed, published_dates, published_warehouse
+from visitmart.plans.tolerant import TolerantRefresh
 from visitmart.sources.delivery import from_page_log
 from visitmart.sources.queries import ingest_snapshot
 from visitmart.warehouse.star import MARTS
@@ -35,7 +36,7 @@ def test_each_kind_of_fault_stops_its_own_date_at_its_own_stage(spark, tmp_path)
         *pulled(with_row("claims", claim_id=None), DAYS[3]),
         *pulled(with_row("patients", patient_id="Z", created_at="N/A"), DAYS[4]),
         *pulled(with_row("payers", payer_id=None), DAYS[5]),
-        *pulled(with_row("encounters", encounter_id="E9", payer_id="Y9"), DAYS[6]),
+        *pulled(with_row("claims", claim_id="K9", billed_amount=-999.0), DAYS[6]),
     ]
     assert backfill(spark, str(tmp_path), DAYS[:7], from_page_log(frame(spark, "api_pages", responses))) == [
         (DAYS[0], "ingest_snapshot", None, None, None),
@@ -55,6 +56,9 @@ def test_each_kind_of_fault_stops_its_own_date_at_its_own_stage(spark, tmp_path)
     assert [stage[2:] for stage in failure.value.stages] == [("pass", 23)] * 2 + [("fail", 2)] + [("skipped", None)] * 4
     assert (rerun.run_folder / "staging_checks.json").read_json()["status"] == "fail"
 
+    assert TolerantRefresh(spark, str(tmp_path), DAYS[6]).run()[2] == (3, "quarantine", "pass", 1)
+    assert published_warehouse(spark, str(tmp_path)).ingest_date == DAYS[6]
+
 
 def test_a_stopped_run_resumes_while_readers_keep_the_last_warehouse(spark, tmp_path):
     root, (oldest, old, new) = str(tmp_path), DAYS[:3]

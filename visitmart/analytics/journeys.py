@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from visitmart.functions.dates import day_of
 from visitmart.functions.money import in_currency
 from visitmart.operators.frames import summarize, union_all
-from visitmart.operators.skew import lookup_join
+from visitmart.operators.skew import Scatter, lookup_join
 from visitmart.storage.scratch import materialize
 
 FOLLOW_UP_DAYS = 90
@@ -56,7 +56,7 @@ def care_episodes(encounters: DataFrame, claim_totals: DataFrame, max_gap_days:
     visits = _completed(encounters).where("patient_id IS NOT NULL AND day IS NOT NULL")
     reimbursed = claim_totals.select("encounter_id", "reimbursement_amount_cents")
     cells = summarize(
-        lookup_join(visits, reimbursed, "encounter_id", "left", spread_by="day"),
+        lookup_join(visits, reimbursed, "encounter_id", "left", scatter=Scatter.by("day")),
         ["patient_id", f"floor(unix_date(day) / {max_gap_days + 1}) AS block", "provider_id"],
         "min(day) AS first_date",
         "max(day) AS last_date",

@@ -52,7 +52,8 @@ _REQUIRED = {
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Run the whole gated refresh for one date, or finish one that was stopped."""
-    _run((TolerantRefresh if args.quarantine else Refresh)(spark, args.root, args.date, _source(spark, args)))
+    kind = TolerantRefresh if args.quarantine else Refresh
+    _run(kind(spark, args.root, args.date, _source(spark, args), label=args.label))
 
 
 def refresh_csv(spark: SparkSession, args: Arguments) -> None:
@@ -154,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = _with_source(add(refresh, "date", "root"))
     options.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of failing")
+    options.add_argument("--label", default="", help="give a new one to rebuild rather than resume")
     add(refresh_range, "first", "last", "root", "page-log")
     add(refresh_csv, "date", "root", "exports")
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from visitmart.operators.frames import summarize
-from visitmart.operators.skew import lookup_join
+from visitmart.operators.skew import Scatter, lookup_join
 from visitmart.storage.scratch import materialize
 
 # With Spark's 10,000 rows per Arrow batch, a task contracts up to two million edges at a time.
@@ -40,14 +40,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root to the least node that the root links to."""
     least = summarize(links, ["node"], "min(root) AS least").withColumnRenamed("node", "root")
-    moved = lookup_join(links, least, "root", "left", spread_by="node")
+    moved = lookup_join(links, least, "root", "left", scatter=Scatter.by("node"))
     return moved.selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all the roots that it links to, to the least of those roots."""
     least = summarize(links, ["node"], "min(root) AS least")
-    paired = lookup_join(links, least, "node", spread_by="root")
+    paired = lookup_join(links, least, "node", scatter=Scatter.by("root"))
     return paired.selectExpr("IF(root = least, node, root) AS node", "least AS root")
 
 

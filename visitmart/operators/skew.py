@@ -6,6 +6,8 @@ side that was just aggregated or joined on the same key does not, so such joins
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,24 @@ DEFAULT_MIN_BYTES = 32 << 20
 _LEAST_HOT_SHARE = 0.001
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _ASSUMED_ROW_BYTES = 100
-_MAX_SALTS = 4096
+_MAX_TASK_SALTS = 1024
+_SLOTS = 64
+
+
+class Scatter(NamedTuple):
+    """A further way to split a hot key: by an integer expression over the rows, their ``slot``.
+
+    A lookup row is copied only to the slots from its ``first`` to its ``last``, so it must match no others.
+    """
+
+    slot: str = "0"
+    first: str = "0"
+    last: str = "0"
+
+    @classmethod
+    def by(cls, column: str) -> Scatter:
+        """Split by any column that varies within a key."""
+        return cls(f"hash({column})", "0", str(_SLOTS - 1))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -41,7 +60,7 @@ def lookup_join(
     how: str = "inner",
     *,
     condition: str | None = None,
-    spread_by: str | None = None,
+    scatter: Scatter = Scatter(),
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table on one key column and an optional further condition.
@@ -50,8 +69,7 @@ def lookup_join(
     lookup is too large to broadcast, each hot key's rows are scattered over many tasks and only
     that key's lookup rows are copied to them.
 
-    ``spread_by`` is an expression that varies within a key and makes the scatter finer.
-    ``source`` is the table scan that the rows come from; give it when they have been through a
+    ``source`` is the table scan that the rows come from. Give it when they have been through a
     join or an aggregate, so that measuring and sampling don't repeat that work.
     """
     if how not in ("inner", "left", "semi", "anti"):
@@ -59,26 +77,30 @@ def lookup_join(
     source = rows if source is None else source
     hint = join_hint(lookup, estimated_bytes(source))
     at_risk = hint != "broadcast" and reaches_size(source, MIN_BYTES_SETTING, DEFAULT_MIN_BYTES)
-    hot = hot_keys(source, key) if at_risk else []
 
     matches = [f"{key} = _lookup_key", *([f"({condition})"] if condition else [])]
-    if hot:
-        rows, lookup = _salted(rows, lookup, key, hot, spread_by)
-        matches.append("_salt = _lookup_salt")
+    helpers = ["_lookup_key"]
+    if at_risk and (hot := hot_keys(source, key)):
+        rows, lookup = _salted(rows, lookup, key, hot, scatter)
+        matches += ["_task = _lookup_task", f"pmod(_slot, {_SLOTS}) = pmod(_lookup_slot, {_SLOTS})"]
+        helpers += ["_task", "_lookup_task", "_slot", "_lookup_slot"]
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    joined = rows.join(lookup.hint(hint) if hint else lookup, F.expr(" AND ".join(matches)), how)
-    return joined.drop("_lookup_key", "_salt", "_lookup_salt")
+    return rows.join(lookup.hint(hint) if hint else lookup, F.expr(" AND ".join(matches)), how).drop(*helpers)
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: str | None
-) -> tuple[DataFrame, DataFrame]:
-    salts = min(8 * shuffle_partitions(rows), _MAX_SALTS)
+def _salted(rows: DataFrame, lookup: DataFrame, key: str, hot: list, scatter: Scatter) -> tuple[DataFrame, DataFrame]:
+    """Salt hot and null keys by the task that reads a row, which parts even exact copies, and by its slot.
+
+    Unlike a random salt, this one is the same when a lost task is run again.
+    """
+    tasks = min(shuffle_partitions(rows), _MAX_TASK_SALTS)
+    last_slot = f"greatest({scatter.first}, least({scatter.last}, {scatter.first} + {_SLOTS - 1}))"
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    salt = F.expr(f"pmod(hash(spark_partition_id(), {spread_by or 0}), {salts})")
-    every_salt = F.when(is_hot, F.expr(f"sequence(0, {salts - 1})")).otherwise(F.expr("array(0)"))
-    return (
-        rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0)),
-        lookup.withColumn("_lookup_salt", F.explode(every_salt)),
-    )
+    for name, of_row, of_lookup in (
+        ("task", f"spark_partition_id() % {tasks}", f"sequence(0, {tasks - 1})"),
+        ("slot", scatter.slot, f"sequence({scatter.first}, {last_slot})"),
+    ):
+        rows = rows.withColumn(f"_{name}", F.when(is_hot | F.isnull(key), F.expr(of_row)).otherwise(0))
+        copies = F.when(is_hot, F.expr(of_lookup)).otherwise(F.expr("array(0)"))
+        lookup = lookup.withColumn(f"_lookup_{name}", F.explode(copies))
+    return rows, lookup

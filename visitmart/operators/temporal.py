@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from visitmart.operators.frames import greatest_per_key, summarize
-from visitmart.operators.skew import lookup_join
+from visitmart.operators.skew import Scatter, lookup_join
 
 # Two readings of an open end: the facts stop at the last four-digit day, lookups never do.
 LAST_DAY = "DATE'9999-12-31'"
@@ -29,10 +29,15 @@ def point_in_time_join(
     open_end: str = LAST_DAY,
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join each event to every version of its key that holds on the event's day."""
+    """Join each event to every version of its key that holds on the event's day.
+
+    A hot key is split by day, so its events meet few of its versions however long its history is.
+    """
+    end = f"coalesce(effective_to, {open_end})"
     # A bare comparison would make Spark add a not-null filter to each scan, and so parse the days twice.
-    holds = f"coalesce(effective_from <= {day} AND {day} < coalesce(effective_to, {open_end}), false)"
-    return lookup_join(events, versions, key, how, condition=holds, spread_by=day, source=source)
+    holds = f"coalesce(effective_from <= {day} AND {day} < {end}, false)"
+    by_day = Scatter(f"unix_date({day})", "unix_date(effective_from)", f"unix_date({end}) - 1")
+    return lookup_join(events, versions, key, how, condition=holds, scatter=by_day, source=source)
 
 
 def coverage(versions: DataFrame, key: str, attributes: Sequence[str] = ()) -> DataFrame:

@@ -70,10 +70,10 @@ class Published(NamedTuple):
 
 
 def published_warehouse(spark: SparkSession, root: str) -> Published | None:
-    """The warehouse that readers of an output root get, if any refresh has passed."""
+    """The warehouse that readers of an output root get, if a refresh has published it."""
     store = TableStore(spark, f"{root}/warehouse")
     version = store.current()
-    if not version.tables:
+    if "ingest_date" not in version.notes:
         return None
     return Published(date.fromisoformat(version.notes["ingest_date"]), stored_star(store, version.tables.values(), {}))
 
@@ -87,7 +87,8 @@ def published_dates(spark: SparkSession, root: str) -> list[date]:
 class Refresh:
     """One date's refresh. Without a source, the date must already be in the lake.
 
-    ``on_step`` is told of each step as soon as it is durably finished.
+    ``on_step`` is told of each step as soon as it is durably finished. A new ``label`` makes the
+    run start over from the raw snapshot, as is needed after a change to the models.
     """
 
     def __init__(
@@ -97,6 +98,7 @@ class Refresh:
         day: date,
         source: Source | None = None,
         on_step: Callable[[str], None] = lambda step: None,
+        label: str = "",
     ):
         self.spark = spark
         self.root = Location(spark, root)
@@ -104,6 +106,7 @@ class Refresh:
         self.results: list[StageResult] = []
         self._source = source
         self._on_step = on_step
+        self._label = label
         self._lake = RawLake(spark, (self.root / "lake").uri)
         self._landing = Landing(spark, (self.root / "landing").uri)
         self._warehouse = TableStore(spark, (self.root / "warehouse").uri)
@@ -134,8 +137,9 @@ class Refresh:
 
     @cached_property
     def run_folder(self) -> Location:
-        """Named after the manifest, so that ingesting the date again starts a new run."""
-        digest = hashlib.sha256(json.dumps(self._lake.manifest(self.day)).encode()).hexdigest()
+        """Only runs with the same manifest, stages and label share a folder, and so their finished steps."""
+        identity = [self._lake.manifest(self.day), list(self._stages()), self._label]
+        digest = hashlib.sha256(json.dumps(identity).encode()).hexdigest()
         return self.root / "runs" / f"ingest_date={self.day}" / digest[:16]
 
     def _stages(self) -> dict[str, Callable[[], Outcome]]:

@@ -15,7 +15,7 @@ from visitmart.functions.dates import day_of, month_start
 from visitmart.functions.rates import ratio
 from visitmart.functions.text import first_that_applies
 from visitmart.operators.frames import greatest_per_key, summarize
-from visitmart.operators.skew import lookup_join
+from visitmart.operators.skew import Scatter, lookup_join
 from visitmart.operators.temporal import FOREVER, point_in_time_join
 from visitmart.prediction.classifier import Classifier, load_weights
 
@@ -147,7 +147,7 @@ def _described_claims(claims: DataFrame, encounters: DataFrame) -> DataFrame:
         "base_encounter_cost_cents",
     )
     one_per_id = greatest_per_key(visits, ["encounter_id"], ["visit_date"])
-    return lookup_join(claims, one_per_id, "encounter_id", "left", spread_by="submitted_at").selectExpr(
+    return lookup_join(claims, one_per_id, "encounter_id", "left", scatter=Scatter.by("submitted_at")).selectExpr(
         "*",
         f"datediff({day_of('submitted_at')}, visit_date) AS delay_days",
         "CASE WHEN claim_status = 'denied' THEN true WHEN claim_status IN ('paid', 'partial') THEN false END AS denied",

@@ -30,6 +30,11 @@ RECORDS_PER_FILE = 200_000
 
 _NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
 _OBJECT_KEY_IN_PATH = r"(raw/[^/]+/[^/]+/ingest_date=[^/]+)/[^/]+$"
+# On a local disk Hadoop would refuse to read an altered file, which should be reported instead.
+_WITHOUT_LOCAL_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _VERIFICATION = (
     "source string, entity string, manifest_rows bigint, found_rows bigint,"
     " rows_match boolean, bytes_match boolean, digest_match boolean"
@@ -144,8 +149,8 @@ class RawLake:
         if not measured:
             return measured
         folders = [(self.root / key).uri for key in measured]
-        files = self.spark.read.format("binaryFile").load(folders).where("length > 0")
-        lines = self.spark.read.text(folders).where(r"ltrim(' \t', value) <> ''")
+        files = self.spark.read.load(folders, "binaryFile", **_WITHOUT_LOCAL_CHECKSUMS).where("length > 0")
+        lines = self.spark.read.load(folders, "text", **_WITHOUT_LOCAL_CHECKSUMS).where(r"ltrim(' \t', value) <> ''")
         figures = union_all(
             [
                 files.selectExpr("path", "length AS byte_count", "sha2(content, 256) AS sha256"),

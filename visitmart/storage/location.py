@@ -94,10 +94,9 @@ class Replacement:
     """
 
     def __init__(self, root: Location):
-        attempt = uuid4().hex
         self._root = root
-        self._archive = root / "_replaced" / attempt
-        self.incoming = root / "_incoming" / attempt
+        self._archive = root / "_replaced" / uuid4().hex
+        self.incoming = (root / "_incoming").new_temporary_folder("write") / "data"
 
     def set_aside(self, name: str) -> None:
         if (self._root / name).exists():

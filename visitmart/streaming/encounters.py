@@ -39,9 +39,7 @@ class EncounterFact(StreamJob):
         arrived = self.store.write("arrived", batch, partition_by=["stream"])
         rows = self.store.scan(arrived)
         if earlier:
-            # A null id matches nothing here or in the upsert, so such an encounter is added just once.
-            named = rows.select("encounter_id").distinct()
-            rows = union_all([rows, lookup_join(self.store.scan(earlier), named, "encounter_id", "semi")])
+            rows = union_all([rows, _of_same_encounters(self.store.scan(earlier), rows)])
         landed = {name: rows.where(f"stream = '{name}'").select(f"{name}.*") for name in self._streams}
         changed = self._dimensions.with_landed(**landed).table("fct_encounters")
         fact = self.store.write("fct_encounters", changed, key="encounter_id")
@@ -75,3 +73,11 @@ class ClinicUtilization(StreamJob):
 
     def read(self) -> DataFrame:
         return self.store.read(self._MART)
+
+
+def _of_same_encounters(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """Earlier rows with an id that the batch names. A null id matches none, here as in the upsert."""
+    least, greatest = batch.selectExpr("min(encounter_id)", "max(encounter_id)").first()
+    # Where ids grow over time, this range lets the scan skip the files of older encounters.
+    nearby = earlier.where(earlier["encounter_id"].between(least, greatest))
+    return lookup_join(nearby, batch.select("encounter_id").distinct(), "encounter_id", "semi")

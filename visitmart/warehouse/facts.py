@@ -18,7 +18,7 @@ from visitmart.functions.dates import day_of, minutes_crossed
 from visitmart.functions.keys import surrogate_key
 from visitmart.operators.frames import summarize, sums
 from visitmart.operators.sizing import fits_broadcast
-from visitmart.operators.skew import lookup_join
+from visitmart.operators.skew import Scatter, lookup_join
 from visitmart.operators.temporal import point_in_time_join
 from visitmart.warehouse.dimensions import PATIENT_KEY
 
@@ -90,7 +90,7 @@ def fct_encounters(models: Star) -> DataFrame:
     """Each visit with its dimension keys, care minutes and claim amounts."""
     claims = models["int_claims_by_encounter"].drop("patient_id", "payer_id")
     # Claims come first, so that this shuffle carries short ids rather than four hashed keys.
-    billed = lookup_join(models["stg_encounters"], claims, "encounter_id", "left", spread_by="start_ts")
+    billed = lookup_join(models["stg_encounters"], claims, "encounter_id", "left", scatter=Scatter.by("start_ts"))
     return _match_encounters(billed, models).selectExpr(*_VISIT_COLUMNS, *_CLAIM_COLUMNS)
 
 

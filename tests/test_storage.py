@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 
 from tests.rows import in_order, tuples
 from visitmart.operators.frames import small_frame
@@ -46,6 +47,16 @@ def test_upserts_replace_whole_keys_and_keep_few_layers(spark, store):
     assert base in version.tables["t"].layers and len(version.tables["t"].layers) <= 4
 
 
+def test_a_task_that_fails_halfway_doubles_nothing(spark, store):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("this failure is made up for the test")
+
+    table = store.write("t", spark.range(0, 1000, 1, 3).mapInArrow(fail_once, "id bigint"))
+    assert table.rows_written == store.scan(table).count() == store.scan(table).distinct().count() == 1000
+
+
 def test_a_committed_file_is_never_replaced(spark, tmp_path):
     marker = Location(spark, str(tmp_path)) / "marker"
     marker.commit_text("first é")

@@ -8,7 +8,6 @@ from visitmart.functions.dates import day_of
 from visitmart.functions.money import in_currency
 from visitmart.operators.frames import summarize, union_all
 from visitmart.operators.skew import Scatter, lookup_join
-from visitmart.storage.scratch import materialize
 
 FOLLOW_UP_DAYS = 90
 MAX_GAP_DAYS = 30
@@ -51,36 +50,36 @@ def care_episodes(encounters: DataFrame, claim_totals: DataFrame, max_gap_days:
     """Group each patient's completed visits into episodes, which a longer gap between visits ends.
 
     Visits in the same block of ``max_gap_days + 1`` days can't be further apart than the gap, so
-    they are totalled per block first and only blocks are put in order.
+    only totals per block are put in order. A provider is new to an episode unless the patient last
+    saw them in one of its blocks, so providers are counted without gathering a patient's anywhere.
     """
     visits = _completed(encounters).where("patient_id IS NOT NULL AND day IS NOT NULL")
     reimbursed = claim_totals.select("encounter_id", "reimbursement_amount_cents")
-    cells = summarize(
-        lookup_join(visits, reimbursed, "encounter_id", "left", scatter=Scatter.by("day")),
-        ["patient_id", f"floor(unix_date(day) / {max_gap_days + 1}) AS block", "provider_id"],
-        "min(day) AS first_date",
-        "max(day) AS last_date",
-        "count(*) AS visits",
-        "sum(reimbursement_amount_cents) AS cents",
+    paid_visits = lookup_join(visits, reimbursed, "encounter_id", "left", scatter=Scatter.by("day")).selectExpr(
+        "*",
+        f"floor(unix_date(day) / {max_gap_days + 1}) AS block",
+        "day AS first_date",
+        "day AS last_date",
+        "1 AS visits",
     )
-    cells = materialize(cells)
+    span = ("min(first_date) AS first_date", "max(last_date) AS last_date", "sum(visits) AS visits")
+    money = "coalesce(sum(reimbursement_amount_cents), 0) AS reimbursement_amount_cents"
 
-    blocks = summarize(cells, ["patient_id", "block"], "min(first_date) AS first_date", "max(last_date) AS last_date")
-    in_order = "OVER (PARTITION BY patient_id ORDER BY block)"
-    opens = f"(datediff(first_date, lag(last_date) {in_order}) > {max_gap_days}) IS NOT FALSE"
-    numbered = blocks.selectExpr("*", f"{opens} AS opens").selectExpr(
-        "patient_id", "block AS numbered_block", f"int(count_if(opens) {in_order}) AS episode_no"
+    by_provider = summarize(paid_visits, ["patient_id", "provider_id", "block"], *span, money).selectExpr(
+        "*", "lag(block) OVER (PARTITION BY patient_id, provider_id ORDER BY block) AS last_seen"
     )
-    episodes = summarize(
-        lookup_join(cells, numbered, "patient_id", condition="block = numbered_block"),
-        ["patient_id", "episode_no"],
-        "min(first_date) AS first_date",
-        "max(last_date) AS last_date",
-        "sum(visits) AS visits",
-        "count(DISTINCT provider_id) AS providers",
-        "coalesce(sum(cents), 0) AS reimbursement_amount_cents",
+    blocks = summarize(by_provider, ["patient_id", "block", "last_seen"], *span, money, "count(provider_id) AS seen")
+
+    in_order = "PARTITION BY patient_id ORDER BY first_date"
+    previous_visit = f"max(last_date) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opens = f"(datediff(first_date, {previous_visit}) > {max_gap_days}) IS NOT FALSE AS opens"
+    numbered = blocks.selectExpr("*", opens).selectExpr(
+        "*",
+        f"int(count_if(opens) OVER ({in_order})) AS episode_no",
+        f"max(IF(opens, block, NULL)) OVER ({in_order}) AS first_block",
     )
-    return in_currency(episodes)
+    providers = "sum(IF(last_seen >= first_block, 0, seen)) AS providers"
+    return in_currency(summarize(numbered, ["patient_id", "episode_no"], *span, providers, money))
 
 
 def _completed(encounters: DataFrame) -> DataFrame:

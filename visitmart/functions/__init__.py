@@ -1 +1,5 @@
-"""Scalar building blocks. Each takes Spark SQL expressions as text and returns one."""
+"""Scalar building blocks. Each takes Spark SQL expressions as text and returns one.
+
+The library writes expressions as text because one is handed to the JVM in a single call, where
+building it from ``Column`` objects takes several calls per operator. The plans are the same.
+"""

@@ -62,7 +62,7 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
     """Replace the links that a task holds by stars that connect the same nodes."""
 
     # Nested so that it travels with the task, and executors need not import this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
             table = pa.Table.from_batches(chunk)
             ids = pa.chunked_array(table["node"].chunks + table["root"].chunks).unique().sort()
@@ -75,4 +75,4 @@ def _contract_within_tasks(links: DataFrame) -> DataFrame:
             linked = np.flatnonzero(root != np.arange(len(ids)))
             yield pa.record_batch([ids.take(linked), ids.take(root[linked])], names=["node", "root"])
 
-    return links.mapInArrow(contract, links.schema.toNullable())
+    return links.mapInArrow(to_stars, links.schema.toNullable())

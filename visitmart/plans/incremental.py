@@ -2,27 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.functions.casts import as_day
 from visitmart.functions.dates import day_literal, month_start
-from visitmart.operators.frames import Tables, summarize, union_all
+from visitmart.functions.money import in_cents, in_currency
+from visitmart.operators.frames import Tables, summarize, sums, union_all
 from visitmart.operators.skew import lookup_join
+from visitmart.session import run_together
+from visitmart.storage.scratch import materialize
 from visitmart.storage.tables import StoredTable, TableStore
+from visitmart.warehouse.marts import AMOUNTS, DENIAL_RATE, payer_totals
 from visitmart.warehouse.star import Star
 
 _MART = "mart_payer_financials_monthly"
 _LATE_CLAIMS = "late_claims"
 _GRAIN = ("month_start", "payer_key", "payer_name", "payer_type")
+_TOTALS = ("encounter_count", *AMOUNTS, "denied", "submitted")
 _CLAIM_FIGURES = "struct(billed_amount, allowed_amount, reimbursement_amount, outstanding_amount, denial_rate)"
-_MONTH_OF_VISIT = month_start(as_day("start_ts"))
 
 
 class IncrementalPayerMart:
-    """The payer mart of a landed snapshot, stored by month, plus the claims that have come since."""
+    """The payer mart of a landed snapshot, stored by month, plus the claims that have come since.
+
+    Only the encounters that a batch names are derived again. What they added to the mart before
+    is taken off, what they add now is put on, and just their months are rewritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str, landed: Tables):
         self._store = TableStore(spark, root)
@@ -30,7 +37,7 @@ class IncrementalPayerMart:
 
     def build(self) -> None:
         """Store the mart of the snapshot alone, and forget any late claims."""
-        mart = self._star.table(_MART).selectExpr("*", f"{_CLAIM_FIGURES} AS as_first_built")
+        mart = _as_stored(payer_totals(self._star)).selectExpr("*", f"{_CLAIM_FIGURES} AS as_first_built")
         no_claims = StoredTable(_LATE_CLAIMS, self._star.landed["claims"].schema.toDDL(), {})
         self._store.publish([self._store.write_partitions(_MART, mart, "month_start"), no_claims], batches=[])
 
@@ -43,31 +50,45 @@ class IncrementalPayerMart:
         version = self._store.current()
         if batch_id in version.notes["batches"]:
             return []
-        late = self._store.on_top(self._store.write(_LATE_CLAIMS, claims))
+        arrived = self._store.write(_LATE_CLAIMS, claims)
+        batch = self._store.scan(arrived)
+        encounters, earlier_claims = self._named_by(batch)
+        visited = encounters.selectExpr(f"{month_start(as_day('start_ts'))} AS month").distinct().collect()
+
         mart = version.tables[_MART]
-        if months := self._months_touched_by(claims):
-            rewritten = self._store.write_partitions(_MART, self._recomputed(months, mart, late), "month_start")
-            mart = mart.with_partitions(rewritten)
-        self._store.publish([mart, late], batches=[*version.notes["batches"], batch_id])
+        if months := sorted(row.month for row in visited if row.month):
+            stored = self._store.scan(mart).where(f"month_start IN ({', '.join(map(day_literal, months))})")
+            parts = union_all([in_cents(stored), self._difference(encounters, earlier_claims, batch)])
+            totals = summarize(parts, _GRAIN, *sums(_TOTALS), "max(as_first_built) AS as_first_built")
+            mart = mart.with_partitions(self._store.write_partitions(_MART, _as_stored(totals), "month_start"))
+        self._store.publish([mart, self._store.on_top(arrived)], batches=[*version.notes["batches"], batch_id])
         return months
 
     def read(self) -> DataFrame:
         """The mart. ``restated`` marks the rows whose figures differ from the first build's."""
-        restated = f"NOT {_CLAIM_FIGURES} <=> as_first_built AS restated"
-        return self._store.read(_MART).selectExpr("month_start", "* EXCEPT (month_start, as_first_built)", restated)
-
-    def _months_touched_by(self, claims: DataFrame) -> list[date]:
-        ids = claims.select("encounter_id").distinct()
-        named = lookup_join(self._star.landed["encounters"], ids, "encounter_id", "semi")
-        months = named.selectExpr(f"{_MONTH_OF_VISIT} AS month").distinct().collect()
-        return sorted(row.month for row in months if row.month)
-
-    def _recomputed(self, months: Sequence[date], mart: StoredTable, late: StoredTable) -> DataFrame:
-        listed = ", ".join(map(day_literal, months))
-        fresh = self._star.with_landed(
-            encounters=self._star.landed["encounters"].where(f"{_MONTH_OF_VISIT} IN ({listed})"),
-            claims=union_all([self._star.landed["claims"], self._store.scan(late)]),
-        ).table(_MART)
-        earlier = self._store.scan(mart).where(f"month_start IN ({listed})").select(*_GRAIN, "as_first_built")
-        figures = [name for name in (*fresh.columns, "as_first_built") if name not in _GRAIN]
-        return summarize(union_all([fresh, earlier]), _GRAIN, *(f"max({name}) AS {name}" for name in figures))
+        return self._store.read(_MART).selectExpr(
+            "month_start",
+            "* EXCEPT (month_start, denied, submitted, as_first_built)",
+            f"NOT {_CLAIM_FIGURES} <=> as_first_built AS restated",
+        )
+
+    def _named_by(self, batch: DataFrame) -> list[DataFrame]:
+        """The encounters that a batch names, and their earlier claims."""
+        ids = batch.select("encounter_id").distinct()
+        claims = union_all([self._star.landed["claims"], self._store.read(_LATE_CLAIMS)])
+        return run_together(
+            self._store.spark,
+            lambda rows: materialize(lookup_join(rows, ids, "encounter_id", "semi")),
+            [self._star.landed["encounters"], claims],
+        )
+
+    def _difference(self, encounters: DataFrame, earlier_claims: DataFrame, batch: DataFrame) -> DataFrame:
+        before, after = (
+            payer_totals(self._star.with_landed(encounters=encounters, claims=claims))
+            for claims in (earlier_claims, union_all([earlier_claims, batch]))
+        )
+        return union_all([after, before.selectExpr(*_GRAIN, *(f"-{name} AS {name}" for name in _TOTALS))])
+
+
+def _as_stored(totals: DataFrame) -> DataFrame:
+    return in_currency(totals.selectExpr("*", DENIAL_RATE))

@@ -13,7 +13,6 @@ from visitmart.functions.text import first_that_applies
 from visitmart.operators.frames import Tables, summarize
 from visitmart.reports.attributes import dimension_attributes
 from visitmart.reports.evaluate import evaluate
-from visitmart.warehouse.dimensions import calendar_span
 
 # Each band's last day. Anything older is '91+'.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
@@ -71,7 +70,7 @@ def rolling_no_show_rate(models: Tables) -> DataFrame:
         "count(*) AS encounters",
         "count_if(encounter_status = 'no_show') AS no_shows",
     )
-    span = calendar_span(models).selectExpr("struct(unix_date(first_day) AS first, unix_date(last_day) AS last)")
+    span = models["dim_date"].selectExpr("struct(unix_date(min(date_key)) AS first, unix_date(max(date_key)) AS last)")
     # Each busy day also stands for the quiet days up to the next one, and the first for those before it.
     in_order = "OVER (PARTITION BY clinic_key ORDER BY busy_day)"
     stretches = busy_days.withColumn("calendar", span.scalar()).selectExpr(

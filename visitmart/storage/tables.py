@@ -119,10 +119,10 @@ class TableStore:
                     break
         return replace(newer, layers=dict(layers))
 
-    def publish(self, tables: Iterable[StoredTable], **notes: Any) -> None:
+    def publish(self, tables: Iterable[StoredTable], *, keep_others: bool = True, **notes: Any) -> None:
         """Show readers these tables in place of their namesakes, all at the same moment."""
         version = self.current()
-        merged = {**version.tables, **{table.name: table for table in tables}}
+        merged = {**(version.tables if keep_others else {}), **{table.name: table for table in tables}}
         document = {"tables": [asdict(table) for table in merged.values()], "notes": notes}
         self._version_file(version.number + 1).commit_text(json.dumps(document))
 
@@ -138,7 +138,7 @@ class TableStore:
         return lookup_join(rows, changed, table.key, "anti", condition="_layer < _last_layer").drop("_layer")
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version doesn't need, for a retention job to expire."""
+        """Folders that the current version doesn't need. Expire only old ones: an unfinished job's are among them."""
         tables = self.current().tables.values()
         used = {(table.name, folder.split("/")[0]) for table in tables for folder in table.layers}
         return [

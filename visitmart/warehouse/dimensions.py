@@ -43,14 +43,9 @@ def dim_payer(models: Tables) -> DataFrame:
     return models["stg_payers"].selectExpr(f"{surrogate_key('payer_id')} AS payer_key", "*")
 
 
-def calendar_span(models: Tables) -> DataFrame:
-    """One row with the ``first_day`` and ``last_day`` on which an encounter starts."""
-    days = models["stg_encounters"].selectExpr(f"{day_of('start_ts')} AS day")
-    return days.selectExpr("min(day) AS first_day", "max(day) AS last_day")
-
-
 def dim_date(models: Tables) -> DataFrame:
     """One row per day from the first encounter to the last."""
-    days = calendar_span(models).selectExpr("explode(sequence(unix_date(first_day), unix_date(last_day))) AS day")
+    starts = models["stg_encounters"].selectExpr(f"unix_date({day_of('start_ts')}) AS day")
+    days = starts.selectExpr("explode(sequence(min(day), max(day))) AS day")
     attributes = (f"{value} AS {name}" for name, value in calendar_attributes("date_key").items())
     return days.selectExpr("date_from_unix_date(day) AS date_key").selectExpr("date_key", *attributes)

@@ -15,6 +15,7 @@ from visitmart.functions.rates import hours, ratio, rounded
 from visitmart.operators.frames import Tables, summarize, sums
 
 AMOUNTS = ("billed_amount_cents", "allowed_amount_cents", "reimbursement_amount_cents", "outstanding_amount_cents")
+DENIAL_RATE = f"{rounded(ratio('denied', 'submitted'), 4)} AS denial_rate"
 
 
 def utilization_totals(visits: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def mart_clinic_utilization_monthly(models: Tables) -> DataFrame:
     return utilization_from_totals(utilization_totals(models["visits"]), models["dim_clinic_location"])
 
 
-def mart_payer_financials_monthly(models: Tables) -> DataFrame:
-    """Amounts and denial rate per month of service and the encounter's payer."""
+def payer_totals(models: Tables) -> DataFrame:
+    """The payer mart with counts in place of its rate. Totals of separate encounters can be added up."""
     totals = summarize(
         models["fct_encounters"],
         [f"{month_start('encounter_date_key')} AS month_start", "payer_key"],
@@ -56,9 +57,12 @@ def mart_payer_financials_monthly(models: Tables) -> DataFrame:
         "count_if(claim_status = 'denied') AS denied",
         "count_if(claim_status <> 'not_submitted') AS submitted",
     )
-    return _with_names(totals, models["dim_payer"], "payer_key", ["payer_name", "payer_type"]).selectExpr(
-        "* EXCEPT (denied, submitted)", f"{rounded(ratio('denied', 'submitted'), 4)} AS denial_rate"
-    )
+    return _with_names(totals, models["dim_payer"], "payer_key", ["payer_name", "payer_type"])
+
+
+def mart_payer_financials_monthly(models: Tables) -> DataFrame:
+    """Amounts and denial rate per month of service and the encounter's payer."""
+    return payer_totals(models).selectExpr("* EXCEPT (denied, submitted)", DENIAL_RATE)
 
 
 def mart_referral_funnel_monthly(models: Tables) -> DataFrame:

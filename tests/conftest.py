@@ -5,7 +5,6 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from visitmart.operators.skew import MIN_BYTES_SETTING
 from visitmart.session import build_session
 from visitmart.warehouse.build import MONTHLY_FACTS_SETTING
 
@@ -37,7 +36,6 @@ def large_scale(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ansi.enabled": "false",
-        MIN_BYTES_SETTING: "0",
         MONTHLY_FACTS_SETTING: "0",
     }
     for name, value in settings.items():

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.rows import sound_network, tuples
+from tests.rows import sound_network, tuples, write_folder
 from tests.test_csv_exports import EXPORT
 from visitmart.cli import main
 from visitmart.entities import ENTITIES
@@ -43,3 +43,12 @@ def test_a_csv_export_alone_makes_a_warehouse(run, spark, tmp_path):
     assert run("refresh-csv --date 2026-08-10 --root @/out --exports @") == 0
     assert run("report completed_care_hours billed_amount --warehouse @/out/warehouse --by sex --save @/result") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("F", 0.75, 120.5)]
+
+
+def test_a_ready_made_query_can_be_run_by_name(run, tmp_path, capsys):
+    write_folder(tmp_path, sound_network())
+    assert run("query referrals_by_channel --data @") == 0
+    assert "|web           |2        |1 " in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run("query --help")
+    assert "dim_payer: The payer dimension." in capsys.readouterr().out

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
@@ -11,14 +10,11 @@ from tests.comparison import assert_matches_sql, run_sql, sample_dir
 from tests.odd_rows import odd_tables
 from tests.rows import write_folder
 from visitmart.analytics.queries import approx_patients_served
+from visitmart.catalog import ready_made_queries
 from visitmart.expected import expected_sql, statement_files
 from visitmart.quality.queries import mart_checks, staging_checks
 
-QUERIES = {
-    name: query
-    for name, path in statement_files().items()
-    if (query := getattr(import_module(f"visitmart.{path.parent.parent.name}.queries"), name, None))
-}
+QUERIES = {name: query for name, query in ready_made_queries().items() if name in statement_files()}
 # The wording of what a check expects is not part of its statement.
 QUERIES["staging_verdicts"] = lambda spark, folder: staging_checks(spark, folder).drop("expected")
 QUERIES["mart_verdicts"] = lambda spark, folder: mart_checks(spark, folder).drop("expected")

@@ -6,13 +6,13 @@ from random import Random
 import pytest
 
 from tests.rows import in_order, tuples
-from visitmart.operators import probes
+from visitmart.operators import probes, skew
 from visitmart.operators.chains import follow_chains
 from visitmart.operators.components import connected_components
 from visitmart.operators.frames import repeat_rows, small_frame, summarize
 from visitmart.operators.json_text import with_sorted_keys
 from visitmart.operators.probes import Values
-from visitmart.operators.sizing import join_hint
+from visitmart.operators.sizing import estimated_bytes, join_hint
 from visitmart.operators.skew import Scatter, hot_keys, lookup_join
 
 
@@ -61,6 +61,13 @@ def test_hot_keys_are_found(skewed):
     assert hot_keys(skewed, "id") == []
 
 
+def test_hot_keys_of_a_huge_table_are_found_in_some_of_its_files(large_scale, skewed, tmp_path, monkeypatch):
+    skewed.write.option("maxRecordsPerFile", 60).parquet(str(tmp_path / "table"))
+    table = large_scale.read.parquet(str(tmp_path / "table")).selectExpr("key + 1 AS key")
+    monkeypatch.setattr(skew, "MOST_BYTES_SAMPLED", estimated_bytes(table) // 3)
+    assert hot_keys(table, "key") == hot_keys(table.union(table), "key") == [1, None]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_salted_join_equals_a_plain_one(large_scale, skewed, how):
     lookup = small_frame(large_scale, [(0, "a"), (0, "b"), (2, "c"), (None, "d")], "key bigint, label string")

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitmart.catalog import ready_made_queries
 from visitmart.operators.frames import small_frame
 from visitmart.plans.backfill import BACKFILL_SCHEMA, backfill
 from visitmart.plans.csv_refresh import refresh_from_exports
@@ -35,6 +36,7 @@ logger = logging.getLogger("visitmart")
 Arguments = argparse.Namespace
 
 _ROWS_SHOWN = 200
+_SAVE_HELP = "write the whole result to this new Parquet folder instead of showing its first rows"
 _REQUIRED = {
     "date": (date.fromisoformat, "the ingest date, as YYYY-MM-DD"),
     "first": (date.fromisoformat, "the first ingest date"),
@@ -47,6 +49,7 @@ _REQUIRED = {
     "page-log": (str, "a Parquet table of recorded API responses"),
     "exports": (str, "a folder of exported CSV files"),
     "output": (str, "where to write the entities"),
+    "data": (str, "a folder that holds the input tables as NAME.parquet"),
 }
 
 
@@ -121,10 +124,12 @@ def report(spark: SparkSession, args: Arguments) -> None:
     for attribute, _, value in (choice.partition("=") for choice in args.where):
         filters[attribute].append(value)
     result = evaluate(open_warehouse(spark, args.warehouse), args.measures, args.by, filters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result.orderBy(*args.by) if args.by else result)
+    _deliver(result.orderBy(*args.by) if args.by else result, args.save)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    _deliver(ready_made_queries()[args.name](spark, args.data), args.save)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -175,7 +180,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("measures", nargs="+", choices=MEASURES, metavar="MEASURE")
     options.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
     options.add_argument("--where", nargs="+", default=[], metavar="ATTRIBUTE=VALUE")
-    options.add_argument("--save", help="write the whole result to this new Parquet folder instead of showing it")
+    options.add_argument("--save", help=_SAVE_HELP)
+
+    options, queries = add(query, "data"), ready_made_queries()
+    options.add_argument("name", choices=queries, metavar="NAME")
+    options.add_argument("--save", help=_SAVE_HELP)
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in queries.items())
     return parser
 
 
@@ -201,8 +212,17 @@ def _page_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _run(run: Refresh) -> None:
-    _show(small_frame(run.spark, run.advance(), STAGE_SCHEMA))
-    run.run()
+    try:
+        run.run()
+    finally:
+        _show(small_frame(run.spark, run.results, STAGE_SCHEMA))
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+    else:
+        _show(result)
 
 
 def _show(rows: DataFrame) -> None:

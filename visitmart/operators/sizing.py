@@ -1,12 +1,18 @@
-"""Size checks that let a job pick a plan. They cost no scan and never change a result."""
+"""Size checks by which a job picks its plan. They follow the session's limits, cost no scan and change no result."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
-# Spark doesn't cut files into smaller splits than this by default.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_SKEWED_PARTITION = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+_SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
+
 _TINY_BYTES = 256 << 10
+# Estimates go by Parquet files, and rows in flight take about this many times their size.
+_EXPANSION = 8
 # Rows this many times above the broadcast limit stay above it whichever columns are dropped.
 _MOST_PRUNING = 10
 
@@ -16,9 +22,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def reaches_size(rows: DataFrame, setting: str, default_bytes: int) -> bool:
-    """Whether the rows are at least as large as a session setting says, in bytes."""
-    return estimated_bytes(rows) >= int(rows.sparkSession.conf.get(setting, str(default_bytes)))
+def size_setting(rows: DataFrame, name: str, default: str | None = None) -> int:
+    """A setting of the rows' session such as '10MB', in bytes."""
+    settings = rows.sparkSession.conf
+    text = settings.get(name) if default is None else settings.get(name, default)
+    if not (size := re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower())):
+        raise ValueError(f"{name} is not a size: {text}")
+    return int(size[1]) * 1024 ** ["", *"kmgtp"].index(size[2])
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -26,18 +36,24 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's own limit for broadcasts."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
+    """Whether the rows are within the limit for broadcasts."""
+    return estimated_bytes(rows) <= size_setting(rows, _BROADCAST_LIMIT)
+
+
+def can_be_skewed(rows: DataFrame) -> bool:
+    """Whether the rows could fill a partition that Spark calls skewed, or a third of them outgrow a broadcast."""
+    size = estimated_bytes(rows)
+    return size * _EXPANSION > size_setting(rows, _SKEWED_PARTITION) or size // 3 > size_setting(rows, _BROADCAST_LIMIT)
 
 
 def join_hint(lookup: DataFrame, other_bytes: int) -> str | None:
-    """How to join a lookup table to rows of a given size, by the session's own limits.
+    """How to join a lookup table to rows of a given size.
 
     Left alone, Spark broadcasts whichever side has small compressed files, even a fact table, and
     sorts both sides of every other join. Here a lookup is broadcast only if it is within the limit
     and much the smaller side, and is hashed per partition if each share is within the limit.
     """
-    size, limit = estimated_bytes(lookup), _broadcast_limit(lookup)
+    size, limit = estimated_bytes(lookup), size_setting(lookup, _BROADCAST_LIMIT)
     if size <= min(limit, max(other_bytes // 4, _TINY_BYTES)):
         return "broadcast"
     if size <= limit * shuffle_partitions(lookup):
@@ -51,9 +67,5 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     A larger input already has enough tasks and a tiny one needs no more, so neither is shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = _TINY_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES // 2
+    worthwhile = _TINY_BYTES < estimated_bytes(rows) < cores * size_setting(rows, _SMALLEST_SPLIT) // 2
     return rows.repartition(cores, *columns) if worthwhile else rows
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -6,15 +6,16 @@ side that was just aggregated or joined on the same key does not, so such joins
 
 from __future__ import annotations
 
+from contextlib import suppress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.operators.sizing import estimated_bytes, join_hint, reaches_size, shuffle_partitions
+from visitmart.operators.sizing import can_be_skewed, estimated_bytes, join_hint, shuffle_partitions
 
-MIN_BYTES_SETTING = "spark.visitmart.skew.minBytes"
-DEFAULT_MIN_BYTES = 32 << 20
+MOST_BYTES_SAMPLED = 256 << 30
 
 _LEAST_HOT_SHARE = 0.001
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -45,9 +46,8 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     Null can be one of them. Each holds at least 0.1% of the sample, so there are at most 1,000.
     """
     share = max(0.5 / shuffle_partitions(rows), _LEAST_HOT_SHARE)
-    wanted_bytes = _SAMPLED_ROWS_PER_HOT_KEY / share * _ASSUMED_ROW_BYTES
-    fraction = min(1.0, wanted_bytes / max(estimated_bytes(rows), 1))
-    counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
+    sample = _sample(rows, wanted_bytes=_SAMPLED_ROWS_PER_HOT_KEY / share * _ASSUMED_ROW_BYTES)
+    counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
     top = counts.orderBy(F.desc("n")).take(int(1 / share) + 1)
     sampled = max((n for _, n, _ in top), default=0)
     return [value for value, n, is_total in top if not is_total and n >= share * sampled]
@@ -76,7 +76,7 @@ def lookup_join(
         raise ValueError(f"not a lookup join type: {how}")
     source = rows if source is None else source
     hint = join_hint(lookup, estimated_bytes(source))
-    at_risk = hint != "broadcast" and reaches_size(source, MIN_BYTES_SETTING, DEFAULT_MIN_BYTES)
+    at_risk = hint != "broadcast" and can_be_skewed(source)
 
     matches = [f"{key} = _lookup_key", *([f"({condition})"] if condition else [])]
     helpers = ["_lookup_key"]
@@ -88,6 +88,17 @@ def lookup_join(
     return rows.join(lookup.hint(hint) if hint else lookup, F.expr(" AND ".join(matches)), how).drop(*helpers)
 
 
+def _sample(rows: DataFrame, wanted_bytes: float) -> DataFrame:
+    """Random rows. Of a huge table only some files are opened, so the cost doesn't grow with it."""
+    size = max(estimated_bytes(rows), 1)
+    if (one_file_in := size // MOST_BYTES_SAMPLED) > 1:
+        # Rows that don't come straight from files have no such column.
+        with suppress(AnalysisException):
+            rows = rows.where(F.pmod(F.hash(rows.metadataColumn("_metadata")["file_path"]), one_file_in) == 0)
+            size //= one_file_in
+    return rows.sample(min(1.0, wanted_bytes / size), seed=0)
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, key: str, hot: list, scatter: Scatter) -> tuple[DataFrame, DataFrame]:
     """Salt hot and null keys by the task that reads a row, which parts even exact copies, and by its slot.
 

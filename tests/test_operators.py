@@ -9,7 +9,7 @@ from tests.rows import in_order, tuples
 from visitmart.operators import probes, skew
 from visitmart.operators.chains import follow_chains
 from visitmart.operators.components import connected_components
-from visitmart.operators.frames import repeat_rows, small_frame, summarize
+from visitmart.operators.frames import repeat_rows, small_frame, summarize, thin_out_copies
 from visitmart.operators.json_text import with_sorted_keys
 from visitmart.operators.probes import Values
 from visitmart.operators.sizing import estimated_bytes, join_hint
@@ -98,6 +98,11 @@ def test_a_huge_repeat_is_shared_among_tasks(large_scale):
     assert tuples(counts) == [("many", 750_001, True), ("one", 1, False)]
 
 
+def test_nearby_copies_are_thinned_out(spark):
+    rows = spark.range(0, 3000, 1, 2).selectExpr("nullif(id % 3, 0) AS number", "string(NULL) AS text")
+    assert tuples(thin_out_copies(rows)) == in_order([(1, None), (2, None), (None, None)] * 2)
+
+
 def test_probes_count_nulls_repeats_and_orphans(spark):
     tables = {
         "parent": small_frame(spark, [("a",), ("a",), ("a",), ("b",), (None,), (None,)], "id string"),

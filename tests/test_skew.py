@@ -7,7 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.rows import frame, frames, sound_network
-from visitmart.operators.frames import summarize
+from visitmart.operators.frames import small_frame, summarize
 from visitmart.operators.temporal import point_in_time_join
 from visitmart.warehouse.star import Star
 
@@ -70,6 +70,19 @@ def test_a_hot_patient_with_a_long_history_is_spread_over_all_tasks(star):
     assert sum(sizes) == VISITS and max(sizes) < 1.3 * VISITS / TASKS
 
 
+def test_a_broadcast_history_is_split_by_day_only_if_that_keeps_it_small(star, capsys):
+    session = star.landed["encounters"].sparkSession
+    visits = star["stg_encounters"].selectExpr("patient_id", "date(start_ts) AS day")
+    halves = [("0", FIRST_DAY, date(2025, 1, 3)), ("0", date(2025, 1, 3), None)]
+    spans = small_frame(session, halves, "patient_id string, effective_from date, effective_to date")
+    for disjoint in (True, False):
+        joined = point_in_time_join(visits, spans, "patient_id", "day", disjoint=disjoint)
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and ("_lookup_slot" in plan) == disjoint
+        assert joined.count() == visits.where("patient_id = '0'").count()
+
+
 def test_every_large_join_of_the_fact_is_salted_or_split(star, capsys):
     total = star["fct_encounters"].selectExpr("count(*)", "max(patient_key)", "max(source_claim_count)")
     rows, _, claims_of_hot_id = total.collect()[0]

@@ -54,8 +54,16 @@ def profile_at_encounter(encounters: DataFrame, history: DataFrame, strict: bool
     In strict mode any other outcome than 'ok' fails the job.
     """
     spans = coverage(history, "patient_id", ["payer_id"]).where("version_count > 0")
-    visits = _visit_days(encounters)
-    matched = point_in_time_join(visits, spans, "patient_id", "encounter_date", "left", open_end=FOREVER)
+    matched = point_in_time_join(
+        _visit_days(encounters),
+        spans,
+        "patient_id",
+        "encounter_date",
+        "left",
+        open_end=FOREVER,
+        disjoint=True,
+        source=encounters,
+    )
     if strict:
         failure = "concat('encounter ', coalesce(encounter_id, 'without id'), ' has no single profile version')"
         matched = matched.where(f"assert_true(version_count <=> 1, {failure}) IS NULL")
@@ -105,6 +113,8 @@ def rekeyed_encounters(encounters: DataFrame, history: DataFrame, changes: DataF
         spans.where("NOT old_start <=> new_start"),
         "patient_id",
         "encounter_date",
+        disjoint=True,
+        source=encounters,
     )
     return moved.drop("effective_from", "effective_to").distinct().selectExpr(
         "encounter_id",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from visitmart.operators.frames import summarize, union_all
 from visitmart.storage.scratch import materialize
 
-BLOCK_WIDTH = 16_384
+BLOCK_WIDTH = 4_096
 BLOCKS_PER_LEVEL = 1_024
 
 

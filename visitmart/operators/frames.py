@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -60,6 +60,19 @@ def with_subtotals(cells: DataFrame, levels: Mapping[str, Sequence[str]], *aggre
     return summarize(union_all([repeated, always_a_total]), ["level", *by], *aggregates)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie close together, without a shuffle.
+
+    On a stream ``dropDuplicates`` shuffles every row, so this keeps a flood of copies from reaching one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Emit each row as often as its count column says, sharing a huge count among tasks."""
     columns = [name for name in rows.columns if name != count]

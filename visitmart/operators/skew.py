@@ -27,12 +27,15 @@ _SLOTS = 64
 class Scatter(NamedTuple):
     """A further way to split a hot key: by an integer expression over the rows, their ``slot``.
 
-    A lookup row is copied only to the slots from its ``first`` to its ``last``, so it must match no others.
+    A lookup row is copied only to the slots from its ``first`` to its ``last``, so it must match no
+    others. If a key's lookup rows are ``disjoint`` in that, the copies are so few that even a
+    broadcast is split, which spares every row from trying them all.
     """
 
     slot: str = "0"
     first: str = "0"
     last: str = "0"
+    disjoint: bool = False
 
     @classmethod
     def by(cls, column: str) -> Scatter:
@@ -76,12 +79,13 @@ def lookup_join(
         raise ValueError(f"not a lookup join type: {how}")
     source = rows if source is None else source
     hint = join_hint(lookup, estimated_bytes(source))
-    at_risk = hint != "broadcast" and can_be_skewed(source)
+    at_risk = (hint != "broadcast" or scatter.disjoint) and can_be_skewed(source)
 
     matches = [f"{key} = _lookup_key", *([f"({condition})"] if condition else [])]
     helpers = ["_lookup_key"]
     if at_risk and (hot := hot_keys(source, key)):
-        rows, lookup = _salted(rows, lookup, key, hot, scatter)
+        tasks = 1 if hint == "broadcast" else min(shuffle_partitions(rows), _MAX_TASK_SALTS)
+        rows, lookup = _salted(rows, lookup, key, hot, tasks, scatter)
         matches += ["_task = _lookup_task", f"pmod(_slot, {_SLOTS}) = pmod(_lookup_slot, {_SLOTS})"]
         helpers += ["_task", "_lookup_task", "_slot", "_lookup_slot"]
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
@@ -99,12 +103,13 @@ def _sample(rows: DataFrame, wanted_bytes: float) -> DataFrame:
     return rows.sample(min(1.0, wanted_bytes / size), seed=0)
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, key: str, hot: list, scatter: Scatter) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: list, tasks: int, scatter: Scatter
+) -> tuple[DataFrame, DataFrame]:
     """Salt hot and null keys by the task that reads a row, which parts even exact copies, and by its slot.
 
     Unlike a random salt, this one is the same when a lost task is run again.
     """
-    tasks = min(shuffle_partitions(rows), _MAX_TASK_SALTS)
     last_slot = f"greatest({scatter.first}, least({scatter.last}, {scatter.first} + {_SLOTS - 1}))"
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     for name, of_row, of_lookup in (

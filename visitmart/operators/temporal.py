@@ -27,16 +27,18 @@ def point_in_time_join(
     how: str = "inner",
     *,
     open_end: str = LAST_DAY,
+    disjoint: bool = False,
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Join each event to every version of its key that holds on the event's day.
 
     A hot key is split by day, so its events meet few of its versions however long its history is.
+    Saying that versions are ``disjoint``, as spans of ``coverage`` are, extends that to a broadcast.
     """
     end = f"coalesce(effective_to, {open_end})"
     # A bare comparison would make Spark add a not-null filter to each scan, and so parse the days twice.
     holds = f"coalesce(effective_from <= {day} AND {day} < {end}, false)"
-    by_day = Scatter(f"unix_date({day})", "unix_date(effective_from)", f"unix_date({end}) - 1")
+    by_day = Scatter(f"unix_date({day})", "unix_date(effective_from)", f"unix_date({end}) - 1", disjoint)
     return lookup_join(events, versions, key, how, condition=holds, scatter=by_day, source=source)
 
 

@@ -83,24 +83,23 @@ def staging_checks(landed: Tables, manifest_history: DataFrame, day: date) -> Da
             ("row_count_delta", manifests.previous_entries(manifest_history, day)),
         )
     )
-
-    def by_kind(manifest_row_count: str, row_count_delta: str, violations: str) -> str:
-        choices = {"manifest_row_count": manifest_row_count, "row_count_delta": row_count_delta}
-        return f"""coalesce({pick("split_part(name, '::', 1)", choices)}, {violations})"""
-
     growth = manifests.growth("counted", "recorded")
-    expected = by_kind(
-        "coalesce(concat(recorded, ' rows, as in the manifest'), 'a manifest entry for the date')",
-        f"concat('{manifests.LEAST_GROWTH} to {manifests.GREATEST_GROWTH} times the previous ', recorded, ' rows')",
-        "'none'",
-    )
-    checks = counts.join(recorded, "name", "left").where("recorded IS NOT NULL OR name NOT LIKE 'row_count_delta%'")
-    return checks.selectExpr(
-        "name",
-        f"{status_of(by_kind('counted <=> recorded', manifests.is_steady(growth), 'counted = 0'))} AS status",
-        f"{by_kind('counted', rounded(growth, 4), 'counted')} AS observed",
-        f"{expected} AS expected",
-        f"{by_kind(quoted('error'), quoted('warning'), quoted('error'))} AS severity",
+    by_kind = {
+        "manifest_row_count": _verdict(
+            passed="counted <=> recorded",
+            observed="counted",
+            expected="coalesce(concat(recorded, ' rows, as in the manifest'), 'a manifest entry for the date')",
+        ),
+        "row_count_delta": _verdict(
+            passed=manifests.is_steady(growth),
+            observed=rounded(growth, 4),
+            expected=f"concat('{manifests.LEAST_GROWTH} to {manifests.GREATEST_GROWTH} times ', recorded, ' rows')",
+            severity="warning",
+        ),
+    }
+    checks = counts.join(recorded, "name", "left").selectExpr("*", "split_part(name, '::', 1) AS kind")
+    return checks.where("recorded IS NOT NULL OR kind <> 'row_count_delta'").selectExpr(
+        "name", f"inline(array(coalesce({pick('kind', by_kind)}, {_none_allowed('counted')})))"
     )
 
 
@@ -115,13 +114,12 @@ def mart_checks(star: Star) -> DataFrame:
     }
     sizes = [probes.rows(Values("fct_encounters", "encounter_key")), probes.rows_where("landed", "true")]
     counts = probes.count_probes(ChainMap({"landed": star.landed["encounters"]}, star), [*sizes, *violations.values()])
-    checks = [
-        "'fact_grain::encounter_row_count', counts[0], counts[1], concat(counts[1], ' rows, one per landed encounter')",
-        *(f"{quoted(name)}, counts[{n}], 0L, 'none'" for n, name in enumerate(violations, len(sizes))),
-    ]
-    listed = counts.selectExpr(f"stack({len(checks)}, {', '.join(checks)}) AS (name, counted, target, expected)")
-    status = f"{status_of('counted = target')} AS status"
-    return listed.selectExpr("name", status, "double(counted) AS observed", "expected", "'error' AS severity")
+    verdicts = {name: _none_allowed(f"counts[{n}]") for n, name in enumerate(violations, len(sizes))}
+    verdicts["fact_grain::encounter_row_count"] = _verdict(
+        passed="counts[0] = counts[1]", observed="counts[0]", expected="concat(counts[1], ' rows, as landed')"
+    )
+    listed = ", ".join(f"{quoted(name)}, {verdict}" for name, verdict in verdicts.items())
+    return counts.selectExpr(f"explode(map({listed})) AS (name, verdict)").selectExpr("name", "verdict.*")
 
 
 def checks_of_phase(phase: str, star: Star, day: date | None = None) -> DataFrame:
@@ -131,3 +129,15 @@ def checks_of_phase(phase: str, star: Star, day: date | None = None) -> DataFram
     if phase != "staging" or day is None:
         raise ValueError("the phase is 'marts', or 'staging' with an ingest date")
     return staging_checks(star.landed, star.landed["ingestion_manifest"], day)
+
+
+def _verdict(passed: str, observed: str, expected: str, severity: str = "error") -> str:
+    """A check's columns other than its name, as a struct."""
+    return (
+        f"struct({status_of(passed)} AS status, double({observed}) AS observed,"
+        f" {expected} AS expected, {quoted(severity)} AS severity)"
+    )
+
+
+def _none_allowed(violations: str) -> str:
+    return _verdict(passed=f"{violations} = 0", observed=violations, expected="'none'")

@@ -77,8 +77,9 @@ def test_salted_join_equals_a_plain_one(large_scale, skewed, how):
 
 def test_salting_evens_out_the_tasks(large_scale, skewed):
     lookup = large_scale.range(6000).selectExpr("id AS key").distinct()
-    joined = lookup_join(skewed, lookup, "key", "left", scatter=Scatter.by("id")).selectExpr("spark_partition_id() AS task")
-    sizes = [row.n for row in summarize(joined, ["task"], "count(*) AS n").collect()]
+    joined = lookup_join(skewed, lookup, "key", "left", scatter=Scatter.by("id"))
+    tasks = joined.selectExpr("spark_partition_id() AS task")
+    sizes = [row.n for row in summarize(tasks, ["task"], "count(*) AS n").collect()]
     assert max(sizes) < 1.4 * 6000 / len(sizes)
 
 

@@ -37,6 +37,7 @@ class StoredHistory:
         self._store = TableStore(spark, root)
 
     def replace(self, history: DataFrame) -> None:
+        """Start over from typed history rows, faults included."""
         self._store.publish([self._store.write(self._TABLE, history, key="patient_id")])
 
     def merge(self, changes: DataFrame) -> None:

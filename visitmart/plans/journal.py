@@ -22,11 +22,13 @@ class Journal:
         return step in self._finished
 
     def record(self, step: str, tables: Iterable[StoredTable] = ()) -> None:
+        """Note a step as finished, and only then tell the listener."""
         (self._folder / f"{step}.json").commit_text(json.dumps([asdict(table) for table in tables]))
         self._finished.add(step)
         self._on_step(step)
 
     def tables(self, step: str) -> list[StoredTable]:
+        """The tables that a finished step wrote."""
         return [StoredTable(**table) for table in (self._folder / f"{step}.json").read_json()]
 
     def once(self, step: str, work: Callable[[], list[StoredTable]]) -> list[StoredTable]:

@@ -44,11 +44,15 @@ _MARKER = "ready_for_refresh="
 
 
 class Outcome(NamedTuple):
+    """What a stage found: the rows or tables that it handled or, for a gate, its failed checks."""
+
     passed: bool
     observed: int | None = None
 
 
 class StageResult(NamedTuple):
+    """A stage's place in the run and its status: 'pass', 'fail' or 'skipped'."""
+
     stage_no: int
     stage: str
     status: str
@@ -65,6 +69,8 @@ class RefreshFailed(GateFailed):
 
 
 class Published(NamedTuple):
+    """A published warehouse and the date of the snapshot that it was built from."""
+
     ingest_date: date
     star: Star
 

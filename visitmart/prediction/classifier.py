@@ -21,6 +21,7 @@ _TOLERANCE = 1e-4
 
 
 def load_weights(spark: SparkSession, path: str) -> LogisticRegressionModel:
+    """A model that ``Classifier.fit`` stored."""
     return LogisticRegressionModel.read().session(spark).load(path)
 
 

@@ -54,6 +54,7 @@ class NoShowModel:
 
     @classmethod
     def fit(cls, encounters: DataFrame, payers: DataFrame, root: str) -> NoShowModel:
+        """Learn from past bookings, and store each patient's attendance with the weights."""
         attendance = _attendance(_bookings(encounters))
         attendance.write.parquet(f"{root}/attendance")
         attendance = encounters.sparkSession.read.schema(attendance.schema).parquet(f"{root}/attendance")
@@ -64,6 +65,7 @@ class NoShowModel:
         return cls(load_weights(spark, f"{root}/weights"), spark.read.parquet(f"{root}/attendance"))
 
     def score(self, encounters: DataFrame, payers: DataFrame) -> DataFrame:
+        """One row per booking with its ``risk``, and its outcome for comparison."""
         scored = _NO_SHOW.score(self.weights, _described_bookings(encounters, payers, self.attendance), "risk")
         return scored.select("encounter_id", "start_ts", "no_show", "risk")
 
@@ -84,6 +86,7 @@ class DenialModel:
         return cls(load_weights(spark, f"{root}/weights"))
 
     def score(self, claims: DataFrame, encounters: DataFrame) -> DataFrame:
+        """One row per claim with its ``risk``, and its outcome if it has been decided."""
         scored = _DENIAL.score(self.weights, _described_claims(claims, encounters), "risk")
         return scored.select("claim_id", "submitted_at", "denied", "risk")
 
@@ -96,6 +99,7 @@ class ConversionModel:
 
     @classmethod
     def fit(cls, referrals: DataFrame, root: str) -> ConversionModel:
+        """Learn from past referrals, best from ones that have had the time to convert."""
         return cls(_CONVERSION.fit(_labelled_referrals(referrals), f"{root}/weights"))
 
     @classmethod
@@ -103,6 +107,7 @@ class ConversionModel:
         return cls(load_weights(spark, f"{root}/weights"))
 
     def score(self, referrals: DataFrame) -> DataFrame:
+        """One row per referral with its ``score``, and its outcome so far."""
         scored = _CONVERSION.score(self.weights, _labelled_referrals(referrals), "score")
         return scored.select("referral_id", "referral_date", "converted", "score")
 

@@ -16,6 +16,8 @@ from visitmart.warehouse.star import RELATIONSHIPS
 
 
 class ModelTest(NamedTuple):
+    """One kind of test on one column of a warehouse table."""
+
     model: str
     column_name: str
     test: str
@@ -58,6 +60,13 @@ def run_model_tests(models: Tables) -> DataFrame:
     return tests.selectExpr("*", f"{status_of('failures = 0')} AS status")
 
 
+def failing_values(models: Tables) -> DataFrame:
+    """The values behind the failures of all tests, in the same single pass, each with its share of ``failures``."""
+    found = probes.itemize_probes(models, {" ".join(test): _probe(test) for test in MODEL_TESTS})
+    names = (f"split_part(name, ' ', {place}) AS {field}" for place, field in enumerate(ModelTest._fields, 1))
+    return found.selectExpr(*names, "value", "row_count AS failures")
+
+
 def failing_rows(models: Tables, test: ModelTest) -> DataFrame:
     """One row per failure of a test: the offending row, or the repeated value with its ``row_count``."""
     rows, column = models[test.model], test.column_name

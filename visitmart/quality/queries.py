@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.operators.frames import small_frame
 from visitmart.quality import diagnostics, gates
-from visitmart.quality.model_tests import run_model_tests
+from visitmart.quality.model_tests import failing_values, run_model_tests
 from visitmart.quality.report import Report, write_report
 from visitmart.session import run_together
 from visitmart.sources.folder import DEFAULT_SNAPSHOT_DATE, InputFolder
@@ -43,8 +43,15 @@ def quality_report(spark: SparkSession, data_dir: str, day: date = DEFAULT_SNAPS
 
 
 def model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 38 tests of the warehouse tables. ``model_tests.failing_rows`` lists any test's failures."""
-    return run_model_tests(star_of(spark, data_dir))
+    """The 38 tests of the warehouse tables. The view ``model_test_failures`` then lists what failed them."""
+    star = star_of(spark, data_dir)
+    failing_values(star).createOrReplaceTempView("model_test_failures")
+    return run_model_tests(star)
+
+
+def model_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys and ids that fail the model tests, for whoever has to correct them at the source."""
+    return failing_values(star_of(spark, data_dir))
 
 
 def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:

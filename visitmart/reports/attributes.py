@@ -84,6 +84,7 @@ def dimension_attributes(models: Tables, dimension: str, key: str, names: Iterab
 
 
 def filter_condition(attribute: str, wanted: Any) -> Column:
+    """One entry of ``Filters`` as a condition. Values are passed as literals, never as SQL text."""
     if isinstance(wanted, Between):
         return F.col(attribute).between(wanted.first, wanted.last)
     values = list(wanted) if isinstance(wanted, Collection) and not isinstance(wanted, str) else [wanted]

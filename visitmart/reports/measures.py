@@ -22,6 +22,8 @@ class Total(NamedTuple):
 
 
 class Measure(NamedTuple):
+    """A SQL formula over the names of its totals."""
+
     formula: str
     totals: tuple[Total, ...]
 

@@ -99,9 +99,11 @@ class Replacement:
         self.incoming = (root / "_incoming").new_temporary_folder("write") / "data"
 
     def set_aside(self, name: str) -> None:
+        """Archive a file or folder under the root, if it exists."""
         if (self._root / name).exists():
             (self._root / name).move_to(self._archive / name)
 
     def install(self, finished: Location, name: str) -> None:
+        """Move a finished folder to its place under the root."""
         self.set_aside(name)
         finished.move_to(self._root / name)

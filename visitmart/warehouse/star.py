@@ -80,6 +80,7 @@ class Star(Mapping[str, DataFrame]):
         return name in self._given
 
     def table(self, name: str) -> DataFrame:
+        """A model with its money as decimals."""
         return in_currency(self[name])
 
     def with_landed(self, **tables: DataFrame) -> Star:

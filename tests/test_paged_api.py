@@ -40,6 +40,16 @@ def test_every_record_comes_once(spark, rows, page_size, largest_page):
     assert tuples(api.fetch("clinical", "encounters")) == in_order(visits)
 
 
+@pytest.mark.parametrize("rows", [0, 2, 57, 60])
+def test_an_endpoint_need_not_know_its_total(spark, rows):
+    def ends_only_on_a_short_page(offset: int, page: dict) -> dict:
+        return {"records": page["records"], "next_offset": offset + 3 if len(page["records"]) == 3 else None}
+
+    payers = [{"payer_id": f"Y{number}"} for number in range(rows)]
+    api = PagedApi(spark, BASE, 3, endpoint({"payers": payers}, tamper=ends_only_on_a_short_page))
+    assert tuples(api.fetch("finance", "payers"), "payer_id") == in_order(payers)
+
+
 @pytest.mark.parametrize("change", [{"records": []}, {"total": 7}, {"next_offset": None}, {"records": None}])
 def test_a_page_that_is_not_as_planned_fails_the_job(spark, change):
     transport = endpoint(sound_network(), tamper=lambda offset, page: page | change if offset == 2 else page)

@@ -47,6 +47,14 @@ def test_upserts_replace_whole_keys_and_keep_few_layers(spark, store):
     assert base in version.tables["t"].layers and len(version.tables["t"].layers) <= 4
 
 
+def test_appends_to_a_partitioned_table_survive_merging(spark, store):
+    rows = [(f"k{step % 2}", step) for step in range(5)]
+    for row in rows:
+        store.publish([store.on_top(store.write("t", small_frame(spark, [row], SCHEMA), partition_by=["id"]))])
+    assert tuples(store.read("t"), "id", "amount") == in_order(rows)
+    assert len(store.current().tables["t"].layers) == 1
+
+
 def test_a_task_that_fails_halfway_doubles_nothing(spark, store):
     def fail_once(batches):
         yield from batches

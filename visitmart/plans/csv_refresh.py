@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.entities import CLAIMS, ENTITIES, PAYERS, PROFILE_HISTORY, REFERRALS
+from visitmart.entities import CLAIMS, PAYERS, PROFILE_HISTORY, REFERRALS, Entity
 from visitmart.operators.frames import Tables, small_frame, union_all
 from visitmart.plans.tolerant import TolerantRefresh
 from visitmart.session import run_together
@@ -24,12 +24,11 @@ def refresh_from_exports(spark: SparkSession, root: str, day: date, exports: Exp
     """
     files = EntityFiles(spark, f"{root}/imported", lines_only=True)
     implied = _implied_entities(spark, write_entities(exports, files))
-    missing = [entity for entity in ENTITIES if entity.name in implied]
-    run_together(spark, lambda entity: files.write(entity, implied[entity.name]), missing)
+    run_together(spark, lambda entity: files.write(entity, implied[entity]), implied)
     return TolerantRefresh(spark, root, day, from_entity_files(files))
 
 
-def _implied_entities(spark: SparkSession, clinical: Tables) -> Tables:
+def _implied_entities(spark: SparkSession, clinical: Tables) -> dict[Entity, DataFrame]:
     """The least that the facts need of the CRM and finance entities, which an export lacks.
 
     Each patient has one profile version that always holds, and each payer that an encounter names
@@ -42,6 +41,4 @@ def _implied_entities(spark: SparkSession, clinical: Tables) -> Tables:
         REFERRALS: [],
         CLAIMS: [],
     }
-    return {
-        entity.name: union_all([small_frame(spark, [], entity.landed_schema), *rows]) for entity, rows in known.items()
-    }
+    return {entity: union_all([small_frame(spark, [], entity.landed_schema), *rows]) for entity, rows in known.items()}

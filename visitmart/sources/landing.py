@@ -106,7 +106,8 @@ def table_sizes(landed: Tables) -> DataFrame:
         )
         for entity in ENTITIES
     )
-    every_entity = small_frame(spark, [(e.source, e.name) for e in ENTITIES], "source string, entity string")
+    names = [(entity.source, entity.name) for entity in ENTITIES]
+    every_entity = small_frame(spark, names, "source string, entity string")
     return summarize(
         union_all([*rows, every_entity]),
         ["source", "entity"],

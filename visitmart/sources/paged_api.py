@@ -1,7 +1,7 @@
 """Fetch a whole entity from an endpoint that pages by limit and offset.
 
-The first page tells the total, from which all other offsets follow, so executors request the pages
-in parallel. Requests only read, so a lost task can simply ask again.
+All offsets follow from the total, which the first page states or a short search finds, so executors
+request the pages in parallel. Requests only read, so a lost task can simply ask again.
 """
 
 from __future__ import annotations
@@ -74,23 +74,35 @@ class PagedApi:
     def _records(self, entity: Entity, record_type: str) -> DataFrame:
         address = f"{self.base_url.rstrip('/')}/v1/{entity.source}/{entity.name}?limit={self.page_size}&offset="
         first_page = json.loads(self.transport(f"{address}0"))
-        total = first_page.get("total")
-        if not isinstance(total, int):
-            raise ValueError(f"the first page of {entity.name} states no total")
         # An endpoint may serve smaller pages than it was asked for.
-        stride = first_page.get("next_offset") or max(total, 1)
+        stride = first_page.get("next_offset") or max(len(first_page["records"]), 1)
+        total = first_page.get("total")
+        if total is None:
+            total = self._count_records(address, stride, first_page)
 
         envelope = f"records array<{record_type}>, total bigint, next_offset bigint"
         pages = self._bodies(address, total, stride).selectExpr(
             "start", f"inline(array({parse_json('body', envelope, {'mode': 'FAILFAST'})}))"
         )
+        end = f"least(start + {stride:d}, {total:d})"
         as_planned = (
-            f"total = {total} AND size(records) = least({stride}, {total} - start)"
-            f" AND next_offset <=> IF(start + {stride} < {total}, start + {stride}, NULL)"
+            f"coalesce(total, {total}) = {total}"
+            f" AND start + size(records) = {end} AND coalesce(next_offset, {total}) = {end}"
         )
         failure = f"raise_error(concat('{entity.name} is incomplete or has changed at offset ', start))"
         return pages.selectExpr(f"explode(IF({as_planned}, records, {failure})) AS record")
 
+    def _count_records(self, address: str, stride: int, page: dict) -> int:
+        """Find the last page by doubling and halving the step, in a number of requests logarithmic in the pages."""
+        offset, step = 0, 1
+        while step and page.get("next_offset") is not None:
+            further = json.loads(self.transport(f"{address}{offset + step * stride}"))
+            if further["records"]:
+                offset, page, step = offset + step * stride, further, step * 2
+            else:
+                step //= 2
+        return offset + len(page["records"])
+
     def _bodies(self, address: str, total: int, stride: int) -> DataFrame:
         transport = self.transport
 

@@ -65,7 +65,7 @@ class TableStore:
         self.root = Location(spark, root)
 
     def current(self) -> Version:
-        """The last published version, found by bisection so that a long history costs little."""
+        """The last published version, found by doubling and halving so that a long history costs little."""
         number, step = 0, 1
         while step:
             if self._version_file(number + step).exists():

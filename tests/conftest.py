@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -41,3 +42,24 @@ def large_scale(spark: SparkSession) -> SparkSession:
     for name, value in settings.items():
         session.conf.set(name, value)
     return session
+
+
+@pytest.fixture(scope="module")
+def started_cases() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, started_cases) -> Callable[[Callable], None]:
+    """Call a check with the test's parameters. The first case starts all, as small jobs leave most cores idle."""
+    pool, futures = started_cases
+
+    def run(check: Callable) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in futures:
+                futures[case.nodeid] = pool.submit(check, **case.callspec.params)
+        futures[request.node.nodeid].result()
+
+    return run

@@ -45,7 +45,7 @@ def frames(spark: SparkSession, records: Records) -> dict[str, DataFrame]:
 
 def write_folder(folder: Path, records: Records) -> str:
     """Write all input tables. Those that are left out are empty."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
         pq.write_table(as_arrow(table, records.get(table, [])), folder / f"{table}.parquet")
     return str(folder)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.comparison import assert_matches_sql, run_sql, sample_dir
@@ -31,25 +29,14 @@ def inputs(spark, large_scale, tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, inputs):
-    """The selected comparisons, run side by side because each spends most of its time on planning."""
-
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", INPUTS)
+def test_query_equals_its_statement(side_by_side, inputs, tables, name):
     def compare(tables: str, name: str) -> None:
         session, folder = inputs[tables]
         assert_matches_sql(QUERIES[name](session, folder), expected_sql(name), folder)
 
-    selected = (item for item in request.session.items if item.originalname == "test_query_equals_its_statement")
-    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
-    pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", INPUTS)
-def test_query_equals_its_statement(comparisons, tables, name):
-    comparisons[tables, name].result()
+    side_by_side(compare)
 
 
 @pytest.mark.parametrize("tables", INPUTS)

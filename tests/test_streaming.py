@@ -52,7 +52,11 @@ def interrupt(job: StreamJob, after_publishing: bool) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_shuffled_and_interrupted_stream_equals_its_statement(spark, tmp_path, name):
+def test_a_shuffled_and_interrupted_stream_equals_its_statement(side_by_side, spark, tmp_path, name):
+    side_by_side(lambda name: shuffle_interrupt_and_compare(spark, tmp_path / name, name))
+
+
+def shuffle_interrupt_and_compare(spark, tmp_path: Path, name: str) -> None:
     records = odd_tables(seed=23)
     whole = write_folder(tmp_path / "whole", records)
     job_class, tables = JOBS[name]

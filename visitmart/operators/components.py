@@ -8,18 +8,23 @@ the edges that it happens to hold, which saves passes.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from visitmart.operators.frames import summarize
 from visitmart.operators.skew import Scatter, lookup_join
 from visitmart.storage.scratch import materialize
 
+# Task code travels with its task, so executors need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # With Spark's 10,000 rows per Arrow batch, a task contracts up to two million edges at a time.
 _BATCHES_PER_CONTRACTION = 200
 
@@ -37,6 +42,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(materialize(_large_star(links)))
 
 
+def join_trees(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within a task: given the least node that each node reaches, give the same after adding some edges."""
+    while (root[left] != root[right]).any():
+        root = root.copy()
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its root to the least node that the root links to."""
     least = summarize(links, ["node"], "min(root) AS least").withColumnRenamed("node", "root")
@@ -61,17 +76,12 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
 def _contract_within_tasks(links: DataFrame) -> DataFrame:
     """Replace the links that a task holds by stars that connect the same nodes."""
 
-    # Nested so that it travels with the task, and executors need not import this package.
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
             table = pa.Table.from_batches(chunk)
             ids = pa.chunked_array(table["node"].chunks + table["root"].chunks).unique().sort()
             left, right = (pc.index_in(column, ids).to_numpy() for column in table.columns)
-            root = np.arange(len(ids))
-            while (root[left] != root[right]).any():
-                np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-                while (root[root] != root).any():
-                    root = root[root]
+            root = join_trees(np.arange(len(ids)), left, right)
             linked = np.flatnonzero(root != np.arange(len(ids)))
             yield pa.record_batch([ids.take(linked), ids.take(root[linked])], names=["node", "root"])
 

@@ -37,7 +37,8 @@ def rank_file() -> Path:
 
 @pytest.fixture(scope="module")
 def whole(rank_file) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.read_bytes().splitlines())}
+    lines = map(bytes.split, rank_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -45,7 +46,8 @@ def test_digests_of_the_sample(spark, whole):
     found = by_id(bpe_digests(spark, sample_dir("sf0.001")))
     for row in sample_rows("documents"):
         ids = whole.encode_ordinary(row["text"])
-        digests = (hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode()))
         assert tuple(found[row["doc_id"]]) == (row["doc_id"], len(ids), *digests)
 
 
@@ -80,7 +82,8 @@ def test_huge_runs_without_a_safe_cut_survive_the_round_trip(spark):
 def test_decoding_gives_raw_bytes_or_null(spark, whole):
     part_of_a_character = whole.encode_ordinary("𝄞")[:1]
     lists = [part_of_a_character, None, [], [1, None], [50_256], [-1], [64, 65]]
-    decoded = by_id(standard_codec(spark).decode(small_frame(spark, enumerate(lists), "doc_id int, token_ids array<int>")))
+    rows = small_frame(spark, enumerate(lists), "doc_id int, token_ids array<int>")
+    decoded = by_id(standard_codec(spark).decode(rows))
     expected = [whole.decode_bytes(part_of_a_character), None, b"", None, None, None, b"ab"]
     assert [decoded[number].decoded for number in range(len(lists))] == expected
 

@@ -79,7 +79,8 @@ def test_known_words_and_backed_off_ones_score_as_by_hand(spark, model):
 
 
 def test_the_end_of_a_long_text_counts(spark, model):
-    assert identify_language(documents(spark, [(1, "the " * 50_000 + "die " * 60_000)]), model).first().lang_pred == "de"
+    text = "the " * 50_000 + "die " * 60_000
+    assert identify_language(documents(spark, [(1, text)]), model).first().lang_pred == "de"
 
 
 def test_texts_without_letters_are_undetermined_and_rejected(spark, model):

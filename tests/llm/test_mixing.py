@@ -51,7 +51,8 @@ def assert_meets_targets(found: dict, rows: list[tuple]) -> None:
 def uneven_rows() -> list[tuple]:
     sources = ["hot"] * 20 + ["Z", "a", "a", "é", "𝄞", "ｚ", None, ""]
     rows = [(number, prose(number, 5 + number % 40), sources[number % len(sources)]) for number in range(400)]
-    odd = [(None, "hot"), ("", "blank"), (" \t\x0b", "blank"), ("no\u00a0break \x0c two", "a"), (prose(0, 50_000), "hot")]
+    odd = [(None, "hot"), ("", "blank"), (" \t\x0b", "blank"), ("no\u00a0break \x0c two", "a")]
+    odd.append((prose(0, 50_000), "hot"))
     return rows + [(1000 + number, *row) for number, row in enumerate(odd)]
 
 

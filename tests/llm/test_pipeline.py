@@ -38,7 +38,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert {row.doc_id for row in identified} & {1000, 1001, 1002, 1003} == {1003}
     assert len(identified) >= 0.98 * len(rows)
     ids = [row.doc_id for row in distinct]
-    assert 1003 not in ids and ids.count(1005) == 1 and len({row.text for row in distinct}) == len(ids) > 0.8 * len(rows)
+    assert 1003 not in ids and ids.count(1005) == 1
+    assert len({row.text for row in distinct}) == len(ids) > 0.8 * len(rows)
     assert len(private) == len(distinct) and not any(ADDRESS in row.text for row in private)
     assert words(mixed) == pytest.approx(1.5 * words(private), abs=11)
     assert all(row.n_chars == len(row.text) for row in mixed)

@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 
 from tests.comparison import sample_dir
-from tests.llm.corpora import by_id, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.corpora import documents, prose, sample_rows, with_clashing_columns
 from visitmart.llm.pieces import all_pieces
 from visitmart.llm.queries import suffix_array_dedup
 from visitmart.llm.suffix_array import rank_suffixes, remove_repeated_bytes
@@ -33,7 +33,8 @@ def odd_texts() -> dict[int, str | None]:
     draw, passage, long = random.Random(0), prose(1, 60), prose(2, 12_000)
     exactly = "".join(draw.choices("0123456789", k=100))
     texts = [None, "", "short", exactly[:99], exactly, exactly, exactly[1:] + "x", "é" + passage, "©" + passage + "è"]
-    texts += [passage + "é", "a" * 40_000, "ab" * 300, "a" * 101, prose(3, 9) * 30, long, long[5:60_000] + long[60_001:]]
+    texts += [passage + "é", "a" * 40_000, "ab" * 300, "a" * 101, prose(3, 9) * 30]
+    texts += [long, long[5:60_000] + long[60_001:]]
     texts += [f"{prose(seed, 3)} {passage} {prose(-seed - 500, 2)}" for seed in range(10, 110)]
     texts += ["".join(draw.choices(["a" * 37, "b" * 29, "c"], k=60)) for _ in range(20)]
     halves = prose(4, 24)
@@ -47,7 +48,8 @@ def test_the_sample(spark):
 
 
 @pytest.mark.parametrize(
-    ("length", "seed_bytes", "thin_out"), [(100, 32, True), (100, 32, False), (37, 5, True), (10, 3, True), (1, 1, True)]
+    ("length", "seed_bytes", "thin_out"),
+    [(100, 32, True), (100, 32, False), (37, 5, True), (10, 3, True), (1, 1, True)],
 )
 def test_odd_texts(side_by_side, large_scale, length, seed_bytes, thin_out):
     def compare(length: int, seed_bytes: int, thin_out: bool) -> None:
@@ -74,7 +76,8 @@ def test_a_flood_of_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 25)
     docs = with_clashing_columns(documents(spark, [(3, text)] * 300 + [(None, text + "!"), (None, None)]))
     rows = remove_repeated_bytes(docs).collect()
-    assert Counter((row.doc_id, row.text) for row in rows) == {(3, text): 1, (3, ""): 299, (None, "!"): 1, (None, None): 1}
+    found = Counter((row.doc_id, row.text) for row in rows)
+    assert found == {(3, text): 1, (3, ""): 299, (None, "!"): 1, (None, None): 1}
     assert all(row.bytes == row.start == "mine" and isinstance(row.spans, list) for row in rows)
 
 

@@ -77,7 +77,8 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles_and_a_hub(sp
         found[int(host)] = scores
     for side, edges in enumerate((linked, linked.T)):
         steps = edges / np.maximum(edges.sum(axis=1, keepdims=True), 1)
-        assert found[:, side] == pytest.approx(np.linalg.solve(np.eye(hosts) - 0.4 * steps.T, weights[:, side]), abs=2e-3)
+        exact = np.linalg.solve(np.eye(hosts) - 0.4 * steps.T, weights[:, side])
+        assert found[:, side] == pytest.approx(exact, abs=2e-3)
 
 
 def test_every_page_of_the_sample_is_judged(spark):

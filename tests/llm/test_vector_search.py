@@ -114,7 +114,8 @@ def test_approximate_search_gives_all_of_few_candidates(spark, odd_folder):
 
 
 def test_repeated_ids_and_extreme_sizes(spark):
-    data = vectors(spark, [(1, [2.0**-100]), (1, [5.0]), (2, [2.0**-99]), (2, [2.0**-99]), (3, [2.0**120]), (None, [1.0])])
+    rows = [(1, [2.0**-100]), (1, [5.0]), (2, [2.0**-99]), (2, [2.0**-99]), (3, [2.0**120]), (None, [1.0])]
+    data = vectors(spark, rows)
     found = nearest_neighbours(data.where("vec_id = 1"), build_index(data), k=5, exclude_own=False)
     assert in_order(found) == [(1, 1, 1, 0), (1, 2, 2, 2.0**-100), (1, 3, 3, 2.0**120)]
 

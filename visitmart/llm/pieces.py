@@ -76,7 +76,8 @@ def _sift(source: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame
     last_digest = f"last(digest) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     compared = salted.selectExpr("*", f"lag(digest) OVER ({group}) AS previous", f"{last_digest} AS last_digest")
     has_rival = "previous IS NOT NULL OR last_digest <> digest OR salt IS NOT NULL"
-    judged = compared.selectExpr("*", "previous <=> digest AS is_copy", f"NOT is_copy AND ({has_rival}) AS is_contested")
+    verdicts = "previous <=> digest AS is_copy", f"NOT is_copy AND ({has_rival}) AS is_contested"
+    judged = compared.selectExpr("*", *verdicts)
     content = ["IF(is_contested, bytes, NULL) AS bytes"] if "bytes" in judged.columns else []
     telling = judged.where("is_copy OR is_contested OR times > 1")
     return store(telling.selectExpr("doc", "start", "strings", "lead", "times", "is_copy", "is_contested", *content))

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from visitmart.session import build_session
-from visitmart.warehouse.build import MONTHLY_FACTS_SETTING
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -37,7 +36,6 @@ def large_scale(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ansi.enabled": "false",
-        MONTHLY_FACTS_SETTING: "0",
     }
     for name, value in settings.items():
         session.conf.set(name, value)

@@ -106,13 +106,14 @@ def test_the_forecast_repeats_a_holiday_and_ignores_the_future(spark):
     ]
 
 
-def test_a_large_payer_matrix_is_projected_by_joins_to_the_same_figures(spark):
+def test_payers_that_no_one_leaves_or_joins_stay_in_the_projection(spark):
     rows = odd_tables(seed=5)["patient_profile_history"]
     rows.append({"patient_id": "newcomer", "payer_id": "never left", "effective_from": "2026-07-15"})
     ended = {"effective_from": "2025-07-15", "effective_to": "2025-08-02"}
     rows.append({"patient_id": "gone", "payer_id": "emptied", **ended})
     history = Star(frames(spark, {"patient_profile_history": rows}))["stg_patient_profile_history"]
-    projections = (project_payer_mix(history, date(2026, 8, 1), 3, limit).collect() for limit in (10_000, 0))
-    in_memory, by_joins = ({(month, payer): patients for month, payer, patients in rows} for rows in projections)
-    assert by_joins == pytest.approx(in_memory)
-    assert (by_joins[3, "never left"], by_joins[3, "emptied"]) == (1, 0)
+    projection = project_payer_mix(history, date(2026, 8, 1), months=4)
+    expected = {(month, payer): count for month, payer, count in projection.collect()}
+    totals = [sum(count for (month, _), count in expected.items() if month == ahead) for ahead in range(6)]
+    assert totals == pytest.approx([totals[0]] * 5 + [0])
+    assert (expected[4, "never left"], expected[4, "emptied"]) == (1, 0)

@@ -5,6 +5,7 @@ from pyspark import TaskContext
 
 from tests.rows import in_order, tuples
 from visitmart.operators.frames import small_frame
+from visitmart.storage.keyed import KeyedTable
 from visitmart.storage.location import Location
 from visitmart.storage.scratch import work_folder
 from visitmart.storage.tables import TableStore
@@ -55,6 +56,33 @@ def test_appends_to_a_partitioned_table_survive_merging(spark, store):
     assert len(store.current().tables["t"].layers) == 1
 
 
+def test_a_keyed_upsert_rewrites_only_the_files_it_names_and_reads_without_a_shuffle(large_scale, tmp_path, capsys):
+    store = TableStore(large_scale, str(tmp_path / "a store"))
+    table, rows = KeyedTable(store, "t", "id"), [*((f"k{n // 2:03d}", n) for n in range(400)), (None, -1)]
+    store.publish([table.write(small_frame(large_scale, rows, SCHEMA))])
+    before = store.current().tables["t"].layers
+
+    change = [("k001", 1000), ("k198", 1001), ("new", 1002), (None, 1003)]
+    batch = small_frame(large_scale, change, SCHEMA)
+    store.publish([table.upsert(batch, table.files_named_by(batch))])
+    assert tuples(store.read("t")) == in_order([row for row in rows if row[0] not in ("k001", "k198")] + change)
+    assert len(before) == 4 and len(before.keys() & store.current().tables["t"].layers.keys()) == 2
+    store.read("t").explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_over_ten_appended_batches_a_late_key_opens_only_its_own_files(spark, store):
+    table = KeyedTable(store, "t", "id")
+    for step in range(10):
+        batch = small_frame(spark, [(f"k{step}{n}", step) for n in range(10)], SCHEMA)
+        named = table.files_named_by(batch)
+        assert not named.layers
+        store.publish([table.append(batch, named)])
+    late = small_frame(spark, [("k05", 10), ("k95", 10)], SCHEMA)
+    assert tuples(store.scan(table.files_named_by(late)).select("amount").distinct()) == [(0,), (9,)]
+    assert store.read("t").count() == 100
+
+
 def test_a_task_that_fails_halfway_doubles_nothing(spark, store):
     def fail_once(batches):
         yield from batches

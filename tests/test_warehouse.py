@@ -8,8 +8,9 @@ from hashlib import md5
 import pytest
 
 from tests.comparison import sample_dir
-from tests.rows import frame, frames, sound_network, tuples
+from tests.rows import frame, frames, sound_network, tuples, write_folder
 from visitmart.entities import CLAIMS
+from visitmart.operators import skew
 from visitmart.reports.evaluate import evaluate
 from visitmart.warehouse import queries
 from visitmart.warehouse.build import build_warehouse, open_warehouse
@@ -87,7 +88,10 @@ def test_a_rebuild_replaces_tables_and_a_month_filter_skips_files(large_scale, t
 
     assert dict(tuples(counts, "model", "row_count"))["fct_encounters"] == 5
     assert large_scale.table("stg_encounters").count() == large_scale.table("fct_encounters").count() == 5
-    warehouse = open_warehouse(large_scale, root)
+    warehouse, derived = open_warehouse(large_scale, root), Star(frames(large_scale, records))
+    for fact, width in (("fct_encounters", 19), ("fct_referrals", 11)):
+        assert large_scale.table(fact).dtypes == warehouse.table(fact).dtypes == derived.table(fact).dtypes
+        assert len(warehouse.table(fact).columns) == width
     march = evaluate(warehouse, ["total_encounters", "billed_amount"], [], {"month_start": MARCH})
     assert "PartitionFilters: [isnotnull(month_start" in plan_of(march, capsys)
     assert tuples(march) == [(4, 805)]
@@ -102,3 +106,29 @@ def test_the_fact_plan_holds_at_scale(large_scale, capsys):
 def test_utilization_reads_no_claims_and_never_broadcasts_visits(spark, capsys):
     plan = plan_of(queries.mart_clinic_utilization_monthly(spark, sample_dir("sf0.001")), capsys)
     assert not any(unwanted in plan for unwanted in ("claims.parquet", "base_encounter_cost", "BuildLeft"))
+
+
+def test_report_filters_reach_the_scan_below_the_salted_joins(large_scale, tmp_path, capsys):
+    records = sound_network()
+    records["encounters"] += [records["encounters"][2]] * 20
+    filters = {"month_start": MARCH, "state": "NM", "payer_type": "commercial"}
+    result = evaluate(queries.star_of(large_scale, write_folder(tmp_path, records)), ["billed_amount"], [], filters)
+    result.explain()
+    plan = capsys.readouterr().out.splitlines()
+    scan = next(number for number, line in enumerate(plan) if "FileScan" in line and "start_ts" in line)
+    assert any("_lookup_task" in line for line in plan)
+    before_any_shuffle = "".join(plan[:scan]).rpartition("Exchange")[2]
+    assert all(restriction in before_any_shuffle for restriction in ("= 2026-03-01", "= C1", "= Y1"))
+    assert tuples(result) == [(175 * 21 + 210 + 240,)]
+
+
+def test_a_build_samples_each_table_once(large_scale, tmp_path, monkeypatch):
+    sampled, sample = [], skew._sample
+
+    def noted(rows, wanted_bytes):
+        sampled.append(tuple(rows.columns))
+        return sample(rows, wanted_bytes)
+
+    monkeypatch.setattr(skew, "_sample", noted)
+    build_warehouse(large_scale, frames(large_scale, sound_network()), str(tmp_path))
+    assert sampled and len(sampled) == len(set(sampled))

@@ -43,6 +43,11 @@ class Entity:
     def landed_schema(self) -> str:
         return ", ".join(f"{field} {kind.landed_type}" for field, kind in self.fields.items())
 
+    @property
+    def text_schema(self) -> str:
+        """A schema that every well-formed record fits."""
+        return ", ".join(f"{field} string" for field in self.fields)
+
     def fields_of(self, *kinds: Kind) -> list[str]:
         return [field for field, kind in self.fields.items() if kind in kinds]
 

@@ -1,5 +1,8 @@
 """Surrogate keys. They are hashes, so any task can compute them and a rebuild keeps them."""
 
+# The SHA-256 of a whole row, as 32 bytes. Times are spelled out to the microsecond.
+ROW_DIGEST = "unhex(sha2(to_json(struct(*), map('timestampNTZFormat', 'G yyyy-MM-dd HH:mm:ss.SSSSSS')), 256))"
+
 
 def surrogate_key(natural_id: str) -> str:
     """The key of a record, null for a null id."""

@@ -1,4 +1,4 @@
-"""A join that stays balanced when one key holds much of the larger side.
+"""A join that stays balanced when one key holds much of a side.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A lookup
 side that was just aggregated or joined on the same key does not, so such joins are salted here.
@@ -6,21 +6,27 @@ side that was just aggregated or joined on the same key does not, so such joins
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from typing import NamedTuple
+from functools import cached_property
+from threading import Lock
+from typing import Any, NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.sizing import can_be_skewed, estimated_bytes, join_hint, shuffle_partitions
 
-MOST_BYTES_SAMPLED = 256 << 30
+MOST_BYTES_SAMPLED = 16 << 30
 
 _LEAST_HOT_SHARE = 0.001
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _ASSUMED_ROW_BYTES = 100
-_MAX_TASK_SALTS = 1024
+# A hot key is cut into parts of about an eighth of a partition.
+_PARTS_PER_PARTITION = 8
+_MAX_PARTS = 1024
 _SLOTS = 64
 
 
@@ -43,17 +49,33 @@ class Scatter(NamedTuple):
         return cls(f"hash({column})", "0", str(_SLOTS - 1))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Find, from a sample, the values that would fill half a shuffle partition or more.
+class KeySample:
+    """The hot values in some columns of a table scan. One job finds them all, when the first is asked for."""
 
-    Null can be one of them. Each holds at least 0.1% of the sample, so there are at most 1,000.
-    """
-    share = max(0.5 / shuffle_partitions(rows), _LEAST_HOT_SHARE)
-    sample = _sample(rows, wanted_bytes=_SAMPLED_ROWS_PER_HOT_KEY / share * _ASSUMED_ROW_BYTES)
-    counts = sample.rollup(key).agg(F.count("*").alias("n"), F.grouping(key))
-    top = counts.orderBy(F.desc("n")).take(int(1 / share) + 1)
-    sampled = max((n for _, n, _ in top), default=0)
-    return [value for value, n, is_total in top if not is_total and n >= share * sampled]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.rows = rows
+        self._keys = list(keys)
+        self._sampling = Lock()
+
+    def hot(self, key: str) -> dict[Any, float]:
+        """The values that would fill half a shuffle partition or more, with their shares, hottest first.
+
+        Null can be one of them. Each holds at least 0.1% of the sample, so there are at most 1,000.
+        """
+        with self._sampling:
+            return self._shares[key]
+
+    @cached_property
+    def _shares(self) -> dict[str, dict[Any, float]]:
+        share = max(0.5 / shuffle_partitions(self.rows), _LEAST_HOT_SHARE)
+        sample = _sample(self.rows, wanted_bytes=_SAMPLED_ROWS_PER_HOT_KEY / share * _ASSUMED_ROW_BYTES)
+        counted_key = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in self._keys))
+        groups = sample.groupingSets([[], *([key] for key in self._keys)], *self._keys)
+        counts = groups.agg(F.count("*").alias("_rows"), counted_key.alias("_key"))
+        top = counts.orderBy(F.desc("_rows")).take(int(len(self._keys) / share) + 1)
+        sampled = max((row["_rows"] for row in top), default=0)
+        hot = [row for row in top if row["_rows"] >= share * sampled]
+        return {key: {row[key]: row["_rows"] / sampled for row in hot if row["_key"] == key} for key in self._keys}
 
 
 def lookup_join(
@@ -64,7 +86,8 @@ def lookup_join(
     *,
     condition: str | None = None,
     scatter: Scatter = Scatter(),
-    source: DataFrame | None = None,
+    source: DataFrame | KeySample | None = None,
+    lookup_sources: Sequence[KeySample] = (),
 ) -> DataFrame:
     """Join rows to a lookup table on one key column and an optional further condition.
 
@@ -72,24 +95,37 @@ def lookup_join(
     lookup is too large to broadcast, each hot key's rows are scattered over many tasks and only
     that key's lookup rows are copied to them.
 
-    ``source`` is the table scan that the rows come from. Give it when they have been through a
-    join or an aggregate, so that measuring and sampling don't repeat that work.
+    ``source`` is the table scan that the rows come from, or a sample of it that several joins share.
+    Give it when they have been through a join or an aggregate, so that measuring and sampling don't
+    repeat that work. If the lookup of an inner join may repeat keys, give its scans as
+    ``lookup_sources``: their hot keys are split the other way round.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join type: {how}")
-    source = rows if source is None else source
-    hint = join_hint(lookup, estimated_bytes(source))
-    at_risk = (hint != "broadcast" or scatter.disjoint) and can_be_skewed(source)
-
-    matches = [f"{key} = _lookup_key", *([f"({condition})"] if condition else [])]
-    helpers = ["_lookup_key"]
-    if at_risk and (hot := hot_keys(source, key)):
-        tasks = 1 if hint == "broadcast" else min(shuffle_partitions(rows), _MAX_TASK_SALTS)
-        rows, lookup = _salted(rows, lookup, key, hot, tasks, scatter)
-        matches += ["_task = _lookup_task", f"pmod(_slot, {_SLOTS}) = pmod(_lookup_slot, {_SLOTS})"]
-        helpers += ["_task", "_lookup_task", "_slot", "_lookup_slot"]
+    if lookup_sources and how != "inner":
+        raise ValueError("only an inner join can split its lookup")
+    if not isinstance(source, KeySample):
+        source = KeySample(rows if source is None else source, [key])
+    hint = join_hint(lookup, estimated_bytes(source.rows))
+    partitions = 0 if hint == "broadcast" else shuffle_partitions(rows)
+
+    salts = []
+    if (partitions or scatter.disjoint) and can_be_skewed(source.rows) and (hot := source.hot(key)):
+        parts = _parts(key, hot, partitions)
+        rows, lookup = _split(rows, "_task", parts, source.rows), _copied(lookup, "_lookup_task", key, parts)
+        rows, lookup = _in_slots(rows, lookup, key, hot, scatter)
+        salts += ["task", "slot"]
+    large = [sample for sample in lookup_sources if partitions and can_be_skewed(sample.rows)]
+    if repeated := {value: share for sample in large for value, share in sample.hot(key).items() if value is not None}:
+        parts = _parts(key, repeated, partitions)
+        rows = _copied(rows, "_part", key, parts)
+        lookup = _split(lookup, "_lookup_part", parts, *(sample.rows for sample in large))
+        salts.append("part")
+
+    matches = [f"{key} = _lookup_key", *(f"_{salt} = _lookup_{salt}" for salt in salts), f"({condition or 'true'})"]
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    return rows.join(lookup.hint(hint) if hint else lookup, F.expr(" AND ".join(matches)), how).drop(*helpers)
+    joined = rows.join(lookup.hint(hint) if hint else lookup, F.expr(" AND ".join(matches)), how)
+    return joined.drop("_lookup_key", *(prefix + salt for salt in salts for prefix in ("_", "_lookup_")))
 
 
 def _sample(rows: DataFrame, wanted_bytes: float) -> DataFrame:
@@ -103,20 +139,50 @@ def _sample(rows: DataFrame, wanted_bytes: float) -> DataFrame:
     return rows.sample(min(1.0, wanted_bytes / size), seed=0)
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: list, tasks: int, scatter: Scatter
-) -> tuple[DataFrame, DataFrame]:
-    """Salt hot and null keys by the task that reads a row, which parts even exact copies, and by its slot.
+def _parts(key: str, hot: Mapping[Any, float], partitions: int) -> Column:
+    """The number of parts that a row's key is cut into, in proportion to its share."""
+    counts = {
+        value: min(max(math.ceil(share * partitions * _PARTS_PER_PARTITION), 1), _MAX_PARTS)
+        for value, share in hot.items()
+    }
+    parts = F.when(F.isnull(key), counts.pop(None, 1))
+    if counts:
+        table = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))
+        parts = parts.when(F.col(key).isin(list(counts)), F.element_at(table, F.col(key)))
+    return parts.otherwise(1)
+
+
+def _split(rows: DataFrame, salt: str, parts: Column, *scans: DataFrame) -> DataFrame:
+    """Give each row one part, the same one when a lost task is run again. Even exact copies are parted.
 
-    Unlike a random salt, this one is the same when a lost task is run again.
+    A row's place in its Parquet file decides, since Spark pushes later filters through that. Rows
+    that can't be traced to a file go by the task that holds them, which stops such filters.
     """
+    try:
+        files = [scan.metadataColumn("_metadata") for scan in scans]
+        place = F.hash(*(file[field] for file in files for field in ("file_name", "row_index")))
+        return rows.withColumn(salt, _or_zero(F.when(parts > 1, F.pmod(place, parts))))
+    except AnalysisException:
+        return rows.withColumn(salt, _or_zero(F.spark_partition_id() % parts))
+
+
+def _copied(rows: DataFrame, salt: str, key: str, parts: Column) -> DataFrame:
+    """Repeat each row for every part of its key. A null key matches nothing, so it needs no copies."""
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), F.when(F.isnull(key), 0).otherwise(parts - 1))))
+
+
+def _in_slots(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Mapping[Any, float], scatter: Scatter
+) -> tuple[DataFrame, DataFrame]:
     last_slot = f"greatest({scatter.first}, least({scatter.last}, {scatter.first} + {_SLOTS - 1}))"
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    for name, of_row, of_lookup in (
-        ("task", f"spark_partition_id() % {tasks}", f"sequence(0, {tasks - 1})"),
-        ("slot", scatter.slot, f"sequence({scatter.first}, {last_slot})"),
-    ):
-        rows = rows.withColumn(f"_{name}", F.when(is_hot | F.isnull(key), F.expr(of_row)).otherwise(0))
-        copies = F.when(is_hot, F.expr(of_lookup)).otherwise(F.expr("array(0)"))
-        lookup = lookup.withColumn(f"_lookup_{name}", F.explode(copies))
-    return rows, lookup
+    slot = _or_zero(F.when(is_hot | F.isnull(key), F.expr(f"pmod({scatter.slot}, {_SLOTS})")))
+    slots = F.when(is_hot, F.expr(f"sequence({scatter.first}, {last_slot})")).otherwise(F.expr("array(0)"))
+    copies = lookup.withColumn("_lookup_slot", F.explode(slots))
+    lookup_slot = _or_zero(F.expr(f"pmod(_lookup_slot, {_SLOTS})"))
+    return rows.withColumn("_slot", slot), copies.withColumn("_lookup_slot", lookup_slot)
+
+
+def _or_zero(salt: Column) -> Column:
+    """For a join key that could be null, Spark would add a filter and so compute it twice."""
+    return F.coalesce(salt, F.lit(0))

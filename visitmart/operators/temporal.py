@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from visitmart.operators.frames import greatest_per_key, summarize
-from visitmart.operators.skew import Scatter, lookup_join
+from visitmart.operators.skew import KeySample, Scatter, lookup_join
 
 # Two readings of an open end: the facts stop at the last four-digit day, lookups never do.
 LAST_DAY = "DATE'9999-12-31'"
@@ -28,7 +28,8 @@ def point_in_time_join(
     *,
     open_end: str = LAST_DAY,
     disjoint: bool = False,
-    source: DataFrame | None = None,
+    source: DataFrame | KeySample | None = None,
+    version_sources: Sequence[KeySample] = (),
 ) -> DataFrame:
     """Join each event to every version of its key that holds on the event's day.
 
@@ -39,7 +40,9 @@ def point_in_time_join(
     # A bare comparison would make Spark add a not-null filter to each scan, and so parse the days twice.
     holds = f"coalesce(effective_from <= {day} AND {day} < {end}, false)"
     by_day = Scatter(f"unix_date({day})", "unix_date(effective_from)", f"unix_date({end}) - 1", disjoint)
-    return lookup_join(events, versions, key, how, condition=holds, scatter=by_day, source=source)
+    return lookup_join(
+        events, versions, key, how, condition=holds, scatter=by_day, source=source, lookup_sources=version_sources
+    )
 
 
 def coverage(versions: DataFrame, key: str, attributes: Sequence[str] = ()) -> DataFrame:

@@ -4,32 +4,34 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from visitmart.functions.dates import day_literal
-from visitmart.operators.frames import small_frame, summarize, union_all
+from visitmart.operators.frames import summarize, union_all
 from visitmart.operators.skew import lookup_join
 from visitmart.operators.temporal import FOREVER
-from visitmart.storage.scratch import materialize, materialize_measuring
+from visitmart.storage.scratch import materialize
 
 OBSERVED_MONTHS = 12
 PROJECTED_MONTHS = 24
-# A matrix with up to this many entries is multiplied in memory, a larger one by joins.
-MAX_IN_MEMORY_ENTRIES = 10_000
 
-_SCHEMA = "months_ahead int, payer_id string, expected_patients double"
 
-
-def project_payer_mix(
-    history: DataFrame, start: date, months: int = PROJECTED_MONTHS, max_in_memory: int = MAX_IN_MEMORY_ENTRIES
-) -> DataFrame:
+def project_payer_mix(history: DataFrame, start: date, months: int = PROJECTED_MONTHS) -> DataFrame:
     """Expected patients per payer for each month from ``start``, if they keep switching as in the past year.
 
-    A payer from which no move was seen keeps its patients, so the total never changes.
+    A payer from which no move was seen keeps its patients, so the total never changes. One join
+    both squares the matrix of shares and doubles the months that are known, so 24 months take five.
     """
-    flows, entries = materialize_measuring(_flows(history, start), "count(*)")
-    return _project_in_memory(flows, months) if entries <= max_in_memory else _project_by_joins(flows, months)
+    amounts, known_months = materialize(_first_shares(materialize(_flows(history, start)))), 1
+    while known_months <= months:
+        shares = amounts.where("origin IS NOT NULL").selectExpr(
+            "origin AS payer_id", "payer_id AS next_payer_id", "amount AS share"
+        )
+        grain = "origin", f"months_ahead + {known_months} AS months_ahead", "next_payer_id AS payer_id"
+        later = summarize(lookup_join(amounts, shares, "payer_id"), grain, "sum(amount * share) AS amount")
+        amounts, known_months = materialize(union_all([amounts.where("origin IS NULL"), later])), 2 * known_months
+    wanted = amounts.where(f"months_ahead <= {months}")
+    return wanted.selectExpr("months_ahead", "payer_id", "amount AS expected_patients")
 
 
 def _flows(history: DataFrame, start: date) -> DataFrame:
@@ -51,36 +53,12 @@ def _flows(history: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _project_in_memory(flows: DataFrame, months: int) -> DataFrame:
-    rows = flows.collect()
-    place = {payer: index for index, payer in enumerate(sorted({row.payer_id for row in rows}))}
-    origin = np.array([place[row.payer_id] for row in rows], dtype=int)
-    target = np.array([place.get(row.next_payer_id, 0) for row in rows], dtype=int)
-    moves = np.array([row.moves for row in rows], dtype=float)
-    moves_out = np.bincount(origin, moves, len(place))
-    share = moves / np.maximum(moves_out[origin], 1)
-
-    expected = np.bincount(origin, [row.patients for row in rows], len(place))
-    projection = []
-    for month in range(months + 1):
-        projection += [(month, payer, float(expected[index])) for payer, index in place.items()]
-        expected = np.bincount(target, expected[origin] * share, len(place)) + expected * (moves_out == 0)
-    return small_frame(flows.sparkSession, projection, _SCHEMA)
-
-
-def _project_by_joins(flows: DataFrame, months: int) -> DataFrame:
-    payers = summarize(flows, ["payer_id"], "sum(moves) AS moves_out", "double(sum(patients)) AS expected_patients")
+def _first_shares(flows: DataFrame) -> DataFrame:
+    """The ``amount`` at each ``payer_id``: its patients at the start, and its monthly share of each ``origin``."""
+    payers = summarize(flows, ["payer_id"], "sum(moves) AS moves_out", "double(sum(patients)) AS amount")
     moving = lookup_join(flows.where("moves > 0"), payers, "payer_id").selectExpr(
-        "payer_id", "next_payer_id", "moves / moves_out AS share"
+        "payer_id AS origin", "next_payer_id AS payer_id", "moves / moves_out AS amount"
     )
-    staying = payers.where("moves_out = 0").selectExpr("payer_id", "payer_id AS next_payer_id", "1D AS share")
     # A share of 0 to itself keeps a payer in the result after its last patient has left.
-    listed = payers.selectExpr("payer_id", "payer_id AS next_payer_id", "0D AS share")
-    matrix = materialize(union_all([moving, staying, listed]))
-
-    states = [payers.drop("moves_out")]
-    for _ in range(months):
-        moved = lookup_join(matrix, states[-1], "payer_id")
-        state = summarize(moved, ["next_payer_id AS payer_id"], "sum(expected_patients * share) AS expected_patients")
-        states.append(materialize(state))
-    return union_all(state.selectExpr(f"{month} AS months_ahead", "*") for month, state in enumerate(states))
+    staying = payers.selectExpr("payer_id AS origin", "payer_id", "double(moves_out = 0) AS amount")
+    return union_all([moving, staying, payers.selectExpr("0 AS months_ahead", "payer_id", "amount")])

@@ -12,7 +12,7 @@ from visitmart.operators.frames import Tables, summarize
 from visitmart.operators.probes import Probe, Values
 from visitmart.operators.skew import lookup_join
 from visitmart.quality.gates import CURRENT_PATIENTS, status_of
-from visitmart.warehouse.star import RELATIONSHIPS
+from visitmart.warehouse.star import RELATIONSHIPS, Star
 
 
 class ModelTest(NamedTuple):
@@ -67,7 +67,7 @@ def failing_values(models: Tables) -> DataFrame:
     return found.selectExpr(*names, "value", "row_count AS failures")
 
 
-def failing_rows(models: Tables, test: ModelTest) -> DataFrame:
+def failing_rows(models: Star, test: ModelTest) -> DataFrame:
     """One row per failure of a test: the offending row, or the repeated value with its ``row_count``."""
     rows, column = models[test.model], test.column_name
     match test.test:
@@ -75,8 +75,9 @@ def failing_rows(models: Tables, test: ModelTest) -> DataFrame:
             return rows.where(f"{column} IS NULL")
         case "relationships":
             dimension, key = RELATIONSHIPS[test.model][column]
+            source = models.sample(test.model)
             keys = models[dimension].selectExpr(f"{key} AS {column}").distinct()
-            return lookup_join(rows.where(f"{column} IS NOT NULL"), keys, column, "anti")
+            return lookup_join(rows.where(f"{column} IS NOT NULL"), keys, column, "anti", source=source)
         case "unique":
             rows = rows.where(f"{column} IS NOT NULL")
         case "no_multiple_current_patient_versions":

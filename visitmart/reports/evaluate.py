@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visitmart.operators.frames import Tables, summarize, sums, union_all, with_subtotals
+from visitmart.operators.frames import summarize, sums, union_all, with_subtotals
 from visitmart.operators.sizing import fits_broadcast
+from visitmart.operators.skew import lookup_join
 from visitmart.reports.attributes import (
     DIMENSION_ATTRIBUTES,
     Filters,
@@ -16,11 +18,15 @@ from visitmart.reports.attributes import (
     filter_condition,
 )
 from visitmart.reports.measures import MEASURES, Total
-from visitmart.warehouse.star import RELATIONSHIPS
+from visitmart.session import run_together
+from visitmart.warehouse.star import RELATIONSHIPS, Star
+
+# So many ids are handed to the scan as a list; more are joined.
+_MOST_LISTED_IDS = 1_000
 
 
 def evaluate(
-    models: Tables,
+    models: Star,
     measures: Sequence[str],
     by: Sequence[str] = (),
     filters: Filters | None = None,
@@ -61,13 +67,37 @@ def _sums(totals: Sequence[Total]) -> list[str]:
     return sums(total.name for total in totals)
 
 
-def _contributions(
-    models: Tables, fact: str, totals: Sequence[Total], by: Sequence[str], filters: Filters
-) -> DataFrame:
+def _narrowed(models: Star, fact: str, model: str, filters: Filters) -> DataFrame:
+    """A model of a fact, less the rows that filters on dimensions rule out, which go before any shuffle.
+
+    A stored fact is narrowed by its keys, and one that is yet to be derived by the ids in its landed table.
+    """
+    is_stored, table = models.is_given(fact), fact.removeprefix("fct_")
+    choices = {}
+    for dimension, key in RELATIONSHIPS[fact].values():
+        if names := [name for name in filters if name in DIMENSION_ATTRIBUTES.get(dimension, ())]:
+            id_column = key.replace("_key", "_id")
+            chosen = dimension_attributes(models, dimension, key, dict.fromkeys([*names, id_column]))
+            for name in names:
+                chosen = chosen.where(filter_condition(name, filters[name]))
+            column = key if is_stored else id_column
+            choices[column] = chosen.select(column)
+
+    rows = models[model] if is_stored else models.landed[table]
+    firsts = run_together(rows.sparkSession, lambda chosen: chosen.take(_MOST_LISTED_IDS + 1), choices.values())
+    for (column, chosen), listed in zip(choices.items(), firsts):
+        if len(listed) <= _MOST_LISTED_IDS:
+            rows = rows.where(F.col(column).isin([value for (value,) in listed]))
+        else:
+            rows = lookup_join(rows, chosen, column, "semi")
+    return rows if is_stored else (models.with_landed(**{table: rows}) if choices else models)[model]
+
+
+def _contributions(models: Star, fact: str, totals: Sequence[Total], by: Sequence[str], filters: Filters) -> DataFrame:
     """What one fact adds to the totals, filtered and with the grouping attributes."""
     wanted = list(dict.fromkeys([*by, *filters]))
     needs_claims = "claim_status" in wanted or any(total.needs_claims for total in totals)
-    rows = models["visits" if fact == "fct_encounters" and not needs_claims else fact]
+    rows = _narrowed(models, fact, "visits" if fact == "fct_encounters" and not needs_claims else fact, filters)
 
     lookups = {}
     for column, (dimension, key) in RELATIONSHIPS[fact].items():

@@ -10,16 +10,17 @@ from visitmart.functions.dates import day_literal, week_start
 from visitmart.functions.money import in_currency
 from visitmart.functions.rates import hours, ratio
 from visitmart.functions.text import first_that_applies
-from visitmart.operators.frames import Tables, summarize
+from visitmart.operators.frames import summarize
 from visitmart.reports.attributes import dimension_attributes
 from visitmart.reports.evaluate import evaluate
+from visitmart.warehouse.star import Star
 
 # Each band's last day. Anything older is '91+'.
 AGE_BANDS = {"0-30": 30, "31-60": 60, "61-90": 90}
 NO_SHOW_WINDOW_DAYS = 28
 
 
-def clinic_scorecard(models: Tables) -> DataFrame:
+def clinic_scorecard(models: Star) -> DataFrame:
     """Utilization, money and funnel per month and clinic, with the clinic's rank by care hours."""
     measures = [
         "total_encounters",
@@ -35,7 +36,7 @@ def clinic_scorecard(models: Tables) -> DataFrame:
     return cards.selectExpr("*", f"IF(total_encounters > 0, {rank}, NULL) AS care_hours_rank")
 
 
-def receivables_aging(models: Tables, as_of: date) -> DataFrame:
+def receivables_aging(models: Star, as_of: date) -> DataFrame:
     """Outstanding amounts per payer, claim status and days since the visit, with their share of the payer's total."""
     age = f"datediff({day_literal(as_of)}, encounter_date_key)"
     band = first_that_applies({**{name: f"{age} <= {last}" for name, last in AGE_BANDS.items()}, "91+": "true"})
@@ -49,7 +50,7 @@ def receivables_aging(models: Tables, as_of: date) -> DataFrame:
     return in_currency(bands.selectExpr("*", f"{share} AS payer_share"))
 
 
-def provider_capacity(models: Tables) -> DataFrame:
+def provider_capacity(models: Star) -> DataFrame:
     """Each provider's booked and delivered hours per week, against their weekly capacity."""
     weeks = summarize(
         models["visits"],
@@ -62,7 +63,7 @@ def provider_capacity(models: Tables) -> DataFrame:
     return weeks.join(capacity, "provider_key", "left").selectExpr("*", f"{utilization} AS utilization")
 
 
-def rolling_no_show_rate(models: Tables) -> DataFrame:
+def rolling_no_show_rate(models: Star) -> DataFrame:
     """Each clinic's no-show rate over the trailing 28 days, for every day of the calendar."""
     busy_days = summarize(
         models["visits"],

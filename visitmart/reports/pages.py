@@ -12,53 +12,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from visitmart.functions.text import quoted, quoted_list
-from visitmart.operators.frames import Tables, summarize
+from visitmart.operators.frames import summarize
 from visitmart.reports.attributes import Filters
 from visitmart.reports.evaluate import evaluate
 from visitmart.reports.measures import REFERRAL_MEASURES
+from visitmart.warehouse.star import Star
 
 CLAIM_STATUSES = ("paid", "pending", "denied", "partial", "not_submitted")
 
 
-def utilization_cards(models: Tables, filters: Filters | None = None) -> DataFrame:
+def utilization_cards(models: Star, filters: Filters | None = None) -> DataFrame:
     """The headline figures of the utilization page."""
     cards = ["total_encounters", "completed_encounters", "completed_care_hours", "no_show_rate"]
     return evaluate(models, cards, filters=filters)
 
 
-def completed_by_month(models: Tables, filters: Filters | None = None) -> DataFrame:
+def completed_by_month(models: Star, filters: Filters | None = None) -> DataFrame:
     """The trend of completed encounters."""
     return evaluate(models, ["completed_encounters"], ["month_start"], filters)
 
 
-def care_hours_by_clinic(models: Tables, filters: Filters | None = None) -> DataFrame:
+def care_hours_by_clinic(models: Star, filters: Filters | None = None) -> DataFrame:
     """Care hours per clinic. Clinics that share a name stay apart."""
     return evaluate(models, ["completed_care_hours"], ["clinic_key", "clinic_name"], filters)
 
 
-def specialty_clinic_matrix(models: Tables, filters: Filters | None = None) -> DataFrame:
+def specialty_clinic_matrix(models: Star, filters: Filters | None = None) -> DataFrame:
     """Completed encounters and no-show rate by specialty and clinic, with subtotals and a total."""
     levels = {"cell": ["specialty", "clinic_key"], "specialty": ["specialty"], "clinic": ["clinic_key"]}
     return evaluate(models, ["completed_encounters", "no_show_rate"], levels["cell"], filters, subtotals=levels)
 
 
-def financial_cards(models: Tables, filters: Filters | None = None) -> DataFrame:
+def financial_cards(models: Star, filters: Filters | None = None) -> DataFrame:
     """The headline figures of the payer financials page."""
     amounts = ["billed_amount", "allowed_amount", "reimbursement_amount", "outstanding_amount"]
     return evaluate(models, [*amounts, "reimbursement_rate", "denial_rate"], filters=filters)
 
 
-def billed_reimbursed_by_month(models: Tables, filters: Filters | None = None) -> DataFrame:
+def billed_reimbursed_by_month(models: Star, filters: Filters | None = None) -> DataFrame:
     """The trend of billed and reimbursed amounts, by month of service."""
     return evaluate(models, ["billed_amount", "reimbursement_amount"], ["month_start"], filters)
 
 
-def outstanding_by_payer(models: Tables, filters: Filters | None = None) -> DataFrame:
+def outstanding_by_payer(models: Star, filters: Filters | None = None) -> DataFrame:
     """What each payer still owes. An overpaid visit offsets no other."""
     return evaluate(models, ["outstanding_amount"], ["payer_key", "payer_name"], filters)
 
 
-def payer_type_status_matrix(models: Tables, filters: Filters | None = None) -> DataFrame:
+def payer_type_status_matrix(models: Star, filters: Filters | None = None) -> DataFrame:
     """Encounters per payer type, with a column for each claim status and one for all others."""
     cells = evaluate(models, ["total_encounters"], ["payer_type", "claim_status"], filters)
     columns = {status: f"claim_status = {quoted(status)}" for status in CLAIM_STATUSES}
@@ -68,22 +69,22 @@ def payer_type_status_matrix(models: Tables, filters: Filters | None = None) ->
     )
 
 
-def referral_cards(models: Tables, filters: Filters | None = None) -> DataFrame:
+def referral_cards(models: Star, filters: Filters | None = None) -> DataFrame:
     """The headline figures of the referral funnel page."""
     return evaluate(models, list(REFERRAL_MEASURES), filters=filters)
 
 
-def funnel_stages(models: Tables, filters: Filters | None = None) -> DataFrame:
+def funnel_stages(models: Star, filters: Filters | None = None) -> DataFrame:
     """The three stages of the funnel, each counted on its own."""
     stages = "1, 'referral', referrals, 2, 'intake_scheduled', intake_scheduled, 3, 'converted', converted_referrals"
     return referral_cards(models, filters).selectExpr(f"stack(3, {stages}) AS (stage_no, stage, referral_count)")
 
 
-def conversion_by_month(models: Tables, filters: Filters | None = None) -> DataFrame:
+def conversion_by_month(models: Star, filters: Filters | None = None) -> DataFrame:
     """The trend of the conversion rate, by month of referral."""
     return evaluate(models, ["referral_conversion_rate"], ["month_start"], filters)
 
 
-def referrals_by_channel(models: Tables, filters: Filters | None = None) -> DataFrame:
+def referrals_by_channel(models: Star, filters: Filters | None = None) -> DataFrame:
     """Referrals and conversions per source channel."""
     return evaluate(models, ["referrals", "converted_referrals"], ["source_channel"], filters)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+from codecs import BOM_UTF8
+from contextlib import suppress
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +34,11 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute(self) -> str:
+        """The path as any process can open it, whatever its working folder. A local one has no scheme."""
+        return self._file_system.makeQualified(self._path).toString().removeprefix("file:")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -57,6 +65,17 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, most_bytes: int = 1 << 16) -> bytes:
+        """The first bytes of a text file, decompressed if its name says so, without a byte order mark."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._path)
+        stream = self._file_system.open(self._path)
+        try:
+            start = (codec.createInputStream(stream) if codec else stream).readNBytes(most_bytes)
+            return bytes(start).removeprefix(BOM_UTF8)
+        finally:
+            stream.close()
+
     def read_json(self) -> Any:
         return json.loads(self.read_text())
 
@@ -72,11 +91,27 @@ class Location:
 
     def commit_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
-        folder, _, name = self.uri.rpartition("/")
-        draft = Location(self.spark, f"{folder}/.{name}.{uuid4().hex}")
+        draft = self._hidden_sibling()
+        draft.write_text(text)
+        draft.move_to(self)
+
+    def replace_text(self, text: str) -> None:
+        """Give this file new content, so that readers never see a part of it.
+
+        Where a rename can't replace a file, the old one is hidden first, and for a moment there is none.
+        """
+        draft = self._hidden_sibling()
         draft.write_text(text)
+        with suppress(Py4JJavaError):
+            if self._file_system.rename(draft._path, self._path):
+                return
+        self.move_to(self._hidden_sibling())
         draft.move_to(self)
 
+    def _hidden_sibling(self) -> Location:
+        folder, _, name = self.uri.rpartition("/")
+        return Location(self.spark, f"{folder}/.{name}.{uuid4().hex}")
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -93,10 +128,15 @@ class Replacement:
     kept under ``_replaced``.
     """
 
+    WORKING_FOLDERS = ("_incoming", "_replaced")
+
     def __init__(self, root: Location):
         self._root = root
         self._archive = root / "_replaced" / uuid4().hex
-        self.incoming = (root / "_incoming").new_temporary_folder("write") / "data"
+
+    @cached_property
+    def incoming(self) -> Location:
+        return (self._root / "_incoming").new_temporary_folder("write") / "data"
 
     def set_aside(self, name: str) -> None:
         """Archive a file or folder under the root, if it exists."""

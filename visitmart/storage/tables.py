@@ -27,7 +27,8 @@ class StoredTable:
     """The folders that make up a table, oldest first, with the rows in each.
 
     With a ``key``, a layer's rows replace all older rows of the same non-null key. ``flagged`` is
-    the number of rows in the last write that met the condition given to it.
+    the number of rows in the last write that met the condition given to it. The layers of a
+    ``KeyedTable`` are single files, whose least and greatest keys are in ``key_ranges``.
     """
 
     name: str
@@ -36,6 +37,7 @@ class StoredTable:
     key: str | None = None
     partition_by: Sequence[str] = ()
     flagged: int = 0
+    key_ranges: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     @property
     def rows_written(self) -> int:
@@ -58,11 +60,15 @@ class Version:
 
 
 class TableStore:
-    """A folder of tables with one writer at a time and any number of readers."""
+    """A folder of tables with one writer at a time and any number of readers.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A ``tag`` names a separate series of versions over the same folders, such as those of one date.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tag: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
+        self._versions = self.root / "_tags" / tag if tag else self.root / "_versions"
 
     def current(self) -> Version:
         """The last published version, found by doubling and halving so that a long history costs little."""
@@ -137,9 +143,14 @@ class TableStore:
         changed = summarize(rows.where("_layer > 0"), [table.key], "max(_layer) AS _last_layer")
         return lookup_join(rows, changed, table.key, "anti", condition="_layer < _last_layer").drop("_layer")
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the current version doesn't need. Expire only old ones: an unfinished job's are among them."""
-        tables = self.current().tables.values()
+    def unused_folders(self, first_kept_tag: str = "") -> list[str]:
+        """Folders that neither the current version needs nor that of any tag from the given one on.
+
+        Expire only old ones: an unfinished job's are among them.
+        """
+        tags = [None, *(tag for tag in (self.root / "_tags").names() if tag >= first_kept_tag)]
+        versions = (TableStore(self.spark, self.root.uri, tag).current() for tag in tags)
+        tables = (table for version in versions for table in version.tables.values())
         used = {(table.name, folder.split("/")[0]) for table in tables for folder in table.layers}
         return [
             (self.root / name / folder).uri
@@ -159,4 +170,4 @@ class TableStore:
         return reader.parquet(*paths)
 
     def _version_file(self, number: int) -> Location:
-        return self.root / "_versions" / f"{number:010d}.json"
+        return self._versions / f"{number:010d}.json"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 
 from visitmart.functions.dates import calendar_attributes, day_of
@@ -9,13 +11,17 @@ from visitmart.functions.keys import surrogate_key, version_key
 from visitmart.operators.frames import Tables
 from visitmart.operators.skew import lookup_join
 
+if TYPE_CHECKING:
+    from visitmart.warehouse.star import Star
+
 PROFILE_ATTRIBUTES = ("city", "state", "preferred_language", "payer_id")
 PATIENT_KEY = f"{version_key('patient_id', 'effective_from')} AS patient_key"
 
 
-def dim_patient(models: Tables) -> DataFrame:
+def dim_patient(models: Star) -> DataFrame:
     """One row per profile version of a known patient."""
-    versions = lookup_join(models["stg_patient_profile_history"], models["stg_patients"], "patient_id")
+    history, patients = models.sample("stg_patient_profile_history"), models.sample("stg_patients")
+    versions = lookup_join(history.rows, patients.rows, "patient_id", source=history, lookup_sources=[patients])
     return versions.selectExpr(
         PATIENT_KEY,
         "patient_id",

@@ -18,7 +18,7 @@ from visitmart.functions.dates import day_of, minutes_crossed
 from visitmart.functions.keys import surrogate_key
 from visitmart.operators.frames import summarize, sums
 from visitmart.operators.sizing import fits_broadcast
-from visitmart.operators.skew import Scatter, lookup_join
+from visitmart.operators.skew import KeySample, Scatter, lookup_join
 from visitmart.operators.temporal import point_in_time_join
 from visitmart.warehouse.dimensions import PATIENT_KEY
 
@@ -89,15 +89,16 @@ def visits(models: Star) -> DataFrame:
 def fct_encounters(models: Star) -> DataFrame:
     """Each visit with its dimension keys, care minutes and claim amounts."""
     claims = models["int_claims_by_encounter"].drop("patient_id", "payer_id")
+    source = models.sample("stg_encounters")
     # Claims come first, so that this shuffle carries short ids rather than four hashed keys.
-    billed = lookup_join(models["stg_encounters"], claims, "encounter_id", "left", scatter=Scatter.by("start_ts"))
+    billed = lookup_join(source.rows, claims, "encounter_id", "left", scatter=Scatter.by("start_ts"), source=source)
     return _match_encounters(billed, models).selectExpr(*_VISIT_COLUMNS, *_CLAIM_COLUMNS)
 
 
 def fct_referrals(models: Star) -> DataFrame:
     """Each referral with its dimension keys. The funnel flags follow the times, not the status."""
-    referrals = models["stg_referrals"]
-    matched = _with_keys(referrals, referrals, "referral_date", models, "clinic")
+    referrals = models.sample("stg_referrals")
+    matched = _with_keys(referrals.rows, referrals, "referral_date", models, "clinic")
     return matched.selectExpr(
         f"{surrogate_key('referral_id')} AS referral_key",
         "referral_id",
@@ -115,17 +116,17 @@ def fct_referrals(models: Star) -> DataFrame:
 
 def _match_encounters(encounters: DataFrame, models: Star) -> DataFrame:
     dated = encounters.selectExpr("*", f"{day_of('start_ts')} AS encounter_date_key")
-    return _with_keys(dated, models["stg_encounters"], "encounter_date_key", models, "provider", "clinic", "payer")
+    return _with_keys(dated, models.sample("stg_encounters"), "encounter_date_key", models, *_DIMENSIONS)
 
 
-def _with_keys(events: DataFrame, source: DataFrame, day: str, models: Star, *dimensions: str) -> DataFrame:
+def _with_keys(events: DataFrame, source: KeySample, day: str, models: Star, *dimensions: str) -> DataFrame:
     keyed = _with_patient_key(events, source, day, models)
     for name in dimensions:
         keyed = keyed.join(models[_DIMENSIONS[name]].selectExpr(f"{name}_id", f"{name}_key"), f"{name}_id")
     return keyed
 
 
-def _with_patient_key(events: DataFrame, source: DataFrame, day: str, models: Star) -> DataFrame:
+def _with_patient_key(events: DataFrame, source: KeySample, day: str, models: Star) -> DataFrame:
     span = ("patient_id", "effective_from", "effective_to")
     if not models.is_given("dim_patient"):
         # Until it is stored the dimension is a join of unknown size, but its two sides can be measured.
@@ -134,4 +135,6 @@ def _with_patient_key(events: DataFrame, source: DataFrame, day: str, models: St
         if fits_broadcast(history) and fits_broadcast(patients):
             return point_in_time_join(events, history, "patient_id", day, source=source).join(patients, "patient_id")
     versions = models["dim_patient"].selectExpr(*span, "patient_key")
-    return point_in_time_join(events, versions, "patient_id", day, source=source)
+    scans = ["dim_patient"] if models.is_given("dim_patient") else ["stg_patient_profile_history", "stg_patients"]
+    samples = [models.sample(name) for name in scans]
+    return point_in_time_join(events, versions, "patient_id", day, source=source, version_sources=samples)

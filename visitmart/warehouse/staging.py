@@ -12,6 +12,28 @@ from visitmart.functions.text import quoted
 _CASTS = {Kind.DAY: as_day, Kind.TIME: as_time, Kind.MONEY: as_cents, Kind.INTEGER: as_integer}
 _RENAMED = {"status": "encounter_status"}
 
+# A column beside the landed ones: the values that don't fit their landed type, as a JSON object, or null.
+MISTYPED = "mistyped"
+
+
+def as_landed_type(text: str, kind: Kind) -> str:
+    """The text of a JSON value as its field's landed type, null if it doesn't fit. 60.0 fits an integer."""
+    whole = f"regexp_replace({text}, '[.]0+$', '')" if kind is Kind.INTEGER else text
+    return f"try_cast({whole} AS {kind.landed_type})"
+
+
+def land(entity: Entity, texts: DataFrame) -> DataFrame:
+    """Turn an entity's fields from text into their landed types, and keep what doesn't fit as ``mistyped``."""
+    casts = {field: as_landed_type(field, kind) for field, kind in entity.fields.items()}
+    misfits = {
+        field: f"IF({casts[field]} IS NULL, {field}, NULL)"
+        for field in entity.fields_of(Kind.MONEY, Kind.INTEGER, Kind.FLAG)
+    }
+    named = ", ".join(f"{misfit} AS {field}" for field, misfit in misfits.items())
+    mistyped = f"nvl2(coalesce({', '.join(misfits.values())}), to_json(struct({named})), NULL)" if misfits else "NULL"
+    typed = (f"{cast} AS {field}" for field, cast in casts.items())
+    return texts.selectExpr(*typed, f"string({mistyped}) AS {MISTYPED}")
+
 
 def unreadable_tests(entity: Entity) -> dict[str, str]:
     """Per field that needs a cast, the condition under which its landed value can't be typed."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from visitmart.entities import ENTITIES
 from visitmart.functions.money import in_cents, in_currency
 from visitmart.operators.frames import Tables
+from visitmart.operators.skew import KeySample
 from visitmart.warehouse import dimensions, facts, marts
 from visitmart.warehouse.staging import stage
 
@@ -35,6 +36,9 @@ FACTS = tuple(name for name in _DERIVED if name.startswith("fct_"))
 MARTS = tuple(name for name in _DERIVED if name.startswith("mart_"))
 TABLES = (*DIMENSIONS, *FACTS, *MARTS)
 
+# Stored facts have a folder per month. The column that names it is no part of the table as users see it.
+FACT_PARTITION = "month_start"
+
 # Per fact, the dimension and dimension key that each of its columns points at.
 RELATIONSHIPS = {
     "fct_encounters": {
@@ -64,10 +68,11 @@ class Star(Mapping[str, DataFrame]):
         self.landed = landed
         self._given = given or {}
         self._models: dict[str, DataFrame] = {}
+        self._samples: dict[str, KeySample] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._models:
-            self._models[name] = self._model(name)
+            self._models.setdefault(name, self._model(name))
         return self._models[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -81,7 +86,19 @@ class Star(Mapping[str, DataFrame]):
 
     def table(self, name: str) -> DataFrame:
         """A model with its money as decimals."""
-        return in_currency(self[name])
+        return in_currency(self[name].drop(FACT_PARTITION) if name in FACTS else self[name])
+
+    def sample(self, name: str) -> KeySample:
+        """The hot ids and keys of a typed view or a given table, which all joins on it share."""
+        keys = [column for column in self[name].columns if column.endswith(("_id", "_key"))]
+        return self._samples.setdefault(name, KeySample(self[name], keys))
+
+    def with_given(self, tables: Tables) -> Star:
+        """The same landed tables, with their typed views and samples, and further given models."""
+        star = Star(self.landed, {**self._given, **tables})
+        star._models = {name: model for name, model in self._models.items() if name in _STAGED}
+        star._samples = {name: sample for name, sample in self._samples.items() if name in _STAGED}
+        return star
 
     def with_landed(self, **tables: DataFrame) -> Star:
         """The same given dimensions over other landed tables. Facts and marts are derived anew."""

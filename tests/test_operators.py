@@ -9,11 +9,11 @@ from tests.rows import in_order, tuples
 from visitmart.operators import probes, skew
 from visitmart.operators.chains import follow_chains
 from visitmart.operators.components import connected_components
-from visitmart.operators.frames import repeat_rows, small_frame, summarize, thin_out_copies
-from visitmart.operators.json_text import with_sorted_keys
+from visitmart.operators.frames import repeat_rows, small_frame, summarize
+from visitmart.operators.json_text import element_texts, with_sorted_keys
 from visitmart.operators.probes import Values
 from visitmart.operators.sizing import estimated_bytes, join_hint
-from visitmart.operators.skew import Scatter, hot_keys, lookup_join
+from visitmart.operators.skew import KeySample, Scatter, lookup_join
 
 
 @pytest.mark.parametrize("width", [1000, 8])
@@ -57,15 +57,17 @@ def skewed(large_scale):
 
 
 def test_hot_keys_are_found(skewed):
-    assert hot_keys(skewed, "key") == [0, None]
-    assert hot_keys(skewed, "id") == []
+    sample = KeySample(skewed, ["id", "key"])
+    assert sample.hot("key") == pytest.approx({0: 1 / 3, None: 1 / 6}, abs=0.03)
+    assert sample.hot("id") == {}
 
 
 def test_hot_keys_of_a_huge_table_are_found_in_some_of_its_files(large_scale, skewed, tmp_path, monkeypatch):
     skewed.write.option("maxRecordsPerFile", 60).parquet(str(tmp_path / "table"))
     table = large_scale.read.parquet(str(tmp_path / "table")).selectExpr("key + 1 AS key")
     monkeypatch.setattr(skew, "MOST_BYTES_SAMPLED", estimated_bytes(table) // 3)
-    assert hot_keys(table, "key") == hot_keys(table.union(table), "key") == [1, None]
+    for rows in (table, table.union(table)):
+        assert list(KeySample(rows, ["key"]).hot("key")) == [1, None]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -83,6 +85,18 @@ def test_salting_evens_out_the_tasks(large_scale, skewed):
     assert max(sizes) < 1.4 * 6000 / len(sizes)
 
 
+@pytest.mark.parametrize("hot_side", ["rows", "lookup"])
+def test_copies_in_one_file_are_parted_on_either_side(large_scale, tmp_path, hot_side):
+    large_scale.range(0, 6000, 1, 1).selectExpr("IF(id % 2 = 0, 0, id) AS key").write.parquet(str(tmp_path / "copies"))
+    copies, unique = large_scale.read.parquet(str(tmp_path / "copies")), large_scale.range(6000).toDF("key")
+    if hot_side == "rows":
+        joined = lookup_join(copies, unique, "key")
+    else:
+        joined = lookup_join(unique, copies, "key", lookup_sources=[KeySample(copies, ["key"])])
+    sizes = [size for _, size in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 2400
+
+
 def test_only_a_small_lookup_is_broadcast(spark):
     terabyte = 1 << 40
     assert join_hint(spark.range(1_000), terabyte) == "broadcast"
@@ -99,11 +113,6 @@ def test_a_huge_repeat_is_shared_among_tasks(large_scale):
     assert tuples(counts) == [("many", 750_001, True), ("one", 1, False)]
 
 
-def test_nearby_copies_are_thinned_out(spark):
-    rows = spark.range(0, 3000, 1, 2).selectExpr("nullif(id % 3, 0) AS number", "string(NULL) AS text")
-    assert tuples(thin_out_copies(rows)) == in_order([(1, None), (2, None), (None, None)] * 2)
-
-
 def test_probes_count_nulls_repeats_and_orphans(spark):
     tables = {
         "parent": small_frame(spark, [("a",), ("a",), ("a",), ("b",), (None,), (None,)], "id string"),
@@ -139,3 +148,14 @@ def test_sorting_keys_does_not_mend_malformed_text(spark):
     # Lines cut off on purpose, made up for the test.
     lines = [("",), ("{",), ('{"b":1,"a":22',)]
     assert tuples(with_sorted_keys(small_frame(spark, lines, "text string"), "text")) == in_order(lines)
+
+
+def test_numbers_are_kept_as_they_were_sent(spark):
+    numbers = ["12345678901234567.89", "60.0", "12.50", "1e3", "1E+400", "-0", "-0.0", "0.00001", "10000000.0"]
+    numbers += ["9" * 45, *(f"{cents / 100}" for cents in range(0, 10**9, 999_983))]
+    records = [f'{{"z":{number},"note":"1.10, \\"2.50]","a":[{{"y":{number},"x":null}}]}}' for number in numbers]
+    pages = small_frame(spark, [(f'{{"total": 1, "records": [ {record} ]}}',) for record in records], "body string")
+    split = pages.selectExpr(f"explode({element_texts('body', 'records')}) AS record")
+    assert tuples(split) == in_order(zip(records))
+    expected = [f'{{"a":[{{"x":null,"y":{number}}}],"note":"1.10, \\"2.50]","z":{number}}}' for number in numbers]
+    assert tuples(with_sorted_keys(split, "record")) == in_order(zip(expected))

@@ -80,6 +80,8 @@ def shuffle_interrupt_and_compare(spark, tmp_path: Path, name: str) -> None:
     if job_class is CurrentProfile:
         unusable = [row for row in records["profile_changes"] if not (row["patient_id"] and row["change_date"])]
         assert job.rejected().count() == len(unusable) > 0
+    if job_class is ClaimsByEncounter:
+        assert list((tmp_path / "out" / "_checkpoints").rglob("*.changelog"))
     if job_class is PageLanding:
         assert tuples(result, "sum(rejected_responses)") == [(job.store.read("rejects").count(),)]
 

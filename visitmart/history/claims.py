@@ -11,7 +11,8 @@ from visitmart.functions.dates import day_literal, day_of, month_start
 from visitmart.functions.money import in_currency
 from visitmart.operators.frames import greatest_per_key, summarize, sums
 from visitmart.sources.page_log import as_landed
-from visitmart.storage.scratch import materialize_measuring
+from visitmart.storage.keyed import KeyedTable
+from visitmart.storage.scratch import materialize, materialize_measuring
 from visitmart.storage.tables import TableStore
 from visitmart.warehouse.staging import stage
 
@@ -71,26 +72,27 @@ class StoredClaims:
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = TableStore(spark, root)
+        self._table = KeyedTable(self._store, self._TABLE, "claim_id")
 
     def replace(self, claims: DataFrame) -> None:
         """Start over from typed claims."""
         unpulled = claims.selectExpr(
             "*", "date(NULL) AS ingest_date", "bigint(NULL) AS shard_id", "bigint(NULL) AS position"
         )
-        self._store.publish([self._store.write(self._TABLE, in_currency(unpulled), key="claim_id")])
+        self._store.publish([self._table.write(in_currency(unpulled))])
 
     def upsert(self, records: DataFrame) -> None:
         """Apply pulled claim records of any dates. Repeating or reordering batches changes nothing."""
         origin = ("ingest_date", "shard_id", "position")
         pulled = stage(CLAIMS, as_landed(records.select(*origin, "record"), CLAIMS))
-        latest = greatest_per_key(pulled, ["claim_id"], origin).where("claim_id IS NOT NULL")
-        applied = self._store.read(self._TABLE).where("ingest_date IS NOT NULL")
+        latest = materialize(greatest_per_key(pulled, ["claim_id"], origin).where("claim_id IS NOT NULL"))
+        named = self._table.files_named_by(latest)
+        applied = self._store.scan(named).where("ingest_date IS NOT NULL")
         rank = f"struct({', '.join(origin)})"
         newer = latest.join(applied.selectExpr("claim_id", f"{rank} AS applied"), "claim_id", "left").where(
             f"applied IS NULL OR {rank} > applied"
         )
-        written = self._store.write(self._TABLE, in_currency(newer.drop("applied")), key="claim_id")
-        self._store.publish([self._store.on_top(written)])
+        self._store.publish([self._table.upsert(in_currency(newer.drop("applied")), named)])
 
     def read(self) -> DataFrame:
         """All claims. ``ingest_date`` is that of the pull, null for rows that no pull has replaced."""

@@ -9,6 +9,7 @@ from visitmart.functions.keys import version_key
 from visitmart.operators.frames import summarize, union_all
 from visitmart.operators.skew import lookup_join
 from visitmart.operators.temporal import FOREVER, coverage, point_in_time_join, versions_from_states
+from visitmart.storage.keyed import KeyedTable
 from visitmart.storage.tables import TableStore
 from visitmart.warehouse.dimensions import PROFILE_ATTRIBUTES
 
@@ -29,21 +30,22 @@ def rebuilt_versions(history: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class StoredHistory:
-    """Profile history as a table. A merge writes only the patients that it rebuilds."""
+    """Profile history as a table. A merge reads and rewrites only the files of the patients that it rebuilds."""
 
     _TABLE = "patient_profile_history"
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = TableStore(spark, root)
+        self._table = KeyedTable(self._store, self._TABLE, "patient_id")
 
     def replace(self, history: DataFrame) -> None:
         """Start over from typed history rows, faults included."""
-        self._store.publish([self._store.write(self._TABLE, history, key="patient_id")])
+        self._store.publish([self._table.write(history)])
 
     def merge(self, changes: DataFrame) -> None:
         """Apply messages. Merging the same ones again changes nothing."""
-        rebuilt = self._store.write(self._TABLE, rebuilt_versions(self.read(), changes), key="patient_id")
-        self._store.publish([self._store.on_top(rebuilt)])
+        named = self._table.files_named_by(changes)
+        self._store.publish([self._table.upsert(rebuilt_versions(self._store.scan(named), changes), named)])
 
     def read(self) -> DataFrame:
         return self._store.read(self._TABLE)

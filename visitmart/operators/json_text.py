@@ -1,10 +1,39 @@
-"""Put JSON text into a stable form without leaving the JVM."""
+"""Take JSON text apart and put it into a stable form, without leaving the JVM or altering a number.
+
+Spark's parsers pass numbers through a double. Where that would change their spelling, they are wrapped
+in marked strings beforehand and unwrapped afterwards.
+"""
+
+from collections.abc import Mapping
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
+from visitmart.functions.text import STRICT_JSON, parse_json, quoted
+
 # Can't occur raw in JSON and sorts before all that can, so a key sorts before its own extensions.
 _END_OF_KEY = "chr(1)"
 
+_MARK = uuid4().hex
+_END_OF_VALUE = r"(?=\s*+[,}\]])"
+_NUMBER = rf"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?{_END_OF_VALUE}"
+_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})'
+# Integers, and short decimals from 0.001 to ten million without spare zeros, come back as they were sent.
+_SURVIVOR = rf"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{{1,7}}\.(?:0|\d{{0,6}}[1-9])){_END_OF_VALUE}"
+_NUMBER_AT_RISK = rf"[:,\[]\s*+(?=[-\d])(?!{_SURVIVOR}){_NUMBER}"
+
+
+def element_texts(text: str, member: str | None = None, options: Mapping[str, str] = STRICT_JSON) -> str:
+    """The elements of a JSON array, or of the array in a member of an object, each as compact JSON text."""
+
+    def parsed(source: str) -> str:
+        if member is None:
+            return parse_json(source, "array<string>", options)
+        return f"{parse_json(source, f'{member} array<string>', options)}.{member}"
+
+    with_care = f"transform({parsed(_wrap_numbers(text))}, element -> {_unwrap_numbers('element')})"
+    return f"IF({text} RLIKE {quoted(_NUMBER_AT_RISK)}, {with_care}, {parsed(text)})"
+
 
 def with_sorted_keys(rows: DataFrame, column: str) -> DataFrame:
     """Sort the keys of one-line JSON text at every depth, keeping nulls and values.
@@ -24,6 +53,15 @@ def with_sorted_keys(rows: DataFrame, column: str) -> DataFrame:
         ]
     )
     reordered = f"""concat('{{', replace(array_join(_pieces, ','), {_END_OF_KEY}, '":'), '}}')"""
-    result = f"IF({is_simple}, {reordered}, coalesce(to_json(try_parse_json({column})), {column})) AS {column}"
+    rewritten = _unwrap_numbers(f"to_json(try_parse_json({_wrap_numbers(column)}))")
+    result = f"IF({is_simple}, {reordered}, coalesce({rewritten}, {column})) AS {column}"
     prepared = rows.selectExpr("*", f"{inside} AS _inside").selectExpr("*", f"{pieces} AS _pieces")
     return prepared.selectExpr(*(result if name == column else name for name in rows.columns))
+
+
+def _wrap_numbers(text: str) -> str:
+    return f"""regexp_replace({text}, {quoted(_NEXT_NUMBER)}, '$1"{_MARK}$2{_MARK}"')"""
+
+
+def _unwrap_numbers(text: str) -> str:
+    return f"""replace(replace({text}, '"{_MARK}'), '{_MARK}"')"""

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import CLAIMS, ENCOUNTERS
 from visitmart.functions.dates import period_number
+from visitmart.functions.keys import ROW_DIGEST
 from visitmart.functions.money import in_currency
-from visitmart.operators.frames import summarize, thin_out_copies, union_all
+from visitmart.operators.frames import summarize, union_all
 from visitmart.storage.tables import StoredTable
 from visitmart.streaming.runner import StreamJob
 from visitmart.warehouse.facts import roll_up_claims
@@ -29,7 +30,9 @@ class ClaimsByEncounter(StreamJob):
         self._claims = claims
 
     def changes(self) -> DataFrame:
-        return roll_up_claims(stage(CLAIMS, thin_out_copies(self._claims)).dropDuplicates())
+        # The state remembers a row by 32 bytes rather than by its ten columns.
+        digested = stage(CLAIMS, self._claims).selectExpr("*", f"{ROW_DIGEST} AS digest")
+        return roll_up_claims(digested.dropDuplicates(["digest"]))
 
     def apply(self, batch: DataFrame) -> list[StoredTable]:
         # Claims without an encounter form one row too, and an upsert needs a non-null key for it.

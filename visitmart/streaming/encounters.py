@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.operators.frames import summarize, sums, union_all
 from visitmart.operators.skew import lookup_join
+from visitmart.storage.keyed import KeyedTable
 from visitmart.storage.tables import StoredTable
 from visitmart.streaming.runner import StreamJob
 from visitmart.warehouse.marts import utilization_from_totals, utilization_totals
@@ -20,7 +21,8 @@ class EncounterFact(StreamJob):
     """The encounter fact, from separate streams of landed encounters and claims.
 
     Arrived rows are kept in a table rather than in Spark's state, because an id may have any
-    number of them. A batch derives anew, and writes, only the encounters that it names.
+    number of them. A batch opens only the files that could hold the encounters that it names, and
+    derives anew, and writes, only those encounters. A null id matches none.
     """
 
     def __init__(self, spark: SparkSession, root: str, encounters: DataFrame, claims: DataFrame, dimensions: Star):
@@ -35,15 +37,16 @@ class EncounterFact(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> list[StoredTable]:
-        earlier = self.store.current().tables.get("arrived")
-        arrived = self.store.write("arrived", batch, partition_by=["stream"])
-        rows = self.store.scan(arrived)
-        if earlier:
-            rows = union_all([rows, _of_same_encounters(self.store.scan(earlier), rows)])
+        arrived = KeyedTable(self.store, "arrived", "encounter_id")
+        rows = batch = self.store.scan(self.store.write("batch", batch))
+        named = arrived.files_named_by(batch)
+        if named.layers:
+            ids = batch.select("encounter_id").distinct()
+            rows = union_all([batch, lookup_join(self.store.scan(named), ids, "encounter_id", "semi")])
         landed = {name: rows.where(f"stream = '{name}'").select(f"{name}.*") for name in self._streams}
         changed = self._dimensions.with_landed(**landed).table("fct_encounters")
         fact = self.store.write("fct_encounters", changed, key="encounter_id")
-        return [self.store.on_top(arrived), self.store.on_top(fact)]
+        return [arrived.append(batch, named), self.store.on_top(fact)]
 
     def read(self) -> DataFrame:
         return self.store.read("fct_encounters")
@@ -73,11 +76,3 @@ class ClinicUtilization(StreamJob):
 
     def read(self) -> DataFrame:
         return self.store.read(self._MART)
-
-
-def _of_same_encounters(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """Earlier rows with an id that the batch names. A null id matches none, here as in the upsert."""
-    least, greatest = batch.selectExpr("min(encounter_id)", "max(encounter_id)").first()
-    # Where ids grow over time, this range lets the scan skip the files of older encounters.
-    nearby = earlier.where(earlier["encounter_id"].between(least, greatest))
-    return lookup_join(nearby, batch.select("encounter_id").distinct(), "encounter_id", "semi")

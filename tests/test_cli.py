@@ -25,6 +25,7 @@ def test_the_steps_can_be_run_one_by_one(run, tmp_path, capsys):
 
     assert run("ingest --date 2026-08-10 --lake @/lake --json @") == 0
     assert run("ingest --date 2026-08-10 --lake @/lake --json @") == 1
+    assert run("purge --lake @/lake --cut-off 2025-09-14 --holding @/holding") == 0
     assert run("verify --date 2026-08-10 --lake @/lake") == 0
     assert run("load --date 2026-08-10 --lake @/lake --landing @/landing") == 0
     assert run("check staging --date 2026-08-10 --landing @/landing --report @/staging.json") == 0
@@ -40,7 +41,8 @@ def test_the_steps_can_be_run_one_by_one(run, tmp_path, capsys):
 def test_a_csv_export_alone_makes_a_warehouse(run, spark, tmp_path):
     for name, content in EXPORT.items():
         (tmp_path / name).write_bytes(content.encode())
-    assert run("refresh-csv --date 2026-08-10 --root @/out --exports @") == 0
+    assert run("refresh-csv --date 2026-08-10 --root @/out --exports @") == 1
+    assert run("refresh-csv --date 2026-08-10 --root @/out --exports @ --max-lost-share 0.7") == 0
     assert run("report completed_care_hours billed_amount --warehouse @/out/warehouse --by sex --save @/result") == 0
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [("F", 0.75, 120.5)]
 

@@ -90,3 +90,14 @@ def test_an_import_counts_what_it_wrote_and_replaces_the_last(spark, tmp_path):
 
     emptied = import_exports(spark, as_table(spark, []), str(tmp_path))
     assert tuples(emptied) == [(entity, 0, 0, 0, 0) for entity, *_ in expected]
+
+
+@pytest.mark.parametrize("line_breaks_in_cells", [True, False])
+def test_each_file_of_a_glob_is_read_by_its_own_header(spark, tmp_path, line_breaks_in_cells):
+    contents = ["Id,BIRTHDATE,GENDER\np1,2015-04-01,F\n", "GENDER,BIRTHDATE,Id\nM,2016-05-02,p2\n", "Id\np3\n", ""]
+    for number, content in enumerate(contents):
+        (tmp_path / f"site{number}").mkdir()
+        (tmp_path / f"site{number}" / "patients.csv").write_text(content)
+    exports = ExportFolder(spark, f"{tmp_path}/site*", line_breaks_in_cells)
+    assert tuples(exports.cells(LAYOUTS[0])) == [("p1", "2015-04-01", "F"), ("p2", "2016-05-02", "M")]
+    assert [accepted for _, accepted in tuples(exports.files(LAYOUTS[0]))] == [True, True, False, False]

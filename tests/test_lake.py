@@ -10,10 +10,12 @@ import pytest
 from tests.rows import frame, in_order, page, pulled, response, sound_network, tuples
 from visitmart.entities import CLAIMS, ENCOUNTERS, ENTITIES, PAYERS, PROVIDERS, REFERRALS
 from visitmart.sources import lake as lake_module
-from visitmart.sources.delivery import from_page_log
+from visitmart.sources.delivery import from_page_log, present_state
 from visitmart.sources.lake import RawLake, object_key
 from visitmart.sources.landing import Landing, MalformedSnapshot
 from visitmart.sources.page_log import PageLog
+from visitmart.sources.retention import purge_inactive_patients
+from visitmart.sources.schema_drift import field_usage
 
 FIRST, SECOND, BROKEN = date(2026, 8, 17), date(2026, 8, 24), date(2026, 8, 31)
 
@@ -36,6 +38,7 @@ def test_records_are_stored_uncast_under_a_true_manifest(spark, lake):
     records["encounters"][0] |= {"start_ts": "N/A", "visit_mode": {"kind": "video", "app": None}}
     responses = pulled(records, FIRST) + pulled(records, FIRST) + pulled(records, BROKEN)[1:]
     assert lake.ingest(source_of(spark, responses), [FIRST, SECOND, BROKEN]) == [FIRST]
+    assert not (lake.root / "_incoming").exists()
     assert not lake.has_snapshot(BROKEN) and not stored_files(lake, CLAIMS, BROKEN)
 
     for entity, entry in zip(ENTITIES, lake.manifest(FIRST), strict=True):
@@ -58,6 +61,10 @@ def test_a_date_is_replaced_only_on_request_and_never_mixed(spark, lake):
     without_claims = source_of(spark, pulled(sound_network() | {"claims": []}, FIRST))
     with pytest.raises(FileExistsError):
         lake.ingest(without_claims, [FIRST])
+    failing = spark.range(1).selectExpr("string(raise_error('this failure is made up for the test')) AS record")
+    with pytest.raises(Exception, match="made up"):
+        lake.ingest(lambda dates: present_state(dates, lambda entity: failing), [FIRST], overwrite=True)
+    assert lake.has_snapshot(FIRST) and lake.read("finance", "claims", FIRST).count() == 5
     lake.ingest(without_claims, [FIRST], overwrite=True)
     assert lake.read("finance", "claims", FIRST).count() == 0
     assert lake.manifest_history().count() == 8
@@ -121,3 +128,48 @@ def test_a_long_pull_is_followed_across_blocks_and_a_broken_one_reported(spark,
     assert log.report_broken_pulls(str(tmp_path / "broken")) == 1
     reported = spark.read.json(str(tmp_path / "broken"))
     assert tuples(reported, "shard_id", "pages", "resume_offset") == [(1, 70, offsets[70])]
+
+
+def test_a_key_that_a_record_repeats_counts_once(spark):
+    body = '{"records": [{"payer_id": "Y1", "payer_id": null}, {"payer_name": "a", "payer_name": "b"}]}'
+    usage = field_usage(PageLog(frame(spark, "api_pages", [response(PAYERS, FIRST, 0, body)])).records())
+    expected = [("payer_id", 0, 1, 1), ("payer_name", 1, 0, 1), ("payer_type", 0, 0, 2)]
+    assert tuples(usage, "field", "with_value", "with_null", "missing") == expected
+
+
+def test_a_purge_takes_only_expired_patients_out_and_survives_a_stop(spark, tmp_path):
+    old, cut_off = "2019-01-01T00:00:00", date(2025, 9, 14)
+    first, second = sound_network(), sound_network()
+    first["patients"] += [{"patient_id": name, "created_at": old, "extra": 1.5} for name in ("GONE", "BACK", None)]
+    first["patients"] += [{"patient_id": "UNDATED", "created_at": "N/A"}]
+    first["claims"] += [{"patient_id": "GONE unlisted", "submitted_at": old, "paid_at": "2025-09-13T23:59:59"}] * 2
+    second["patient_profile_history"] += [{"patient_id": "GONE"}]
+    second["referrals"] += [{"patient_id": "BACK", "referral_date": str(cut_off)}]
+    source = source_of(spark, pulled(first, FIRST) + pulled(second, SECOND))
+    whole, stopped = lakes = [RawLake(spark, str(tmp_path / name)) for name in ("whole", "stopped")]
+    for lake in (whole, whole, stopped):
+        lake.ingest(source, [FIRST, SECOND], overwrite=True)
+    untouched = stored_files(whole, CLAIMS, SECOND)
+
+    counts = purge_inactive_patients(whole, cut_off, str(tmp_path / "holding"))
+    assert counts.count() == 16
+    assert tuples(counts.where("deleted_rows > 0")) == [
+        (FIRST, "claims", 2, 5, 1),
+        (FIRST, "patients", 1, 5, 1),
+        (SECOND, "patient_profile_history", 1, 3, 1),
+    ]
+    assert stored_files(whole, CLAIMS, SECOND) == untouched
+
+    def stop_at_a_manifest(key: str) -> None:
+        if "manifest" in key:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        purge_inactive_patients(stopped, cut_off, str(tmp_path / "holding"), stop_at_a_manifest)
+    again = purge_inactive_patients(stopped, cut_off, str(tmp_path / "holding"))
+    assert tuples(again) == tuples(counts, "ingest_date", "entity", "0", "kept_rows", "0")
+    for lake in lakes:
+        assert not any(b"GONE" in path.read_bytes() for path in Path(lake.root.uri).rglob("*") if path.is_file())
+        assert all(all(row[4:]) for day in (FIRST, SECOND) for row in lake.verify(day).collect())
+    with pytest.raises(ValueError, match="outside the lake"):
+        purge_inactive_patients(whole, cut_off, f"{whole.root}/holding")

@@ -50,7 +50,22 @@ def test_an_endpoint_need_not_know_its_total(spark, rows):
     assert tuples(api.fetch("finance", "payers"), "payer_id") == in_order(payers)
 
 
-@pytest.mark.parametrize("change", [{"records": []}, {"total": 7}, {"next_offset": None}, {"records": None}])
+@pytest.mark.parametrize("total", [None, 0, 100, 340])
+def test_only_a_null_next_offset_ends_uneven_pages(spark, total):
+    def uneven(offset: int, page: dict) -> dict:
+        records = page["records"][: 10 - offset % 7]
+        following = offset + len(records)
+        return {"records": records, "total": total, "next_offset": following if following < 170 else None}
+
+    payers = [{"payer_id": f"Y{number}"} for number in range(170)]
+    fetched = PagedApi(spark, BASE, 10, endpoint({"payers": payers}, tamper=uneven)).fetch("finance", "payers")
+    assert tuples(fetched, "payer_id") == in_order(payers)
+    assert fetched.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
+@pytest.mark.parametrize(
+    "change", [{"records": []}, {"total": 7}, {"next_offset": None}, {"next_offset": 2}, {"records": None}]
+)
 def test_a_page_that_is_not_as_planned_fails_the_job(spark, change):
     transport = endpoint(sound_network(), tamper=lambda offset, page: page | change if offset == 2 else page)
     with pytest.raises(Exception, match="has changed at offset 2"):

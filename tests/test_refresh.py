@@ -4,19 +4,23 @@ import json
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_matches_sql, run_sql, sample_dir
-from tests.rows import frame, pulled, sound_network, tuples, write_folder
+from tests.rows import frame, in_order, pulled, sound_network, tuples, write_folder
 from visitmart.expected import expected_sql
 from visitmart.plans import queries
 from visitmart.plans.backfill import backfill
 from visitmart.plans.refresh import Refresh, RefreshFailed, published_dates, published_warehouse
+from visitmart.plans.rerun import rerun_with_corrections
 from visitmart.plans.tolerant import TolerantRefresh
 from visitmart.sources.delivery import from_page_log
+from visitmart.sources.landing import Landing
 from visitmart.sources.queries import ingest_snapshot
-from visitmart.warehouse.star import MARTS
+from visitmart.storage.tables import TableStore
+from visitmart.warehouse.star import MARTS, TABLES
 
 DAYS = [date(2026, 9, day) for day in range(1, 9)]
 
@@ -41,7 +45,7 @@ def test_each_kind_of_fault_stops_its_own_date_at_its_own_stage(spark, tmp_path)
     assert backfill(spark, str(tmp_path), DAYS[:7], from_page_log(frame(spark, "api_pages", responses))) == [
         (DAYS[0], "ingest_snapshot", None, None, None),
         (DAYS[1], "published", 22, 0, DAYS[1]),
-        (DAYS[2], "load_snapshot", 23, None, DAYS[1]),
+        (DAYS[2], "warehouse_build", 23, None, DAYS[1]),
         (DAYS[3], "staging_checks", 23, 2, DAYS[1]),
         (DAYS[4], "warehouse_build", 23, None, DAYS[1]),
         (DAYS[5], "model_tests", 23, 2, DAYS[1]),
@@ -56,6 +60,11 @@ def test_each_kind_of_fault_stops_its_own_date_at_its_own_stage(spark, tmp_path)
     assert [stage[2:] for stage in failure.value.stages] == [("pass", 23)] * 2 + [("fail", 2)] + [("skipped", None)] * 4
     assert (rerun.run_folder / "staging_checks.json").read_json()["status"] == "fail"
 
+    tolerant = TolerantRefresh(spark, str(tmp_path), DAYS[2])
+    assert tolerant.advance(through="quarantine")[2] == (3, "quarantine", "pass", 1)
+    removed = TableStore(spark, (tolerant.run_folder / "quarantine").uri).read("removed_rows")
+    assert tuples(removed, "rule", "mistyped") == [("unreadable_value", '{"billed_amount":"N/A"}')]
+
     assert TolerantRefresh(spark, str(tmp_path), DAYS[6]).run()[2] == (3, "quarantine", "pass", 1)
     assert published_warehouse(spark, str(tmp_path)).ingest_date == DAYS[6]
 
@@ -89,6 +98,61 @@ def test_a_stopped_run_resumes_while_readers_keep_the_last_warehouse(spark, tmp_
     assert Refresh(spark, root, new, source).run() == stages
     Refresh(spark, root, oldest, source).run()
     assert (served(), published_dates(spark, root)) == ((new, 7), [oldest, old, new])
+    assert published_warehouse(spark, root, oldest).star["fct_encounters"].count() == 6
+    assert Landing(spark, f"{root}/landing").tables()["encounters"].count() == 7
+    store = TableStore(spark, f"{root}/warehouse")
+    assert (len(store.unused_folders()), len(store.unused_folders(first_kept_tag=str(old)))) == (0, 10)
+
+
+def test_a_rerun_replaces_a_date_and_other_tools_see_only_what_passed(spark, tmp_path):
+    root, day = str(tmp_path), DAYS[0]
+
+    def source(responses: list[dict]):
+        return from_page_log(frame(spark, "api_pages", responses))
+
+    def rerun(responses: list[dict]) -> tuple[list[str], dict]:
+        stages, changes = rerun_with_corrections(spark, root, day, source(responses))
+        failed = [stage.stage for stage in stages if stage.status == "fail"]
+        return failed, {row[1]: row[2:] for row in changes.collect()}
+
+    Refresh(spark, root, day, source(pulled(sound_network(), day))).run()
+    corrected = with_row("encounters", encounter_id="E9") | {"referrals": []}
+    corrected["claims"][0]["billed_amount"] = 201.0
+    failed, changes = rerun(pulled(corrected, day))
+    assert not failed and len(changes) == 18
+    assert [changes[name] for name in ("encounters", "fct_encounters", "fct_referrals", "dim_payer")] == [
+        (6, 7, None),
+        (6, 7, 2),
+        (2, 0, 0),
+        (2, 2, 0),
+    ]
+    failed, changes = rerun(pulled(sound_network(), day)[:-1])
+    assert failed == ["ingest_snapshot"] and changes["encounters"] == (7, 7, None)
+    failed, changes = rerun(pulled(with_row("claims", claim_id="K9", billed_amount=-999.0), day))
+    assert failed == ["mart_checks"] and (changes["encounters"], changes["fct_encounters"]) == ((7, 6, None), (7, 7, 0))
+
+    star, reporting = published_warehouse(spark, root).star, tmp_path / "warehouse" / "reporting"
+    spark.sql(f"CREATE SCHEMA marts LOCATION '{tmp_path}/catalog'")
+    for statement in (reporting / "views.spark.sql").read_text().splitlines():
+        spark.sql(statement)
+    with duckdb.connect() as connection:
+        connection.execute((reporting / "views.duckdb.sql").read_text())
+        for name in TABLES:
+            found, expected = connection.sql(f"SELECT * FROM marts.{name}"), star.table(name)
+            assert found.columns == spark.table(f"marts.{name}").columns == expected.columns
+            assert in_order(found.fetchall()) == tuples(spark.table(f"marts.{name}")) == tuples(expected)
+
+
+def test_lasting_names_follow_the_last_date_that_passed(spark, tmp_path):
+    faulty, sound = with_row("claims", claim_id=None), sound_network() | {"referrals": []}
+    responses = [*pulled(faulty, DAYS[0]), *pulled(sound, DAYS[1]), *pulled(faulty, DAYS[2])]
+    rows = queries.publish_reporting_tables(spark, write_folder(tmp_path, {"api_pages": responses})).collect()
+    found = {(day, name): tuple(rest) for day, name, *rest in rows}
+    assert len(rows) == 30 and found[DAYS[0], "marts.fct_encounters"] == (None,) * 4
+    for day in DAYS[1:3]:
+        assert found[day, "marts.dim_payer"] == (DAYS[1], "payer_key,payer_id,payer_name,payer_type", 2, None)
+        assert found[day, "marts.fct_encounters"][2:] == (6, 430)
+        assert found[day, "marts.fct_referrals"][2:] == (0, None)
 
 
 def test_the_sample_log_is_ingested_whole(spark):

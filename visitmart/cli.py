@@ -7,15 +7,16 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.catalog import ready_made_queries
 from visitmart.operators.frames import small_frame
 from visitmart.plans.backfill import BACKFILL_SCHEMA, backfill
-from visitmart.plans.csv_refresh import refresh_from_exports
+from visitmart.plans.csv_refresh import ExportRefresh
 from visitmart.plans.refresh import STAGE_SCHEMA, Refresh
-from visitmart.plans.tolerant import TolerantRefresh
+from visitmart.plans.tolerant import DEFAULT_MAX_LOST_SHARE, TolerantRefresh
 from visitmart.quality.gates import PHASES, checks_of_phase
 from visitmart.quality.report import GateFailed, write_model_test_report, write_report
 from visitmart.reports.evaluate import evaluate
@@ -28,6 +29,8 @@ from visitmart.sources.folder import SCHEMAS
 from visitmart.sources.lake import RawLake
 from visitmart.sources.landing import Landing
 from visitmart.sources.paged_api import DEFAULT_PAGE_SIZE, PagedApi
+from visitmart.sources.retention import purge_inactive_patients
+from visitmart.sources.supplements import Supplements
 from visitmart.warehouse.build import build_warehouse, open_warehouse
 from visitmart.warehouse.star import Star
 
@@ -47,7 +50,9 @@ _REQUIRED = {
     "warehouse": (str, "the root of the warehouse tables"),
     "report": (str, "the JSON file to write"),
     "page-log": (str, "a Parquet table of recorded API responses"),
-    "exports": (str, "a folder of exported CSV files"),
+    "exports": (str, "a folder of exported CSV files, or a glob of such folders"),
+    "cut-off": (date.fromisoformat, "patients with no activity from this day on are removed"),
+    "holding": (str, "a folder outside the lake that receives the removed data, for you to destroy"),
     "output": (str, "where to write the entities"),
     "data": (str, "a folder that holds the input tables as NAME.parquet"),
 }
@@ -55,20 +60,22 @@ _REQUIRED = {
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Run the whole gated refresh for one date, or finish one that was stopped."""
-    kind = TolerantRefresh if args.quarantine else Refresh
-    _run(kind(spark, args.root, args.date, _source(spark, args), label=args.label))
+    kind = partial(TolerantRefresh, max_lost_share=args.max_lost_share) if args.quarantine else Refresh
+    _run(kind(spark, args.root, args.date, _source(spark, args), label=args.label, overwrite=args.overwrite))
 
 
 def refresh_csv(spark: SparkSession, args: Arguments) -> None:
-    """Run the refresh with a clinical CSV export as the only source."""
-    _run(refresh_from_exports(spark, args.root, args.date, ExportFolder(spark, args.exports)))
+    """Run the refresh with CSV exports as the clinical source."""
+    supplements = args.supplements and Supplements(spark.read.parquet(args.supplements))
+    options = {"max_lost_share": args.max_lost_share, "overwrite": args.overwrite}
+    _run(ExportRefresh(spark, args.root, args.date, _exports(spark, args), supplements, **options))
 
 
 def refresh_range(spark: SparkSession, args: Arguments) -> None:
     """Run the refresh for every recorded date in a range."""
     responses = _page_log(spark, args.page_log)
     dates = [day for day in delivery.recorded_dates(responses) if args.first <= day <= args.last]
-    results = backfill(spark, args.root, dates, delivery.from_page_log(responses))
+    results = backfill(spark, args.root, dates, delivery.from_page_log(responses), args.overwrite)
     _show(small_frame(spark, results, BACKFILL_SCHEMA))
     if failed := [str(result.ingest_date) for result in results if result.outcome != "published"]:
         raise GateFailed(f"not published: {', '.join(failed)}")
@@ -90,6 +97,12 @@ def verify(spark: SparkSession, args: Arguments) -> None:
         raise GateFailed(f"the snapshot of {args.date} differs from its manifest")
 
 
+def purge(spark: SparkSession, args: Arguments) -> None:
+    """Take long-inactive patients out of every stored snapshot, or finish a purge that was stopped."""
+    counts = purge_inactive_patients(RawLake(spark, args.lake), args.cut_off, args.holding)
+    _show(counts.orderBy("ingest_date", "entity"))
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Replace the landing tables with one snapshot."""
     counts = Landing(spark, args.landing).load(RawLake(spark, args.lake), args.date)
@@ -115,7 +128,7 @@ def check(spark: SparkSession, args: Arguments) -> None:
 
 def import_csv(spark: SparkSession, args: Arguments) -> None:
     """Normalize a clinical CSV export into JSON entities that can be ingested."""
-    _show(import_exports(spark, ExportFolder(spark, args.exports), args.output))
+    _show(import_exports(spark, _exports(spark, args), args.output))
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -158,18 +171,26 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{name}", required=True, type=parse, help=explanation)
         return options
 
-    options = _with_source(add(refresh, "date", "root"))
-    options.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of failing")
-    options.add_argument("--label", default="", help="give a new one to rebuild rather than resume")
-    add(refresh_range, "first", "last", "root", "page-log")
-    add(refresh_csv, "date", "root", "exports")
-
-    options = _with_source(add(ingest, "date", "lake"))
-    options.add_argument("--overwrite", action="store_true", help="replace a date that is already ingested")
+    daily = _with_source(add(refresh, "date", "root"))
+    daily.add_argument("--quarantine", action="store_true", help="set faulty rows aside instead of failing")
+    daily.add_argument("--label", default="", help="give a new one to rebuild rather than resume")
+    ranged = add(refresh_range, "first", "last", "root", "page-log")
+    exported = add(refresh_csv, "date", "root", "exports")
+    exported.add_argument("--supplements", help="a Parquet table of the CRM and finance files sent with the exports")
+    ingesting = _with_source(add(ingest, "date", "lake"))
     add(verify, "date", "lake")
+    add(purge, "lake", "cut-off", "holding")
     add(load, "date", "lake", "landing")
     add(build, "landing", "warehouse")
-    add(import_csv, "exports", "output")
+    importing = add(import_csv, "exports", "output")
+
+    for options in (daily, ranged, exported, ingesting):
+        options.add_argument("--overwrite", action="store_true", help="replace a date that is already ingested")
+    for options in (daily, exported):
+        explanation = "fail if a greater share of any entity's files or rows is set aside (default: %(default)s)"
+        options.add_argument("--max-lost-share", type=float, default=DEFAULT_MAX_LOST_SHARE, help=explanation)
+    for options in (exported, importing):
+        options.add_argument("--split", action="store_true", help="split large files; no cell may hold a line break")
 
     options = add(check, "landing", "report")
     options.add_argument("phase", choices=[*PHASES, "models"])
@@ -199,6 +220,10 @@ def _with_source(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return options
 
 
+def _exports(spark: SparkSession, args: Arguments) -> ExportFolder:
+    return ExportFolder(spark, args.exports, line_breaks_in_cells=not args.split)
+
+
 def _source(spark: SparkSession, args: Arguments) -> delivery.Source:
     if args.api:
         return delivery.from_api(PagedApi(spark, args.api, args.page_size))

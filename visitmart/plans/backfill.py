@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from visitmart.plans.refresh import Refresh, published_dates
+from visitmart.plans.refresh import Refresh, obtain_snapshots, published_dates
 from visitmart.session import run_together
 from visitmart.sources.delivery import Source
 from visitmart.sources.lake import RawLake
 
 BACKFILL_SCHEMA = "ingest_date date, outcome string, records bigint, failures bigint, serving_date date"
 
+_NOT_INGESTED = ("ingest_snapshot", None, None)
+
 
 class DateResult(NamedTuple):
     """``outcome`` is 'published' or the stage that failed; ``serving_date`` the last published date up to this one."""
@@ -26,30 +28,41 @@ class DateResult(NamedTuple):
     serving_date: date | None
 
 
-def backfill(spark: SparkSession, root: str, dates: Iterable[date], source: Source) -> list[DateResult]:
+def backfill(
+    spark: SparkSession,
+    root: str,
+    dates: Iterable[date],
+    source: Source,
+    overwrite: bool = False,
+    after_each: Callable[[date], None] = lambda day: None,
+) -> list[DateResult]:
     """Refresh each date on its own records. A failed date stops no other and publishes nothing.
 
     The source is read once for all dates, and dates are built side by side. Whatever readers can
-    see is changed in date order.
+    see is changed in date order, and ``after_each`` date, passed or not, the warehouse is as that date
+    left it. With ``overwrite``, stored snapshots are ingested anew.
     """
     dates = sorted(set(dates))
-    lake = RawLake(spark, f"{root}/lake")
-    if missing := [day for day in dates if not lake.has_snapshot(day)]:
-        lake.ingest(source, missing)
-
-    runs = [Refresh(spark, root, day) for day in dates]
-    run_together(spark, Refresh.prepare_landing, runs)
-    for run in runs:
+    ingested = obtain_snapshots(RawLake(spark, f"{root}/lake"), source, dates, overwrite)
+    runs = {day: Refresh(spark, root, day) for day in sorted(ingested)}
+    run_together(spark, Refresh.prepare_landing, runs.values())
+    for run in runs.values():
         run.advance(through="load_snapshot")
-    run_together(spark, lambda run: run.advance(through="mart_checks"), runs)
-    for run in runs:
-        run.advance()
+    run_together(spark, lambda run: run.advance(through="mart_checks"), runs.values())
+    for day in dates:
+        if day in runs:
+            runs[day].advance()
+        after_each(day)
 
-    published = published_dates(spark, root)
-    return [_result(run, max((day for day in published if day <= run.day), default=None)) for run in runs]
+    published, outcomes = published_dates(spark, root), {day: _outcome(run) for day, run in runs.items()}
+    serving = {day: max((ready for ready in published if ready <= day), default=None) for day in dates}
+    return [DateResult(day, *outcomes.get(day, _NOT_INGESTED), serving[day]) for day in dates]
 
 
-def _result(run: Refresh, serving_date: date | None) -> DateResult:
+def _outcome(run: Refresh) -> tuple[str, int | None, int | None]:
     failed = next((result for result in run.results if result.status == "fail"), None)
+    if failed and failed.stage == "load_snapshot":
+        # Only a record that is no JSON object fails a load, and that is a fault of what was ingested.
+        return _NOT_INGESTED
     outcome, failures = (failed.stage, failed.observed) if failed else ("published", 0)
-    return DateResult(run.day, outcome, run.results[0].observed, failures, serving_date)
+    return outcome, run.results[0].observed, failures

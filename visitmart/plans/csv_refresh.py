@@ -1,35 +1,109 @@
-"""A refresh for sites whose only source is a clinical CSV export."""
+"""A refresh for sites that deliver CSV exports, with or without CRM and finance files beside them."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitmart.entities import CLAIMS, PAYERS, PROFILE_HISTORY, REFERRALS, Entity
-from visitmart.operators.frames import Tables, small_frame, union_all
+from visitmart.entities import CLAIMS, ENTITIES, PAYERS, PROFILE_HISTORY, REFERRALS, Entity
+from visitmart.operators.frames import Tables, small_frame, summarize, union_all
+from visitmart.operators.json_text import with_sorted_keys
+from visitmart.plans.refresh import Outcome
 from visitmart.plans.tolerant import TolerantRefresh
 from visitmart.session import run_together
-from visitmart.sources.csv_exports import Exports, write_entities
+from visitmart.sources.csv_exports import LAYOUTS, Exports, write_entities
 from visitmart.sources.delivery import from_entity_files
 from visitmart.sources.entity_files import EntityFiles
+from visitmart.sources.supplements import Supplements
+from visitmart.storage.scratch import materialize
+from visitmart.storage.tables import TableStore
+
+logger = logging.getLogger(__name__)
 
 _ALWAYS = "0001-01-01"
+_REJECTED = "rejected_files"
+_NOT_EXPORTED = (PROFILE_HISTORY, REFERRALS, PAYERS, CLAIMS)
 
 
-def refresh_from_exports(spark: SparkSession, root: str, day: date, exports: Exports) -> TolerantRefresh:
-    """Import exports under ``imported`` and return the refresh that builds a warehouse from them.
+class ExportRefresh(TolerantRefresh):
+    """The tolerant refresh behind a stage ``import_exports``, which writes the entities under ``imported``.
 
-    Exports repeat records and leave cells empty, so faulty rows are quarantined.
+    That stage observes the rejected files and lists them in the table ``rejected_files`` there. It fails if
+    an entity has no file, or more than ``max_lost_share`` of its files are rejected. An import that differs
+    from the date's stored snapshot fails ingestion unless ``overwrite`` is set.
     """
-    files = EntityFiles(spark, f"{root}/imported", lines_only=True)
-    implied = _implied_entities(spark, write_entities(exports, files))
-    run_together(spark, lambda entity: files.write(entity, implied[entity]), implied)
-    return TolerantRefresh(spark, root, day, from_entity_files(files))
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        day: date,
+        exports: Exports,
+        supplements: Supplements | None = None,
+        **options: Any,
+    ):
+        self._imported = EntityFiles(spark, f"{root}/imported", lines_only=True)
+        self._exports = exports
+        self._supplements = supplements
+        super().__init__(spark, root, day, from_entity_files(self._imported), **options)
+
+    def rejected_files(self) -> DataFrame:
+        """The ``entity`` and ``file`` of everything that the last import rejected."""
+        return TableStore(self.spark, self._imported.root.uri).read(_REJECTED)
+
+    def _stages(self) -> dict[str, Callable[[], Outcome]]:
+        return {"import_exports": self._import, **super()._stages()}
+
+    def _import(self) -> Outcome:
+        files = {layout.entity.name: self._exports.files(layout) for layout in LAYOUTS}
+        if self._supplements:
+            files |= {entity.name: self._supplements.files(entity) for entity in _NOT_EXPORTED}
+        judged = materialize(union_all(rows.selectExpr(f"'{name}' AS entity", "*") for name, rows in files.items()))
+        reports = TableStore(self.spark, self._imported.root.uri)
+        rejected = reports.write(_REJECTED, judged.where("NOT accepted").drop("accepted"))
+        reports.publish([rejected], ingest_date=self.day.isoformat())
+        if rejected.rows_written:
+            logger.warning("%d files were rejected; see %s", rejected.rows_written, reports.root / _REJECTED)
+
+        shares = dict.fromkeys(files, 1.0) | dict(summarize(judged, ["entity"], "avg(int(NOT accepted))").collect())
+        if passed := self._within_limit("files", shares):
+            self._write_entities()
+        return Outcome(passed, rejected.rows_written)
+
+    def _write_entities(self) -> None:
+        clinical = write_entities(self._exports, self._imported)
+
+        def write(entity: Entity) -> None:
+            if self._supplements:
+                self._imported.write_text(entity, self._supplements.records(entity))
+            else:
+                self._imported.write(entity, _implied(self.spark, entity, clinical))
+
+        run_together(self.spark, write, _NOT_EXPORTED)
+
+    def _ingest(self) -> Outcome:
+        if not self._overwrite and self._lake.has_snapshot(self.day) and self._import_has_changed():
+            logger.error("the exports differ from the stored snapshot of %s; overwrite it to use them", self.day)
+            return Outcome(passed=False)
+        return super()._ingest()
+
+    def _import_has_changed(self) -> bool:
+        """Compare sums of the records' hashes, which don't depend on how they lie in files."""
+        parts = []
+        for entity in ENTITIES:
+            digest = f"CAST(xxhash64('{entity.name}', record) AS decimal(19)) AS digest"
+            imported = with_sorted_keys(self._imported.read_text(entity), "record")
+            stored = self._lake.read_text(entity, [self.day])
+            parts += [imported.selectExpr(digest), stored.selectExpr(f"-{digest}")]
+        return bool(union_all(parts).selectExpr("sum(digest)").first()[0])
 
 
-def _implied_entities(spark: SparkSession, clinical: Tables) -> dict[Entity, DataFrame]:
-    """The least that the facts need of the CRM and finance entities, which an export lacks.
+def _implied(spark: SparkSession, entity: Entity, clinical: Tables) -> DataFrame:
+    """The least that the facts need of a CRM or finance entity, when an export comes without them.
 
     Each patient has one profile version that always holds, and each payer that an encounter names
     exists. Nothing else is known about either, and there are no referrals or claims.
@@ -38,7 +112,5 @@ def _implied_entities(spark: SparkSession, clinical: Tables) -> dict[Entity, Dat
     known = {
         PROFILE_HISTORY: [patients.selectExpr("*", f"'{_ALWAYS}' AS effective_from", "true AS is_current")],
         PAYERS: [clinical["encounters"].select("payer_id").dropna().distinct()],
-        REFERRALS: [],
-        CLAIMS: [],
     }
-    return {entity: union_all([small_frame(spark, [], entity.landed_schema), *rows]) for entity, rows in known.items()}
+    return union_all([small_frame(spark, [], entity.landed_schema), *known.get(entity, [])])

@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import ENTITIES
 from visitmart.functions.dates import day_literal
-from visitmart.operators.frames import small_frame
+from visitmart.functions.money import MONEY_TYPE
+from visitmart.operators.frames import small_frame, summarize, union_all
 from visitmart.plans.backfill import BACKFILL_SCHEMA, backfill
-from visitmart.plans.csv_refresh import refresh_from_exports
-from visitmart.plans.refresh import STAGE_SCHEMA, Refresh, published_warehouse
+from visitmart.plans.csv_refresh import ExportRefresh
+from visitmart.plans.refresh import STAGE_SCHEMA, Refresh, published_dates, published_warehouse
 from visitmart.plans.tolerant import publish_without_faulty_rows
 from visitmart.sources.csv_exports import ExportTable
 from visitmart.sources.delivery import from_page_log, recorded_dates
 from visitmart.sources.folder import DEFAULT_SNAPSHOT_DATE, InputFolder, read_table
+from visitmart.sources.supplements import Supplements
+from visitmart.storage.location import Location
 from visitmart.storage.scratch import work_folder
-from visitmart.warehouse.star import Star
+from visitmart.warehouse.serving import REPORTING_FOLDER, SCHEMA_NAME
+from visitmart.warehouse.star import TABLES, Star
 
 
 class PlannedStop(Exception):
@@ -76,5 +80,46 @@ def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_refresh(spark: SparkSession, data_dir: str, day: date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
     """Refresh with the imported CSV exports as the clinical source and show how each stage went."""
     exports = ExportTable(read_table(spark, data_dir, "csv_exports"))
-    refresh = refresh_from_exports(spark, work_folder(spark, "csv-refresh"), day, exports)
+    return small_frame(spark, ExportRefresh(spark, work_folder(spark, "exports"), day, exports).advance(), STAGE_SCHEMA)
+
+
+def supplemented_export_refresh(spark: SparkSession, data_dir: str, day: date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
+    """Refresh from the CSV exports and the CRM and finance files sent with them, and show how each stage went."""
+    exports = ExportTable(read_table(spark, data_dir, "csv_exports"))
+    supplements = Supplements(read_table(spark, data_dir, "export_supplements"))
+    refresh = ExportRefresh(spark, work_folder(spark, "exports"), day, exports, supplements)
     return small_frame(spark, refresh.advance(), STAGE_SCHEMA)
+
+
+def publish_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every recorded date in turn, and show what another tool finds under the lasting names after each."""
+    responses, root = read_table(spark, data_dir, "api_pages"), work_folder(spark, "reporting")
+    listing = Location(spark, root) / "warehouse" / REPORTING_FOLDER / "tables.json"
+    entries, readings = [], {}
+
+    def look(day: date) -> None:
+        ready = max(published_dates(spark, root), default=None)
+        tables = listing.read_json()["tables"] if listing.exists() else {}
+        for name in (f"{SCHEMA_NAME}.{table}" for table in TABLES):
+            entries.append((day, name, ready, ",".join(tables[name]["columns"]) if tables else None))
+            for folder in tables[name]["folders"] if tables else ():
+                readings.setdefault((name, folder), []).append(day)
+
+    backfill(spark, root, recorded_dates(responses), from_page_log(responses), after_each=look)
+
+    def read(name: str, folder: str) -> DataFrame:
+        rows = spark.read.schema(f"reimbursement_amount {MONEY_TYPE}").parquet(folder)
+        totals = rows.selectExpr("count(*) AS row_count", "sum(reimbursement_amount) AS amount")
+        days = ", ".join(map(day_literal, readings[name, folder]))
+        return totals.selectExpr(f"explode(array({days})) AS ingest_date", f"'{name}' AS table_name", "*")
+
+    names = small_frame(spark, entries, "ingest_date date, table_name string, ready_date date, column_names string")
+    names = names.selectExpr("*", "nvl2(ready_date, 0L, NULL) AS row_count", f"CAST(NULL AS {MONEY_TYPE}) AS amount")
+    return summarize(
+        union_all([names, *(read(*reading) for reading in readings)]),
+        ["ingest_date", "table_name"],
+        "max(ready_date) AS ready_date",
+        "max(column_names) AS column_names",
+        "sum(row_count) AS row_count",
+        f"CAST(sum(amount) AS {MONEY_TYPE}) AS reimbursement_amount",
+    )

@@ -4,7 +4,8 @@ Under its output root it keeps::
 
     lake/                     raw snapshots and manifests
     landing/                  the landing tables
-    warehouse/                the ten tables; open them with ``published_warehouse``
+    warehouse/                the ten tables of every passed date; open them with ``published_warehouse``
+    warehouse/reporting/      lasting names of the current ten, for other tools
     runs/ingest_date=D/ID/    quality reports, run summary and finished steps of one snapshot
     ready_for_refresh=D       written last, and only if every stage passed
 
@@ -34,6 +35,7 @@ from visitmart.sources.landing import AUDIT_TABLE, Landing, MalformedSnapshot
 from visitmart.storage.location import Location
 from visitmart.storage.tables import StoredTable, TableStore
 from visitmart.warehouse.build import stored_star, write_tables
+from visitmart.warehouse.serving import publish_warehouse
 from visitmart.warehouse.star import TABLES, Star
 
 logger = logging.getLogger(__name__)
@@ -75,9 +77,9 @@ class Published(NamedTuple):
     star: Star
 
 
-def published_warehouse(spark: SparkSession, root: str) -> Published | None:
-    """The warehouse that readers of an output root get, if a refresh has published it."""
-    store = TableStore(spark, f"{root}/warehouse")
+def published_warehouse(spark: SparkSession, root: str, day: date | None = None) -> Published | None:
+    """The warehouse of a date, by default the latest, if a refresh has published it under this output root."""
+    store = TableStore(spark, f"{root}/warehouse", tag=day and day.isoformat())
     version = store.current()
     if "ingest_date" not in version.notes:
         return None
@@ -90,9 +92,21 @@ def published_dates(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(name.removeprefix(_MARKER)) for name in markers]
 
 
+def obtain_snapshots(lake: RawLake, source: Source | None, dates: Sequence[date], overwrite: bool) -> list[date]:
+    """Ingest the dates that need it, and return those that can now be refreshed."""
+    stored = [] if source and overwrite else [day for day in dates if lake.has_snapshot(day)]
+    if source and stored:
+        logger.warning("reusing the snapshot of %s; overwrite it to read the source", ", ".join(map(str, stored)))
+    wanted = [day for day in dates if day not in stored]
+    return stored + (lake.ingest(source, wanted, overwrite) if source and wanted else [])
+
+
 class Refresh:
     """One date's refresh. Without a source, the date must already be in the lake.
 
+    A stored snapshot of the date is reused, with a warning, unless ``overwrite`` is set. Then a complete
+    delivery replaces it and everything is built anew, while an incomplete one fails and changes nothing.
+
     ``on_step`` is told of each step as soon as it is durably finished. A new ``label`` makes the
     run start over from the raw snapshot, as is needed after a change to the models.
     """
@@ -105,6 +119,7 @@ class Refresh:
         source: Source | None = None,
         on_step: Callable[[str], None] = lambda step: None,
         label: str = "",
+        overwrite: bool = False,
     ):
         self.spark = spark
         self.root = Location(spark, root)
@@ -113,6 +128,7 @@ class Refresh:
         self._source = source
         self._on_step = on_step
         self._label = label
+        self._overwrite = overwrite
         self._lake = RawLake(spark, (self.root / "lake").uri)
         self._landing = Landing(spark, (self.root / "landing").uri)
         self._warehouse = TableStore(spark, (self.root / "warehouse").uri)
@@ -160,18 +176,18 @@ class Refresh:
         }
 
     def _ingest(self) -> Outcome:
-        if self._source and not self._lake.has_snapshot(self.day):
-            self._lake.ingest(self._source, [self.day])
-        if not self._lake.has_snapshot(self.day):
+        if not obtain_snapshots(self._lake, self._source, [self.day], self._overwrite):
             return Outcome(passed=False)
         return Outcome(True, sum(entry["row_count"] for entry in self._lake.manifest(self.day)))
 
     def _load(self) -> Outcome:
         try:
-            self._landing.publish(self._landed_tables(), self.day)
+            tables = self._landed_tables()
         except MalformedSnapshot as error:
             logger.error("%s", error)
             return Outcome(passed=False)
+        if not self._is_superseded():
+            self._landing.publish(tables, self.day)
         return Outcome(True, sum(self._landed_counts().values()))
 
     def _check_staging(self) -> Outcome:
@@ -191,14 +207,14 @@ class Refresh:
         return self._gate("mart_checks", lambda path: write_report(gates.mart_checks(self._star), path))
 
     def _publish(self) -> Outcome:
-        current = self._warehouse.current()
-        # Filling in an old date must not take readers back in time.
-        if current.notes.get("ingest_date", "") <= self.day.isoformat():
-            self._warehouse.publish(self._built.values(), ingest_date=self.day.isoformat())
+        day = self.day.isoformat()
+        TableStore(self.spark, self._warehouse.root.uri, tag=day).publish(self._built.values(), ingest_date=day)
+        if not self._is_superseded():
+            publish_warehouse(self._warehouse, self._built.values(), ingest_date=day)
         summary = self.run_folder / "summary.json"
         summary.write_json(
             {
-                "ingest_date": self.day.isoformat(),
+                "ingest_date": day,
                 "finished_at_utc": datetime.now(UTC).isoformat(timespec="seconds"),
                 "stages": {result.stage: result.status for result in self.results},
                 "landed_rows": self._landed_counts(),
@@ -208,6 +224,10 @@ class Refresh:
         (self.root / f"{_MARKER}{self.day}").write_text(f"{summary}\n")
         return Outcome(True, len(self._built))
 
+    def _is_superseded(self) -> bool:
+        """Filling in an old date must not take readers back in time. Its tables are published by date only."""
+        return self._warehouse.current().notes.get("ingest_date", "") > self.day.isoformat()
+
     def _gate(self, name: str, check: Callable[[str], Report]) -> Outcome:
         """Only an open gate is noted as finished, so a closed one is checked anew by every run."""
         if name in self._journal:

@@ -6,9 +6,12 @@ own header, and only the columns that the warehouse needs are kept.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ from visitmart.operators.frames import Tables, small_frame, summarize, union_all
 from visitmart.operators.sizing import spread
 from visitmart.session import run_together
 from visitmart.sources.entity_files import EntityFiles
+from visitmart.storage.location import Location
 
 _NUMBER = r"\A\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*\z"
 
@@ -37,6 +41,9 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return self.required + self.optional
 
+    def accepts(self, header: list[str]) -> bool:
+        return set(self.required) <= set(header)
+
 
 # The id prefixes, defaults and constants below are those that imported records are expected to carry.
 PATIENT_FILES = Layout(
@@ -106,16 +113,17 @@ class Exports(Protocol):
     """A set of exported files."""
 
     def files(self, layout: Layout) -> DataFrame:
-        """One row per file of the layout; ``accepted`` says whether it has the required columns."""
+        """One row per ``file`` of the layout; ``accepted`` says whether it has the required columns."""
 
     def cells(self, layout: Layout) -> DataFrame:
         """One row per record of the accepted files, with the layout's columns, null if empty or absent."""
 
 
 class ExportFolder:
-    """One export as a folder of files, read by Spark's CSV reader.
+    """Exports as a folder of files, or a glob of such folders, read by Spark's CSV reader.
 
-    If no cell holds a line break, say so: a large file can then be split among tasks.
+    Files with the same first line are read together. If no cell holds a line break, say so: a large
+    file can then be split among tasks.
     """
 
     def __init__(self, spark: SparkSession, path: str, line_breaks_in_cells: bool = True):
@@ -124,25 +132,30 @@ class ExportFolder:
         self._line_breaks_in_cells = line_breaks_in_cells
 
     def files(self, layout: Layout) -> DataFrame:
-        _, header = self._open(layout)
-        return small_frame(self._spark, [(set(layout.required) <= set(header),)], "accepted boolean")
+        judged = [(path, layout.accepts(header)) for paths, _, header in self._open(layout) for path in paths]
+        return small_frame(self._spark, judged, "file string, accepted boolean")
 
     def cells(self, layout: Layout) -> DataFrame:
-        rows, header = self._open(layout)
-        cells = rows.selectExpr(
-            *(
-                f"nullif(cell_{header.index(name)}, '') AS {name}" if name in header else f"string(NULL) AS {name}"
-                for name in layout.columns
-            )
-        )
-        return cells if set(layout.required) <= set(header) else cells.where("false")
-
-    def _open(self, layout: Layout) -> tuple[DataFrame, list[str]]:
-        rows = self._spark.read.csv(
-            f"{self._path}/{layout.file_name}", header=True, escape='"', multiLine=self._line_breaks_in_cells
-        )
-        header = [name.upper() if layout.any_case else name for name in rows.columns]
-        return rows.toDF(*(f"cell_{index}" for index in range(len(header)))), header
+        groups = [small_frame(self._spark, [], ", ".join(f"{name} string" for name in layout.columns))]
+        for _, rows, header in self._open(layout):
+            if layout.accepts(header):
+                places = ((name, header.index(name)) for name in layout.columns if name in header)
+                groups.append(rows.selectExpr(*(f"nullif(cell_{place}, '') AS {name}" for name, place in places)))
+        return union_all(groups)
+
+    def _open(self, layout: Layout) -> Iterator[tuple[list[str], DataFrame, list[str]]]:
+        """For each header that occurs: its files, their rows and its column names."""
+        paths = [unquote(path) for path in self._spark.read.text(f"{self._path}/{layout.file_name}").inputFiles()]
+        groups = defaultdict(list)
+        for path, first_line in zip(paths, run_together(self._spark, self._first_record, paths)):
+            groups[first_line].append(path)
+        for group in groups.values():
+            rows = self._spark.read.csv(group, header=True, escape='"', multiLine=self._line_breaks_in_cells)
+            header = [name.upper() if layout.any_case else name for name in rows.columns]
+            yield group, rows.toDF(*(f"cell_{index}" for index in range(len(header)))), header
+
+    def _first_record(self, path: str) -> bytes:
+        return re.match(rb'[\r\n]*+(?:"[^"]*+"|[^\r\n])*+', Location(self._spark, path).read_start())[0]
 
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
@@ -167,7 +180,7 @@ class ExportTable:
         self._files = files
 
     def files(self, layout: Layout) -> DataFrame:
-        return self._with_header(self._named(layout), layout).select("accepted")
+        return self._with_header(self._named(layout), layout).selectExpr("string(file_id) AS file", "accepted")
 
     def cells(self, layout: Layout) -> DataFrame:
         accepted = self._with_header(spread(self._named(layout), "file_id"), layout).where("accepted")
@@ -186,8 +199,8 @@ class ExportTable:
     def _with_header(files: DataFrame, layout: Layout) -> DataFrame:
         name = f"upper({_cell_text('cell')})" if layout.any_case else _cell_text("cell")
         first_record = f"regexp_extract(content, {quoted(_RECORD)})"
-        headed = files.selectExpr(r"ltrim('\uFEFF', content) AS content").selectExpr(
-            "content", f"explode(array(transform({_split_cells(first_record)}, cell -> {name}))) AS header"
+        headed = files.selectExpr("file_id", r"ltrim('\uFEFF', content) AS content").selectExpr(
+            "*", f"explode(array(transform({_split_cells(first_record)}, cell -> {name}))) AS header"
         )
         has_required = " AND ".join(f"array_contains(header, {quoted(column)})" for column in layout.required)
         return headed.selectExpr("*", f"{has_required} AS accepted")

@@ -9,20 +9,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.entities import ENTITIES, Entity
+from visitmart.entities import Entity
 from visitmart.functions.dates import day_literal
-from visitmart.functions.text import quoted
-from visitmart.operators.frames import union_all
 from visitmart.sources.entity_files import EntityFiles
 from visitmart.sources.page_log import PageLog
 from visitmart.sources.paged_api import PagedApi
 
 
 class Delivery(NamedTuple):
-    """The dates that a source has in full, and their ``ingest_date``, ``source``, ``entity`` and ``record``."""
+    """The dates that a source has in full, and for each entity the ``ingest_date`` and text of every ``record``."""
 
     dates: Sequence[date]
-    records: DataFrame
+    records: Callable[[Entity], DataFrame]
 
 
 # Asked for some dates, a source delivers those that it has in full.
@@ -35,7 +33,7 @@ def from_page_log(responses: DataFrame) -> Source:
     def deliver(dates: Sequence[date]) -> Delivery:
         log = PageLog(responses.where(F.col("ingest_date").isin(list(dates))))
         complete = log.complete_dates()
-        return Delivery(complete, log.records(complete))
+        return Delivery(complete, log.reader(complete))
 
     return deliver
 
@@ -65,13 +63,4 @@ def present_state(dates: Sequence[date], read: Callable[[Entity], DataFrame]) ->
     """Label every entity's present ``record`` texts as the snapshot of one date."""
     if len(dates) != 1:
         raise ValueError("this source knows only its present state, so it delivers one date at a time")
-    records = union_all(
-        read(entity).selectExpr(
-            f"{day_literal(dates[0])} AS ingest_date",
-            f"{quoted(entity.source)} AS source",
-            f"{quoted(entity.name)} AS entity",
-            "record",
-        )
-        for entity in ENTITIES
-    )
-    return Delivery(dates, records)
+    return Delivery(dates, lambda entity: read(entity).selectExpr(f"{day_literal(dates[0])} AS ingest_date", "record"))

@@ -11,8 +11,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import ENTITIES, Entity, find_entity
-from visitmart.functions.text import parse_json
 from visitmart.operators.frames import union_all
+from visitmart.operators.json_text import element_texts
+from visitmart.session import run_together
 from visitmart.storage.location import Location, Replacement
 
 # Spark would otherwise turn a malformed record into a row of nulls.
@@ -22,7 +23,7 @@ FAIL_ON_MALFORMED = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 class EntityFiles:
     """The JSON files of all entities under one root.
 
-    ``lines_only`` promises that there are no array files, which spares the pass that looks for them.
+    ``lines_only`` promises that there are no array files, which spares opening each file to see.
     """
 
     def __init__(self, spark: SparkSession, root: str, lines_only: bool = False):
@@ -43,7 +44,7 @@ class EntityFiles:
     def read_text(self, entity: Entity) -> DataFrame:
         """All records of an entity as JSON text in ``record``, unknown fields included."""
         arrays, lines = self._files_by_form(entity)
-        elements = parse_json(r"ltrim('\uFEFF', value)", "array<string>", FAIL_ON_MALFORMED)
+        elements = element_texts(r"ltrim('\uFEFF', value)", options=FAIL_ON_MALFORMED)
         from_arrays = self.spark.read.text(arrays, wholetext=True).selectExpr(f"explode({elements}) AS record")
         from_lines = self.spark.read.text(lines).where(r"value RLIKE r'\S'").selectExpr("value AS record")
         return union_all([from_arrays, from_lines])
@@ -56,6 +57,12 @@ class EntityFiles:
         replacement.install(replacement.incoming, folder)
         return self._reader(entity).json((self.root / folder).uri)
 
+    def write_text(self, entity: Entity, records: DataFrame) -> None:
+        """Store one-line ``record`` texts as the entity, in place of an earlier folder."""
+        replacement = Replacement(self.root)
+        records.select("record").write.text(replacement.incoming.uri)
+        replacement.install(replacement.incoming, f"{entity.source}/{entity.name}")
+
     def _reader(self, entity: Entity):
         return self.spark.read.schema(entity.landed_schema).options(**FAIL_ON_MALFORMED)
 
@@ -64,14 +71,15 @@ class EntityFiles:
         return next((candidate for candidate in candidates if candidate.exists()), None)
 
     def _files_by_form(self, entity: Entity) -> tuple[list[str], list[str]]:
-        """The entity's array files and its JSON Lines files, in which no line opens with a bracket."""
+        """The entity's array files and its JSON Lines files, told apart by their first character."""
         location = self._find(entity)
-        text = self.spark.read.text([location.uri] if location else [])
-        if not (paths := text.inputFiles()):
+        paths = [unquote(path) for path in self.spark.read.text([location.uri] if location else []).inputFiles()]
+        if not paths:
             raise FileNotFoundError(f"no files for {entity.source}/{entity.name} in {self.root}")
-        bracketed = text.where(r"startswith(ltrim(' \t', value), '[')").select("_metadata.file_name").distinct()
-        array_names = () if self._lines_only else {unquote(row.file_name) for row in bracketed.collect()}
+        if self._lines_only:
+            return [], paths
+        starts = run_together(self.spark, lambda path: Location(self.spark, path).read_start().lstrip()[:1], paths)
         arrays, lines = [], []
-        for path in map(unquote, paths):
-            (arrays if path.rpartition("/")[2] in array_names else lines).append(path)
+        for path, start in zip(paths, starts):
+            (arrays if start == b"[" else lines).append(path)
         return arrays, lines

@@ -27,6 +27,7 @@ SCHEMAS = {
         " payer_id string, change_date date, received_at timestamp_ntz"
     ),
     "csv_exports": "file_id bigint, export_id bigint, file_name string, content string",
+    "export_supplements": "file_id bigint, export_id bigint, entity string, content string",
 }
 
 

@@ -17,18 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import ENTITIES, Entity, find_entity
 from visitmart.functions.dates import day_literal
+from visitmart.functions.keys import ROW_DIGEST
 from visitmart.functions.text import quoted
 from visitmart.operators.frames import small_frame, summarize, union_all
 from visitmart.operators.json_text import with_sorted_keys
+from visitmart.session import run_together
 from visitmart.sources.delivery import Source
 from visitmart.sources.entity_files import FAIL_ON_MALFORMED
 from visitmart.sources.folder import SCHEMAS
 from visitmart.storage.location import Location, Replacement
 
 # A file is hashed in one piece, so files are kept small.
-RECORDS_PER_FILE = 200_000
+RECORDS_PER_FILE = 100_000
 
 _NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
+_FILLED_LINE = r"([^ \t\r\n])[^\r\n]*+"
 _OBJECT_KEY_IN_PATH = r"(raw/[^/]+/[^/]+/ingest_date=[^/]+)/[^/]+$"
 # On a local disk Hadoop would refuse to read an altered file, which should be reported instead.
 _WITHOUT_LOCAL_CHECKSUMS = {
@@ -46,7 +49,7 @@ def object_key(entity: Entity, day: date) -> str:
     return f"raw/{entity.source}/{entity.name}/ingest_date={day}"
 
 
-def _manifest_key(day: date) -> str:
+def manifest_key(day: date) -> str:
     return f"_manifests/ingest_date={day}/manifest.jsonl"
 
 
@@ -62,13 +65,19 @@ class RawLake:
         self.synthetic_only = synthetic_only
 
     def has_snapshot(self, day: date) -> bool:
-        return (self.root / _manifest_key(day)).exists()
+        return (self.root / manifest_key(day)).exists()
+
+    def dates(self) -> list[date]:
+        """The ingested dates, in order."""
+        listed = (date.fromisoformat(name.removeprefix("ingest_date=")) for name in (self.root / "_manifests").names())
+        return [day for day in listed if self.has_snapshot(day)]
 
     def ingest(self, source: Source, dates: Sequence[date], overwrite: bool = False) -> list[date]:
-        """Store those of the dates that the source has in full, in one pass, and return them.
+        """Store those of the dates that the source has in full, and return them.
 
         A date that has a manifest is refused unless ``overwrite`` is set. Replaced snapshots, and
-        what a stopped run left behind, are set aside rather than mixed in or destroyed.
+        what a stopped run left behind, are set aside rather than mixed in or destroyed. New dates are
+        written in place; a replacement is written beside the lake first, so a failure leaves the old one.
         """
         if not overwrite and (taken := [day.isoformat() for day in dates if self.has_snapshot(day)]):
             raise FileExistsError(f"already ingested: {', '.join(taken)}")
@@ -76,33 +85,60 @@ class RawLake:
         if not delivered:
             return []
 
-        replacement = Replacement(self.root)
-        lines = with_sorted_keys(records.selectExpr("source", "entity", "ingest_date", "record"), "record")
-        writer = lines.write.partitionBy("source", "entity", "ingest_date")
-        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(replacement.incoming.uri, compression="none")
-        for day in delivered:
-            replacement.set_aside(_manifest_key(day))
-            for entity in ENTITIES:
-                folder = replacement.incoming / f"source={entity.source}/entity={entity.name}/ingest_date={day}"
-                folder.make_folder()
-                replacement.install(folder, object_key(entity, day))
+        replacement, is_replacing = Replacement(self.root), any(map(self.has_snapshot, delivered))
+        target = RawLake(self.spark, replacement.incoming.uri) if is_replacing else self
+
+        def write(entity: Entity) -> None:
+            # Spark would commit the tasks that a killed job left in its working folder along with the new ones.
+            replacement.set_aside(f"raw/{entity.source}/{entity.name}/_temporary")
+            for day in () if is_replacing else delivered:
+                replacement.set_aside(object_key(entity, day))
+            target.write_text(entity, with_sorted_keys(records(entity), "record"), delivered)
+
+        run_together(self.spark, write, ENTITIES)
+        for day in delivered if is_replacing else ():
+            replacement.set_aside(manifest_key(day))
+            for key in (object_key(entity, day) for entity in ENTITIES):
+                replacement.install(target.root / key, key)
         self._write_manifests(delivered)
         return list(delivered)
 
-    def read(self, source: str, name: str, day: date) -> DataFrame:
-        """One snapshot as ``ingest_date`` and the entity's landed columns. A malformed line is an error."""
+    def read(self, source: str, name: str, day: date, as_text: bool = False) -> DataFrame:
+        """One snapshot as ``ingest_date`` and the entity's landed columns. A malformed line is an error.
+
+        So is a value of another type than its field's, unless all columns are read ``as_text``.
+        """
         entity = find_entity(source, name)
         folder = self.root / object_key(entity, day)
         if not folder.exists():
             raise FileNotFoundError(f"no snapshot at {folder}")
-        records = self.spark.read.schema(entity.landed_schema).options(**FAIL_ON_MALFORMED).json(folder.uri)
+        reader = self.spark.read.schema(entity.text_schema if as_text else entity.landed_schema)
+        records = reader.options(**FAIL_ON_MALFORMED).json(folder.uri)
         return records.selectExpr(f"{day_literal(day)} AS ingest_date", "*")
 
+    def read_text(self, entity: Entity, dates: Sequence[date]) -> DataFrame:
+        """The ``ingest_date``, ``entity`` and stored line of every ``record`` in some snapshots."""
+        lines = self.spark.read.text([(self.root / object_key(entity, day)).uri for day in dates])
+        day = "date(right(split_part(_metadata.file_path, '/', -2), 10)) AS ingest_date"
+        filled = lines.where(r"ltrim(' \t', value) <> ''")
+        return filled.selectExpr(day, f"'{entity.name}' AS entity", "value AS record")
+
+    def write_text(self, entity: Entity, records: DataFrame, dates: Sequence[date]) -> None:
+        """Store ``record`` texts as they are, by ``ingest_date``, for dates that have no folder yet."""
+        writer = records.select("ingest_date", "record").write.mode("append").partitionBy("ingest_date")
+        folder = self.root / "raw" / entity.source / entity.name
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder.uri, compression="none")
+        for day in dates:
+            (self.root / object_key(entity, day)).make_folder()
+
+    def write_manifest(self, day: date, entries: Iterable[dict]) -> None:
+        (self.root / manifest_key(day)).commit_text("".join(f"{json.dumps(entry)}\n" for entry in entries))
+
     def manifest(self, day: date) -> list[dict]:
         """One date's manifest entries."""
         if not self.has_snapshot(day):
             raise FileNotFoundError(f"{day} has no manifest in {self.root}")
-        lines = (self.root / _manifest_key(day)).read_text().split("\n")
+        lines = (self.root / manifest_key(day)).read_text().split("\n")
         return [json.loads(line) for line in filter(str.strip, lines)]
 
     def manifest_history(self) -> DataFrame:
@@ -115,11 +151,29 @@ class RawLake:
         entries = reader.json(manifests.uri, recursiveFileLookup=True)
         return entries.withColumn("ingested_at_utc", entries["ingested_at_utc"].cast("timestamp_ntz"))
 
+    def profile(self, day: date) -> DataFrame:
+        """Per entity of a stored snapshot: its records, how many of them differ, and their null fields."""
+
+        def of_entity(entity: Entity) -> DataFrame:
+            nulls = " + ".join(f"int({field} IS NULL)" for field in entity.fields)
+            names = f"'{entity.source}' AS source", f"'{entity.name}' AS entity"
+            records = self.read(entity.source, entity.name, day, as_text=True)
+            return records.selectExpr(*names, f"{ROW_DIGEST} AS digest", f"{nulls} AS nulls")
+
+        every_entity = small_frame(self.spark, [(e.source, e.name) for e in ENTITIES], "source string, entity string")
+        return summarize(
+            union_all([every_entity, *map(of_entity, ENTITIES)]),
+            ["source", "entity"],
+            "count(nulls) AS row_count",
+            "count(DISTINCT digest) AS distinct_rows",
+            "coalesce(sum(nulls), 0) AS null_cells",
+        )
+
     def verify(self, day: date) -> DataFrame:
         """Recompute each manifest entry from the stored bytes and say which figures still match."""
         entries = self.manifest(day)
         keys = [object_key(find_entity(entry["source"], entry["entity"]), day) for entry in entries]
-        measured = self._measure(key for key in set(keys) if (self.root / key).exists())
+        measured = self.measure(key for key in set(keys) if (self.root / key).exists())
         rows = []
         for entry, key in zip(entries, keys):
             found = measured.get(key, {})
@@ -128,7 +182,7 @@ class RawLake:
         return small_frame(self.spark, rows, _VERIFICATION)
 
     def _write_manifests(self, dates: Sequence[date]) -> None:
-        measured = self._measure(object_key(entity, day) for day in dates for entity in ENTITIES)
+        measured = self.measure(object_key(entity, day) for day in dates for entity in ENTITIES)
         now = datetime.now(UTC).isoformat(timespec="seconds")
         for day in dates:
             shared = {"ingest_date": day.isoformat(), "ingested_at_utc": now, "synthetic_only": self.synthetic_only}
@@ -136,12 +190,12 @@ class RawLake:
                 {"source": entity.source, "entity": entity.name, **shared, **measured[object_key(entity, day)]}
                 for entity in ENTITIES
             )
-            (self.root / _manifest_key(day)).commit_text("".join(f"{json.dumps(entry)}\n" for entry in entries))
+            self.write_manifest(day, entries)
 
-    def _measure(self, keys: Iterable[str]) -> dict[str, dict]:
+    def measure(self, keys: Iterable[str]) -> dict[str, dict]:
         """Count the non-blank lines and bytes in each folder and take its digest.
 
-        Executors hash the files. Digests that share their first two digits are sorted and hashed
+        Executors read each file once. Digests that share their first two digits are sorted and hashed
         together, and so are the at most 256 results. A lone digest stands for itself, so a
         snapshot of one file has that file's plain SHA-256. File names play no part.
         """
@@ -150,16 +204,11 @@ class RawLake:
             return measured
         folders = [(self.root / key).uri for key in measured]
         files = self.spark.read.load(folders, "binaryFile", **_WITHOUT_LOCAL_CHECKSUMS).where("length > 0")
-        lines = self.spark.read.load(folders, "text", **_WITHOUT_LOCAL_CHECKSUMS).where(r"ltrim(' \t', value) <> ''")
-        figures = union_all(
-            [
-                files.selectExpr("path", "length AS byte_count", "sha2(content, 256) AS sha256"),
-                summarize(lines, ["_metadata.file_path AS path"], "count(*) AS row_count"),
-            ]
-        )
+        lines = f"size(regexp_extract_all(string(content), {quoted(_FILLED_LINE)})) AS row_count"
+        figures = files.selectExpr("path", "length AS byte_count", "sha2(content, 256) AS sha256", lines)
         together = "sha2(array_join(sort_array(collect_list(sha256)), ''), 256)"
         combined = (
-            "coalesce(sum(row_count), 0) AS row_count",
+            "sum(row_count) AS row_count",
             "sum(byte_count) AS byte_count",
             f"IF(count(sha256) > 1, {together}, max(sha256)) AS sha256",
         )

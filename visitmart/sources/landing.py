@@ -16,7 +16,7 @@ from visitmart.operators.frames import Tables, small_frame, summarize, union_all
 from visitmart.session import run_together
 from visitmart.sources.lake import RawLake
 from visitmart.storage.tables import StoredTable, TableStore
-from visitmart.warehouse.staging import has_unreadable_value
+from visitmart.warehouse.staging import MISTYPED, has_unreadable_value, land
 
 AUDIT_TABLE = "ingestion_manifest"
 
@@ -24,7 +24,7 @@ _PROFILE = "table_name string, ingest_date date, row_count bigint, null_cells bi
 
 
 class MalformedSnapshot(ValueError):
-    """A stored line is not JSON, or holds a value of another type than its field declares."""
+    """A stored line is not a JSON object."""
 
 
 class Landing:
@@ -44,6 +44,7 @@ class Landing:
         """The first half of a load: write the tables without showing them yet.
 
         Rows with a value that can't be typed are counted as ``flagged``, which spares a strict build its own pass.
+        A value that doesn't even fit its landed type, such as 'N/A' for an amount, is kept in a side column.
         """
         if not lake.has_snapshot(day):
             raise FileNotFoundError(f"{day} has not been ingested into {lake.root}")
@@ -53,8 +54,8 @@ class Landing:
             if name == AUDIT_TABLE:
                 return self._store.write(name, lake.manifest_history())
             entity = inputs[name]
-            rows = lake.read(entity.source, entity.name, day).drop("ingest_date")
-            return self._store.write(name, rows, flag=has_unreadable_value(entity))
+            rows = land(entity, lake.read(entity.source, entity.name, day, as_text=True))
+            return self._store.write(name, rows, flag=f"{has_unreadable_value(entity)} OR {MISTYPED} IS NOT NULL")
 
         try:
             return run_together(self.spark, write_table, [*inputs, AUDIT_TABLE])
@@ -73,21 +74,21 @@ class Landing:
         self._store.publish([audit], **self._store.current().notes)
         return self._store.scan(audit)
 
-    def tables(self, written: Iterable[StoredTable] | None = None) -> Tables:
-        """The published tables, or those of one load, by entity name."""
+    def tables(self, written: Iterable[StoredTable] | None = None, with_mistyped: bool = False) -> Tables:
+        """The published tables, or those of one load, by entity name. The side column is shown only on request."""
         written = self._store.current().tables.values() if written is None else written
         entity_names = {entity.landing_table: entity.name for entity in ENTITIES}
         tables = {entity_names.get(table.name, table.name): self._store.scan(table) for table in written}
         if not tables:
             raise FileNotFoundError(f"nothing has been landed in {self._store.root}")
-        return tables
+        return tables if with_mistyped else {name: rows.drop(MISTYPED) for name, rows in tables.items()}
 
     def profile(self) -> DataFrame:
         """Each landing table's date, rows and null cells; no rows before the first load."""
         landed_date = self._store.current().notes.get("ingest_date")
         if landed_date is None:
             return small_frame(self.spark, [], _PROFILE)
-        return table_sizes(self.tables()).selectExpr(
+        return table_sizes(self.tables(with_mistyped=True)).selectExpr(
             "concat(source, '_', entity) AS table_name",
             f"{day_literal(date.fromisoformat(landed_date))} AS ingest_date",
             "row_count",
@@ -96,13 +97,15 @@ class Landing:
 
 
 def table_sizes(landed: Tables) -> DataFrame:
-    """Count the rows and null cells of each of the eight entities."""
+    """Count the rows and null cells of each of the eight entities. A mistyped value is not null."""
     spark = landed[ENTITIES[0].name].sparkSession
+    mistyped = f"nvl2({MISTYPED}, size(json_object_keys({MISTYPED})), 0)"
     rows = (
         landed[entity.name].selectExpr(
             f"{quoted(entity.source)} AS source",
             f"{quoted(entity.name)} AS entity",
-            " + ".join(f"int({field} IS NULL)" for field in entity.fields) + " AS null_cells",
+            " + ".join(f"int({field} IS NULL)" for field in entity.fields)
+            + f" - {mistyped if MISTYPED in landed[entity.name].columns else 0} AS null_cells",
         )
         for entity in ENTITIES
     )

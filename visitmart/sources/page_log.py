@@ -8,7 +8,7 @@ page without one. Only a few numbers per page are shuffled to work that out, nev
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from visitmart.entities import ENTITIES, Entity
-from visitmart.functions.text import STRICT_JSON, parse_json, pick, quoted, quoted_list
+from visitmart.functions.text import STRICT_JSON, parse_json, pick, quoted
 from visitmart.operators.chains import follow_chains
 from visitmart.operators.frames import summarize, union_all
+from visitmart.operators.json_text import element_texts
 from visitmart.operators.sizing import spread
 from visitmart.operators.skew import lookup_join
-from visitmart.storage.scratch import materialize_measuring
+from visitmart.storage.scratch import materialize, materialize_measuring
+from visitmart.warehouse.staging import as_landed_type
 
 logger = logging.getLogger(__name__)
 
@@ -62,17 +64,16 @@ def with_envelope(responses: DataFrame) -> DataFrame:
 
 def explode_records(pages: DataFrame) -> DataFrame:
     """Replace each usable page's body by its ``record`` texts and their ``index`` in the page."""
-    records = f"{parse_json('body', 'records array<string>')}.records"
+    records = element_texts("body", "records")
     exploded = pages.selectExpr("* EXCEPT (body)", f"posexplode({records}) AS (index, record)")
     return exploded.selectExpr("* EXCEPT (record)", "coalesce(record, 'null') AS record")
 
 
 def as_landed(records: DataFrame, entity: Entity) -> DataFrame:
     """Replace the ``record`` text by the entity's landed columns. What doesn't fit one is null."""
-    as_text = ", ".join(f"{field} string" for field in entity.fields)
-    parsed = records.selectExpr("* EXCEPT (record)", f"{parse_json('record', as_text)} AS fields")
+    parsed = records.selectExpr("* EXCEPT (record)", f"{parse_json('record', entity.text_schema)} AS fields")
     return parsed.selectExpr(
-        *(f"try_cast(fields.{field} AS {kind.landed_type}) AS {field}" for field, kind in entity.fields.items()),
+        *(f"{as_landed_type(f'fields.{field}', kind)} AS {field}" for field, kind in entity.fields.items()),
         "* EXCEPT (fields)",
     )
 
@@ -115,18 +116,34 @@ class PageLog:
 
     def records(self, dates: Sequence[date] | None = None, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
         """The records of the complete pulls, with their ``position`` in the pull, id and JSON text."""
-        _, chains = self._index
-        responses = of_entities(self._responses, entities)
-        pages = chains.where(f"reaches_end AND entity IN ({quoted_list(entity.name for entity in entities)})")
-        if dates is not None:
-            responses, pages = (rows.where(F.col("ingest_date").isin(list(dates))) for rows in (responses, pages))
-        bodies = spread(responses, "ingest_date", "entity")
-        bodies = lookup_join(bodies, pages.selectExpr("response_id", "weight_before"), "response_id")
+        responses, exceptions = (_of(rows, dates, entities) for rows in (self._responses, self._exceptions))
+        pages = _giving_pages(spread(responses, *PULL), exceptions)
         record_id = pick("entity", {entity.name: f"get_json_object(record, '$.{entity.id}')" for entity in entities})
-        return explode_records(bodies).selectExpr(
-            *PULL, "weight_before + index AS position", f"{record_id} AS record_id", "record"
+        return explode_records(pages).selectExpr(
+            *PULL, "first_position + index AS position", f"{record_id} AS record_id", "record"
         )
 
+    def reader(self, dates: Sequence[date]) -> Callable[[Entity], DataFrame]:
+        """A function that gives one entity's ``ingest_date`` and ``record`` texts, and can be called side by side."""
+        tables = self._responses, self._exceptions
+
+        def read(entity: Entity) -> DataFrame:
+            pages = _giving_pages(*(_of(rows, dates, [entity]) for rows in tables))
+            return explode_records(pages).select("ingest_date", "record")
+
+        return read
+
+    @cached_property
+    def _exceptions(self) -> DataFrame:
+        """The responses whose ``first_position`` is not their offset, with -1 for those that give no records.
+
+        They are far fewer than the pages, so they can be broadcast, and the bodies stay where they are,
+        long after a list of all pages has become too large.
+        """
+        pages = self._index[1].where("reaches_end").select("response_id", "weight_before")
+        placed = self._responses.join(pages, "response_id", "left").where("NOT weight_before <=> request_offset")
+        return materialize(placed.selectExpr(*PULL, "response_id", "coalesce(weight_before, -1) AS first_position"))
+
     @cached_property
     def _index(self) -> tuple[DataFrame, DataFrame]:
         """One row per requested offset, and one per page that can be reached from offset 0."""
@@ -149,4 +166,15 @@ class PageLog:
             "try_cast(page.total AS bigint) AS total",
             f"{next_offset} AS next_offset",
         )
-        return offsets, follow_chains(links, PULL, last_offset or 0)
+        return offsets, materialize(follow_chains(links, PULL, last_offset or 0))
+
+
+def _of(rows: DataFrame, dates: Sequence[date] | None, entities: Sequence[Entity]) -> DataFrame:
+    return of_entities(rows if dates is None else rows.where(F.col("ingest_date").isin(list(dates))), entities)
+
+
+def _giving_pages(responses: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The responses that give records, with the ``first_position`` of those in their pull."""
+    marked = lookup_join(responses, exceptions.select("response_id", "first_position"), "response_id", "left")
+    placed = marked.selectExpr(*PULL, "body", "coalesce(first_position, request_offset) AS first_position")
+    return placed.where("first_position >= 0")

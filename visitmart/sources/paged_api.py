@@ -1,23 +1,33 @@
 """Fetch a whole entity from an endpoint that pages by limit and offset.
 
-All offsets follow from the total, which the first page states or a short search finds, so executors
-request the pages in parallel. Requests only read, so a lost task can simply ask again.
+Only a null ``next_offset`` ends an entity; a stated total may be wrong or missing. A short search finds
+that end, and the offsets before it are shared among tasks, each of which follows ``next_offset`` through
+its own range. Requests only read, so a lost task can simply ask again.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
+from typing import Any, NamedTuple
 from urllib.error import HTTPError
+from urllib.parse import urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.entities import Entity, find_entity
 from visitmart.functions.text import parse_json
+from visitmart.operators.json_text import element_texts
+
+# Task code travels with its task, so executors need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Takes a page's address and returns its body, or raises. It is sent to the executors.
 Transport = Callable[[str], str]
@@ -49,7 +59,8 @@ def http_transport(timeout_seconds: float = 30, tries: int = 3, first_wait_secon
 class PagedApi:
     """An API that serves ``/v1/SOURCE/ENTITY?limit=N&offset=M`` and holds still while it is read.
 
-    ``max_connections`` caps the number of tasks, and so of requests in flight, per entity.
+    Pages may have any size, and past the end they are empty. ``max_connections`` caps the number of
+    tasks, and so of requests in flight, per entity.
     """
 
     spark: SparkSession
@@ -65,53 +76,70 @@ class PagedApi:
     def fetch(self, source: str, name: str) -> DataFrame:
         """All records of an entity in its landed columns."""
         entity = find_entity(source, name)
-        return self._records(entity, f"struct<{entity.landed_schema}>").select("record.*")
+        page = parse_json("body", f"records array<struct<{entity.landed_schema}>>", {"mode": "FAILFAST"})
+        return self._pages(entity).selectExpr(f"explode(slice({page}.records, 1, wanted)) AS record").select("record.*")
 
     def fetch_text(self, entity: Entity) -> DataFrame:
         """All records of an entity as JSON text in ``record``, unknown fields included."""
-        return self._records(entity, "string")
+        records = element_texts("body", "records", {"mode": "FAILFAST"})
+        return self._pages(entity).selectExpr(f"explode(slice({records}, 1, wanted)) AS record")
 
-    def _records(self, entity: Entity, record_type: str) -> DataFrame:
+    def _pages(self, entity: Entity) -> DataFrame:
+        """Each page's ``body``, and how many of its records are ``wanted``: the next task fetches the others."""
         address = f"{self.base_url.rstrip('/')}/v1/{entity.source}/{entity.name}?limit={self.page_size}&offset="
-        first_page = json.loads(self.transport(f"{address}0"))
-        # An endpoint may serve smaller pages than it was asked for.
-        stride = first_page.get("next_offset") or max(len(first_page["records"]), 1)
-        total = first_page.get("total")
-        if total is None:
-            total = self._count_records(address, stride, first_page)
-
-        envelope = f"records array<{record_type}>, total bigint, next_offset bigint"
-        pages = self._bodies(address, total, stride).selectExpr(
-            "start", f"inline(array({parse_json('body', envelope, {'mode': 'FAILFAST'})}))"
-        )
-        end = f"least(start + {stride:d}, {total:d})"
-        as_planned = (
-            f"coalesce(total, {total}) = {total}"
-            f" AND start + size(records) = {end} AND coalesce(next_offset, {total}) = {end}"
-        )
-        failure = f"raise_error(concat('{entity.name} is incomplete or has changed at offset ', start))"
-        return pages.selectExpr(f"explode(IF({as_planned}, records, {failure})) AS record")
-
-    def _count_records(self, address: str, stride: int, page: dict) -> int:
-        """Find the last page by doubling and halving the step, in a number of requests logarithmic in the pages."""
-        offset, step = 0, 1
-        while step and page.get("next_offset") is not None:
-            further = json.loads(self.transport(f"{address}{offset + step * stride}"))
-            if further["records"]:
-                offset, page, step = offset + step * stride, further, step * 2
-            else:
-                step //= 2
-        return offset + len(page["records"])
-
-    def _bodies(self, address: str, total: int, stride: int) -> DataFrame:
-        transport = self.transport
-
-        def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for offset in batch["id"].to_pylist():
-                    yield pa.record_batch({"start": [offset], "body": [transport(f"{address}{offset}")]})
-
-        page_count = max(-(-total // stride), 1)
+        request = partial(_request, self.transport, address)
+        first = request(0)
+        end, stride, total = _find_end(request, first), max(first.size, 1), first.total
+
+        page_count = max(-(-end // stride), 1)
         tasks = max(self.spark.sparkContext.defaultParallelism, page_count // _PAGES_PER_TASK)
         tasks = min(tasks, page_count, self.max_connections or tasks)
-        return self.spark.range(0, max(total, 1), stride, tasks).mapInArrow(request, "start bigint, body string")
+        share = -(-page_count // tasks) * stride
+
+        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for offset in (start for batch in batches for start in batch["id"].to_pylist()):
+                stop = min(offset + share, end)
+                while offset < stop:
+                    page = request(offset)
+                    if page.total != total or offset + page.size > end or (page.is_last and offset + page.size < end):
+                        raise BrokenPaging(address, offset)
+                    yield pa.record_batch({"body": [page.body], "wanted": [min(page.size, stop - offset)]})
+                    offset += page.size
+
+        return self.spark.range(0, end, share, tasks).mapInArrow(follow, "body string, wanted bigint")
+
+
+class BrokenPaging(ValueError):
+    """A page has no records array, doesn't lead to the record after its last, or contradicts another page."""
+
+    def __init__(self, address: str, offset: int):
+        super().__init__(f"{urlsplit(address).path} is incomplete or has changed at offset {offset}")
+
+
+class _Page(NamedTuple):
+    body: str
+    size: int
+    total: Any
+    is_last: bool
+
+
+def _request(transport: Transport, address: str, offset: int) -> _Page:
+    body = transport(f"{address}{offset}")
+    page = json.loads(body)
+    records, following = page.get("records"), page.get("next_offset")
+    if not isinstance(records, list) or not (following is None or offset < following == offset + len(records)):
+        raise BrokenPaging(address, offset)
+    return _Page(body, len(records), page.get("total"), following is None)
+
+
+def _find_end(request: Callable[[int], _Page], page: _Page) -> int:
+    """Reach the last page by doubling and halving a leap. A stated total only sets the first leap."""
+    known = page.size
+    leap = max(page.total - known - 1, 0) if isinstance(page.total, int) else known
+    while not page.is_last:
+        further = request(known + leap)
+        if further.size or not leap:
+            page, known, leap = further, known + leap + further.size, 2 * leap + further.size
+        else:
+            leap //= 2
+    return known

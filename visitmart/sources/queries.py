@@ -12,6 +12,7 @@ from visitmart.sources.folder import DEFAULT_SNAPSHOT_DATE, InputFolder, read_ta
 from visitmart.sources.lake import RawLake
 from visitmart.sources.landing import Landing, table_sizes
 from visitmart.sources.page_log import PageLog
+from visitmart.sources.retention import purge_inactive_patients
 from visitmart.sources.schema_drift import field_usage
 from visitmart.storage.scratch import work_folder
 
@@ -52,6 +53,14 @@ def load_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.profile()
 
 
+def retention_purge(spark: SparkSession, data_dir: str, cut_off: date = date(2025, 9, 14)) -> DataFrame:
+    """Store the API log in a raw lake, take out the patients inactive since the cut-off, and count what went."""
+    responses, root = read_table(spark, data_dir, "api_pages"), work_folder(spark, "retention")
+    lake = RawLake(spark, f"{root}/lake")
+    lake.ingest(from_page_log(responses), recorded_dates(responses))
+    return purge_inactive_patients(lake, cut_off, holding=f"{root}/holding")
+
+
 def entity_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and null cells of each landed entity."""
     return table_sizes(InputFolder(spark, data_dir))

@@ -13,10 +13,16 @@ _SNAPSHOT = ("ingest_date", "entity")
 
 
 def field_usage(records: DataFrame) -> DataFrame:
-    """Per date, entity and field: how many records give it a value, send it as null or leave it out."""
+    """Per date, entity and field: how many records give it a value, send it as null or leave it out.
+
+    Of a key that a record repeats, the last value counts.
+    """
+    members = f"coalesce(map_entries({parse_json('record', 'map<string, string>')}), array()) AS members"
+    lasts = "filter(reverse(members), (member, place) -> array_position(reverse(members.key), member.key) = place + 1)"
+    distinct = f"IF(size(array_distinct(members.key)) = size(members), members, {lasts})"
     # Each record also yields one entry without a field name, so the same pass counts the records.
-    members = f"coalesce(map_entries({parse_json('record', 'map<string, string>')}), array())"
-    entries = records.selectExpr(*_SNAPSHOT, f"inline(concat({members}, array(NULL))) AS (field, value)")
+    entry = f"inline(concat({distinct}, array(NULL))) AS (field, value)"
+    entries = records.selectExpr(*_SNAPSHOT, members).selectExpr(*_SNAPSHOT, entry)
     counts = materialize(summarize(entries, [*_SNAPSHOT, "field"], "count(value) AS filled", "count(*) AS present"))
 
     totals = counts.where("field IS NULL").selectExpr(*_SNAPSHOT, "present AS records")

@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparison import sample_dir
 from tests.llm.corpora import documents, prose, sample_rows, with_clashing_columns
-from visitmart.llm.pieces import all_pieces
+from visitmart.llm.pieces import all_pieces, contested_pieces
 from visitmart.llm.queries import suffix_array_dedup
 from visitmart.llm.suffix_array import rank_suffixes, remove_repeated_bytes
 
@@ -72,6 +72,16 @@ def test_ranks_follow_the_order_of_the_suffixes(spark):
     assert len({row.rank for row in ranked}) == len({prefixes[start] for start in tied})
 
 
+def test_pieces_do_not_depend_on_the_order_in_which_a_task_meets_the_texts(spark):
+    rows = [(number, prose(number % 5, 3000) + prose(number + 10, 5)) for number in range(10)]
+    found = []
+    for ordered in (rows, rows[::-1]):
+        texts = documents(spark, ordered).coalesce(1).selectExpr("doc_id AS doc", "binary(text) AS bytes")
+        _, copies = contested_pieces(texts, 32)
+        found.append(sorted(copies[0].collect()))
+    assert found[0] == found[1] != []
+
+
 def test_a_flood_of_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(1, 25)
     docs = with_clashing_columns(documents(spark, [(3, text)] * 300 + [(None, text + "!"), (None, None)]))

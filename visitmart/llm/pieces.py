@@ -12,7 +12,7 @@ What is left is cut finer and sifted again. Equal pieces are recognized by two 6
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -115,23 +115,30 @@ def _cut_finer(pieces: DataFrame, length: int, width: int) -> DataFrame:
 def _cut_at_minimizers(texts: DataFrame, length: int) -> DataFrame:
     """Pieces whose strings share a minimizer, which lies ``lead`` bytes into the first.
 
-    A piece that comes several ``times`` in a row, as in a long run of one character, is one row.
+    A piece that comes several ``times`` in a row, as in a long run of one character, is one row. The cuts
+    follow from each text alone, so a task that is run again gives the same pieces.
     """
 
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segments, size = [], 0
         for batch in batches:
-            contents = batch["bytes"].fill_null(b"").to_pylist()
-            docs, joined = batch["doc"].to_numpy(), b"".join(contents)
-            edges = np.cumsum([0, *map(len, contents)])
-            for base in range(0, len(joined) - length + 1, _STRINGS_AT_ONCE):
-                yield _cut_chunk(joined[base : base + _STRINGS_AT_ONCE + length - 1], docs, edges - base, length)
+            for doc, text in zip(batch["doc"].to_pylist(), batch["bytes"].fill_null(b"").to_pylist()):
+                for start in range(0, len(text) - length + 1, _STRINGS_AT_ONCE):
+                    segment = text[start : start + _STRINGS_AT_ONCE + length - 1]
+                    segments.append((doc, start, segment))
+                    if (size := size + len(segment)) >= _STRINGS_AT_ONCE:
+                        yield _cut_segments(*zip(*segments), length)
+                        segments, size = [], 0
+        if segments:
+            yield _cut_segments(*zip(*segments), length)
 
     bound_arrow_batches(texts)
     return texts.mapInArrow(cut_texts, "doc long, start int, strings int, lead int, times int, core long, digest long")
 
 
-def _cut_chunk(chunk: bytes, docs: np.ndarray, edges: np.ndarray, length: int) -> pa.RecordBatch:
-    """The pieces in a stretch of texts laid end to end, where ``edges`` are the places at which texts meet."""
+def _cut_segments(docs: Sequence[int], bases: Sequence[int], segments: Sequence[bytes], length: int) -> pa.RecordBatch:
+    """The pieces of some segments, which start at ``bases`` in their documents and are hashed end to end."""
+    chunk, edges = b"".join(segments), np.cumsum([0, *map(len, segments)])
     core_bytes = max(length // 3, 1) if length < 24 else length // 24 * 8
     hashes = _rolling_hashes(chunk, core_bytes)
     minimizers = _leftmost_least(hashes, length - core_bytes + 1)
@@ -142,25 +149,25 @@ def _cut_chunk(chunk: bytes, docs: np.ndarray, edges: np.ndarray, length: int) -
         opens[places[(places >= 0) & (places < len(opens))]] = True
     starts = np.flatnonzero(opens)
     strings = np.diff(starts, append=len(opens))
-    text = np.searchsorted(edges, starts, side="right") - 1
-    within_text = starts + length <= edges[text + 1]
-    starts, strings, text = starts[within_text], strings[within_text], text[within_text]
+    segment = np.searchsorted(edges, starts, side="right") - 1
+    inside = starts + length <= edges[segment + 1]
+    starts, strings, segment = starts[inside], strings[inside], segment[inside]
 
     contents = map(chunk.__getitem__, map(slice, starts.tolist(), (starts + strings + length - 1).tolist()))
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts)).view(np.int64)
     is_new = np.ones(len(starts), bool)
-    is_new[1:] = (digests[1:] != digests[:-1]) | (text[1:] != text[:-1])
+    is_new[1:] = (digests[1:] != digests[:-1]) | (segment[1:] != segment[:-1])
     new = np.flatnonzero(is_new)
     anchors = minimizers[starts[new]]
     counts = {
-        "start": starts[new] - edges[text[new]],
+        "start": starts[new] + (bases - edges[:-1])[segment[new]],
         "strings": strings[new],
         "lead": anchors - starts[new],
         "times": np.diff(new, append=len(starts)),
     }
     columns = {name: values.astype(np.int32) for name, values in counts.items()}
     cores = hashes[anchors].view(np.int64)
-    return pa.record_batch({"doc": docs[text[new]], **columns, "core": cores, "digest": digests[new]})
+    return pa.record_batch({"doc": np.take(docs, segment[new]), **columns, "core": cores, "digest": digests[new]})
 
 
 def _rolling_hashes(chunk: bytes, size: int) -> np.ndarray:

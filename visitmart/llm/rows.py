@@ -29,8 +29,9 @@ def numbered(docs: DataFrame, id_col: str, **working: Column) -> DataFrame:
     faulty_ids = rows.groupBy("doc").count().where("count > 1 OR doc IS NULL")
     if isinstance(rows.schema["doc"].dataType, IntegralType) and faulty_ids.isEmpty():
         return rows.withColumn("doc", F.col("doc").cast("bigint"))
-    # The last key only orders identical rows, so that a flood of them is shared among tasks.
-    keyed = rows.selectExpr("*", "xxhash64(to_json(row)) AS content", "monotonically_increasing_id() AS arrival")
+    # The last key only shares a flood of identical rows among tasks. Sorting first keeps it the same in a retry.
+    hashed = rows.selectExpr("*", "xxhash64(to_json(row)) AS content").sortWithinPartitions("doc", "content")
+    keyed = hashed.withColumn("arrival", F.monotonically_increasing_id())
     in_order = keyed.orderBy(F.asc_nulls_last("doc"), "content", "arrival")
     return store(in_order.withColumn("doc", F.monotonically_increasing_id()).drop("content", "arrival"))
 

@@ -121,7 +121,8 @@ class SimHash:
                     root = join_trees(root, close, close + gap)
                 yield pa.record_batch([docs[root != places], docs[root[root != places]]], names=["a", "b"])
 
-        buckets = summarize(keyed, ["mask", "key"], "collect_list(struct(doc, fingerprint)) AS members")
+        # Members are sorted, so that a task that is run again gives the same trees.
+        buckets = summarize(keyed, ["mask", "key"], "sort_array(collect_list(struct(doc, fingerprint))) AS members")
         return buckets.select("members").mapInArrow(link_members, "a bigint, b bigint")
 
 

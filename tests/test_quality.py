@@ -167,5 +167,5 @@ def test_every_removed_row_is_written_with_its_rule(spark, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path))
     quarantine.screen(frames(spark, records))
     stored = quarantine.store.read(REMOVED_ROWS).collect()
-    removed = [(table, rule, json.loads(record)) for table, rule, record in stored]
+    removed = [(table, rule, json.loads(record)) for table, rule, record, _ in stored]
     assert sorted(removed, key=repr) == sorted(faults, key=repr)

@@ -100,6 +100,7 @@ def test_a_rebuild_replaces_tables_and_a_month_filter_skips_files(large_scale, t
 def test_the_fact_plan_holds_at_scale(large_scale, capsys):
     plan = plan_of(queries.fct_encounters(large_scale, sample_dir("sf0.001")), capsys)
     assert not any(slow in plan for slow in ("Broadcast", "NestedLoop", "Cartesian", "Python", "SinglePartition"))
+    assert "SortAggregate" not in plan
     assert plan.count("encounters.parquet") == plan.count("claims.parquet") == 1
 
 

@@ -10,12 +10,14 @@ The two joins for which it can't do that, to patient versions and to claim total
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from visitmart.functions.dates import day_of, minutes_crossed
 from visitmart.functions.keys import surrogate_key
+from visitmart.functions.text import quoted_list
 from visitmart.operators.frames import summarize, sums
 from visitmart.operators.sizing import fits_broadcast
 from visitmart.operators.skew import KeySample, Scatter, lookup_join
@@ -29,6 +31,9 @@ FACT_DATES = {"fct_encounters": "encounter_date_key", "fct_referrals": "referral
 
 _DIMENSIONS = {"provider": "dim_provider", "clinic": "dim_clinic_location", "payer": "dim_payer"}
 
+# Beyond this, finding a status in the list would cost more than comparing it as text.
+_MOST_RANKED_STATUSES = 64
+
 _VISIT_COLUMNS = (
     f"{surrogate_key('encounter_id')} AS encounter_key",
     "encounter_id",
@@ -58,12 +63,15 @@ _CLAIM_COLUMNS = (
 )
 
 
-def roll_up_claims(claims: DataFrame) -> DataFrame:
+def roll_up_claims(claims: DataFrame, statuses: Sequence[str] = ()) -> DataFrame:
     """One row per encounter id of typed claims, from a table or a stream.
 
     Text columns take their greatest value, so a visit is 'denied' only if none of its claims is
-    'paid', 'partial' or 'pending'.
+    'paid', 'partial' or 'pending'. Spark sorts the claims to find a greatest text. Given all ``statuses``
+    that occur, it compares their ranks instead, and sorts only if the patient or payer is read.
     """
+    ranked = f"array({quoted_list(sorted(statuses))})"
+    greatest_by_rank = f"get({ranked}, int(max(array_position({ranked}, claim_status))) - 1)"
     amounts = ("billed_amount_cents", "allowed_amount_cents", "reimbursement_amount_cents")
     return summarize(
         claims,
@@ -71,7 +79,7 @@ def roll_up_claims(claims: DataFrame) -> DataFrame:
         "max(patient_id) AS patient_id",
         "max(payer_id) AS payer_id",
         *sums(amounts),
-        "max(claim_status) AS claim_status",
+        f"{greatest_by_rank if statuses else 'max(claim_status)'} AS claim_status",
         "count(*) AS source_claim_count",
     )
 
@@ -88,7 +96,9 @@ def visits(models: Star) -> DataFrame:
 
 def fct_encounters(models: Star) -> DataFrame:
     """Each visit with its dimension keys, care minutes and claim amounts."""
-    claims = models["int_claims_by_encounter"].drop("patient_id", "payer_id")
+    found = models["stg_claims"].select("claim_status").dropna().distinct().take(_MOST_RANKED_STATUSES + 1)
+    statuses = [status for (status,) in found] if len(found) <= _MOST_RANKED_STATUSES else []
+    claims = roll_up_claims(models["stg_claims"], statuses).drop("patient_id", "payer_id")
     source = models.sample("stg_encounters")
     # Claims come first, so that this shuffle carries short ids rather than four hashed keys.
     billed = lookup_join(source.rows, claims, "encounter_id", "left", scatter=Scatter.by("start_ts"), source=source)

@@ -149,6 +149,7 @@ def test_a_purge_takes_only_expired_patients_out_and_survives_a_stop(spark, tmp_
     whole, stopped = lakes = [RawLake(spark, str(tmp_path / name)) for name in ("whole", "stopped")]
     for lake in (whole, whole, stopped):
         lake.ingest(source, [FIRST, SECOND], overwrite=True)
+    (whole.root / object_key(CLAIMS, BROKEN) / "part-of-a-stopped-run").write_text('{"patient_id": "GONE"}\n')
     untouched = stored_files(whole, CLAIMS, SECOND)
 
     counts = purge_inactive_patients(whole, cut_off, str(tmp_path / "holding"))

@@ -18,7 +18,7 @@ from visitmart.plans.rerun import rerun_with_corrections
 from visitmart.plans.tolerant import TolerantRefresh
 from visitmart.sources.delivery import from_page_log
 from visitmart.sources.landing import Landing
-from visitmart.sources.queries import ingest_snapshot
+from visitmart.sources.queries import ingest_snapshot, retention_purge
 from visitmart.storage.tables import TableStore
 from visitmart.warehouse.star import MARTS, TABLES
 
@@ -180,5 +180,6 @@ def test_a_restart_on_the_sample_log_publishes_the_last_date_alone(spark, tmp_pa
 def test_an_empty_log_publishes_nothing(spark, tmp_path):
     folder = write_folder(tmp_path, {})
     assert [row.status for row in queries.daily_refresh(spark, folder).collect()] == ["fail"] + ["skipped"] * 6
-    for query in (queries.refresh_backfill, queries.refresh_restart, ingest_snapshot):
+    runs = queries.refresh_backfill, queries.refresh_restart, queries.publish_reporting_tables
+    for query in (*runs, ingest_snapshot, retention_purge):
         assert tuples(query(spark, folder)) == []

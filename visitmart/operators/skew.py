@@ -109,14 +109,16 @@ def lookup_join(
     hint = join_hint(lookup, estimated_bytes(source.rows))
     partitions = 0 if hint == "broadcast" else shuffle_partitions(rows)
 
-    salts = []
+    salts, hot = [], {}
     if (partitions or scatter.disjoint) and can_be_skewed(source.rows) and (hot := source.hot(key)):
         parts = _parts(key, hot, partitions)
         rows, lookup = _split(rows, "_task", parts, source.rows), _copied(lookup, "_lookup_task", key, parts)
         rows, lookup = _in_slots(rows, lookup, key, hot, scatter)
         salts += ["task", "slot"]
     large = [sample for sample in lookup_sources if partitions and can_be_skewed(sample.rows)]
-    if repeated := {value: share for sample in large for value, share in sample.hot(key).items() if value is not None}:
+    repeated = {value: share for sample in large for value, share in sample.hot(key).items()}
+    # A key that is hot among the rows is split already, and copying those many rows would cost far more.
+    if repeated := {value: share for value, share in repeated.items() if value is not None and value not in hot}:
         parts = _parts(key, repeated, partitions)
         rows = _copied(rows, "_part", key, parts)
         lookup = _split(lookup, "_lookup_part", parts, *(sample.rows for sample in large))

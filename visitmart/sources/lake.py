@@ -30,6 +30,7 @@ from visitmart.storage.location import Location, Replacement
 # A file is hashed in one piece, so files are kept small.
 RECORDS_PER_FILE = 100_000
 
+_UNCOMMITTED = "_temporary"
 _NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
 _FILLED_LINE = r"([^ \t\r\n])[^\r\n]*+"
 _OBJECT_KEY_IN_PATH = r"(raw/[^/]+/[^/]+/ingest_date=[^/]+)/[^/]+$"
@@ -46,7 +47,11 @@ _VERIFICATION = (
 
 def object_key(entity: Entity, day: date) -> str:
     """The folder of one snapshot, relative to the lake's root."""
-    return f"raw/{entity.source}/{entity.name}/ingest_date={day}"
+    return f"{_entity_key(entity)}/ingest_date={day}"
+
+
+def _entity_key(entity: Entity) -> str:
+    return f"raw/{entity.source}/{entity.name}"
 
 
 def manifest_key(day: date) -> str:
@@ -72,6 +77,15 @@ class RawLake:
         listed = (date.fromisoformat(name.removeprefix("ingest_date=")) for name in (self.root / "_manifests").names())
         return [day for day in listed if self.has_snapshot(day)]
 
+    def leftovers(self) -> list[str]:
+        """The folders that hold records outside any ingested snapshot: replaced ones, and those of stopped runs."""
+        ingested = {f"ingest_date={day}" for day in self.dates()}
+        keys = list(Replacement.WORKING_FOLDERS)
+        for folder in map(_entity_key, ENTITIES):
+            names = (_UNCOMMITTED, *(self.root / folder).names())
+            keys += [f"{folder}/{name}" for name in names if name not in ingested]
+        return [key for key in keys if (self.root / key).exists()]
+
     def ingest(self, source: Source, dates: Sequence[date], overwrite: bool = False) -> list[date]:
         """Store those of the dates that the source has in full, and return them.
 
@@ -90,7 +104,7 @@ class RawLake:
 
         def write(entity: Entity) -> None:
             # Spark would commit the tasks that a killed job left in its working folder along with the new ones.
-            replacement.set_aside(f"raw/{entity.source}/{entity.name}/_temporary")
+            replacement.set_aside(f"{_entity_key(entity)}/{_UNCOMMITTED}")
             for day in () if is_replacing else delivered:
                 replacement.set_aside(object_key(entity, day))
             target.write_text(entity, with_sorted_keys(records(entity), "record"), delivered)
@@ -126,7 +140,7 @@ class RawLake:
     def write_text(self, entity: Entity, records: DataFrame, dates: Sequence[date]) -> None:
         """Store ``record`` texts as they are, by ``ingest_date``, for dates that have no folder yet."""
         writer = records.select("ingest_date", "record").write.mode("append").partitionBy("ingest_date")
-        folder = self.root / "raw" / entity.source / entity.name
+        folder = self.root / _entity_key(entity)
         writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder.uri, compression="none")
         for day in dates:
             (self.root / object_key(entity, day)).make_folder()

@@ -4,7 +4,7 @@ The library destroys no stored data itself. Whatever leaves the lake is handed o
 outside it, which its owner then destroys::
 
     HOLDING/purge=ID/plan.json   written once the new snapshots are ready, before the lake changes
-    HOLDING/purge=ID/removed/    the old snapshots and manifests, and what earlier runs had set aside
+    HOLDING/purge=ID/removed/    the old snapshots and manifests, and what earlier runs left behind
     HOLDING/purge=ID/done        from now on the folder can go
 
 A purge that stops before its plan has changed nothing, and the next one finishes any that stopped after it.
@@ -26,7 +26,7 @@ from visitmart.functions.text import parse_json
 from visitmart.operators.frames import small_frame, summarize, union_all
 from visitmart.session import run_together
 from visitmart.sources.lake import RawLake, manifest_key, object_key
-from visitmart.storage.location import Location, Replacement
+from visitmart.storage.location import Location
 from visitmart.storage.scratch import materialize
 
 # The entities that hold a patient's records, and the fields whose days count as the patient's activity.
@@ -119,6 +119,6 @@ def _carry_out(lake: RawLake, folder: Location, on_step: Callable[[str], None])
             (lake.root / key).move_to(folder / "removed" / key)
             on_step(key)
         (folder / "renewed" / key).move_to(lake.root / key)
-    for name in (name for name in Replacement.WORKING_FOLDERS if (lake.root / name).exists()):
-        (lake.root / name).move_to(folder / "removed" / name)
+    for key in lake.leftovers():
+        (lake.root / key).move_to(folder / "removed" / "leftovers" / uuid4().hex)
     (folder / "done").commit_text("")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from visitmart.entities import Entity
 from visitmart.functions.dates import day_literal
+from visitmart.session import run_together
 from visitmart.sources.entity_files import EntityFiles
-from visitmart.sources.page_log import PageLog
+from visitmart.sources.page_log import PageLog, of_entities
 from visitmart.sources.paged_api import PagedApi
 
 
@@ -32,8 +34,9 @@ def from_page_log(responses: DataFrame) -> Source:
 
     def deliver(dates: Sequence[date]) -> Delivery:
         log = PageLog(responses.where(F.col("ingest_date").isin(list(dates))))
-        complete = log.complete_dates()
-        return Delivery(complete, log.reader(complete))
+        complete, records = run_together(responses.sparkSession, call, [log.complete_dates, log.record_texts])
+        delivered = records.where(F.col("ingest_date").isin(complete))
+        return Delivery(complete, lambda entity: of_entities(delivered, [entity]))
 
     return deliver
 

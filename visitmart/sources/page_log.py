@@ -8,7 +8,7 @@ page without one. Only a few numbers per page are shuffled to work that out, nev
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -79,16 +79,16 @@ def as_landed(records: DataFrame, entity: Entity) -> DataFrame:
 
 
 class PageLog:
-    """A log of responses, with the columns of the ``api_pages`` table."""
+    """A log of responses, with the columns of the ``api_pages`` table. Opening it validates every body once."""
 
     def __init__(self, responses: DataFrame):
         self._responses = of_entities(responses)
+        self._offsets, self._chains = self._index()
 
     def audit(self) -> DataFrame:
         """Per pull: what was received, how far its pages can be followed and where to resume."""
-        offsets, chains = self._index
         pulls = summarize(
-            union_all([offsets.selectExpr(*PULL, "responses", "unusable_responses"), chains]),
+            union_all([self._offsets.selectExpr(*PULL, "responses", "unusable_responses"), self._chains]),
             PULL,
             "sum(responses) AS responses",
             "sum(unusable_responses) AS unusable_responses",
@@ -123,15 +123,9 @@ class PageLog:
             *PULL, "first_position + index AS position", f"{record_id} AS record_id", "record"
         )
 
-    def reader(self, dates: Sequence[date]) -> Callable[[Entity], DataFrame]:
-        """A function that gives one entity's ``ingest_date`` and ``record`` texts, and can be called side by side."""
-        tables = self._responses, self._exceptions
-
-        def read(entity: Entity) -> DataFrame:
-            pages = _giving_pages(*(_of(rows, dates, [entity]) for rows in tables))
-            return explode_records(pages).select("ingest_date", "record")
-
-        return read
+    def record_texts(self) -> DataFrame:
+        """The pull and text of the same records, left where they are read. Filters on the pull reach the scan."""
+        return explode_records(_giving_pages(self._responses, self._exceptions)).select(*PULL, "record")
 
     @cached_property
     def _exceptions(self) -> DataFrame:
@@ -140,11 +134,10 @@ class PageLog:
         They are far fewer than the pages, so they can be broadcast, and the bodies stay where they are,
         long after a list of all pages has become too large.
         """
-        pages = self._index[1].where("reaches_end").select("response_id", "weight_before")
+        pages = self._chains.where("reaches_end").select("response_id", "weight_before")
         placed = self._responses.join(pages, "response_id", "left").where("NOT weight_before <=> request_offset")
         return materialize(placed.selectExpr(*PULL, "response_id", "coalesce(weight_before, -1) AS first_position"))
 
-    @cached_property
     def _index(self) -> tuple[DataFrame, DataFrame]:
         """One row per requested offset, and one per page that can be reached from offset 0."""
         offsets = summarize(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitmart.session import run_together
 from visitmart.sources import csv_exports, manifests
 from visitmart.sources.delivery import from_page_log, recorded_dates
 from visitmart.sources.folder import DEFAULT_SNAPSHOT_DATE, InputFolder, read_table
@@ -20,8 +23,9 @@ from visitmart.storage.scratch import work_folder
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every complete API pull, once. Broken pulls are reported and give none."""
     log = PageLog(read_table(spark, data_dir, "api_pages"))
-    log.report_broken_pulls(f"{work_folder(spark, 'pulls')}/broken")
-    return log.records()
+    report = partial(log.report_broken_pulls, f"{work_folder(spark, 'pulls')}/broken")
+    _, records = run_together(spark, call, [report, log.records])
+    return records
 
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:

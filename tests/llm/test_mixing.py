@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 
 from tests.comparison import sample_dir
-from tests.llm.corpora import by_id, prose, runs_python, sample_rows, with_clashing_columns
+from tests.llm.corpora import by_id, plan_of, prose, runs_python, sample_rows, with_clashing_columns
 from visitmart.llm.mixing import Mixture, repeating_weights
 from visitmart.llm.queries import source_mix, standard_mixture
 from visitmart.operators.frames import small_frame
@@ -85,6 +85,7 @@ def test_the_mix_holds_the_allotted_words_and_all_columns(spark, uneven_rows):
     mixture, texts = standard_mixture(docs), {doc_id: text for doc_id, text, _ in uneven_rows}
     mixed = mixture.apply(docs)
     assert mixed.columns == [*docs.columns, "epoch"] and not runs_python(mixed)
+    assert "hashpartitioning" not in plan_of(mixed)
     taken, cut = Counter(), Counter()
     for row in mixed.collect():
         assert texts[row.doc_id].startswith(row.text) and row.taken == row["with.dot"] == "mine"

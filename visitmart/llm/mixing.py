@@ -50,34 +50,45 @@ class Mixture:
 
     def allot(self, docs: DataFrame) -> DataFrame:
         """Each document's id, source and ``size``, its ``source_size`` and ``target``, and the words ``taken``."""
-        allotted = self._allot(self._numbered(docs))
-        names = F.col("id").alias(self.id_col), F.col("source.name").alias(self.source_col)
-        return allotted.select(*names, "size", "source_size", "target", "taken")
+        names = f"id AS `{self.id_col}`", f"source.name AS `{self.source_col}`"
+        taken = "full_epochs * size + in_last_epoch AS taken"
+        return self._allot(self._keyed(docs)).selectExpr(*names, "size", "source_size", "target", taken)
 
     def apply(self, docs: DataFrame, epoch_col: str | None = "epoch") -> DataFrame:
-        """The mix: each row once for every epoch that takes it, from 1. A source's last text may be cut short."""
-        rows = self._numbered(docs)
-        taken = self._allot(rows).where("taken > 0").select("doc", "size", "taken")
-        epochs = rows.join(taken, "doc").selectExpr("*", "explode(sequence(1, int((taken - 1) div size) + 1)) AS epoch")
-        words = "taken - (epoch - 1) * size"
-        rest = f"element_at(split(text, {quoted(f'(?<={NOT_SPACE})(?={SPACE})')}, int({words}) + 1), -1)"
-        text = f"IF({words} >= size, text, left(text, length(text) - length({rest})))"
+        """The mix: each row once for every epoch that takes it, from 1. A source's last text may be cut short.
+
+        A row needs to know only where its source is cut, so texts aren't shuffled while the sources fit a broadcast.
+        """
+        rows = self._keyed(docs)
+        last = "max(struct(key, doc, size, in_last_epoch)) FILTER (WHERE in_last_epoch > 0) AS cut"
+        cuts = store(summarize(self._allot(rows), ["source"], "max(full_epochs) AS full_epochs", last))
+        count = "int(full_epochs) + IF(key < cut.key OR key = cut.key AND doc <= cut.doc, 1, 0)"
+        wanted = rows.where(f"text RLIKE {quoted(NOT_SPACE)}").join(cuts, "source").where(f"{count} > 0")
+        epochs = wanted.selectExpr("*", f"explode(sequence(1, {count})) AS epoch")
+
+        end_of_word = quoted(f"(?<={NOT_SPACE})(?={SPACE})")
+        rest = f"element_at(split(text, {end_of_word}, int(cut.in_last_epoch) + 1), -1)"
+        is_cut = "doc = cut.doc AND epoch > full_epochs AND cut.in_last_epoch < cut.size"
+        text = f"IF({is_cut}, left(text, length(text) - length({rest})), text)"
         return restored(with_text(epochs, self.text_col), {self.text_col: text, epoch_col: "epoch"})
 
-    def _numbered(self, docs: DataFrame) -> DataFrame:
+    def _keyed(self, docs: DataFrame) -> DataFrame:
         # Inside a struct, a null source joins like any other.
         source = F.struct(F.col(self.source_col).alias("name"))
-        return numbered(docs, self.id_col, id=F.col(self.id_col), text=F.col(self.text_col), source=source)
+        rows = numbered(docs, self.id_col, id=F.col(self.id_col), text=F.col(self.text_col), source=source)
+        return rows.selectExpr("*", f"xxhash64({self.seed}, doc) AS key")
 
     def _allot(self, rows: DataFrame) -> DataFrame:
+        """Per document: its source's ``full_epochs``, and the words that it gives ``in_last_epoch``, a partial one."""
         size = f"bigint(coalesce(regexp_count(text, {quoted(NOT_SPACE + '+')}), 0)) AS size"
-        sizes = store(rows.selectExpr("doc", "id", "source", size))
-        key = f"xxhash64({self.seed}, doc)"
-        keyed = sizes.selectExpr("*", f"{key} AS key", f"shiftright({key}, {64 - _RANGE_BITS}) AS key_range")
-        summed = prefix_sums(keyed, self._targets(sizes), "source", order="key, doc")
-        budget = "bigint(round(target))"
-        taken = f"{budget} div source_size * size + greatest(0, least(size, {budget} % source_size - size_before))"
-        return summed.selectExpr("*", f"IF(size = 0, 0, {taken}) AS taken")
+        sizes = store(rows.selectExpr("doc", "id", "source", "key", size))
+        ranged = sizes.selectExpr("*", f"shiftright(key, {64 - _RANGE_BITS}) AS key_range")
+        budget, whole = "bigint(round(target))", "greatest(source_size, 1)"
+        return prefix_sums(ranged, self._targets(sizes), "source", order="key, doc").selectExpr(
+            "*",
+            f"{budget} div {whole} AS full_epochs",
+            f"greatest(0, least(size, {budget} % {whole} - size_before)) AS in_last_epoch",
+        )
 
     def _targets(self, sizes: DataFrame) -> DataFrame:
         """Raise the words per unit of weight until the sources that are not used up absorb the whole excess."""

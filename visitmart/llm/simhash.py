@@ -64,8 +64,10 @@ class SimHash:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The first row of every group, with all its columns."""
         rows = self._numbered(docs)
-        leaders = self._leaders(self._fingerprints(rows)).where("doc = leader")
-        return rows.join(leaders, "doc", "semi").select("row.*")
+        prints = self._fingerprints(rows)
+        # Usually far fewer rows go than stay. While their list fits a broadcast, no text is shuffled.
+        followers = store(prints.join(self._leaders(prints).where("doc = leader"), "doc", "anti").select("doc"))
+        return rows.join(followers, "doc", "anti").select("row.*")
 
     def links(self, prints: DataFrame) -> DataFrame:
         """Pairs of ``doc`` that connect all rows whose ``fingerprint``, distinct in this stored table, is close."""

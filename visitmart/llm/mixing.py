@@ -107,17 +107,17 @@ class Mixture:
             level = raised
 
 
-def prefix_sums(rows: DataFrame, groups: DataFrame, group: str, order: str) -> DataFrame:
-    """Add ``size_before``, the total ``size`` of a group's earlier rows, and the columns of its row in ``groups``.
+def prefix_sums(rows: DataFrame, groups: DataFrame | None, group: str, order: str) -> DataFrame:
+    """Add ``size_before``, the total ``size`` of a group's earlier rows, and the columns of any table of ``groups``.
 
     ``key_range`` must never fall along the order. Only the totals of a group's ranges meet in one task;
     its rows are sorted and summed range by range.
     """
     totals = summarize(rows, [group, "key_range"], "sum(size) AS size")
     earlier_ranges = f"sum(size) OVER (PARTITION BY {group} ORDER BY key_range) - size AS earlier_ranges"
-    offsets = totals.selectExpr(group, "key_range", earlier_ranges).join(groups, group)
+    offsets = totals.selectExpr(group, "key_range", earlier_ranges)
     within = f"sum(size) OVER (PARTITION BY {group}, key_range ORDER BY {order} ROWS UNBOUNDED PRECEDING) - size"
-    placed = rows.join(offsets, [group, "key_range"])
+    placed = rows.join(offsets if groups is None else offsets.join(groups, group), [group, "key_range"])
     return placed.selectExpr("*", f"earlier_ranges + {within} AS size_before").drop("earlier_ranges")
 
 
@@ -126,6 +126,5 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float], source_col: str
     sources = docs.select(F.col(source_col).alias("source")).distinct().repartitionByRange(F.asc_nulls_last("source"))
     ranged = store(sources.selectExpr("source", "spark_partition_id() AS key_range", "1 AS size", "0 AS corpus"))
     cycle = f"array({', '.join(f'{float(weight)!r}D' for weight in pattern)})"
-    corpus = docs.sparkSession.sql(f"SELECT 0 AS corpus, {cycle} AS cycle")
-    counted = prefix_sums(ranged, corpus, "corpus", order="source NULLS LAST")
-    return counted.selectExpr("source", "cycle[size_before % size(cycle)] AS weight")
+    counted = prefix_sums(ranged, None, "corpus", order="source NULLS LAST")
+    return counted.selectExpr("source", f"{cycle}[size_before % {len(pattern)}] AS weight")

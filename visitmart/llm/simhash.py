@@ -71,20 +71,22 @@ class SimHash:
 
     def links(self, prints: DataFrame) -> DataFrame:
         """Pairs of ``doc`` that connect all rows whose ``fingerprint``, distinct in this stored table, is close."""
-        found, crowded, masks = [], prints.selectExpr("doc", "fingerprint", "0L AS mask"), [0]
-        while masks:
-            # The masks follow from the distance alone, so their number doesn't grow with the data.
-            choices = [(mask, _finer_masks(mask, self.max_distance)) for mask in masks]
-            finer = F.broadcast(small_frame(prints.sparkSession, choices, "mask bigint, finer array<bigint>"))
-            copies = crowded.join(finer, "mask").selectExpr("doc", "fingerprint", "explode(finer) AS mask")
-            keyed = (copies.distinct() if found else copies).selectExpr("*", "fingerprint & mask AS key")
+        first_masks = F.lit(_finer_masks(0, self.max_distance)).cast("array<bigint>")
+        found, copies = [], prints.select("doc", "fingerprint", F.explode(first_masks).alias("mask"))
+        while True:
+            keyed = copies.selectExpr("*", "fingerprint & mask AS key")
             sizes = keyed.groupBy("mask", "key").count().where("count > 1")
             sizes = store(sizes.selectExpr("mask", "key", f"count > {self.bucket_limit} AS is_crowded"))
             shared = store(keyed.join(sizes, ["mask", "key"]))
             found.append(self._verified(shared.where("NOT is_crowded")))
-            crowded = shared.where("is_crowded")
-            masks = [mask for (mask,) in sizes.where("is_crowded").select("mask").distinct().collect()]
-        return union_all(found)
+
+            # The masks follow from the distance alone, so their number doesn't grow with the data.
+            if not (masks := sizes.where("is_crowded").select("mask").distinct().collect()):
+                return union_all(found)
+            choices = [(mask, _finer_masks(mask, self.max_distance)) for (mask,) in masks]
+            finer = F.broadcast(small_frame(prints.sparkSession, choices, "mask bigint, finer array<bigint>"))
+            crowded = shared.where("is_crowded").join(finer, "mask")
+            copies = crowded.selectExpr("doc", "fingerprint", "explode(finer) AS mask").distinct()
 
     def _numbered(self, docs: DataFrame) -> DataFrame:
         text = F.col(self.text_col).cast("string").cast("binary")

@@ -16,11 +16,11 @@ from visitmart.llm.runtime import store
 from visitmart.llm.spans import gaps, merged_spans
 
 _CLOSERS = r"""["'”’»)\]]*+"""
+# The first branch adds nothing to the second, but Java matches such a plain class twice as fast.
+_INSIDE = rf"[\x20,A-Za-z\xC0-\xFF]+|[^.!?。！？\r\n]|[.!?]++(?!{_CLOSERS}(?:\s|\z))"
 # A sentence ends at a line break, at a full-width stop, or at '.', '!' or '?' before white space.
 # The matches cover the whole text, and group 1 leaves out the white space around a sentence.
-SENTENCE = (
-    rf"(?!\z)\s*+((?:[^.!?。！？\r\n]++|[.!?]++(?!{_CLOSERS}(?:\s|\z)))*+(?:[.!?。！？]++{_CLOSERS})?)\s*+"
-)
+SENTENCE = rf"(?!\z)\s*+((?:{_INSIDE})*+(?:[.!?。！？]++{_CLOSERS})?)\s*+"
 
 
 def remove_repeated_spans(
@@ -46,14 +46,16 @@ def remove_repeated_spans(
     if span_sentences < 1:
         raise ValueError("span_sentences must be positive")
     rows = numbered(docs, id_col, text=F.col(text_col).cast("string"))
-    runs = (
-        f"transform(sequence(1, least({span_sentences}, size(sentences) - start)),"
-        " n -> named_struct('start', start, 'n', n, 'wording', array_join(slice(sentences, start + 1, n), '\\n')))"
+    lengths = (" + 1 + ".join(f"get(sizes, start + {ahead})" for ahead in range(n)) for n in range(1, span_sentences))
+    shorter = " ".join(f"WHEN {length} >= {enough_chars} THEN {n}" for n, length in enumerate(lengths, 1))
+    span = let(
+        "named_struct('start', start, 'n', n, 'wording', array_join(slice(sentences, start + 1, n), '\\n'))",
+        n=f"CASE {shorter} WHEN start + {span_sentences} <= size(sentences) THEN {span_sentences} END",
     )
-    is_full = f"run.n = {span_sentences} OR length(run.wording) >= {enough_chars}"
     every_span = let(
-        f"transform(sentences, (sentence, start) -> get(filter({runs}, run -> {is_full}), 0))",
+        f"transform(sentences, (sentence, start) -> {span})",
         sentences=f"transform(regexp_extract_all(text, {quoted(SENTENCE)}), sentence -> rtrim(sentence))",
+        sizes="transform(sentences, sentence -> length(sentence))",
     )
     spans = rows.selectExpr("doc", f"inline({every_span})").where(f"length(wording) >= {min_chars}")
     hashes = "xxhash64(wording) AS high", "xxhash64(n, wording) AS low"

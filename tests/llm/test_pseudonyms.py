@@ -16,7 +16,7 @@ SECRET = "made-up secret"
 VALUES = {
     "email": ["Ann.Lee+7@mail3.example.com", "josé@example.org"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3782 822463 10005"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034"],
     "ssn": ["123-45-6789", "667-01-0001", "899-99-9999"],
     "ip": ["192.0.2.15", "0.10.100.255"],
     "phone": ["+1 (202) 555-0143", "202-555-0143", "+12025550143", "+44 20 7946 0958"],
@@ -82,6 +82,52 @@ def test_a_long_text_gets_the_same_pseudonyms_and_the_secret_restores_it(large_s
     assert replaced(large_scale, [text], "another made-up secret")[0].text not in (text, expected)
 
 
+def test_values_are_found_right_beside_other_numbers(spark, pseudonym_of):
+    card, short_card, account, day = VALUES["card"][1], VALUES["card"][3], VALUES["iban"][2], VALUES["date"][0]
+    lines = [
+        *([str(year), card] for year in range(2015, 2025)),
+        ["7000", card, "0925", card, "1234"],
+        [card, day],
+        [card, short_card],
+        [card, "20201"],
+        [*["1999"] * 40_000, card],
+        [account, "100 EUR"],
+        [account, "BANK"],
+    ]
+    expected = [" ".join(pseudonym_of.get(part, part) for part in line) for line in lines]
+    found = replaced(spark, [" ".join(line) for line in lines])
+    assert [row.text[-60:] for row, text in zip(found, expected) if row.text != text] == []
+
+
+def test_a_date_gets_one_pseudonym_in_every_spelling_and_language(spark):
+    months = {
+        "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+        "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    }
+
+    def spellings(day: date) -> list[str]:
+        de, fr, es = (names.split()[day.month - 1] for names in months.values())
+        named = f"{day:%b} {day.day},", f"{day.day}. {de}", f"{day.day} {fr}", f"{day.day} de {es} de"
+        return [str(day), f"{day:%Y/%m/%d}", *(f"{start} {day.year}" for start in named)]
+
+    days = [date(1984, month, 2 * month) for month in range(1, 13) if month != 5]
+    *rows, unpadded = replaced(spark, [*("; ".join(spellings(day)) for day in days), "1984-03-07 3/7/1984 7.3.1984"])
+    for day, row in zip(days, rows):
+        drawn = date.fromisoformat(row.text[:10])
+        assert drawn != day and row.text.split("; ") == spellings(drawn)
+    drawn = date.fromisoformat(unpadded.text[:10])
+    assert unpadded.text == "{0} {0.month}/{0.day}/{0.year} {0.day}.{0.month}.{0.year}".format(drawn)
+
+
+def test_a_version_6_address_stays_one_address_however_it_is_shortened(spark):
+    address = ipaddress.ip_address("2001:db8:85a3::8a2e:370:7334")
+    texts = [address.compressed, address.exploded.upper(), "Face::add 2024:10:05 2001:1:2:3:4::5:6:7"]
+    short, full, others = (row.text for row in replaced(spark, texts))
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(full) != address and others == texts[2]
+    assert replaced(spark, [short], backwards=True)[0].text == texts[0]
+
+
 def test_the_network_is_a_permutation(spark):
     permuted = feistel_network(SECRET)("array(id % 7, id div 7 % 10, id div 70)", "array(7, 10, 13)")
     images = [tuple(row[0]) for row in spark.range(910).selectExpr(permuted).collect()]

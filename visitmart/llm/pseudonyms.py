@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import string
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,20 +31,54 @@ _ALPHABETS = (
     "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
 )
-
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+# Zeros stay, so that leaving them out of an address doesn't change its pseudonym.
+_HEX_ALPHABETS = ("123456789", "abcdef", "ABCDEF")
+
+# The names of the months, by language.
+_MONTHS = {
+    "en": "January|February|March|April|May|June|July|August|September|October|November|December",
+    "de": "Januar|Februar|März|April|Mai|Juni|Juli|August|September|Oktober|November|Dezember",
+    "es": "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre",
+    "fr": "janvier|février|mars|avril|mai|juin|juillet|août|septembre|octobre|novembre|décembre",
+}
+_SHORT_MONTHS = "|".join(name[:3] for name in _MONTHS["en"].split("|"))
 _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"[0-9A-Fa-f]{1,4}"
+
+# Spellings of a date: layout, language and pattern. With slashes the month comes first, unless it can't be one.
+_DATE_SPELLINGS = (
+    ("yyyy-MM-dd", "en", rf"{_YEAR}-\d\d-\d\d"),
+    ("yyyy/MM/dd", "en", rf"{_YEAR}/\d\d/\d\d"),
+    ("MM/dd/yyyy", "en", rf"(?:0\d|1[0-2])/\d\d/{_YEAR}"),
+    ("dd/MM/yyyy", "en", rf"\d\d/\d\d/{_YEAR}"),
+    ("dd.MM.yyyy", "en", rf"\d\d\.\d\d\.{_YEAR}"),
+    ("M/d/yyyy", "en", rf"(?:0?\d|1[0-2])/\d\d?/{_YEAR}"),
+    ("d/M/yyyy", "en", rf"\d\d/\d/{_YEAR}"),
+    ("d.M.yyyy", "en", rf"\d\d?\.\d\d?\.{_YEAR}"),
+    ("MMMM d, yyyy", "en", rf"(?:{_MONTHS['en']}) [1-9]\d?, {_YEAR}"),
+    ("d MMMM yyyy", "en", rf"[1-9]\d? (?:{_MONTHS['en']}) {_YEAR}"),
+    ("MMM d, yyyy", "en", rf"(?:{_SHORT_MONTHS}) [1-9]\d?, {_YEAR}"),
+    ("d MMM yyyy", "en", rf"[1-9]\d? (?:{_SHORT_MONTHS}) {_YEAR}"),
+    ("d. MMMM yyyy", "de", rf"[1-9]\d?\. (?:{_MONTHS['de']}) {_YEAR}"),
+    ("d 'de' MMMM 'de' yyyy", "es", rf"[1-9]\d? de (?:{_MONTHS['es']}) de {_YEAR}"),
+    ("d MMMM yyyy", "fr", rf"[1-9]\d? (?:{_MONTHS['fr']}) {_YEAR}"),
+)
 
-# Spellings of a date and their patterns. With slashes the month comes first, unless it can't be one.
-_DATE_LAYOUTS = {
-    "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
-    "MM/dd/yyyy": rf"(?:0\d|1[0-2])/\d\d/{_YEAR}",
-    "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
-    "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
-    "MMMM d, yyyy": rf"{_MONTH} [1-9]\d?, {_YEAR}",
-    "d MMMM yyyy": rf"[1-9]\d? {_MONTH} {_YEAR}",
+# The countries whose account numbers end with a full group of four, by the groups after the first.
+# Only that count tells where such a number ends.
+_ACCOUNT_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
 }
+_COUNTED_ACCOUNT = "|".join(rf"(?:{codes})\d\d(?: [0-9A-Z]{{4}}){{{n}}}" for n, codes in _ACCOUNT_GROUPS.items())
+
+_LONGEST_CARD = 19
+# Further groups of four digits, other than one that starts a value of another layout.
+_MORE_GROUPS = r"(?: \d{4}(?![\w@]|[-./]\w| \d{6}))*+"
 
 # A value is no part of a longer word or dotted number, but a date may be followed by a time.
 _STARTS = r"(?<![0-9A-Za-z])(?<!\d\.)"
@@ -76,7 +110,8 @@ def pseudonymize(
     addresses are not looked for. A null text stays null, and like an empty one it has no kinds. Rows
     are handled one by one, so repeated rows get equal results; a column of the list's name is replaced.
 
-    Going ``backwards`` with the same secret and kinds restores the original values.
+    Going ``backwards`` with the same secret and kinds restores the original values, though a shortened
+    date may come back in its full spelling, and a card that follows other groups of four digits may be misread.
     A key derived from the secret is part of the query plan, so guard plans and event logs as well.
     """
     if not secret:
@@ -122,10 +157,10 @@ def feistel_network(secret: str, backwards: bool = False) -> Permutation:
     return permute
 
 
-def _respelled(permute: Permutation, text: str) -> str:
+def _respelled(permute: Permutation, text: str, alphabets: Sequence[str] = _ALPHABETS) -> str:
     """Permute the letters and digits of a short text together. Separators and case don't affect the outcome."""
-    character = quoted(f"[{''.join(_ALPHABETS)}]")
-    alphabet = " ".join(f"WHEN contains('{letters}', c) THEN '{letters}'" for letters in _ALPHABETS)
+    character = quoted(f"[{''.join(alphabets)}]")
+    alphabet = " ".join(f"WHEN contains('{letters}', c) THEN '{letters}'" for letters in alphabets)
     return let(
         f"array_join(zip_with(split(layout, {character}), spelled, (gap, c) -> gap || coalesce(c, '')), '')",
         layout=text,
@@ -146,10 +181,25 @@ def _email(permute: Permutation) -> str:
 
 
 def _card(permute: Permutation) -> str:
-    """The first digit, which tells the network, stays, and the last is the new Luhn digit."""
-    body = f"left(found, 1) || {_respelled(permute, 'substr(found, 2, length(found) - 2)')}"
+    """The first digit, which tells the network, stays, and the last is the new Luhn digit.
+
+    A longer run of groups counts as one value, in which a card may start at any group but a leading year.
+    """
+    card = f"string(substr(run, start + 1, {_LONGEST_CARD}))"
+    is_valid = f"luhn_check(translate({card}, ' -', '')) AND (start = last_start OR {card} NOT RLIKE '^(19|20)')"
+    take = f"IF(start < try_element_at(chosen, -1) + {_LONGEST_CARD}, chosen, array_append(chosen, start))"
+    body = f"left(card, 1) || {_respelled(permute, 'substr(card, 2, length(card) - 2)')}"
     check_digit = "filter(sequence(0, 9), digit -> luhn_check(translate(body, ' -', '') || digit))[0]"
-    return f"IF(luhn_check(translate(found, ' -', '')), {let(f'body || {check_digit}', body=body)}, NULL)"
+    replaced = let(f"string(substr(run, resume + 1, start - resume)) || body || {check_digit}", card=card, body=body)
+    piece = f"IF(start IS NULL, string(substr(run, resume + 1)), {replaced})"
+    return let(
+        f"IF(size(starts) = 0, NULL, array_join(zip_with(resumes, starts, (resume, start) -> {piece}), ''))",
+        run="binary(found)",
+        last_start=f"greatest(length(run) - {_LONGEST_CARD}, 0)",
+        valid=f"filter(sequence(0, last_start, 5), start -> {is_valid})",
+        starts=f"aggregate(valid, CAST(array() AS array<int>), (chosen, start) -> {take})",
+        resumes=f"array_prepend(transform(starts, start -> start + {_LONGEST_CARD}), 0)",
+    )
 
 
 def _iban(permute: Permutation) -> str:
@@ -196,12 +246,29 @@ def _ip_address(permute: Permutation) -> str:
     )
 
 
+def _ipv6_address(permute: Permutation) -> str:
+    """The first digit, which marks a public address, stays."""
+    pseudonym = f"left(found, 1) || {_respelled(permute, 'substr(found, 2)', _HEX_ALPHABETS)}"
+    return f"IF(regexp_count(found, ':') <= 7, {pseudonym}, NULL)"
+
+
 def _date(permute: Permutation) -> str:
     """A day after the 12th stays one, so that it is never taken for a month, and a leap day stays a leap day."""
-    layout = " ".join(f"WHEN found RLIKE {quoted(f'^{form}$')} THEN '{name}'" for name, form in _DATE_LAYOUTS.items())
+
+    def months(language: str) -> str:
+        return f"split('{_MONTHS[language]}', '[|]')"
+
+    def translated(text: str, old: str, new: str) -> str:
+        return f"aggregate(sequence(0, 11), {text}, (worded, m) -> replace(worded, {old}[m], {new}[m]))"
+
+    spellings = " ".join(
+        f"WHEN found RLIKE {quoted(f'^{pattern}$')} THEN struct({quoted(layout)} AS layout, {months(lang)} AS months)"
+        for layout, lang, pattern in _DATE_SPELLINGS
+    )
     plain_year = "sequence(DATE '2001-01-01', DATE '2001-12-31')"
+    day = "make_date(years[drawn[0]], month(dates[drawn[1]]), day(dates[drawn[1]]))"
     pseudonym = let(
-        "date_format(make_date(years[drawn[0]], month(dates[drawn[1]]), day(dates[drawn[1]])), spelling)",
+        translated(f"date_format({day}, spelling.layout)", months("en"), "spelling.months"),
         is_leap_day="month(given) = 2 AND day(given) = 29",
         years=f"filter({_YEARS}, y -> NOT is_leap_day OR day(last_day(make_date(y, 2, 1))) = 29)",
         dates=f"IF(is_leap_day, array(given), filter({plain_year}, d -> (day(d) > 12) = (day(given) > 12)))",
@@ -211,18 +278,23 @@ def _date(permute: Permutation) -> str:
             "array(size(years), size(dates))",
         ),
     )
-    given = "date(try_to_timestamp(found, spelling))"
-    return let(f"IF(given IS NULL, NULL, {pseudonym})", spelling=f"CASE {layout} END", given=given)
+    given = f"date(try_to_timestamp({translated('found', 'spelling.months', months('en'))}, spelling.layout))"
+    return let(f"IF(given IS NULL, NULL, {pseudonym})", spelling=f"CASE {spellings} END", given=given)
 
 
 # Where two patterns match at the same place, the earlier one counts.
 FORMATS = {
     "email": Format(r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": Format(r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
-    "card": Format(r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "iban": Format(
+        _COUNTED_ACCOUNT + r"|[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)", _iban
+    ),
+    "card": Format(r"\d{13,19}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?: \d{4}){3}" + _MORE_GROUPS, _card),
     "ssn": Format(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
-    "date": Format("|".join(_DATE_LAYOUTS.values()), _date),
+    "date": Format("|".join(pattern for _, _, pattern in _DATE_SPELLINGS), _date),
     "ip": Format(rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
+    "ipv6": Format(
+        rf"[23][0-9A-Fa-f]{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})", _ipv6_address
+    ),
     "phone": Format(
         r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}|\+1 ?\d{3} ?\d{3} ?\d{4}"
         r"|\+[2-9](?:[ .-]?\(?\d\)?){6,13}\d",

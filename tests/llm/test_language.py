@@ -36,17 +36,18 @@ def brute_force(text: str) -> tuple[str, float]:
         }
         for _, sample, lang in sorted(LABELLED[:3], key=lambda row: row[2])
     }
-    totals, scored = dict.fromkeys(tables, 0.0), 0
-    for word in regex.findall(r"\pL+", text.lower()):
+    totals, words, scored = dict.fromkeys(tables, 0.0), regex.findall(r"\pL+", text.lower()), []
+    for word in words:
         for length in (0, 5, 4, 3, 2, 1):
             if known := [f for f in features_of(word, length) if any(f in table[length] for table in tables.values())]:
                 for lang, table in tables.items():
                     shares = (table[length][f] / table[length].total() or 1e-7 for f in known)
                     totals[lang] += sum(map(math.log, shares)) / len(known)
-                scored += 1
+                scored.append(word)
                 break
     best = max(totals, key=totals.get)
-    return best, 1 / sum(math.exp((total - totals[best]) / math.sqrt(scored or 1)) for total in totals.values())
+    odds = sum(math.exp((total - totals[best]) / math.sqrt(len(scored) or 1)) for total in totals.values())
+    return best, len("".join(scored)) / len("".join(words)) / odds
 
 
 @pytest.fixture(scope="module")
@@ -87,10 +88,17 @@ def test_texts_without_letters_are_undetermined_and_rejected(spark, model):
     texts = [None, "", "12 + 3!", "\u0301", "漢字", "the thing", "the thing"]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     judged = {row.text: (row.lang_pred, row.score) for row in identify_language(docs, model).collect()}
-    assert [judged[text] for text in texts[:5]] == [("und", 0)] * 4 + [("de", pytest.approx(1 / 3))]
+    assert [judged[text] for text in texts[:5]] == [("und", 0)] * 4 + [("de", 0)]
     assert keep_identified(docs, model).collect() == docs.where("text = 'the thing'").collect()
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "de"]])
+def test_a_text_mostly_in_an_unlearned_script_is_rejected(spark, model, languages):
+    texts = ["Привет, это простой текст", "Это простой текст: the thing", "The weather is thawing: привет"]
+    kept = keep_identified(documents(spark, enumerate(texts)), model.where(model.lang.isin(languages)))
+    assert [row.text for row in kept.collect()] == texts[2:]
+
+
 def test_the_model_stays_within_its_bound(spark):
     docs = read_corpus_table(spark, sample_dir("sf0.001"), "documents")
     sizes = fit_language_model(docs, docs_per_language=10, max_features=2400).groupBy("lang", "gram_length").count()

@@ -76,7 +76,8 @@ def identify_language(docs: DataFrame, model: DataFrame, text_col: str = "text")
 
     A word that some language knows scores its log frequency in each. Any other scores the mean over
     its known n-grams of the greatest length at which it has one. The score is the winner's share in
-    a softmax of the totals over the root of the number of words, so short texts are less certain.
+    a softmax of the totals over the root of the number of words, so short texts are less certain. It is
+    scaled by the share of the letters that lie in scored words, so an unknown script scores 0.
 
     A text that is null or has no letter is 'und' with score 0, as is every text if the model is empty.
     Ties, as for a text in an unknown script, go to the first language by code point. Repeated rows get
@@ -166,10 +167,15 @@ def _predict(texts: pa.Array, lexicon: _Lexicon) -> pa.StructArray:
         total[:] = np.bincount(text_of_word, (sums / np.maximum(found, 1))[spelling_of_word], len(texts))
 
     odds = np.exp((totals - totals.max(axis=0)) / np.sqrt(np.maximum(scored_words, 1)))
+    letters = pc.utf8_length(spellings).to_numpy()
+    all_letters = np.bincount(text_of_word, letters[spelling_of_word], len(texts))
+    scored_letters = np.bincount(text_of_word, (letters * (found > 0))[spelling_of_word], len(texts))
+    scores = scored_letters / np.maximum(all_letters, 1) / odds.sum(axis=0)
+
     has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
     decided = has_letter & bool(lexicon.gains)
     winners = pa.array([UNDETERMINED, *lexicon.gains]).take(np.where(decided, totals.argmax(axis=0) + 1, 0))
-    return pa.StructArray.from_arrays([winners, np.where(decided, 1 / odds.sum(axis=0), 0)], ["lang_pred", "score"])
+    return pa.StructArray.from_arrays([winners, np.where(decided, scores, 0)], ["lang_pred", "score"])
 
 
 def _known_features(words: pa.Array, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray]:

@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from tests.comparison import sample_dir
-from tests.llm.corpora import by_id, sample_rows, with_clashing_columns
+from tests.llm.corpora import by_id, plan_of, sample_rows, with_clashing_columns
 from visitmart.llm.queries import URL_RULES, url_verdicts
-from visitmart.llm.urls import Rule, host_scores, judge_urls
+from visitmart.llm.runtime import held_by_key
+from visitmart.llm.urls import LIST_KEY, Rule, host_scores, judge_urls, passed_on, receiver_lists
 from visitmart.operators.frames import small_frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -81,6 +82,16 @@ def test_scores_solve_the_pagerank_equations_on_a_graph_with_cycles_and_a_hub(sp
         assert found[:, side] == pytest.approx(exact, abs=2e-3)
 
 
+def test_a_hop_splits_a_hub_and_leaves_the_links_in_place(large_scale):
+    edges = large_scale.range(5000).selectExpr("true AS is_trust", "'hub0' AS host", "string(id) AS receiver")
+    hop = large_scale.range(1).selectExpr("id = 0 AS is_trust", "'hub' || id AS host", "5000L AS degree", "1D AS mass")
+    with held_by_key(receiver_lists(edges, hop.drop("mass")), LIST_KEY) as lists:
+        arriving = passed_on(hop, lists, damping=0.5)
+        assert plan_of(arriving).count("ENSURE_REQUIREMENTS") == 1
+        assert sorted((int(row.host), row.mass) for row in arriving.collect()) == [(n, 1e-4) for n in range(5000)]
+        assert max(len(row.receivers) for row in lists.collect()) < 400
+
+
 def test_every_page_of_the_sample_is_judged(spark):
     found, pages = by_id(url_verdicts(spark, sample_dir("sf0.01")), "page_id"), sample_rows("pages", "sf0.01")
     assert len(found) == len(pages)

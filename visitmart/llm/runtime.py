@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from visitmart.operators.sizing import size_setting
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from visitmart.operators.sizing import shuffle_partitions, size_setting
 from visitmart.storage.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,13 +19,33 @@ _MOST_BATCH_BYTES = 4 << 20
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's rows to the shared folder and free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each job free its shuffle files as soon as it ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def held_by_key(stored: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Keep a stored table on the executors' disks, so that repeated joins on a key neither shuffle nor sort it.
+
+    A lost executor's share is read from the table again.
+    """
+    held = stored.repartition(shuffle_partitions(stored), *key).sortWithinPartitions(*key)
+    try:
+        held.persist(StorageLevel.DISK_ONLY).count()
+        yield held
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        held.unpersist()
 
 
 def bound_arrow_batches(rows: DataFrame) -> None:

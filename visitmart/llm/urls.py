@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.text import quoted
-from visitmart.llm.runtime import store
+from visitmart.llm.runtime import freeing_shuffles, held_by_key, store
 from visitmart.operators.frames import summarize, union_all
 from visitmart.storage.scratch import materialize_measuring
 
@@ -25,6 +25,11 @@ _LINK = (
 )
 _UPPER, _LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'", "'abcdefghijklmnopqrstuvwxyz'"
 
+_SENDER = ["is_trust", "host"]
+LIST_KEY = [*_SENDER, "part"]
+# A host has one list for every 256 hosts that it passes its mass on to.
+_PARTS = "ceil(degree / 256)"
+
 
 class Rule(NamedTuple):
     """A verdict for a host, in lower case, and all its subdomains, where the path starts as given."""
@@ -98,29 +103,48 @@ def host_scores(
     Each is personalised PageRank, scaled so that a seed on its own scores its weight; a threshold then
     means the same on a graph of any size. A host passes ``damping`` times what it gets on in equal shares,
     for ``max_hops`` or until no host gets more than ``tolerance``. Links count once, and not within a host.
+
+    The links are laid out once and stay in place, so a hop shuffles only masses, summed within each task.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     distinct = links.where("host <> target").select("host", "target").distinct()
     both_ways = "stack(2, true, host, target, false, target, host) AS (is_trust, host, receiver)"
     edges, edge_count = materialize_measuring(distinct.selectExpr(both_ways), "count(*)")
-    degrees = store(summarize(edges, ["is_trust", "host"], "count(*) AS degree"))
-
-    arriving = seeds.selectExpr("host", "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, mass)")
-    hops = []
-    for _ in range(max_hops + 1):
-        totals = summarize(arriving.where("mass > 0 AND host IS NOT NULL"), ["is_trust", "host"], "sum(mass) AS mass")
-        hop, most = materialize_measuring(totals.join(degrees, ["is_trust", "host"], "left"), "max(mass)")
-        hops.append(hop)
-        if not edge_count or (most or 0) <= tolerance:
-            break
-        # Both sides are stored tables, so adaptive execution can split a host with very many links.
-        passed_on = edges.join(hop, ["is_trust", "host"])
-        arriving = passed_on.selectExpr("is_trust", "receiver AS host", f"mass * {damping} / degree AS mass")
+    degrees = store(summarize(edges, _SENDER, "count(*) AS degree"))
+
+    def settle(arriving: DataFrame) -> tuple[DataFrame, float]:
+        totals = summarize(arriving.where("mass > 0 AND host IS NOT NULL"), _SENDER, "sum(mass) AS mass")
+        with freeing_shuffles(links.sparkSession):
+            return materialize_measuring(totals.join(degrees, _SENDER, "left"), "coalesce(max(mass), 0)")
+
+    weights = "stack(2, true, double(trust), false, double(distrust)) AS (is_trust, mass)"
+    hop, most = settle(seeds.selectExpr("host", weights))
+    hops = [hop]
+    if edge_count:
+        with held_by_key(receiver_lists(edges, degrees), LIST_KEY) as lists:
+            while len(hops) <= max_hops and most > tolerance:
+                hop, most = settle(passed_on(hop, lists, damping))
+                hops.append(hop)
     sides = "sum(IF(is_trust, mass, 0)) AS trust", "sum(IF(is_trust, 0, mass)) AS distrust"
     return summarize(union_all(hops), ["host"], *sides)
 
 
+def receiver_lists(edges: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Each host's ``receivers``, dealt into lists of bounded size, each a ``part``, so that no task holds a hub."""
+    # Both sides are stored tables, so adaptive execution can split a host with very many links.
+    dealt = edges.join(degrees, _SENDER).selectExpr("*", f"pmod(xxhash64(receiver), {_PARTS}) AS part")
+    # Unless the rows are stored first, Spark would group them where the join has put them, by host.
+    return store(summarize(store(dealt.drop("degree")), LIST_KEY, "collect_list(receiver) AS receivers"))
+
+
+def passed_on(hop: DataFrame, lists: DataFrame, damping: float) -> DataFrame:
+    """The ``mass`` that reaches a ``host`` over each link from the hosts of one hop."""
+    shares = f"explode(sequence(0L, {_PARTS} - 1)) AS part", f"mass * {damping} / degree AS mass"
+    sent = hop.where("degree > 0").selectExpr(*_SENDER, *shares)
+    return lists.join(sent, LIST_KEY).selectExpr("is_trust", "explode(receivers) AS host", "mass")
+
+
 def _deciding_rule(rules: Sequence[Rule]) -> str:
     """SQL for the ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``."""
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block", rule.host))

@@ -9,6 +9,7 @@ import pytest
 
 from tests.rows import frame, in_order, page, pulled, response, sound_network, tuples
 from visitmart.entities import CLAIMS, ENCOUNTERS, ENTITIES, PAYERS, PROVIDERS, REFERRALS
+from visitmart.operators.frames import small_frame
 from visitmart.sources import lake as lake_module
 from visitmart.sources.delivery import from_page_log, present_state
 from visitmart.sources.lake import RawLake, object_key
@@ -91,6 +92,21 @@ def test_verification_finds_added_altered_and_missing_data(spark, lake, tmp_path
     assert all(all(finding) for finding in findings.values())
 
 
+def test_long_records_do_not_make_files_too_large_to_hash(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lake_module, "MOST_FILE_BYTES", 20_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    texts = [f'{{"claim_id":"{number}","note":"{"é" * 40 * number}"}}' for number in range(50)]
+    records = small_frame(session, zip(texts), "record string").coalesce(1)
+    lake = RawLake(session, str(tmp_path / "a lake"))
+    lake.ingest(lambda dates: present_state(dates, lambda entity: records.where(str(entity == CLAIMS))), [FIRST])
+
+    contents = [path.read_bytes() for path in stored_files(lake, CLAIMS, FIRST)]
+    assert max(map(len, contents)) <= 20_000
+    assert sorted(b"".join(contents).decode().splitlines()) == sorted(texts)
+    assert tuples(lake.verify(FIRST).where("manifest_rows > 0")) == [("finance", "claims", 50, 50, True, True, True)]
+
+
 def test_a_load_replaces_every_table_or_none(spark, lake, tmp_path):
     later = sound_network() | {"referrals": [], "payers": [{"payer_id": "Y1", "unknown": 1}]}
     responses = pulled(sound_network(), FIRST) + pulled(later, SECOND)

@@ -13,7 +13,8 @@ import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from visitmart.entities import ENTITIES, Entity, find_entity
 from visitmart.functions.dates import day_literal
@@ -29,6 +30,7 @@ from visitmart.storage.location import Location, Replacement
 
 # A file is hashed in one piece, so files are kept small.
 RECORDS_PER_FILE = 100_000
+MOST_FILE_BYTES = 256 << 20
 
 _UNCOMMITTED = "_temporary"
 _NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
@@ -139,11 +141,15 @@ class RawLake:
 
     def write_text(self, entity: Entity, records: DataFrame, dates: Sequence[date]) -> None:
         """Store ``record`` texts as they are, by ``ingest_date``, for dates that have no folder yet."""
-        writer = records.select("ingest_date", "record").write.mode("append").partitionBy("ingest_date")
-        folder = self.root / _entity_key(entity)
-        writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder.uri, compression="none")
-        for day in dates:
-            (self.root / object_key(entity, day)).make_folder()
+        seen = Observation()
+        lines = records.select("ingest_date", "record").observe(seen, F.expr("max(octet_length(record)) AS longest"))
+        writer = lines.write.mode("append").partitionBy("ingest_date").option("maxRecordsPerFile", RECORDS_PER_FILE)
+        writer.text((self.root / _entity_key(entity)).uri, compression="none")
+        may_be_too_large = ((seen.get["longest"] or 0) + 1) * RECORDS_PER_FILE > MOST_FILE_BYTES
+        for key in (object_key(entity, day) for day in dates):
+            (self.root / key).make_folder()
+            if may_be_too_large:
+                self._split_large_files(key)
 
     def write_manifest(self, day: date, entries: Iterable[dict]) -> None:
         (self.root / manifest_key(day)).commit_text("".join(f"{json.dumps(entry)}\n" for entry in entries))
@@ -195,6 +201,17 @@ class RawLake:
             rows.append((entry["source"], entry["entity"], entry["row_count"], found.get("row_count"), *matches))
         return small_frame(self.spark, rows, _VERIFICATION)
 
+    def _split_large_files(self, key: str) -> None:
+        """Spark limits a file only by its records. Rewrite any that came out too large, a file per input split."""
+        folder = self.root / key
+        listed = self.spark.read.load(folder.uri, "binaryFile").where(f"length > {MOST_FILE_BYTES}")
+        if names := [name for (name,) in listed.selectExpr("split_part(path, '/', -1)").collect()]:
+            lines = self.spark.read.text([(folder / name).uri for name in names], lineSep="\n").select("value")
+            writer = lines.write.mode("append").option("maxRecordsPerFile", RECORDS_PER_FILE)
+            writer.text(folder.uri, compression="none")
+            replacement = Replacement(self.root)
+            run_together(self.spark, replacement.set_aside, (f"{key}/{name}" for name in names))
+
     def _write_manifests(self, dates: Sequence[date]) -> None:
         measured = self.measure(object_key(entity, day) for day in dates for entity in ENTITIES)
         now = datetime.now(UTC).isoformat(timespec="seconds")

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparison import sample_dir
-from tests.llm.corpora import by_id, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.corpora import by_id, documents, plan_of, prose, sample_rows, with_clashing_columns
 from visitmart.llm.bpe import SPLIT_PATTERN, BytePairCodec, segments
 from visitmart.llm.queries import bpe_digests, standard_codec
 from visitmart.operators.frames import small_frame
@@ -97,3 +97,14 @@ def test_a_vocabulary_must_cover_all_bytes(spark, tmp_path):
     (tmp_path / "short.tiktoken").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="255 of the 256"):
         BytePairCodec(spark, tmp_path / "short.tiktoken")
+
+
+def test_verified_encoding_takes_one_python_step_and_notices_broken_text(spark):
+    codec, texts = standard_codec(spark), [None, "", "naïve 😀 text", "naïve 😀 text", "a long text. " * 20_000]
+    # Broken UTF-8, made up for the test.
+    docs = documents(spark, enumerate(texts)).union(spark.sql("SELECT 9L, string(X'61FF')"))
+    verified = codec.encode_verified(with_clashing_columns(docs).selectExpr("*", "0 AS token_ids"))
+    assert plan_of(verified).count("ArrowEvalPython") == plan_of(codec.encode(docs)).count("ArrowEvalPython")
+    expected = {key: (row.token_ids, key != 9) for key, row in by_id(codec.encode(docs)).items()}
+    assert {key: (row.token_ids, row.decodes_to_text) for key, row in by_id(verified).items()} == expected
+    assert codec.encode_verified(documents(spark, [])).collect() == []

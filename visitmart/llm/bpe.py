@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitmart.llm.rows import with_fields
 from visitmart.llm.runtime import bound_arrow_batches
 
 # The pattern that the public 50k byte-level vocabularies split a text by before merging.
@@ -51,18 +53,7 @@ class BytePairCodec:
 
         @F.arrow_udf("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            splitting, unsplit = _encoding(ranks.value, SPLIT_PATTERN), None
-            for texts in batches:
-                parts, ends = [np.empty(0, np.int32)], [0]
-                for raw in texts.to_pylist():
-                    ends.append(ends[-1])
-                    for segment, is_one_match in segments((raw or b"").decode(errors="replace"), segment_chars):
-                        if is_one_match and not unsplit:
-                            unsplit = _encoding(ranks.value, r"(?s).+")
-                        ids = (unsplit if is_one_match else splitting).encode_ordinary(segment)
-                        parts.append(np.array(ids, np.int32))
-                        ends[-1] += len(ids)
-                yield pa.ListArray.from_arrays(ends, np.concatenate(parts))
+            yield from map(_encoder(ranks.value, segment_chars), batches)
 
         bound_arrow_batches(docs)
         return docs.withColumn(ids_col, encode_texts(F.col(text_col).cast("string").cast("binary")))
@@ -76,14 +67,32 @@ class BytePairCodec:
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            ids, unknown = lists.values.fill_null(-1).to_numpy(), len(spellings.value) - 1
-            tokens = spellings.value.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+            return _decoded(lists, spellings.value)
 
         bound_arrow_batches(rows)
         return rows.withColumn(bytes_col, decode_ids(F.col(ids_col)))
 
+    def encode_verified(
+        self, docs: DataFrame, text_col: str = "text", ids_col: str = "token_ids", check_col: str = "decodes_to_text"
+    ) -> DataFrame:
+        """Like ``encode``, and add or replace a column that says whether the ids decode to the text's own bytes.
+
+        A task needs one Python process for this, where ``encode`` followed by ``decode`` needs two.
+        """
+        ranks, spellings, segment_chars = self._ranks, self._spellings, self._segment_chars
+
+        @F.arrow_udf("ids array<int>, is_exact boolean")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = _encoder(ranks.value, segment_chars)
+            for texts in batches:
+                ids = encode(texts)
+                is_exact = pc.equal(_decoded(ids, spellings.value), texts.fill_null(b""))
+                yield pa.StructArray.from_arrays([ids, is_exact], ["ids", "is_exact"])
+
+        bound_arrow_batches(docs)
+        results = encode_and_decode(F.col(text_col).cast("string").cast("binary"))
+        return with_fields(docs, results.cast(f"struct<`{ids_col}`: array<int>, `{check_col}`: boolean>"))
+
 
 def packed_ids(ids: Column) -> Column:
     """Token ids as little-endian unsigned 32-bit integers, the layout of training shards. Null stays null."""
@@ -116,5 +125,28 @@ def segments(text: str, most_chars: int) -> Iterator[tuple[str, bool]]:
     yield text[start:], False
 
 
-def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
-    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+def _encoder(ranks: dict[bytes, int], segment_chars: int) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from a batch of UTF-8 texts to their ids, which sets tiktoken up only once."""
+
+    @cache
+    def encoding(is_one_match: bool) -> tiktoken.Encoding:
+        pattern = r"(?s).+" if is_one_match else SPLIT_PATTERN
+        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        parts, ends = [np.empty(0, np.int32)], [0]
+        for raw in texts.to_pylist():
+            ends.append(ends[-1])
+            for segment, is_one_match in segments((raw or b"").decode(errors="replace"), segment_chars):
+                parts.append(np.array(encoding(is_one_match).encode_ordinary(segment), np.int32))
+                ends[-1] += len(parts[-1])
+        return pa.ListArray.from_arrays(ends, np.concatenate(parts))
+
+    return encode
+
+
+def _decoded(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    ids, unknown = lists.values.fill_null(-1).to_numpy(), len(spellings) - 1
+    tokens = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+    return pc.if_else(lists.is_valid(), joined, None)

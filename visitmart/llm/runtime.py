@@ -14,7 +14,7 @@ from visitmart.storage.scratch import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_MOST_BATCH_BYTES = 4 << 20
+_MOST_BATCH_BYTES = 1 << 20
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -37,15 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and whether they decode to its text. A null text counts as empty."""
-    codec = standard_codec(spark)
-    return codec.decode(codec.encode(docs)).selectExpr(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        "bigint(size(token_ids)) AS n_tokens",
-        "decoded = binary(coalesce(text, '')) AS decodes_to_text",
-    )
+    encoded = standard_codec(spark).encode_verified(docs)
+    n_tokens = "bigint(size(token_ids)) AS n_tokens"
+    return encoded.selectExpr("doc_id", "lang", "source", "token_ids", n_tokens, "decodes_to_text")
 
 
 STAGES = [

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise
 
 from tests.comparison import sample_dir
 from tests.llm.corpora import by_id, documents, prose, runs_python, sample_rows, with_clashing_columns
@@ -11,16 +12,28 @@ from visitmart.llm.sentence_spans import remove_repeated_spans
 A, B, C, D, E = (prose(seed, 5) + mark for seed, mark in enumerate([".", "!", '?"', "...", "."]))
 
 
+def clauses(sentence: str) -> list[str]:
+    words = re.findall(r"\s*\S+\s*", sentence)
+    if len(words) <= 50:
+        return [sentence]
+    parts = [[words[0]]]
+    for before, word in pairwise(words):
+        if len(parts[-1]) == 12 or (len(before.strip()) >= 5 and len(word.strip()) <= 3):
+            parts.append([])
+        parts[-1].append(word)
+    return ["".join(part) for part in parts]
+
+
 def brute_force(texts: dict[int, str]) -> dict[int, tuple]:
     seen, results = set(), {}
     for doc_id in sorted(texts):
-        sentences = re.findall(r"""(?s)\s*.+?(?:(?<=[.!?])["')\]]*\s+|\n\s*|\Z)""", texts[doc_id])
-        removed = set()
+        wholes = re.findall(r"""(?s)\s*.+?(?:(?<=[.!?])["')\]]*\s+|\n\s*|\Z)""", texts[doc_id])
+        sentences, removed = [part for whole in wholes for part in clauses(whole)], set()
         for start in range(len(sentences)):
-            for stop in range(start + 1, min(start + 3, len(sentences)) + 1):
+            for stop in range(start + 1, len(sentences) + 1):
                 wording = "\n".join(sentence.strip() for sentence in sentences[start:stop])
-                if stop - start == 3 or len(wording) >= 150:
-                    if len(wording) >= 50 and wording in seen:
+                if len(wording) >= (50 if stop - start >= 3 else 150):
+                    if wording in seen:
                         removed.update(range(start, stop))
                     seen.add(wording)
                     break
@@ -56,9 +69,25 @@ def test_only_later_spans_go(large_scale):
     assert cleaned(large_scale, list(cases)) == list(cases.values())
 
 
+def test_a_repeat_without_punctuation_is_found_wherever_it_starts(spark):
+    passage = prose(7, 120)
+    texts = [f" {prose(20 + shift, 20 + shift)} {passage} {prose(40 + shift, 20)}\t\n" for shift in range(13)]
+    found = cleaned(spark, texts)
+    assert found == [kept for _, kept, _, _ in brute_force(dict(enumerate(texts))).values()]
+    assert found[0] == texts[0]
+    for shift, text in enumerate(found[1:], 1):
+        assert prose(20 + shift, 20 + shift) in text and prose(40 + shift, 20) in text
+        assert len(texts[shift].split()) - len(text.split()) > 90
+
+
+def test_a_long_run_of_short_sentences_counts(spark):
+    menu = "".join(f"Item {number}\n" for number in range(12))
+    assert cleaned(spark, [menu, f"{A}\n{menu}{B}", menu[:35]]) == [menu, f"{A}\n{B}", menu[:35]]
+
+
 def test_odd_and_long_texts(spark):
     long, unspaced = " ".join(prose(seed, 4) + "." for seed in range(10, 20_000)), "一二三。四五六！七八九？"
-    untouched = [None, "", " \n ", "...", "x" * 300_000, "1.2" * 50_000, long, unspaced]
+    untouched = [None, "", " \n ", "...", "x" * 300_000, "1.2" * 50_000, prose(8, 50_000), long, unspaced]
     found = cleaned(spark, [*untouched, f"{long} The end.", unspaced + "十"], min_chars=5)
     assert found == [*untouched, "The end.", "十"]
 

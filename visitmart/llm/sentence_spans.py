@@ -22,6 +22,11 @@ _INSIDE = rf"[\x20,A-Za-z\xC0-\xFF]+|[^.!?。！？\r\n]|[.!?]++(?!{_CLOSERS}(?:
 # The matches cover the whole text, and group 1 leaves out the white space around a sentence.
 SENTENCE = rf"(?!\z)\s*+((?:{_INSIDE})*+(?:[.!?。！？]++{_CLOSERS})?)\s*+"
 
+# A clause ends between a long word and a short one, or else after twelve words. The first rule looks only
+# at the wording, so copies of a passage fall into step wherever they start. The groups are those of a sentence.
+_LONG_THEN_SHORT = r"\S{5,}+\s++\S{1,3}+(?!\S)"
+CLAUSE = rf"\s*+((?:(?!{_LONG_THEN_SHORT})\S++\s++(?=\S)){{0,11}}+\S++)\s*+"
+
 
 def remove_repeated_spans(
     docs: DataFrame,
@@ -29,6 +34,7 @@ def remove_repeated_spans(
     span_sentences: int = 3,
     min_chars: int = 50,
     enough_chars: int = 150,
+    run_on_words: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -36,25 +42,25 @@ def remove_repeated_spans(
 
     A span starts at every sentence. It is ``span_sentences`` long, or shorter once it has
     ``enough_chars``, so that a passage of a few long sentences is caught too. One of under ``min_chars``
-    can recur by chance and doesn't count. Spans are compared by a 128-bit hash of their sentences,
-    without the white space between them, and are judged on the input. They never cross documents.
+    can recur by chance, so it grows until it has them, and doesn't count if the text ends first. In a
+    sentence of over ``run_on_words``, as in a transcript without punctuation, each clause counts as a
+    sentence. Spans are compared by a 128-bit hash of their sentences, without the white space between
+    them, and are judged on the input. They never cross documents.
 
     Earlier means in an earlier document or earlier in the same one, so of repeated rows one keeps its
     text. What stays is unchanged, a null text stays null, and no row is dropped, even if emptied.
     Null and empty texts have no sentences. Columns with the names of the results are replaced.
     """
-    if span_sentences < 1:
-        raise ValueError("span_sentences must be positive")
+    if span_sentences < 1 or run_on_words < 1:
+        raise ValueError("span_sentences and run_on_words must be positive")
     rows = numbered(docs, id_col, text=F.col(text_col).cast("string"))
-    lengths = (" + 1 + ".join(f"get(sizes, start + {ahead})" for ahead in range(n)) for n in range(1, span_sentences))
-    shorter = " ".join(f"WHEN {length} >= {enough_chars} THEN {n}" for n, length in enumerate(lengths, 1))
     span = let(
         "named_struct('start', start, 'n', n, 'wording', array_join(slice(sentences, start + 1, n), '\\n'))",
-        n=f"CASE {shorter} WHEN start + {span_sentences} <= size(sentences) THEN {span_sentences} END",
+        n=_sentences_in_span(span_sentences, min_chars, enough_chars),
     )
     every_span = let(
         f"transform(sentences, (sentence, start) -> {span})",
-        sentences=f"transform(regexp_extract_all(text, {quoted(SENTENCE)}), sentence -> rtrim(sentence))",
+        sentences=f"transform({_sentences(run_on_words, group=1)}, sentence -> rtrim(sentence))",
         sizes="transform(sentences, sentence -> length(sentence))",
     )
     spans = rows.selectExpr("doc", f"inline({every_span})").where(f"length(wording) >= {min_chars}")
@@ -62,7 +68,7 @@ def remove_repeated_spans(
     hashed = store(spans.selectExpr("doc", "start", "start + n AS stop", *hashes))
     repeats = merged_spans(later_occurrences(hashed, ["high", "low"], ["doc", "start"]))
 
-    sentences = f"regexp_extract_all(coalesce(text, ''), {quoted(SENTENCE)}, 0) AS sentences"
+    sentences = f"{_sentences(run_on_words, group=0)} AS sentences"
     marked = with_text(rows.join(repeats, "doc", "left"), text_col).selectExpr("*", sentences)
     kept = f"transform({gaps('size(sentences)')}, gap -> slice(sentences, gap.start + 1, gap.stop - gap.start))"
     results = {
@@ -71,3 +77,25 @@ def remove_repeated_spans(
         "n_removed": "coalesce(n_covered, 0)",
     }
     return restored(marked, results)
+
+
+def _sentences(run_on_words: int, group: int) -> str:
+    """SQL for the sentences of ``text``, with run-on ones in clauses. Group 0 keeps the white space around each."""
+    many_words = quoted(rf"^\s*+(?:\S++\s++){{{run_on_words}}}+\S")
+    is_run_on = f"octet_length(whole) > {2 * run_on_words} AND whole RLIKE {many_words}"
+    parts = f"IF({is_run_on}, regexp_extract_all(whole, {quoted(CLAUSE)}, {group}), array(whole))"
+    return f"flatten(transform(regexp_extract_all(coalesce(text, ''), {quoted(SENTENCE)}, {group}), whole -> {parts}))"
+
+
+def _sentences_in_span(usual: int, min_chars: int, enough_chars: int) -> str:
+    """SQL for how many sentences of the given ``sizes`` the span at ``start`` has, or null if too few are left."""
+
+    def chars(count: int) -> str:
+        return " + 1 + ".join(f"get(sizes, start + {ahead})" for ahead in range(count))
+
+    fewer = " ".join(f"WHEN {chars(count)} >= {enough_chars} THEN {count}" for count in range(1, usual))
+    grow = f"IF(run.chars >= {min_chars}, run, named_struct('n', run.n + 1, 'chars', run.chars + 1 + size))"
+    ahead = f"slice(sizes, start + 1, {min_chars + 1})"
+    more = f"aggregate({ahead}, named_struct('n', 0, 'chars', -1), (run, size) -> {grow}).n"
+    long_enough = f"{chars(usual)} >= {min_chars}"
+    return f"CASE {fewer} WHEN {long_enough} THEN {usual} WHEN NOT {long_enough} THEN {more} END"

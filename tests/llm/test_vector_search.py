@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import duckdb
 import numpy as np
@@ -11,7 +12,7 @@ from tests.llm.corpora import plan_of, sample_rows, vectors, with_clashing_colum
 from visitmart.llm.cover_tree import build_cover_tree, descend_together, top_inner_products
 from visitmart.llm.hnsw import build_index, measure_recall, nearest_neighbours
 from visitmart.llm.queries import TOP_INNER_PRODUCTS_SQL, approximate_neighbours, exact_top_k
-from visitmart.llm.vectors import Block, Blocks
+from visitmart.llm.vectors import BLOCKS_IN_WAVE, Block, Blocks, waves
 
 UNUSABLE = [(200, None), (300, [1.0, None]), (400, [math.nan, 1.0]), (500, [1.0, -math.inf]), (600, [])]
 
@@ -51,9 +52,25 @@ def test_exact_search_equals_its_statement(spark, odd_folder):
         with duckdb.connect() as connection:
             connection.execute(f"CREATE VIEW embeddings AS FROM '{folder}/embeddings.parquet{files}'")
             expected = sorted(connection.sql(TOP_INNER_PRODUCTS_SQL).fetchall())
-        found = exact_top_k(spark, folder)
-        assert expected and in_order(found) == expected
-        assert "Cartesian" not in plan_of(found) and "Broadcast" not in plan_of(found)
+        assert expected and in_order(exact_top_k(spark, folder)) == expected
+
+
+def test_waves_pair_all_blocks_once_without_a_broadcast(spark):
+    queries, data = (Blocks(spark.range(n).selectExpr("2 + id div 99 AS dims", "id AS block"), n) for n in (11, 53))
+    paired = []
+    for wave in waves(queries, data):
+        assert "Cartesian" not in plan_of(wave) and "Broadcast" not in plan_of(wave)
+        pairs = in_order(wave.select("queries.block", "data.block"))
+        assert len({query for query, _ in pairs}) <= BLOCKS_IN_WAVE
+        paired += pairs
+    assert paired == list(product(range(11), range(53)))
+
+
+def test_exact_search_in_several_waves(spark):
+    points = dict(enumerate(np.random.default_rng(2).integers(-9, 10, size=(180, 3)).tolist()))
+    data = vectors(spark, points.items(), "bigint")
+    found = top_inner_products(data, data, k=3, block_rows=10)
+    assert in_order(found) == brute_force(points, points, 3, inner_product, highest_first=True)
 
 
 @pytest.mark.parametrize("scale", [1, 300_000_001])

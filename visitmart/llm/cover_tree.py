@@ -41,10 +41,8 @@ def top_inner_products(
     """
     components = [side.select(vector_col).schema[0].dataType.elementType for side in (queries, data)]
     component = "bigint" if all(isinstance(kind, IntegralType) for kind in components) else "double"
-    query_trees, data_trees = (
-        index_blocks(usable_vectors(side, id_col, vector_col, component), block_rows, build_cover_tree, _TREE_TYPES)
-        for side in (queries, data)
-    )
+    sides = (usable_vectors(side, id_col, vector_col, component) for side in (queries, data))
+    query_trees, data_trees = (index_blocks(side, block_rows, build_cover_tree, _TREE_TYPES).save() for side in sides)
     return search_blocks(query_trees, data_trees, descend_together, k, highest_first=True, exclude_own=exclude_own)
 
 

@@ -65,7 +65,7 @@ def nearest_neighbours(
     more of the true neighbours. Queries take part by the rules of the index; if there are none, or the
     index is empty, there are no rows.
     """
-    asking = index_blocks(_nonzero(queries, id_col, vector_col), block_rows)
+    asking = index_blocks(_nonzero(queries, id_col, vector_col), block_rows).save()
     search = partial(search_graph, beam_width=beam_width)
     return search_blocks(asking, index, search, k, highest_first=False, exclude_own=exclude_own)
 
@@ -87,7 +87,7 @@ def measure_recall(
         for number, query in enumerate(asking.points):
             yield number, np.arange(len(shard.points)), np.linalg.norm(shard.points - query, axis=1)
 
-    blocks = index_blocks(_nonzero(queries, id_col, vector_col), block_rows)
+    blocks = index_blocks(_nonzero(queries, id_col, vector_col), block_rows).save()
     truth = search_blocks(blocks, index, compare_all, k, highest_first=False, exclude_own=exclude_own)
     marked = truth.join(found.selectExpr("query_id", "vec_id", "true AS was_found"), ["query_id", "vec_id"], "left")
     return marked.selectExpr("coalesce(try_divide(count(was_found), count(*)), 1)").first()[0]

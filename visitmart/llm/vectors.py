@@ -1,6 +1,8 @@
 """Vector search over shards: index bounded blocks, search each pair of blocks in a task, and merge.
 
-No task holds more than a block of data and a block of queries, and nothing is broadcast.
+Queries are answered a few blocks at a time. Each such wave shuffles the data once, with about as many
+copies of query blocks, and then frees those files. So the disk that a search needs follows the size of
+the data alone, however many queries there are. No task holds more than a wave, and nothing is broadcast.
 
 A row takes no part if its id is null, or its vector is null or empty or has a null or non-finite
 component. Of the rows that share an id, the one with the least vector counts. Vectors are compared
@@ -9,6 +11,7 @@ only with those of their own length. Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -20,12 +23,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visitmart.llm.arrays import ranges
-from visitmart.llm.runtime import bound_arrow_batches
+from visitmart.llm.runtime import bound_arrow_batches, freeing_shuffles
 from visitmart.operators.frames import summarize
 from visitmart.storage.scratch import work_folder
 
 Arrays = Mapping[str, np.ndarray]
 
+BLOCKS_IN_WAVE = 8
+
 
 class Block(NamedTuple):
     """A block inside a task. Equal vectors are one point, whose ids are ``ids[first_id[p]:first_id[p + 1]]``."""
@@ -110,6 +115,7 @@ def search_blocks(
     """Each query's best k over all data blocks: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Ties go to the smaller id. With ``exclude_own``, the row with the query's id is no candidate.
+    Both sides are read once per wave, so they should be saved first.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -124,19 +130,38 @@ def search_blocks(
                     best.append((np.full(len(top), query), points[top], scores[top]))
                 yield _with_ids(asking, searched, *map(np.concatenate, zip(*best)), wanted)
 
-    def copies(blocks: Blocks, name: str, other: str, times: int) -> DataFrame:
-        numbers = f"explode(sequence(0, {times - 1})) AS {other}_block"
-        return blocks.rows.selectExpr("dims", f"block AS {name}_block", f"struct(*) AS {name}", numbers)
-
     bound_arrow_batches(data.rows)
-    pairs = copies(queries, "queries", "data", data.count).join(
-        copies(data, "data", "queries", queries.count).hint("merge"), ["dims", "queries_block", "data_block"]
-    )
-    score = data.rows.schema["points"].dataType.elementType.simpleString()
-    found = pairs.select("queries", "data").mapInArrow(search_pairs, f"query_id bigint, vec_id bigint, score {score}")
-    candidates = found.where("query_id <> vec_id") if exclude_own else found
+    spark, score = data.rows.sparkSession, data.rows.schema["points"].dataType.elementType.simpleString()
     rank = f"row_number() OVER (PARTITION BY query_id ORDER BY score {'DESC' if highest_first else 'ASC'}, vec_id)"
-    return candidates.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+    path = f"{work_folder(spark, 'found')}/rows"
+    for pairs in waves(queries, data):
+        found = pairs.mapInArrow(search_pairs, f"query_id bigint, vec_id bigint, score {score}")
+        candidates = found.where("query_id <> vec_id") if exclude_own else found
+        merged = candidates.selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
+        with freeing_shuffles(spark):
+            merged.write.parquet(path, mode="append")
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def waves(queries: Blocks, data: Blocks) -> Iterator[DataFrame]:
+    """For a few blocks of ``queries`` at a time, each with every block of ``data`` whose vectors have its length.
+
+    The data is cut into tiles of as many blocks as a wave has, and a tile gets one copy of the wave.
+    """
+    width = min(queries.count, BLOCKS_IN_WAVE)
+    tiles = data.rows.selectExpr("dims", "struct(*) AS data", f"int(block div {width}) AS tile")
+    for first in range(0, queries.count, width):
+        wave = queries.rows.where(f"block >= {first} AND block < {first + width}")
+        copies = _for_every_tile(wave, last_tile=(data.count - 1) // width)
+        yield tiles.join(copies.hint("merge"), ["dims", "tile"]).select("queries", "data")
+
+
+def _for_every_tile(wave: DataFrame, last_tile: int) -> DataFrame:
+    """Copy blocks in two steps, so that a task writes only about the square root of a block's copies."""
+    step = math.isqrt(last_tile) + 1
+    firsts = wave.selectExpr("dims", "struct(*) AS queries", f"explode(sequence(0, {last_tile}, {step})) AS first_tile")
+    tiles = f"explode(sequence(first_tile, least(first_tile + {step - 1}, {last_tile}))) AS tile"
+    return firsts.repartition(step * BLOCKS_IN_WAVE, "queries.block", "first_tile").selectExpr("dims", "queries", tiles)
 
 
 def _unpack(row: pa.StructScalar) -> Block:

@@ -7,9 +7,12 @@ from datetime import date
 
 import pytest
 
+from tests.odd_rows import odd_tables
 from tests.rows import frame, frames, manifest_entry, sound_network, tuples
 from visitmart.entities import CLAIMS, CLINICS, ENCOUNTERS, ENTITIES, PATIENTS, PAYERS, REFERRALS
+from visitmart.operators import sieve
 from visitmart.quality import gates
+from visitmart.quality import quarantine as quarantine_module
 from visitmart.quality.diagnostics import set_unreadable_aside
 from visitmart.quality.model_tests import run_model_tests
 from visitmart.quality.quarantine import REMOVED_ROWS, Quarantine
@@ -169,3 +172,33 @@ def test_every_removed_row_is_written_with_its_rule(spark, tmp_path):
     stored = quarantine.store.read(REMOVED_ROWS).collect()
     removed = [(table, rule, json.loads(record)) for table, rule, record, _ in stored]
     assert sorted(removed, key=repr) == sorted(faults, key=repr)
+
+
+def test_only_suspect_rows_of_a_large_table_are_joined_whole(large_scale, tmp_path, monkeypatch):
+    records, joined, distinct_rows = sound_network(), {}, quarantine_module._distinct_rows
+    visit, claim = records["encounters"][0], records["claims"][0]
+    records["encounters"] += [visit, visit | {"encounter_id": "E9", "start_ts": "1999-01-01T08:00:00"}]
+    records["claims"] += [claim | {"claim_id": "K9", "encounter_id": "E9"}, claim | {"claim_id": None}]
+
+    def noted(source, key):
+        joined[key] = [value for (value,) in tuples(source.rows, key)]
+        return distinct_rows(source, key)
+
+    monkeypatch.setattr(quarantine_module, "_distinct_rows", noted)
+    quarantine = Quarantine(large_scale, str(tmp_path))
+    tally = quarantine.tally(quarantine.screen(frames(large_scale, records)))
+    assert tuples(tally.where("quarantined_rows > 0")) == [("claims", 7, 5, 2), ("encounters", 8, 6, 2)]
+    assert (joined["encounter_id"], joined["claim_id"]) == (["E1", "E1", "E9"], ["K9", None])
+
+
+def test_sifting_changes_no_verdict_even_with_a_crowded_filter(spark, large_scale, tmp_path, monkeypatch):
+    monkeypatch.setattr(sieve, "FILTER_WORDS", 1)
+    records = odd_tables(seed=23)
+
+    def verdicts(session) -> dict[str, list[str]]:
+        quarantine = Quarantine(session, str(tmp_path / ("sifted" if session is large_scale else "whole")))
+        tables = quarantine.screen(frames(session, {entity.name: records[entity.name] for entity in ENTITIES}))
+        return {table.name: list(map(repr, tuples(quarantine.store.scan(table)))) for table in tables}
+
+    whole, sifted = run_together(spark, verdicts, [spark, large_scale])
+    assert sifted == whole

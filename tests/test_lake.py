@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import UTC, date, datetime, timedelta
 from hashlib import sha256
@@ -34,6 +35,22 @@ def stored_files(lake: RawLake, entity, day: date) -> list[Path]:
     return sorted(Path(lake.root.uri, object_key(entity, day)).glob("part-*"))
 
 
+def ingest_claims(lake: RawLake, count: int) -> list[str]:
+    claims = (sound_network()["claims"][0] | {"claim_id": f"K{number}"} for number in range(count))
+    texts = [json.dumps(claim, sort_keys=True, separators=(",", ":")) for claim in claims]
+    records = small_frame(lake.spark, zip(texts), "record string").coalesce(1)
+    lake.ingest(lambda dates: present_state(dates, lambda entity: records.where(str(entity == CLAIMS))), [FIRST])
+    return texts
+
+
+def test_a_snapshot_takes_a_fraction_of_the_text_that_its_manifest_describes(lake):
+    text = "".join(f"{line}\n" for line in ingest_claims(lake, 500)).encode()
+    entry = lake.manifest(FIRST)[ENTITIES.index(CLAIMS)]
+    assert (entry["row_count"], entry["byte_count"], entry["sha256"]) == (500, len(text), sha256(text).hexdigest())
+    assert sum(path.stat().st_size for path in stored_files(lake, CLAIMS, FIRST)) < len(text) / 5
+    assert tuples(lake.profile(FIRST).where("row_count > 0")) == [("finance", "claims", 500, 500, 0)]
+
+
 def test_records_are_stored_uncast_under_a_true_manifest(spark, lake):
     records = sound_network() | {"referrals": []}
     records["encounters"][0] |= {"start_ts": "N/A", "visit_mode": {"kind": "video", "app": None}}
@@ -43,7 +60,7 @@ def test_records_are_stored_uncast_under_a_true_manifest(spark, lake):
     assert not lake.has_snapshot(BROKEN) and not stored_files(lake, CLAIMS, BROKEN)
 
     for entity, entry in zip(ENTITIES, lake.manifest(FIRST), strict=True):
-        contents = [path.read_bytes() for path in stored_files(lake, entity, FIRST)]
+        contents = [gzip.decompress(path.read_bytes()) for path in stored_files(lake, entity, FIRST)]
         lines = [json.loads(line) for content in contents for line in content.splitlines()]
         assert all(list(line) == sorted(line) and line in records[entity.name] for line in lines)
         assert entry["row_count"] == len(lines) == len(records[entity.name])
@@ -80,10 +97,10 @@ def test_verification_finds_added_altered_and_missing_data(spark, lake, tmp_path
     # Damage that is made up for the test, and a renaming that is none.
     (lake.root / object_key(REFERRALS, FIRST) / "added").write_text("{}\n")
     (providers,) = stored_files(lake, PROVIDERS, FIRST)
-    providers.write_bytes(providers.read_bytes().replace(b"Speech", b"SPEECH"))
+    providers.write_bytes(gzip.compress(gzip.decompress(providers.read_bytes()).replace(b"Speech", b"SPEECH")))
     Path(lake.root.uri, object_key(PAYERS, FIRST)).rename(tmp_path / "elsewhere")
     first_file = stored_files(lake, ENCOUNTERS, FIRST)[0]
-    first_file.rename(first_file.with_name("renamed"))
+    first_file.rename(first_file.with_name("renamed.gz"))
 
     findings = {row.entity: tuple(row)[3:] for row in lake.verify(FIRST).collect()}
     assert findings.pop("referrals") == (3, False, False, False)
@@ -101,7 +118,7 @@ def test_long_records_do_not_make_files_too_large_to_hash(spark, tmp_path, monke
     lake = RawLake(session, str(tmp_path / "a lake"))
     lake.ingest(lambda dates: present_state(dates, lambda entity: records.where(str(entity == CLAIMS))), [FIRST])
 
-    contents = [path.read_bytes() for path in stored_files(lake, CLAIMS, FIRST)]
+    contents = [gzip.decompress(path.read_bytes()) for path in stored_files(lake, CLAIMS, FIRST)]
     assert max(map(len, contents)) <= 20_000
     assert sorted(b"".join(contents).decode().splitlines()) == sorted(texts)
     assert tuples(lake.verify(FIRST).where("manifest_rows > 0")) == [("finance", "claims", 50, 50, True, True, True)]
@@ -187,6 +204,7 @@ def test_a_purge_takes_only_expired_patients_out_and_survives_a_stop(spark, tmp_
     assert tuples(again) == tuples(counts, "ingest_date", "entity", "0", "kept_rows", "0")
     for lake in lakes:
         assert not any(b"GONE" in path.read_bytes() for path in Path(lake.root.uri).rglob("*") if path.is_file())
+        assert not any(b"GONE" in gzip.decompress(path.read_bytes()) for path in Path(lake.root.uri).rglob("*.gz"))
         assert all(all(row[4:]) for day in (FIRST, SECOND) for row in lake.verify(day).collect())
     with pytest.raises(ValueError, match="outside the lake"):
         purge_inactive_patients(whole, cut_off, f"{whole.root}/holding")

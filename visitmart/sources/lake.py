@@ -1,9 +1,11 @@
 """The raw lake: a full, uncast JSON Lines snapshot of every entity per date, and its manifest.
 
-    raw/SOURCE/ENTITY/ingest_date=YYYY-MM-DD/part-*
+    raw/SOURCE/ENTITY/ingest_date=YYYY-MM-DD/part-*.gz
     _manifests/ingest_date=YYYY-MM-DD/manifest.jsonl
 
 The manifest is written after all data, so a date counts as ingested exactly when it has one.
+JSON Lines repeat every key in every record, so the files are written with gzip. Plain files are read as well:
+a manifest's counts and digests describe the UTF-8 text, whichever way it is kept.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ RECORDS_PER_FILE = 100_000
 MOST_FILE_BYTES = 256 << 20
 
 _UNCOMMITTED = "_temporary"
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
 _FILLED_LINE = r"([^ \t\r\n])[^\r\n]*+"
 _OBJECT_KEY_IN_PATH = r"(raw/[^/]+/[^/]+/ingest_date=[^/]+)/[^/]+$"
@@ -144,7 +147,7 @@ class RawLake:
         seen = Observation()
         lines = records.select("ingest_date", "record").observe(seen, F.expr("max(octet_length(record)) AS longest"))
         writer = lines.write.mode("append").partitionBy("ingest_date").option("maxRecordsPerFile", RECORDS_PER_FILE)
-        writer.text((self.root / _entity_key(entity)).uri, compression="none")
+        writer.options(**_GZIP).text((self.root / _entity_key(entity)).uri)
         may_be_too_large = ((seen.get["longest"] or 0) + 1) * RECORDS_PER_FILE > MOST_FILE_BYTES
         for key in (object_key(entity, day) for day in dates):
             (self.root / key).make_folder()
@@ -204,12 +207,15 @@ class RawLake:
     def _split_large_files(self, key: str) -> None:
         """Spark limits a file only by its records. Rewrite any that came out too large, a file per input split."""
         folder = self.root / key
-        listed = self.spark.read.load(folder.uri, "binaryFile").where(f"length > {MOST_FILE_BYTES}")
-        if names := [name for (name,) in listed.selectExpr("split_part(path, '/', -1)").collect()]:
-            lines = self.spark.read.text([(folder / name).uri for name in names], lineSep="\n").select("value")
-            writer = lines.write.mode("append").option("maxRecordsPerFile", RECORDS_PER_FILE)
-            writer.text(folder.uri, compression="none")
+        reader = self.spark.read.option("lineSep", "\n")
+        sizes = summarize(reader.text(folder.uri), ["_metadata.file_name"], "sum(octet_length(value) + 1L) AS length")
+        if names := [name for name, _ in sizes.where(f"length > {MOST_FILE_BYTES}").collect()]:
             replacement = Replacement(self.root)
+            # Only plain text can be read in splits.
+            plain = replacement.incoming.uri
+            reader.text([(folder / name).uri for name in names]).select("value").write.text(plain, compression="none")
+            writer = reader.text(plain).write.mode("append").option("maxRecordsPerFile", RECORDS_PER_FILE)
+            writer.options(**_GZIP).text(folder.uri)
             run_together(self.spark, replacement.set_aside, (f"{key}/{name}" for name in names))
 
     def _write_manifests(self, dates: Sequence[date]) -> None:
@@ -228,15 +234,19 @@ class RawLake:
 
         Executors read each file once. Digests that share their first two digits are sorted and hashed
         together, and so are the at most 256 results. A lone digest stands for itself, so a
-        snapshot of one file has that file's plain SHA-256. File names play no part.
+        snapshot of one file has the plain SHA-256 of its text. A file's name says only whether it is compressed.
         """
         measured = {key: {"object_key": key, **_NO_DATA} for key in keys}
         if not measured:
             return measured
         folders = [(self.root / key).uri for key in measured]
-        files = self.spark.read.load(folders, "binaryFile", **_WITHOUT_LOCAL_CHECKSUMS).where("length > 0")
-        lines = f"size(regexp_extract_all(string(content), {quoted(_FILLED_LINE)})) AS row_count"
-        figures = files.selectExpr("path", "length AS byte_count", "sha2(content, 256) AS sha256", lines)
+        files = self.spark.read.load(folders, "text", wholetext=True, **_WITHOUT_LOCAL_CHECKSUMS)
+        figures = files.selectExpr(
+            "_metadata.file_path AS path",
+            "octet_length(value) AS byte_count",
+            "sha2(value, 256) AS sha256",
+            f"size(regexp_extract_all(value, {quoted(_FILLED_LINE)})) AS row_count",
+        )
         together = "sha2(array_join(sort_array(collect_list(sha256)), ''), 256)"
         combined = (
             "sum(row_count) AS row_count",
@@ -244,6 +254,6 @@ class RawLake:
             f"IF(count(sha256) > 1, {together}, max(sha256)) AS sha256",
         )
         key = f"regexp_extract(path, {quoted(_OBJECT_KEY_IN_PATH)}) AS object_key"
-        buckets = summarize(figures, [key, "left(sha256, 2) AS bucket"], *combined)
+        buckets = summarize(figures.where("byte_count > 0"), [key, "left(sha256, 2) AS bucket"], *combined)
         totals = summarize(buckets, ["object_key"], *combined)
         return measured | {row.object_key: row.asDict() for row in totals.collect()}

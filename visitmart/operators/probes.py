@@ -3,19 +3,27 @@
 A key column and all columns that point at it are grouped together by value. Each value then shows
 how often it occurs in each column, and every count follows from that. Values are totalled within
 a task before the shuffle, so a hot one costs no more than any other.
+
+Most keys occur once, so totalling all of a task's values would hold nearly all of them in memory. Large
+inputs are totalled a bounded run of rows at a time instead, and grouped in as many tasks as their size asks for.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from visitmart.functions.text import quoted
 from visitmart.operators.frames import Tables, summarize, union_all
+from visitmart.operators.sizing import shuffle_partitions, small_shares
+
+_BATCHES_PER_RUN = 25
 
 
 class Values(NamedTuple):
@@ -92,7 +100,7 @@ def _usage(tables: Tables, probes: Sequence[Probe]) -> tuple[DataFrame, list[str
         for table, entries in by_table.items()
     )
     counters = ["in_key", *(f"in_link_{n + 1}" for n in range(max(member for _, member in places.values())))]
-    usage = summarize(stacked, ["family", "value"], *(f"count_if(member = {n}) AS {c}" for n, c in enumerate(counters)))
+    usage = _per_value(stacked, [f"sum(IF(member = {n}, row_count, 0)) AS {c}" for n, c in enumerate(counters)])
     terms = []
     for probe in probes:
         family, member = places[probe.values]
@@ -100,6 +108,33 @@ def _usage(tables: Tables, probes: Sequence[Probe]) -> tuple[DataFrame, list[str
     return usage, terms
 
 
+def _per_value(stacked: DataFrame, totals: Sequence[str]) -> DataFrame:
+    """Aggregates over ``member`` and ``row_count`` for each family and value."""
+    tasks = small_shares(stacked)
+    if tasks <= min(stacked.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(stacked)):
+        return summarize(stacked.selectExpr("*", "1L AS row_count"), ["family", "value"], *totals)
+    # A hashed key travels as its 16 bytes, since the shuffle's compression can't shorten its 32 digits.
+    is_digest = "octet_length(value) = 32 AND value RLIKE '^[0-9a-f]{32}'"
+    packed = _counted_in_runs(stacked).selectExpr(
+        "* EXCEPT (value)", f"IF({is_digest}, NULL, value) AS text", f"IF({is_digest}, unhex(value), NULL) AS digest"
+    )
+    by = ["family", "text", "digest"]
+    usage = summarize(packed.repartition(tasks, *by), by, *totals)
+    return usage.selectExpr("* EXCEPT (text, digest)", "coalesce(text, lower(hex(digest))) AS value")
+
+
+def _counted_in_runs(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows of each run of batches into one, with their ``row_count``."""
+    columns = rows.columns
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_RUN)):
+            counts = run.group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.select([*columns, "count_all"]).rename_columns([*columns, "row_count"]).to_batches()
+
+    return rows.mapInArrow(count, ", ".join([*map(" ".join, rows.dtypes), "row_count bigint"]))
+
+
 def _places(probes: Iterable[Probe]) -> dict[Values, tuple[int, int]]:
     """Number the families, a key with the columns that point at it, and their members. The key is member 0."""
     key_of: dict[Values, Values] = {}

@@ -15,6 +15,8 @@ _TINY_BYTES = 256 << 10
 _EXPANSION = 8
 # Rows this many times above the broadcast limit stay above it whichever columns are dropped.
 _MOST_PRUNING = 10
+# Spark gives at least this size to an input that it can't measure.
+_UNKNOWN_BYTES = 1 << 62
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,6 +37,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_shares(rows: DataFrame) -> int:
+    """How many of the smallest file splits the inputs behind the rows would fill. Joins don't inflate this."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES) // max(size_setting(rows, _SMALLEST_SPLIT), _TINY_BYTES)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the limit for broadcasts."""
     return estimated_bytes(rows) <= size_setting(rows, _BROADCAST_LIMIT)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from hashlib import md5
 
 import pytest
 
+from tests.rows import in_order, tuples
 from visitmart.operators import probes
+from visitmart.operators.frames import small_frame
 from visitmart.operators.probes import Values
 
 KEYS, LINKS = Values("parent", "key"), Values("child", "parent_key")
@@ -37,3 +40,19 @@ def test_the_values_that_a_task_groups_do_not_grow_with_the_input(session, capsy
         tasks.append(int(re.search(r", (\d+)\)", before_it)[1]))
     assert tasks[1] == tasks[0] << 10
     assert probes.count_probes(tables_of(session, 120_000), suite).first().counts == [120_000, 0, 30_000, 30_000]
+
+
+def test_failing_values_of_a_large_input_keep_their_spelling(session, capsys):
+    tables, known = tables_of(session, 120_000), md5(b"7").hexdigest()
+    # Near misses of a key, made up for the test.
+    strays = [known.upper(), f"{known}\n", f"{known[:31]}\n", known[:30], "0" * 32, "é" * 16, ""]
+    tables["parent"] = tables["parent"].union(small_frame(session, [(known,)], "key string"))
+    tables["child"] = tables["child"].union(small_frame(session, zip(strays), "parent_key string"))
+    suite = {"repeated": probes.repeated_values(KEYS), "orphan": probes.orphans(LINKS, KEYS, True)}
+    found = probes.itemize_probes(tables, suite)
+
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    frequent = [("orphan", None, 30_000), ("orphan", "unknown", 30_000)]
+    expected = [("repeated", known, 1), *frequent, *(("orphan", value, 1) for value in strays)]
+    assert tuples(found, "name", "value", "row_count") == in_order(expected)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from hashlib import md5
 
@@ -12,6 +13,7 @@ from tests.rows import frame, frames, sound_network, tuples, write_folder
 from visitmart.entities import CLAIMS
 from visitmart.operators import skew
 from visitmart.reports.evaluate import evaluate
+from visitmart.storage.tables import TableStore
 from visitmart.warehouse import queries
 from visitmart.warehouse.build import build_warehouse, open_warehouse
 from visitmart.warehouse.staging import stage
@@ -133,3 +135,21 @@ def test_a_build_samples_each_table_once(large_scale, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "_sample", noted)
     build_warehouse(large_scale, frames(large_scale, sound_network()), str(tmp_path))
     assert sampled and len(sampled) == len(set(sampled))
+
+
+def test_facts_are_stored_without_shuffling_a_hashed_key(large_scale, tmp_path, monkeypatch, capsys):
+    written, write = {}, TableStore.write
+
+    def noted(store, name, rows, **options):
+        written[name] = rows
+        return write(store, name, rows, **options)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    derived = queries.star_of(large_scale, write_folder(tmp_path / "landed", sound_network()))
+    build_warehouse(large_scale, derived.landed, str(tmp_path / "warehouse"))
+    stored = open_warehouse(large_scale, str(tmp_path / "warehouse"))
+    for fact in ("fct_encounters", "fct_referrals"):
+        shuffles = "".join(step for step in plan_of(written[fact], capsys).split("\n\n") if ") Exchange" in step)
+        assert "REBALANCE" in shuffles
+        assert not re.search(r"(encounter|referral|patient|provider|clinic|payer)_key", shuffles)
+        assert tuples(stored.table(fact)) == tuples(derived.table(fact))

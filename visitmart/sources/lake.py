@@ -37,6 +37,7 @@ MOST_FILE_BYTES = 256 << 20
 _UNCOMMITTED = "_temporary"
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _NO_DATA = {"row_count": 0, "byte_count": 0, "sha256": hashlib.sha256().hexdigest()}
+_UNREADABLE = {"row_count": 0, "sha256": "unreadable"}
 _FILLED_LINE = r"([^ \t\r\n])[^\r\n]*+"
 _OBJECT_KEY_IN_PATH = r"(raw/[^/]+/[^/]+/ingest_date=[^/]+)/[^/]+$"
 # On a local disk Hadoop would refuse to read an altered file, which should be reported instead.
@@ -196,7 +197,7 @@ class RawLake:
         """Recompute each manifest entry from the stored bytes and say which figures still match."""
         entries = self.manifest(day)
         keys = [object_key(find_entity(entry["source"], entry["entity"]), day) for entry in entries]
-        measured = self.measure(key for key in set(keys) if (self.root / key).exists())
+        measured = self.measure((key for key in set(keys) if (self.root / key).exists()), may_be_damaged=True)
         rows = []
         for entry, key in zip(entries, keys):
             found = measured.get(key, {})
@@ -229,24 +230,32 @@ class RawLake:
             )
             self.write_manifest(day, entries)
 
-    def measure(self, keys: Iterable[str]) -> dict[str, dict]:
+    def measure(self, keys: Iterable[str], may_be_damaged: bool = False) -> dict[str, dict]:
         """Count the non-blank lines and bytes in each folder and take its digest.
 
         Executors read each file once. Digests that share their first two digits are sorted and hashed
         together, and so are the at most 256 results. A lone digest stands for itself, so a
         snapshot of one file has the plain SHA-256 of its text. A file's name says only whether it is compressed.
+
+        A file that can't be decompressed is an error, unless the data ``may_be_damaged``. It then counts
+        with no lines, its size on disk and a digest that no text has.
         """
         measured = {key: {"object_key": key, **_NO_DATA} for key in keys}
         if not measured:
             return measured
         folders = [(self.root / key).uri for key in measured]
-        files = self.spark.read.load(folders, "text", wholetext=True, **_WITHOUT_LOCAL_CHECKSUMS)
+        options = {**_WITHOUT_LOCAL_CHECKSUMS, "ignoreCorruptFiles": may_be_damaged}
+        files = self.spark.read.load(folders, "text", wholetext=True, **options)
         figures = files.selectExpr(
             "_metadata.file_path AS path",
             "octet_length(value) AS byte_count",
             "sha2(value, 256) AS sha256",
             f"size(regexp_extract_all(value, {quoted(_FILLED_LINE)})) AS row_count",
         )
+        if may_be_damaged:
+            listed = self.spark.read.load(folders, "binaryFile", **options)
+            figures = listed.selectExpr("_metadata.file_path AS path", "length").join(figures, "path", "left")
+            figures = figures.withColumn("byte_count", F.coalesce("byte_count", "length")).fillna(_UNREADABLE)
         together = "sha2(array_join(sort_array(collect_list(sha256)), ''), 256)"
         combined = (
             "sum(row_count) AS row_count",

@@ -97,3 +97,27 @@ def test_only_a_timely_claim_withdraws_a_visit_however_late_it_arrives(large_sca
 
     assert listed_after("2026-03-11T08:00:01") == [("E5", datetime(2026, 3, 4, 8), datetime(2026, 3, 11, 8))]
     assert listed_after("2026-03-11T08:00:00") == []
+
+
+def test_new_encounters_are_stored_once_and_ordered_when_a_later_batch_needs_them(spark, tmp_path):
+    records = sound_network()
+    star = star_of(spark, write_folder(tmp_path / "whole", records))
+    deliver(tmp_path, "encounters", records["encounters"])
+
+    def caught_up(claims: list[dict]) -> EncounterFact:
+        deliver(tmp_path, "claims", claims)
+        streams = (read_stream(spark, str(tmp_path / table), table) for table in ("encounters", "claims"))
+        job = EncounterFact(spark, str(tmp_path / "out"), *streams, star)
+        job.catch_up()
+        return job
+
+    late = records["claims"].pop(2)
+    caught_up(records["claims"])
+    arrived_rows, fact_rows = 6 + 4, 6
+    files = (tmp_path / "out").rglob("*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in files) == arrived_rows + fact_rows
+
+    job = caught_up([late])
+    arrived = job.store.current().tables["arrived"]
+    assert (arrived.rows_written, arrived.unordered) == (arrived_rows + 1, [])
+    assert tuples(job.read()) == tuples(star.table("fct_encounters"))

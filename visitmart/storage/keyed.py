@@ -31,15 +31,7 @@ class KeyedTable:
     def write(self, rows: DataFrame) -> StoredTable:
         """Write rows in key order. A hash of the row lets the rows of a hot key fill several files."""
         ranged = rows.repartitionByRange(self._key, F.hash(*rows.columns)).sortWithinPartitions(self._key)
-        table = self._store.write(self._name, ranged)
-        if not table.layers:
-            return table
-        (folder,) = table.layers
-        file = f"'{folder}/' || _metadata.file_name AS file"
-        figures = "count(*)", f"min({self._key})", f"max({self._key})"
-        files = summarize(self._store.scan(table), [file], *figures).collect()
-        key_ranges = {file: (least, greatest) for file, _, least, greatest in files if least is not None}
-        return replace(table, layers={file: count for file, count, _, _ in files}, key_ranges=key_ranges)
+        return self._by_file(self._store.write(self._name, ranged))
 
     def files_named_by(self, batch: DataFrame) -> StoredTable:
         """The part of the published table whose files could hold one of the batch's keys. Null is in none."""
@@ -63,16 +55,43 @@ class KeyedTable:
         return self._in_place_of(named, self.write(union_all([others, rows])))
 
     def append(self, rows: DataFrame, named: StoredTable) -> StoredTable:
-        """Add stored rows. The smallest ``named`` files, up to as many rows again, are merged with them."""
+        """Add stored rows, merged with some ``named`` files: the unordered, and the smallest up to as many rows."""
         by_size, room = sorted(named.layers, key=named.layers.get), rows.count()
         totals = accumulate(named.layers[file] for file in by_size)
-        small = _only(named, {file for file, total in zip(by_size, totals) if total <= room})
-        return self._in_place_of(small, self.write(union_all([self._store.scan(small), rows])))
+        merged = _only(named, {file for file, total in zip(by_size, totals) if total <= room}.union(named.unordered))
+        return self._in_place_of(merged, self.write(union_all([self._store.scan(merged), rows])))
+
+    def adopt(self, written: StoredTable, named: StoredTable) -> StoredTable:
+        """Add rows that the store has written under this table's name.
+
+        If they name no stored file, their own files join the table as they are. Such a file is put in
+        key order only once a later batch has to open it.
+        """
+        if named.layers:
+            return self.append(self._store.scan(written), named)
+        files = self._by_file(written)
+        return self._in_place_of(named, replace(files, unordered=list(files.layers)))
+
+    def _by_file(self, table: StoredTable) -> StoredTable:
+        """A newly written table with each file as a layer, and its key range."""
+        if not table.layers:
+            return table
+        (folder,) = table.layers
+        file = f"'{folder}/' || _metadata.file_name AS file"
+        figures = "count(*)", f"min({self._key})", f"max({self._key})"
+        files = summarize(self._store.scan(table), [file], *figures).collect()
+        key_ranges = {file: (least, greatest) for file, _, least, greatest in files if least is not None}
+        return replace(table, layers={file: count for file, count, _, _ in files}, key_ranges=key_ranges)
 
     def _in_place_of(self, old: StoredTable, new: StoredTable) -> StoredTable:
         table = self._store.current().tables.get(self._name, old)
         rest = _only(table, table.layers.keys() - old.layers.keys())
-        return replace(new, layers={**rest.layers, **new.layers}, key_ranges={**rest.key_ranges, **new.key_ranges})
+        return replace(
+            new,
+            layers={**rest.layers, **new.layers},
+            key_ranges={**rest.key_ranges, **new.key_ranges},
+            unordered=[*rest.unordered, *new.unordered],
+        )
 
 
 def _only(table: StoredTable, files: Collection[str]) -> StoredTable:
@@ -80,4 +99,5 @@ def _only(table: StoredTable, files: Collection[str]) -> StoredTable:
         table,
         layers={file: count for file, count in table.layers.items() if file in files},
         key_ranges={file: bounds for file, bounds in table.key_ranges.items() if file in files},
+        unordered=[file for file in table.unordered if file in files],
     )

@@ -30,7 +30,8 @@ class StoredTable:
 
     With a ``key``, a layer's rows replace all older rows of the same non-null key. ``flagged`` is
     the number of rows in the last write that met the condition given to it. The layers of a
-    ``KeyedTable`` are single files, whose least and greatest keys are in ``key_ranges``.
+    ``KeyedTable`` are single files, whose least and greatest keys are in ``key_ranges``. Those that
+    still hold their rows as they arrived are listed as ``unordered``.
     """
 
     name: str
@@ -40,6 +41,7 @@ class StoredTable:
     partition_by: Sequence[str] = ()
     flagged: int = 0
     key_ranges: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    unordered: Sequence[str] = ()
 
     @property
     def rows_written(self) -> int:

@@ -38,15 +38,16 @@ class EncounterFact(StreamJob):
 
     def apply(self, batch: DataFrame) -> list[StoredTable]:
         arrived = KeyedTable(self.store, "arrived", "encounter_id")
-        rows = batch = self.store.scan(self.store.write("batch", batch))
+        written = self.store.write("arrived", batch)
+        rows = batch = self.store.scan(written)
         named = arrived.files_named_by(batch)
         if named.layers:
             ids = batch.select("encounter_id").distinct()
             rows = union_all([batch, lookup_join(self.store.scan(named), ids, "encounter_id", "semi")])
         landed = {name: rows.where(f"stream = '{name}'").select(f"{name}.*") for name in self._streams}
-        changed = self._dimensions.with_landed(**landed).table("fct_encounters")
+        changed = self._dimensions.with_landed(**landed).fact_to_store("fct_encounters")
         fact = self.store.write("fct_encounters", changed, key="encounter_id")
-        return [arrived.append(batch, named), self.store.on_top(fact)]
+        return [arrived.adopt(written, named), self.store.on_top(fact)]
 
     def read(self) -> DataFrame:
         return self.store.read("fct_encounters")

@@ -42,6 +42,12 @@ def test_the_values_that_a_task_groups_do_not_grow_with_the_input(session, capsy
     assert probes.count_probes(tables_of(session, 120_000), suite).first().counts == [120_000, 0, 30_000, 30_000]
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(1 << 21, 128), (1 << 22, 200), (1 << 24, 200), (1 << 25, 2048)])
+def test_tasks_buffer_their_output_only_when_fewer_groups_would_be_too_large(session, capsys, size, tasks):
+    probes.count_probes(tables_of(session, size), [probes.orphans(LINKS, KEYS, False)]).explain()
+    assert int(re.search(r"Exchange hashpartitioning.*?, (\d+)\)", capsys.readouterr().out)[1]) == tasks
+
+
 def test_failing_values_of_a_large_input_keep_their_spelling(session, capsys):
     tables, known = tables_of(session, 120_000), md5(b"7").hexdigest()
     # Near misses of a key, made up for the test.

@@ -111,6 +111,27 @@ def test_utilization_reads_no_claims_and_never_broadcasts_visits(spark, capsys):
     assert not any(unwanted in plan for unwanted in ("claims.parquet", "base_encounter_cost", "BuildLeft"))
 
 
+def test_a_history_near_the_broadcast_limit_is_one_lookup_without_hashed_keys(spark, tmp_path, capsys):
+    records = sound_network()
+    patient, version, visit = (records[table][-1] for table in ("patients", "patient_profile_history", "encounters"))
+    records["patients"] += [patient, patient, {**patient, "patient_id": None}]
+    records["patient_profile_history"] += [{**version, "patient_id": name} for name in ("B", "unknown", None)]
+    records["encounters"] += [{**visit, "patient_id": name} for name in ("unknown", None)]
+    folder = write_folder(tmp_path, records)
+    session = spark.newSession()
+    history_bytes = (tmp_path / "patient_profile_history.parquet").stat().st_size
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", history_bytes)
+    near_limit, far_below = queries.star_of(session, folder), queries.star_of(spark, folder)
+
+    broadcasts = [step for step in plan_of(near_limit["visits"], capsys).split("\n\n") if ") BroadcastExchange" in step]
+    (versions,) = (step for step in broadcasts if "effective_from" in step)
+    assert "patient_key" not in versions
+    assert not any("patient_id" in step for step in broadcasts[broadcasts.index(versions) + 1 :])
+    for fact, row_count in (("fct_encounters", 2 + 4 * 6), ("fct_referrals", 1 + 6)):
+        rows = tuples(near_limit.table(fact))
+        assert len(rows) == row_count and rows == tuples(far_below.table(fact))
+
+
 def test_report_filters_reach_the_scan_below_the_salted_joins(large_scale, tmp_path, capsys):
     records = sound_network()
     records["encounters"] += [records["encounters"][2]] * 20

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from visitmart.functions.text import quoted
 from visitmart.operators.frames import Tables, summarize, union_all
-from visitmart.operators.sizing import shuffle_partitions, small_shares
+from visitmart.operators.sizing import grouping_tasks, shuffle_partitions, small_shares
 
 _BATCHES_PER_RUN = 25
 
@@ -110,8 +110,7 @@ def _usage(tables: Tables, probes: Sequence[Probe]) -> tuple[DataFrame, list[str
 
 def _per_value(stacked: DataFrame, totals: Sequence[str]) -> DataFrame:
     """Aggregates over ``member`` and ``row_count`` for each family and value."""
-    tasks = small_shares(stacked)
-    if tasks <= min(stacked.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(stacked)):
+    if small_shares(stacked) <= min(stacked.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(stacked)):
         return summarize(stacked.selectExpr("*", "1L AS row_count"), ["family", "value"], *totals)
     # A hashed key travels as its 16 bytes, since the shuffle's compression can't shorten its 32 digits.
     is_digest = "octet_length(value) = 32 AND value RLIKE '^[0-9a-f]{32}'"
@@ -119,7 +118,7 @@ def _per_value(stacked: DataFrame, totals: Sequence[str]) -> DataFrame:
         "* EXCEPT (value)", f"IF({is_digest}, NULL, value) AS text", f"IF({is_digest}, unhex(value), NULL) AS digest"
     )
     by = ["family", "text", "digest"]
-    usage = summarize(packed.repartition(tasks, *by), by, *totals)
+    usage = summarize(packed.repartition(grouping_tasks(stacked), *by), by, *totals)
     return usage.selectExpr("* EXCEPT (text, digest)", "coalesce(text, lower(hex(digest))) AS value")
 
 

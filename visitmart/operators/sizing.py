@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 _SKEWED_PARTITION = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 _SMALLEST_SPLIT = "spark.sql.files.openCostInBytes"
+_UNBUFFERED_PARTITIONS = "spark.shuffle.sort.bypassMergeThreshold"
 
 _TINY_BYTES = 256 << 10
 # Estimates go by Parquet files, and rows in flight take about this many times their size.
@@ -17,6 +18,8 @@ _EXPANSION = 8
 _MOST_PRUNING = 10
 # Spark gives at least this size to an input that it can't measure.
 _UNKNOWN_BYTES = 1 << 62
+# Grouping this many small shares takes about the memory of buffering what one scan task writes.
+_MOST_SHARES_PER_TASK = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -44,9 +47,19 @@ def small_shares(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES) // max(size_setting(rows, _SMALLEST_SPLIT), _TINY_BYTES)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the limit for broadcasts."""
-    return estimated_bytes(rows) <= size_setting(rows, _BROADCAST_LIMIT)
+def grouping_tasks(rows: DataFrame) -> int:
+    """How many tasks should group the rows, so that each gets a bounded number of ``small_shares``.
+
+    Up to a set number of partitions, a shuffle's rows go straight to disk. With more, every writing task
+    buffers its whole output, so that number is passed only once the grouping tasks would hold as much.
+    """
+    shares, unbuffered = small_shares(rows), int(rows.sparkSession.conf.get(_UNBUFFERED_PARTITIONS, "200"))
+    return shares if shares > unbuffered * _MOST_SHARES_PER_TASK else min(shares, unbuffered)
+
+
+def fits_broadcast(rows: DataFrame, unpacked: bool = False) -> bool:
+    """Whether the rows are within the limit for broadcasts, by the size of their files or even ``unpacked``."""
+    return estimated_bytes(rows) * (_EXPANSION if unpacked else 1) <= size_setting(rows, _BROADCAST_LIMIT)
 
 
 def can_be_skewed(rows: DataFrame) -> bool:

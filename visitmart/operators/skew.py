@@ -88,6 +88,7 @@ def lookup_join(
     scatter: Scatter = Scatter(),
     source: DataFrame | KeySample | None = None,
     lookup_sources: Sequence[KeySample] = (),
+    sized_as: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a lookup table on one key column and an optional further condition.
 
@@ -98,7 +99,8 @@ def lookup_join(
     ``source`` is the table scan that the rows come from, or a sample of it that several joins share.
     Give it when they have been through a join or an aggregate, so that measuring and sampling don't
     repeat that work. If the lookup of an inner join may repeat keys, give its scans as
-    ``lookup_sources``: their hot keys are split the other way round.
+    ``lookup_sources``: their hot keys are split the other way round. If the lookup is itself a join,
+    which Spark can't measure, ``sized_as`` may give a scan that is known to be no smaller.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"not a lookup join type: {how}")
@@ -106,7 +108,7 @@ def lookup_join(
         raise ValueError("only an inner join can split its lookup")
     if not isinstance(source, KeySample):
         source = KeySample(rows if source is None else source, [key])
-    hint = join_hint(lookup, estimated_bytes(source.rows))
+    hint = join_hint(lookup if sized_as is None else sized_as, estimated_bytes(source.rows))
     partitions = 0 if hint == "broadcast" else shuffle_partitions(rows)
 
     salts, hot = [], {}

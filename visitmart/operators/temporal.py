@@ -30,6 +30,7 @@ def point_in_time_join(
     disjoint: bool = False,
     source: DataFrame | KeySample | None = None,
     version_sources: Sequence[KeySample] = (),
+    sized_as: DataFrame | None = None,
 ) -> DataFrame:
     """Join each event to every version of its key that holds on the event's day.
 
@@ -41,7 +42,15 @@ def point_in_time_join(
     holds = f"coalesce(effective_from <= {day} AND {day} < {end}, false)"
     by_day = Scatter(f"unix_date({day})", "unix_date(effective_from)", f"unix_date({end}) - 1", disjoint)
     return lookup_join(
-        events, versions, key, how, condition=holds, scatter=by_day, source=source, lookup_sources=version_sources
+        events,
+        versions,
+        key,
+        how,
+        condition=holds,
+        scatter=by_day,
+        source=source,
+        lookup_sources=version_sources,
+        sized_as=sized_as,
     )
 
 

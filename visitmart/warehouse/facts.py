@@ -164,9 +164,21 @@ def _with_patient_key(events: DataFrame, source: KeySample, day: str, models: St
         # Until it is stored the dimension is a join of unknown size, but its two sides can be measured.
         history = models["stg_patient_profile_history"].selectExpr(*span, PATIENT_KEY)
         patients = models.landed["patients"].selectExpr("patient_id")
-        if fits_broadcast(history) and fits_broadcast(patients):
+        if fits_broadcast(history, unpacked=True) and fits_broadcast(patients, unpacked=True):
             return point_in_time_join(events, history, "patient_id", day, source=source).join(patients, "patient_id")
+        if fits_broadcast(history):
+            # Every task would hold both sides at many times their size, so they become one lookup without keys.
+            spans = _counted_versions(models).select(*span, "copies")
+            matched = point_in_time_join(events, spans, "patient_id", day, source=source, sized_as=history)
+            return matched.selectExpr("*", PATIENT_KEY, "explode(array_repeat(0, copies)) AS n").drop("copies", "n")
     versions = models["dim_patient"].selectExpr(*span, "patient_key")
     scans = ["dim_patient"] if models.is_given("dim_patient") else ["stg_patient_profile_history", "stg_patients"]
     samples = [models.sample(name) for name in scans]
     return point_in_time_join(events, versions, "patient_id", day, source=source, version_sources=samples)
+
+
+def _counted_versions(models: Star) -> DataFrame:
+    """Each profile version of a known patient once, with the number of ``copies`` that the dimension has of it."""
+    history = models.sample("stg_patient_profile_history")
+    patients = summarize(models["stg_patients"], ["patient_id"], "int(count(*)) AS copies")
+    return lookup_join(history.rows, patients, "patient_id", source=history)
